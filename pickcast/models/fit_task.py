@@ -1,0 +1,84 @@
+"""What a fit task does with its Arrow batches, in which every row is one model and its history."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+
+from pickcast.models.settings import Boosting
+from pickcast.models.trees import Fit, boost
+
+# Settings that a row may bring as columns, overriding those of the job.
+TUNABLE = ("learning_rate", "max_depth", "column_fraction")
+# Models are boosted together until they hold this many history rows; more would fall out of the processor's cache.
+_ROWS_TOGETHER = 40_000
+
+_NUMBERS = pa.list_(pa.float64())
+_CURVE = pa.list_(pa.struct({"round_no": pa.int32(), "train_rmse": pa.float64(), "holdout_rmse": pa.float64()}))
+_TREES = pa.list_(pa.struct({"feature": pa.list_(pa.int32()), "threshold": pa.list_(pa.int32()), "leaf": _NUMBERS}))
+RESULTS = pa.schema(
+    {
+        "best_round": pa.int32(),
+        "rounds_run": pa.int32(),
+        "holdout_rmse": pa.float64(),
+        "start": pa.float64(),
+        "history_forecast": _NUMBERS,
+        "horizon_forecast": _NUMBERS,
+        "curve": _CURVE,
+        "trees": _TREES,
+    }
+)
+
+
+@dataclass(frozen=True)
+class FitTask:
+    """Appends ``RESULTS`` to each row. ``keep`` names which of history, curve and trees are not left empty."""
+
+    settings: Boosting
+    features: tuple[str, ...]
+    label: str
+    keep: frozenset[str]
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for models, settings in self._chunks(batch):
+                yield self._with_results(models, settings)
+
+    def _chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Boosting]]:
+        tuned = batch.select([name for name in TUNABLE if name in batch.schema.names]).to_pylist()
+        lengths = batch["history"].value_lengths().to_numpy()
+        for overrides, alike in groupby(range(len(batch)), key=tuned.__getitem__):
+            rows = np.array(list(alike))
+            pieces = min(len(rows), 1 + len(rows) * int(lengths[rows].max()) // _ROWS_TOGETHER)
+            for piece in np.array_split(rows, pieces):
+                yield batch.slice(piece[0], len(piece)), replace(self.settings, **overrides)
+
+    def _with_results(self, models: pa.RecordBatch, settings: Boosting) -> pa.RecordBatch:
+        fit, on_history, on_horizon = self._fit(models, settings)
+        if "history" not in self.keep:
+            index, on_history = models.schema.get_field_index("history"), [[]] * len(models)
+            models = models.set_column(index, models.field(index), pa.array(on_history, models["history"].type))
+        values = fit.best_round, fit.rounds_run, fit.holdout_rmse, fit.start, on_history, on_horizon, fit.curves, fit.trees
+        for field, column in zip(RESULTS, values, strict=True):
+            models = models.append_column(field, pa.array(column, field.type, from_pandas=True))
+        return models
+
+    def _fit(self, models: pa.RecordBatch, settings: Boosting) -> tuple[Fit, list, list]:
+        history, lengths = models["history"].flatten(), models["history"].value_lengths().to_numpy()
+        _, first, point = np.unique(history.field("point_id").to_numpy(), return_index=True, return_inverse=True)
+        cell = np.repeat(np.arange(len(models)), lengths), point
+        labels, train, holdout = (np.zeros((len(models), len(first)), kind) for kind in (float, bool, bool))
+        labels[cell] = history.field(self.label).to_numpy(zero_copy_only=False)
+        train[cell] = history.field("is_train").to_numpy(zero_copy_only=False)
+        holdout[cell] = ~train[cell]
+        if train.sum() + holdout.sum() < len(history) or not train.any(axis=1).all() or not np.isfinite(labels).all():
+            raise ValueError("every series needs one row per time step, finite labels and a training row")
+
+        points = np.vstack([self._matrix(history.take(first)), self._matrix(models["horizon"][0].values)])
+        fit = boost(points, labels, train, holdout, settings, "curve" in self.keep, "trees" in self.keep)
+        return fit, np.split(fit.forecast[cell], np.cumsum(lengths)[:-1]), list(fit.forecast[:, len(first) :])
+
+    def _matrix(self, rows: pa.StructArray) -> np.ndarray:
+        return np.column_stack([rows.field(name).fill_null(0).to_numpy() for name in self.features])
