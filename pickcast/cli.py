@@ -5,9 +5,11 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pickcast.dates import as_date
-from pickcast.plans.schedule import JOBS, scheduled_run
+from pickcast.plans.schedule import DEFAULT_JOBS, JOBS, scheduled_run
+from pickcast.sources.database import Database
 from pickcast.workspace import start_session
 
 log = logging.getLogger("pickcast")
@@ -15,11 +17,18 @@ log = logging.getLogger("pickcast")
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read the command line. An unknown job or an impossible date ends the program before Spark starts."""
-    parser = argparse.ArgumentParser(prog="pickcast", description="Forecast warehouse workload for a run date.")
-    parser.add_argument("--input", required=True, help="folder that holds each input table as <table>.parquet")
-    parser.add_argument("--output", required=True, help="folder for the published tables and reports")
+    parser = argparse.ArgumentParser(
+        prog="pickcast",
+        description="Forecast warehouse workload for a run date.",
+        epilog="A database is named by a JSON file of JDBC options, so that no login shows in the process list.",
+    )
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", dest="source", metavar="FOLDER", help="holds each input table as <table>.parquet")
+    source.add_argument("--input-database", dest="source", metavar="FILE", type=_database, help="holds them by name")
+    parser.add_argument("--output", dest="output_dir", metavar="FOLDER", required=True, help="for tables and reports")
+    parser.add_argument("--mirror", metavar="FILE", type=_database, help="a database that gets the forecasts too")
     parser.add_argument("--run-date", type=as_date, default=date.today(), help="yyyy-MM-dd (default: today)")
-    parser.add_argument("--jobs", nargs="+", choices=list(JOBS), default=["daily", "hourly"], help="jobs to run")
+    parser.add_argument("--jobs", nargs="+", choices=list(JOBS), default=DEFAULT_JOBS, help="default: daily hourly")
     return parser.parse_args(arguments)
 
 
@@ -27,12 +36,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the jobs and print one JSON line for each. The status is 1 if one fails or publishes a bad forecast."""
     options = parse_arguments(arguments)
     try:
-        summaries = scheduled_run(
-            start_session(), options.input, run_date=options.run_date, jobs=options.jobs, output_dir=options.output
-        ).collect()
+        summaries = scheduled_run(start_session(), **vars(options)).collect()
     except Exception:
         log.exception("the run for %s failed", options.run_date)
         return 1
     for summary in summaries:
         print(json.dumps(summary.asDict(), default=str))
     return int(any(summary.bad_forecasts for summary in summaries))
+
+
+def _database(path: str) -> Database:
+    try:
+        return Database(json.loads(Path(path).read_text()))
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -1,5 +1,6 @@
 """Row-level rules about hours, demand, tiers and data quality."""
 
+import sys
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -29,8 +30,8 @@ def tier_labels(tier: Column, forecast_tiers: Iterable[str] = FORECAST_TIERS) ->
 
 
 def is_finite(value: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity. Parquet scans can apply this test."""
-    return (value > float("-inf")) & (value < float("inf"))
+    """False for infinities and for NaN, which Spark orders above infinity. As a plain range, it reaches the scan."""
+    return value.between(-sys.float_info.max, sys.float_info.max)
 
 
 def any_null(names: Iterable[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pickcast.columns import CALENDAR_FEATURES
 from pickcast.functions.errors import forecast_errors
@@ -86,7 +86,7 @@ def fit_per_series(
     ``TUNABLE`` override ``boosting``, and so does each of ``candidates``, for which every series is fitted once more.
     """
     step = list(dict.fromkeys(["work_date", *features]))
-    row = F.struct(*step, label, "is_train", F.xxhash64(*step).alias("point_id"))
+    row = F.struct(*step, label, "is_train", F.xxhash64(*map(F.zeroifnull, features)).alias("point_id"))
     series = checkpointed(
         split.groupBy(*keys).agg(F.count("*").alias("history_rows"), F.collect_list(row).alias("history"))
     )
@@ -94,9 +94,11 @@ def fit_per_series(
     if candidates:
         series, keys = series.select("*", F.inline(_as_array(candidates))), (*keys, *candidates[0])
 
-    # The horizon is bounded by the calendar, so every row can carry it.
-    future = (split.limit(0) if horizon is None else horizon).agg(F.sort_array(F.collect_list(F.struct(*step))))
-    work = _spread(series, keys, count).withColumn("horizon", future.scalar())
+    if horizon is None:
+        future = F.array().cast(ArrayType(split.select(step).schema))
+    else:  # The horizon is bounded by the calendar, so every row can carry it.
+        future = horizon.agg(F.sort_array(F.collect_list(F.struct(step)))).scalar()
+    work = _spread(series, keys, count).withColumn("horizon", future)
     task = FitTask(boosting, tuple(features), label, frozenset(keep))
     models = work.mapInArrow(task.run, StructType([*work.schema, *from_arrow_schema(RESULTS)]))
     return Fits(models, tuple(keys), label, count)

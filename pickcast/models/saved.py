@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pickcast.columns import CALENDAR_FEATURES
 from pickcast.models.per_series import fit_per_series
 from pickcast.models.settings import Boosting
+from pickcast.models.trees import NO_SPLIT
 from pickcast.sources.schemas import INT
 
-_MODEL = ("features", "is_logistic", "max_depth", "start", "trees")
+_MODEL = ("features", "is_logistic", "start", "trees")
 
 
 def fit_models(
@@ -28,7 +29,6 @@ def fit_models(
         F.array_max("history.work_date").alias("trained_through"),
         F.lit(list(features)).alias("features"),
         F.lit(boosting.is_logistic).alias("is_logistic"),
-        F.lit(boosting.max_depth).alias("max_depth"),
         "start",
         "trees",
     )
@@ -47,11 +47,22 @@ def score(models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return paired.withColumn("forecast", forecast).drop("values", *_MODEL)
 
 
+def split_counts(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every model and feature, how many of its splits test that feature, and their share of all its splits."""
+    nodes = F.arrays_zip(F.flatten("trees.feature").alias("feature"), F.flatten("trees.threshold").alias("threshold"))
+    tested = F.filter(nodes, lambda node: node["threshold"] != NO_SPLIT)["feature"]
+    features = models.withColumn("tested", tested).select("*", F.posexplode("features").alias("position", "feature"))
+    count = F.size(F.filter("tested", lambda position: position == F.col("position")))
+    counted = features.withColumn("split_count", count)
+    return counted.select(*keys, "feature", "split_count", F.try_divide("split_count", F.size("tested")).alias("share"))
+
+
 def _leaf_value(tree: Column, values: Column) -> Column:
-    """Walk a tree whose node i has the children 2i + 1 and 2i + 2."""
+    """Walk a full tree whose node i has the children 2i + 1 and 2i + 2."""
 
     def descend(node: Column, _level: Column) -> Column:
         return 2 * node + 1 + (values[tree["feature"][node]] > tree["threshold"][node]).cast(INT)
 
-    bottom = F.aggregate(F.array_repeat(F.lit(0), F.col("max_depth")), F.lit(0), descend)
-    return tree["leaf"][bottom - F.size(tree["feature"])]
+    inner_nodes = F.size(tree["feature"])
+    bottom = F.aggregate(F.array_repeat(F.lit(0), F.bit_count(inner_nodes)), F.lit(0), descend)
+    return tree["leaf"][bottom - inner_nodes]

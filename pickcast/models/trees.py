@@ -1,254 +1,257 @@
-"""The numeric step of a fit task: boost the task's small models side by side.
+"""The numeric step of a fit task: boost the task's small models side by side, so that each NumPy call advances all.
 
-Series are learned from calendar features, so the models of one task share their feature rows, the *points*. Each model
-is one row of a models-by-points matrix, and every NumPy call advances all of them. The method is second-order gradient
-boosting (Friedman 2001; Chen and Guestrin 2016).
-
-A row's weight and residual are rounded into one fixed-point *cell*, the weight before the point and the residual after
-it (after Shi et al. 2022). Sums of cells are exact, so a model comes out the same, bit for bit, whichever other models
-share its task, and a retried task repeats its result.
+The method is second-order gradient boosting (Friedman 2001; Chen and Guestrin 2016). A row's weight and residual are
+rounded into one fixed-point *cell*, the weight before the point and the residual after it (after Shi et al. 2022).
+Sums of cells are exact, so a model comes out the same, bit for bit, whichever other models share its task, and a
+retried task repeats its result.
 """
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 from pickcast.models.settings import Boosting
 
-NO_SPLIT = np.iinfo(np.int32).max
-_MANTISSA_BITS = 52
+TRAIN, HOLDOUT, HORIZON = range(3)
+NO_SPLIT = int(np.iinfo(np.int32).max)
+_CELL_BITS = 52
+_FEWEST_RESIDUAL_BITS = 8
+_LOGISTIC_WEIGHT_BITS = 16
+_BINS_WORTH_A_PASS = 64
+
+
+class Rows(NamedTuple):
+    """The rows of all models. ``point`` refers to a table of distinct feature rows; labels on the horizon are unused."""
+
+    model: np.ndarray
+    point: np.ndarray
+    label: np.ndarray
+    role: np.ndarray
 
 
 class Fit(NamedTuple):
-    """Results per model. ``curves`` and ``trees`` hold one list per model, with an entry per round if asked for."""
+    """A forecast per row, and the other results per model. ``curve`` and ``trees`` have an entry per round."""
 
     forecast: np.ndarray
     best_round: np.ndarray
     rounds_run: np.ndarray
     holdout_rmse: np.ndarray
     start: np.ndarray
-    curves: list[list[tuple]]
+    curve: list[list[tuple]]
     trees: list[list[tuple]]
 
 
-class _Splits:
-    """The tests ``feature <= value`` on some features, in tie-breaking order, and the points that pass each."""
-
-    def __init__(self, points, labelled, features):
-        values = {index: np.unique(points[:labelled, index]) for index in features}
-        varying = [index for index in features if len(values[index]) > 1] or features[:1]
-        sizes = np.array([len(values[index]) for index in varying])
-        self.last = np.cumsum(sizes) - 1
-        self.feature = np.repeat(varying, sizes)
-        self.value = np.concatenate([values[index] for index in varying])
-        self.bins = np.array([np.searchsorted(values[index], points[:labelled, index]) for index in varying])
-        self.bins += (self.last + 1 - sizes)[:, None]
-        passes = points.T[self.feature] <= self.value[:, None]
-        passes[self.last] = False  # A feature's top value separates nothing; its test stands for not splitting.
-        self.matrix = passes[:, :labelled].T.astype(float, order="C")
-        self.bits = _pack(passes)
-
-    def passing_sums(self, cells, owner, rows, totals):
-        """Per node and test, the sum of the node's cells that pass; ``rows`` is each node's bit set of points."""
-        hits = np.flatnonzero(_unpack(rows, cells.shape[1]).view(bool))
-        node = hits // cells.shape[1]
-        point = hits - node * cells.shape[1]
-        index = self.bins.take(point, axis=1)
-        index += node * len(self.value)
-        weights = np.empty(index.shape)
-        weights[:] = cells.take((owner * cells.shape[1]).take(node) + point)
-        sums = np.bincount(index.ravel(), weights.ravel(), len(rows) * len(self.value)).reshape(len(rows), -1)
-        sums[:, self.last] -= totals[:, None]
-        return sums.cumsum(axis=1)
-
-
-def _pack(flags):
-    padded = np.pad(flags, ((0, 0), (0, -flags.shape[1] % 64)))
-    return np.ascontiguousarray(np.packbits(padded, axis=1)).view(np.uint64)
-
-
-def _unpack(bits, count):
-    return np.unpackbits(bits.view(np.uint8), axis=1, count=count)
-
-
-def _interleave(first, second):
-    both = np.empty((2 * len(first), *first.shape[1:]), first.dtype)
-    both[0::2], both[1::2] = first, second
-    return both
-
-
-def _to_cells(residual, weight, train_rows, settings):
-    """Return the cells and, per model, what one unit of their residual and of their weight is worth."""
-    row_bits = np.frexp(train_rows)[1]
-    weight_bits = (_MANTISSA_BITS // 2 - row_bits) * settings.is_logistic
-    residual_bits = _MANTISSA_BITS - 2 * row_bits - weight_bits
-    spread = np.maximum(np.frexp(np.abs(residual).max(axis=1))[1], -100)
-    residual *= np.ldexp(1.0, residual_bits - spread)[:, None]
-    cells = np.rint(residual, out=residual)
-    cells *= np.ldexp(1.0, -residual_bits - row_bits - 1)[:, None]
-    cells += np.rint(weight * np.ldexp(1.0, weight_bits)[:, None]) if settings.is_logistic else weight
-    return cells, np.ldexp(1.0, spread + row_bits + 1), np.ldexp(1.0, -weight_bits)
-
-
-def _best_tests(sums, totals, weight_unit, settings):
-    """Each node's best test and its gain; the two sides of a test score G * G / (H + penalty) each."""
-    left_weight, total_weight = np.rint(sums), np.rint(totals)
-    left = sums - left_weight
-    right = (totals - total_weight)[:, None] - left
-    if settings.is_logistic:
-        left_weight *= weight_unit[:, None]
-    right_weight = (total_weight * weight_unit + settings.leaf_penalty)[:, None] - left_weight
-    left_weight += settings.leaf_penalty
-    for side, weight in ((left, left_weight), (right, right_weight)):
-        side *= side
-        side /= weight
-    scores = np.add(left, right, out=left)
-    if settings.is_logistic or settings.min_child_weight > 1:
-        scores *= np.minimum(left_weight, right_weight) >= settings.min_child_weight + settings.leaf_penalty
-    best = scores.argmax(axis=1)
-    return best, scores[np.arange(len(best)), best] - right[:, -1]
+class _Tests(NamedTuple):
+    """The tests ``feature <= value`` in tie-breaking order. Every point passes the first, which means "do not split".
 
+    Features that mostly move together, such as workday and day of month, share one set of histogram ``bins``, which
+    saves a pass over the rows. ``passing`` turns a histogram into the sum on the passing side of each test.
+    """
 
-def _grow(cells, unit, weight_unit, train_bits, splits, point_count, settings):
-    """Grow one tree per model, level by level; return each point's step, the leaf values and the chosen tests.
+    feature: np.ndarray
+    value: np.ndarray
+    fails: np.ndarray
+    passing: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "_Tests":
+        tests = [(index, value) for index, column in enumerate(points.T) for value in np.unique(column)[:-1]]
+        feature, value = np.array([(0, NO_SPLIT), *tests], np.int32).T
+        fails = np.greater(points.T[feature], value[:, None], order="C")
+        bundles = {(index,): _rank(points[:, index]) for index in np.unique(feature)}
+        while joint := {(a, b): _rank(bundles[a] * len(points) + bundles[b]) for a, b in combinations(bundles, 2)}:
+            growth, a, b = min((both.max() - bundles[a].max() - bundles[b].max(), a, b) for (a, b), both in joint.items())
+            if growth > _BINS_WORTH_A_PASS:
+                break
+            bundles[a + b] = joint[a, b]
+            del bundles[a], bundles[b]
+        blocks = [~fails.T[np.unique(bins, return_index=True)[1]] & np.isin(feature, own) for own, bins in bundles.items()]
+        first_bins = np.cumsum([0, *map(len, blocks[:-1])])
+        return cls(feature, value, fails, np.vstack(blocks, dtype=float), np.array([*bundles.values()]) + first_bins[:, None])
+
+    def on_features(self, allowed: np.ndarray) -> "_Tests":
+        kept = allowed[self.feature]
+        kept[0] = True
+        return _Tests(self.feature[kept], self.value[kept], self.fails[kept], self.passing[:, kept], self.bins)
+
+
+class _Live:
+    """The rows of the models that are still being boosted, ordered by role and then by model."""
+
+    def __init__(self, rows: Rows, index: np.ndarray, tests: _Tests):
+        self.index, self.point = index, rows.point[index]
+        self.models, self.owner = np.unique(rows.model[index], return_inverse=True)
+        trained, labelled = np.searchsorted(rows.role[index], (HOLDOUT, HORIZON))
+        self.train, self.holdout, self.labels = slice(trained), slice(trained, labelled), rows.label[index[:labelled]]
+        self.train_rows = np.bincount(self.owner[self.train], minlength=len(self.models))
+        self.holdout_rows = np.bincount(self.owner[self.holdout], minlength=len(self.models))
+        self.bins = tests.bins.take(self.point[self.train], axis=1)
+
+    def train_mean(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owner[self.train], values[self.train]) / self.train_rows
+
+    def holdout_rmse(self, residual: np.ndarray) -> np.ndarray:
+        squares = np.bincount(self.owner[self.holdout], residual[self.holdout] ** 2, len(self.models))
+        return np.sqrt(squares / np.where(self.holdout_rows, self.holdout_rows, np.nan))
+
+
+def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep_curve: bool = False, keep_trees: bool = False) -> Fit:
+    """Fit the models, which are numbered from 0, and predict all their rows. ``points`` holds integer features."""
+    tests = _Tests.of(points)
+    live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), tests)
+    if not live.train_rows.all() or _residual_bits(live.train_rows.max(), settings) < _FEWEST_RESIDUAL_BITS:
+        raise ValueError("a series has no training row, or too many for a per-series model")
+    rounds = np.zeros((2, len(live.models)), np.int32)
+    logs = ([[] for _ in live.models] for _ in ("curve", "trees"))
+    fit = Fit(np.empty(len(rows.model)), *rounds, np.full(len(live.models), np.inf), _start(live, settings), *logs)
+    margin, best_margin = fit.start[live.owner], fit.start[live.owner]
+    predicted = _prediction(margin[: len(live.labels)], settings)
+    draws, drawn = np.random.default_rng(settings.seed), max(1, int(settings.column_fraction * points.shape[1]))
+
+    for round_no in range(1, settings.max_rounds + 1):
+        usable = tests if drawn == points.shape[1] else tests.on_features(draws.permutation(points.shape[1]) < drawn)
+        leaf, values, chosen = _grow(live, *_cells(live, predicted, settings), usable, settings)
+        margin += _gather(values, leaf)
+        predicted = _prediction(margin[: len(live.labels)], settings)
+        if keep_trees:
+            for model, heap, leaves in zip(live.models, np.hstack(chosen), values, strict=True):
+                fit.trees[model].append((usable.feature[heap], usable.value[heap], leaves))
+        is_judged = settings.patience is not None or round_no == settings.max_rounds
+        if keep_curve or is_judged:
+            residual = live.labels - predicted
+            error = live.holdout_rmse(residual)
+        if keep_curve:
+            for model, *errors in zip(live.models, np.sqrt(live.train_mean(residual**2)), error, strict=True):
+                fit.curve[model].append((round_no, *errors))
+        if not is_judged:
+            continue
 
-    A node is known by its *slot*, the position of its leftmost leaf among the leaves of all models' full trees.
+        gained = ~(error >= fit.holdout_rmse[live.models])  # Without a holdout the error is NaN and every round is kept.
+        fit.best_round[live.models[gained]], fit.holdout_rmse[live.models[gained]] = round_no, error[gained]
+        np.copyto(best_margin, margin, where=_gather(gained, live.owner))
+        waited = round_no - fit.best_round[live.models] * (live.holdout_rows > 0)
+        going = waited < (settings.patience if round_no < settings.max_rounds else 0)
+        if not going.all():
+            fit.forecast[live.index], fit.rounds_run[live.models] = _prediction(best_margin, settings), round_no
+            if not going.any():
+                break
+            stays = going[live.owner]
+            margin, best_margin, predicted = margin[stays], best_margin[stays], predicted[stays[: len(predicted)]]
+            live = _Live(rows, live.index[stays], tests)
+    return fit._replace(trees=[grown[:best] for grown, best in zip(fit.trees, fit.best_round, strict=True)])
+
+
+def _grow(live: _Live, cells: np.ndarray, unit: np.ndarray, tests: _Tests, settings: Boosting) -> tuple:
+    """Grow one tree per model; return each row's leaf, and per model the leaf values and the tests of each level.
+
+    A level's nodes are numbered across all models, and node i has the children 2i and 2i + 1 on the next level.
     """
-    depth, roots = settings.max_depth, np.arange(len(cells)) << settings.max_depth
-    slot, inside, sums = roots, ~np.zeros_like(train_bits), cells @ splits.matrix
-    slot_sums = np.zeros(len(cells) << depth)
-    slot_sums[slot] = cells.sum(axis=1)
-    right_turns = np.zeros((depth, *inside.shape), np.uint64)
-    chosen = []
-    for level in range(depth):
-        owner = slot >> depth
-        test, gain = _best_tests(sums, slot_sums[slot], weight_unit[owner], settings)
-        node = np.flatnonzero(gain * unit[owner] ** 2 > settings.min_gain)
-        if not len(node):
+    node, nodes, chosen = live.owner.copy(), np.arange(len(unit)), []
+    cells = cells[None].repeat(len(live.bins), axis=0).ravel()
+    sums = _passing_sums(live, cells, node, nodes, len(nodes), tests)
+    totals = sums[:, 0]
+    for level in range(settings.max_depth):
+        best, gain = _best_tests(sums, settings)
+        split = (gain * unit[nodes >> level] ** 2 > settings.min_gain).nonzero()[0]
+        if level and not len(split):
             break
-        test, slot, owner, inside = test[node], slot[node], owner[node], inside.take(node, axis=0)
-        chosen.append((slot, test))
-        half = 1 << (depth - level - 1)
-        left_sum = sums[node, test]
-        right_sum = slot_sums[slot] - left_sum
-        slot_sums[slot], slot_sums[slot + half] = left_sum, right_sum
-        right = inside & ~splits.bits.take(test, axis=0)
-        first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-        right_turns[level, owner[first]] = np.bitwise_or.reduceat(right, first)
-        if level + 1 == depth:
-            break
-        # Only the lighter child's rows are read; its sibling's sums are what remains of the parent's.
-        left_is_light = left_sum < right_sum
-        light = right ^ (inside * left_is_light[:, None])
-        light_slot = slot + half * ~left_is_light
-        light_sums = splits.passing_sums(cells, owner, light & train_bits.take(owner, axis=0), slot_sums[light_slot])
-        sums = _interleave(light_sums, sums.take(node, axis=0) - light_sums)
-        slot, inside = _interleave(light_slot, light_slot ^ half), _interleave(light, light ^ inside)
-        node = np.flatnonzero(np.rint(slot_sums[slot]) * weight_unit[slot >> depth] >= 2 * settings.min_child_weight)
-        slot, inside, sums = slot[node], inside.take(node, axis=0), sums.take(node, axis=0)
-
-    leaf = np.zeros((len(cells), point_count), np.min_scalar_type((1 << depth) - 1))
-    for turns in right_turns:
-        leaf += leaf
-        leaf += _unpack(turns, point_count)
-    slot_sums = slot_sums.reshape(len(cells), -1)
-    weight = np.rint(slot_sums)
-    residual = (slot_sums - weight) * unit[:, None]
-    weight *= weight_unit[:, None]
-    values = settings.learning_rate * residual / (weight + settings.leaf_penalty) * (weight >= settings.min_child_weight)
-    return values.take(leaf + roots[:, None]), values, chosen
-
-
-def _as_heaps(values, chosen, splits, depth):
-    """Each model's tree as (features, thresholds, leaf values); node i has the children 2i + 1 and 2i + 2."""
-    features = np.zeros((len(values), (1 << depth) - 1), np.int32)
-    thresholds = np.full_like(features, NO_SPLIT)
-    for level, (slot, test) in enumerate(chosen):
-        node = slot >> depth, (1 << level) - 1 + (slot % (1 << depth) >> (depth - level))
-        features[node], thresholds[node] = splits.feature[test], splits.value[test]
-    return zip(features, thresholds, values)
-
-
-def _splits_per_round(points, labelled, settings):
-    generator, known = np.random.default_rng(settings.seed), {}
-    count = max(1, int(settings.column_fraction * points.shape[1]))
-    for _ in range(settings.max_rounds):
-        features = tuple(sorted(generator.permutation(points.shape[1])[:count].tolist()))
-        if features not in known:
-            known[features] = _Splits(points, labelled, list(features))
-        yield known[features]
-
-
-def _rmse_over(rows):
-    """A function from residuals to each model's RMSE on ``rows``, NaN where it has none."""
-    index, count = np.flatnonzero(rows), rows.sum(axis=1)
-    owner, divisor = index // rows.shape[1], np.where(count, count, np.nan)
-    return lambda residual: np.sqrt(np.bincount(owner, residual.take(index) ** 2, len(rows)) / divisor)
-
-
-def _prediction(margin, settings):
-    return 1 / (1 + np.exp(-margin)) if settings.is_logistic else margin
+        nodes, best = nodes[split], best[split]
+        test = np.zeros(len(totals), np.intp)
+        test[nodes] = best
+        chosen.append(test.reshape(len(unit), -1))
+        outcome = _gather(test * tests.fails.shape[1], node)
+        outcome += live.point
+        node += node
+        node += _gather(tests.fails, outcome)
+
+        passed = totals.copy()
+        passed[nodes] = sums[split, best]
+        totals, nodes = np.array((passed, totals - passed)).ravel("F"), nodes + nodes
+        if level + 1 < settings.max_depth:
+            left = _passing_sums(live, cells, node, nodes, len(totals), tests)
+            sums, nodes = np.concatenate((left, sums.take(split, axis=0) - left)), np.concatenate((nodes, nodes + 1))
+            divisible = (sums[:, 0] + 0.5 > 2 * settings.min_child_weight * _full_weight(settings)).nonzero()[0]
+            sums, nodes = sums.take(divisible, axis=0), nodes[divisible]
+
+    residual, weight = _unpack(totals.reshape(len(unit), -1))
+    weight /= _full_weight(settings)
+    values = settings.learning_rate * (residual * unit[:, None]) / (weight + settings.leaf_penalty)
+    return node, values * (weight >= settings.min_child_weight), chosen
+
+
+def _passing_sums(
+    live: _Live, cells: np.ndarray, node: np.ndarray, wanted: np.ndarray, node_count: int, tests: _Tests
+) -> np.ndarray:
+    """For each wanted node and each test, the sum of the node's cells that pass. Other nodes share a spare histogram."""
+    width = len(tests.passing)
+    size = width * (len(wanted) + 1)
+    first_bin = np.zeros(node_count, np.intp)
+    first_bin[wanted] = np.arange(width, size, width)
+    histograms = np.bincount((live.bins + _gather(first_bin, node[live.train])).ravel(), cells, size)
+    return histograms[width:].reshape(-1, width) @ tests.passing
+
+
+def _best_tests(sums: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best test and its gain. A side with residual sum G and weight H scores G * G / (H + penalty)."""
+    full = _full_weight(settings)
+    (left, left_weight), (right, right_weight) = sides = _unpack(sums), _unpack(sums[:, :1] - sums)
+    for residual, weight in sides:
+        weight += settings.leaf_penalty * full
+        residual *= residual
+        residual /= weight
+    scores = np.add(left, right, out=right)
+    if settings.is_logistic or settings.min_child_weight > 1:
+        scores *= np.minimum(left_weight, right_weight) >= (settings.min_child_weight + settings.leaf_penalty) * full
+    best = scores.argmax(axis=1)
+    return best, (scores[np.arange(len(best)), best] - left[:, 0]) * full
 
 
-def _first_margin(labels, train, settings):
-    rows = train.sum(axis=1)
-    start = np.bincount(np.nonzero(train)[0], labels[train]) / rows
-    if settings.start is not None:
-        start[:] = settings.start
-    if settings.is_logistic:
-        start = start.clip(0.5 / (rows + 1), 1 - 0.5 / (rows + 1))
-        return np.log(start / (1 - start))
-    return start
+def _cells(live: _Live, predicted: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+    """The training rows' cells, and per model the unit of their residuals, chosen so that no sum of them reaches 1/2."""
+    predicted, counts = predicted[live.train], live.train_rows
+    cells, bits, row_bits = live.labels[live.train] - predicted, _residual_bits(counts, settings), np.frexp(counts)[1]
+    largest = np.maximum.reduceat(np.abs(cells), counts.cumsum() - counts)
+    magnitude = np.frexp(np.maximum(largest, np.finfo(np.float32).tiny))[1]
+    cells *= np.ldexp(1.0, bits - magnitude).repeat(counts)
+    np.rint(cells, out=cells)
+    cells *= np.ldexp(0.5, -bits - row_bits).repeat(counts)
+    cells += np.rint(predicted * (1 - predicted) * _full_weight(settings)) if settings.is_logistic else 1
+    return cells, np.ldexp(2.0, magnitude + row_bits)
 
 
-def boost(points, labels, train, holdout, settings: Boosting, keep_curves=False, keep_trees=False) -> Fit:
-    """Fit one model per row of ``labels`` and predict at every point.
+def _unpack(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weight = np.rint(sums)
+    return sums - weight, weight
 
-    ``points`` is an integer points-by-features matrix. ``labels`` and the masks ``train`` and ``holdout`` cover its
-    leading points; the rest are only predicted. Every model needs a training row.
-    """
-    models, labelled = labels.shape
-    start = _first_margin(labels, train, settings)
-    margin = np.repeat(start[:, None], len(points), axis=1)
-    fit = Fit(
-        margin.copy(), np.zeros(models, np.int32), np.zeros(models, np.int32), np.full(models, np.inf), start,
-        [[] for _ in range(models)], [[] for _ in range(models)],
-    )
-    live, train_weight, train_rows = np.arange(models), train.astype(float), train.sum(axis=1)
-    train_bits = _pack(np.pad(train, ((0, 0), (0, len(points) - labelled))))
-    train_rmse, holdout_rmse = _rmse_over(train), _rmse_over(holdout)
-    predicted = _prediction(margin[:, :labelled], settings)
-    residual = labels - predicted
-    for round_no, splits in enumerate(_splits_per_round(points, labelled, settings), start=1):
-        weight = train_weight * predicted * (1 - predicted) if settings.is_logistic else train_weight
-        residual *= train_weight
-        cells = _to_cells(residual, weight, train_rows, settings)
-        step, values, chosen = _grow(*cells, train_bits, splits, len(points), settings)
-        margin += step
-        predicted = _prediction(margin[:, :labelled], settings)
-        residual = labels - predicted
-        if keep_trees:
-            for model, tree in zip(live, _as_heaps(values, chosen, splits, settings.max_depth)):
-                fit.trees[model].append(tree)
-        if keep_curves:
-            for model, *errors in zip(live, train_rmse(residual), holdout_rmse(residual)):
-                fit.curves[model].append((round_no, *errors))
-        if settings.patience is None and round_no < settings.max_rounds:
-            continue
 
-        error = holdout_rmse(residual)
-        gained = ~(error >= fit.holdout_rmse[live])
-        improved = live[gained]
-        fit.forecast[improved], fit.holdout_rmse[improved] = margin[gained], error[gained]
-        fit.best_round[improved], fit.rounds_run[live] = round_no, round_no
-        going = round_no - np.where(np.isnan(error), 0, fit.best_round[live]) < (settings.patience or 0)
-        if not going.any():
-            break
-        if not going.all():
-            live, margin, predicted, residual = live[going], margin[going], predicted[going], residual[going]
-            labels, train_weight, train_rows, train_bits = (
-                part[going] for part in (labels, train_weight, train_rows, train_bits)
-            )
-            train_rmse, holdout_rmse = _rmse_over(train[live]), _rmse_over(holdout[live])
-    trees = [grown[:best] for grown, best in zip(fit.trees, fit.best_round)]
-    return fit._replace(forecast=_prediction(fit.forecast, settings), trees=trees)
+def _full_weight(settings: Boosting) -> int:
+    return 1 << _LOGISTIC_WEIGHT_BITS if settings.is_logistic else 1
+
+
+def _residual_bits(train_rows: np.ndarray, settings: Boosting) -> np.ndarray:
+    """What a cell has left once both its parts have room to be summed. A logistic weight is at most 1/4."""
+    return _CELL_BITS - 2 * np.frexp(train_rows)[1] - (_LOGISTIC_WEIGHT_BITS - 2) * settings.is_logistic
+
+
+def _start(live: _Live, settings: Boosting) -> np.ndarray:
+    start = live.train_mean(live.labels) if settings.start is None else np.full(len(live.models), float(settings.start))
+    if not settings.is_logistic:
+        return start
+    least = 0.5 / (live.train_rows + 1)
+    rate = start.clip(least, 1 - least)
+    return np.log(rate / (1 - rate))
+
+
+def _prediction(margin: np.ndarray, settings: Boosting) -> np.ndarray:
+    return 1 / (1 + np.exp(-margin)) if settings.is_logistic else margin
+
+
+def _rank(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _gather(table: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``table.flat[index]`` for indices that are known to be in range; clipping is twice as fast as checking."""
+    return table.take(index, mode="clip")

@@ -1,9 +1,9 @@
 """Row filters and projections. The date and hour filters are plain comparisons, so they reach the scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
@@ -66,6 +66,13 @@ def tag_rows(rows: DataFrame, **constants) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns. Spark copies an ordinary column's expression into every filter that uses it."""
+    replaced = {name.lower() for name in columns}
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name.lower() not in replaced), F.inline(F.array(values)))
+
+
 def sort_by_time(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Number each series' rows from 1 by date and then, if they have one, by hour. No global sort is needed."""
     time = [name for name in ("work_date", "work_hour") if name in rows.columns]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickcast.operators.boxplot import QUARTILES, approx_quartiles
+from pickcast.workspace import spread_by
 
 TRAIN_SHARE = 0.75
 FOLDS = 5
@@ -22,7 +23,8 @@ def quartile_strata(rows: DataFrame, keys: Sequence[str], label: str = "line_cou
     cuts = [F.col("cuts")[index] for index in range(1 + len(QUARTILES))]
     passed = [((cut > lower) & (F.col(label) > cut)).cast("int") for lower, cut in pairwise(cuts)]
     return (
-        rows.withColumn("cuts", F.percentile(label, [0.0, *QUARTILES]).over(Window.partitionBy(*keys)))
+        spread_by(rows, keys)
+        .withColumn("cuts", F.percentile(label, [0.0, *QUARTILES]).over(Window.partitionBy(*keys)))
         .withColumn("stratum", sum(passed, F.lit(1)))
         .drop("cuts")
     )

@@ -42,10 +42,10 @@ def tier_totals(tier_lines: DataFrame) -> DataFrame:
     return daily_totals(tier_series_lines(tier_lines), TIER)
 
 
-def item_day_counts(item_lines: DataFrame, *measures: Column) -> DataFrame:
-    """Order lines per item and day, with any further aggregates."""
+def item_day_counts(item_lines: DataFrame, *finer_keys: str) -> DataFrame:
+    """Order lines per item and day."""
     dated = item_lines.where(F.col("item_id").isNotNull() & F.col("work_date").isNotNull())
-    return dated.groupBy(*ITEM_DAY).agg(F.count("*").alias("line_count"), *measures)
+    return dated.groupBy(*ITEM_DAY, *finer_keys).agg(F.count("*").alias("line_count"))
 
 
 def by_month_and_overall(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:

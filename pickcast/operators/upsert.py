@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from pickcast.functions.parsing import parse_text
 from pickcast.functions.scalars import any_null
+from pickcast.operators.filters import compute_once
 
 
 def conform_to_target(rows: DataFrame, target: StructType, sources: Mapping[str, str] | None = None) -> DataFrame:
@@ -22,28 +23,30 @@ def conform_to_target(rows: DataFrame, target: StructType, sources: Mapping[str,
         source = given.get((sources or {}).get(field.name, field.name).lower())
         if source is None:
             raise ValueError(f"nothing feeds the target column {field.name}; the rows have {rows.columns}")
-        value, is_text = F.col(source.name), isinstance(source.dataType, StringType)
-        fitted[field.name] = parse_text(value, field.dataType) if is_text else value.cast(field.dataType)
-    return rows.withColumns(fitted)
+        if (source.name, source.dataType) != (field.name, field.dataType):
+            value, is_text = F.col(source.name), isinstance(source.dataType, StringType)
+            fitted[field.name] = parse_text(value, field.dataType) if is_text else value.cast(field.dataType)
+    return compute_once(rows, fitted) if fitted else rows
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Keep each key's last row by ``order_by``, in which null comes first.
+def one_per_key(updates: DataFrame, target: StructType, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """Fit updates to the target and keep, of each key's, the one with the highest ``order_by``.
 
-    A DataFrame has no row order, so without ``order_by`` a repeated key fails the job, as a null key always does. This
-    is an aggregate and no window: a key with very many writes is reduced before the shuffle.
+    A DataFrame has no row order, so repeated keys that nothing orders fail the job, as null keys do. This is an
+    aggregate and no window: a key with very many writes is reduced before the shuffle.
     """
     if not keys:
         raise ValueError("an upsert needs key columns")
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    winner = F.max_by(row, F.struct(*order_by)) if order_by else F.first(row)
-    sound = ~any_null(keys) if order_by else ~any_null(keys) & (F.col("copies") == 1)
-    complaint = F.concat(F.lit("null or repeated key: "), F.struct(*keys).cast("string"))
+    values = [name for name in target.names if name not in keys]
+    winner = ((F.max_by(name, order_by) if order_by else F.first(name)).alias(name) for name in values)
+    is_ordered = F.count("*") == (F.count(order_by) if order_by else 1)
+    complaint = F.concat(F.lit("null key, or repeated key without an order: "), F.struct(*keys).cast("string"))
     return (
-        rows.groupBy(*keys)
-        .agg(winner.alias("winner"), F.count("*").alias("copies"))
-        .where(F.assert_true(sound, complaint).isNull())
-        .select(*(name if name in keys else F.col("winner")[name].alias(name) for name in rows.columns))
+        conform_to_target(updates, target)
+        .groupBy(*keys)
+        .agg(is_ordered.alias("is_ordered"), *winner)
+        .where(F.assert_true(F.col("is_ordered") & ~any_null(keys), complaint).isNull())
+        .select(target.names)
     )
 
 
@@ -53,14 +56,13 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by:
     Among several updates of a key the highest ``order_by`` wins. If the target keeps that column, its rows compete
     too, so that an old write which arrives late or twice cannot replace a newer one.
     """
-    updates = conform_to_target(updates, target.schema)
-    if order_by in target.columns:
-        stored, arrived = target.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True))
-        versions = stored.unionByName(arrived.select(stored.columns))
-        return one_per_key(versions, keys, [order_by, "is_update"]).select(target.columns)
-    order = [order_by] if order_by else []
-    winners = one_per_key(updates.select(*target.columns, *order), keys, order).select(target.columns)
-    return winners.unionByName(target.join(winners, list(keys), "left_anti"))
+    values = [name for name in target.columns if name not in keys]
+    winners = one_per_key(updates, target.schema, keys, order_by).select(*keys, F.struct(values).alias("update"))
+    both = target.select(*keys, F.struct(values).alias("stored")).join(winners, list(keys), "full")
+    row = F.coalesce("update", "stored")
+    if order_by in values:
+        row = F.when(F.col("stored")[order_by] > F.col("update")[order_by], F.col("stored")).otherwise(row)
+    return both.select(*(row[name].alias(name) if name in values else name for name in target.columns))
 
 
 def add_up(target: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

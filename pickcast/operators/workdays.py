@@ -16,6 +16,7 @@ from pickcast.dates import DateRange, as_date
 from pickcast.functions.workdays import date_parts
 from pickcast.operators.exclusions import exclude_days
 from pickcast.operators.filters import filter_date_range, filter_normal_days
+from pickcast.workspace import spread_by
 
 # Yearly closures as MM-dd. Christmas has flags of its own.
 CHRISTMAS = "12-25"
@@ -67,7 +68,7 @@ def fill_calendar(counts: DataFrame, calendar: DataFrame, keys: Sequence[str], d
     """
     workdays = filter_date_range(calendar, days)
     in_order = Window.partitionBy(*keys).orderBy("work_date")
-    spans = on_calendar(filter_date_range(counts, days), workdays).select(
+    spans = spread_by(on_calendar(filter_date_range(counts, days), workdays), keys).select(
         *keys,
         "line_count",
         F.col("work_date").alias("counted_date"),

@@ -8,25 +8,17 @@ from pyspark.sql import functions as F
 from pickcast.columns import WAREHOUSE
 from pickcast.functions.errors import mae, mape, rmse
 from pickcast.plans.outputs import Outputs
-from pickcast.sources.archive import (
-    is_report_name,
-    parse_report_lines,
-    read_report_folder,
-    report_rows,
-    split_reports,
-    unpack_reports,
-)
+from pickcast.sources.archive import is_report_name, parse_reports, read_report_folder, report_rows, unpack_reports
 from pickcast.sources.inputs import Source, read_table
-from pickcast.workspace import cached
 
 
 def load_report_folder(spark: SparkSession, folder: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of report files into one typed table, setting aside the lines that cannot be used."""
-    outputs = Outputs(spark, output_dir)
-    with cached(parse_report_lines(read_report_folder(spark, folder))) as lines:
-        unusable = lines.where(F.col("status").isin("bad_name", "bad_line")).select("file_name", "line", "status")
-        outputs.table("rejected_report_lines").replace(unusable)
-        return outputs.table("archived_holdout").replace(report_rows(lines))
+    """Load a folder of report files into one typed table. Lines that cannot be used go to its quarantine, as text."""
+    # Reports are tiny; without rebalancing, the table would have a file for every few of them.
+    lines, is_sound = parse_reports(read_report_folder(spark, folder).hint("rebalance")), F.col("status") == "ok"
+    table = Outputs(spark, output_dir).loaded("archived_holdout")
+    table.load(lines.withColumn("line", F.when(~is_sound, F.col("line"))), is_sound)
+    return report_rows(table.read())
 
 
 def read_report_archive(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -34,13 +26,13 @@ def read_report_archive(spark: SparkSession, source: Source, *, output_dir: str
     files, outputs = read_table(spark, source, "report_files"), Outputs(spark, output_dir)
     outputs.table("rejected_report_files").replace(files.where(~is_report_name()))
     folder = outputs.path(f"unpacked_reports/{uuid.uuid4().hex}")
-    unpack_reports(files.where(is_report_name()), folder)
+    unpack_reports(files, folder)
     return load_report_folder(spark, folder, output_dir=outputs.folder)
 
 
 def archive_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """The holdout accuracy of every archived run, beside that of the warehouse's run before."""
-    rows = report_rows(parse_report_lines(split_reports(read_table(spark, source, "report_files"))))
+    rows = report_rows(parse_reports(read_table(spark, source, "report_files")))
     runs = rows.groupBy(*WAREHOUSE, "run_date").agg(
         F.count("*").alias("row_count"), rmse().alias("rmse"), mae().alias("mae"), mape().alias("mape")
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pickcast.columns import ERRORS, WAREHOUSE, WAREHOUSE_DAY
 from pickcast.dates import WEEK, DateRange, as_date, horizon_bounds
+from pickcast.functions.errors import mae, mape, mean_error, rmse
 from pickcast.models.baseline import weekday_forecast, weekday_means
 from pickcast.models.per_series import Fits, fit_per_series
-from pickcast.models.saved import fit_models, score
+from pickcast.models.saved import fit_models, score, split_counts
 from pickcast.models.settings import Boosting
 from pickcast.operators.filters import tag_rows
 from pickcast.operators.sampling import stratified_split
@@ -119,6 +120,22 @@ def daily_holdout_report(
     return fits.history().select(*WAREHOUSE_DAY, "line_count", "is_holdout", "forecast", *ERRORS)
 
 
+def daily_holdout_accuracy(
+    spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
+) -> DataFrame:
+    """Each warehouse model's holdout errors in the measures of ``archive_accuracy``, to compare it with past runs."""
+    days = _fit_warehouses(spark, source, run_date, boosting).holdout_report()
+    measures = {"row_count": F.count("*"), "rmse": rmse(), "mae": mae(), "mean_error": mean_error(), "mape": mape()}
+    return days.groupBy(*WAREHOUSE).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def feature_usage(
+    spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
+) -> DataFrame:
+    """Which calendar features each warehouse's model splits on, and so which calendar slips would move its forecast."""
+    return split_counts(fit_models(_split(spark, source, run_date), WAREHOUSE, boosting), WAREHOUSE)
+
+
 def early_stopping(
     spark: SparkSession,
     source: Source,
@@ -161,8 +178,8 @@ def save_daily_models(
     boosting: Boosting = DAILY_MODEL,
 ) -> DataFrame:
     """Fit the warehouse models and store them, one row each."""
-    split = Inputs(spark, source).with_features(daily_split(spark, source, run_date=run_date))
-    return Outputs(spark, output_dir).table(_MODELS).replace(fit_models(split, WAREHOUSE, boosting))
+    models = fit_models(_split(spark, source, run_date), WAREHOUSE, boosting)
+    return Outputs(spark, output_dir).table(_MODELS).replace(models)
 
 
 def score_daily_models(spark: SparkSession, source: Source, output_dir: str, horizon: DateRange) -> DataFrame:
@@ -186,6 +203,10 @@ def score_saved_models(
     return score_daily_models(spark, source, folder, horizon)
 
 
+def _split(spark: SparkSession, source: Source, run_date: date | str) -> DataFrame:
+    return Inputs(spark, source).with_features(daily_split(spark, source, run_date=run_date))
+
+
 def _fit_warehouses(
     spark: SparkSession,
     source: Source,
@@ -194,8 +215,7 @@ def _fit_warehouses(
     horizon: DataFrame | None = None,
     keep: Collection[str] = ("history",),
 ) -> Fits:
-    split = Inputs(spark, source).with_features(daily_split(spark, source, run_date=run_date))
-    return fit_per_series(split, WAREHOUSE, boosting, horizon=horizon, keep=keep)
+    return fit_per_series(_split(spark, source, run_date), WAREHOUSE, boosting, horizon=horizon, keep=keep)
 
 
 def _history_of_each_run(inputs: Inputs, run_dates: Sequence[date | str]) -> DataFrame:

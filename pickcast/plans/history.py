@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickcast.columns import ALL, EQUIPMENT, ITEM, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
+from pickcast.columns import EQUIPMENT, ITEM, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
 from pickcast.dates import DateRange, horizon_bounds
 from pickcast.functions.scalars import demand_flag
 from pickcast.operators.exclusions import exclude_series_days, exclude_slots
@@ -15,7 +15,6 @@ from pickcast.operators.filters import (
     filter_history,
     filter_normal_days,
     filter_operating_hours,
-    tag_rows,
 )
 from pickcast.operators.totals import daily_totals, hourly_totals, item_day_counts, slot_lines, tier_totals
 from pickcast.operators.workdays import (
@@ -86,9 +85,9 @@ class Inputs:
         return tier_totals(self._usable_tier_lines(days))
 
     def total_history(self, days: DateRange) -> DataFrame:
-        """The ALL series of ``tier_history`` alone."""
+        """The ALL series of ``tier_history`` alone, keyed by warehouse."""
         lines = complete_rows(self._usable_tier_lines(days), (*TIER_DAY, "line_count"))
-        return tag_rows(daily_totals(lines, WAREHOUSE), tier=ALL)
+        return daily_totals(lines, WAREHOUSE)
 
     def item_history(self, days: DateRange) -> DataFrame:
         """Every item's workdays in the range, with the label ``demanded``. Absent days are zeros."""

@@ -12,7 +12,7 @@ from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, ITEM_MODEL
 from pickcast.plans.splits import item_class_split
-from pickcast.sources.csv_files import write_holdout_csv
+from pickcast.sources.csv_files import write_forecast_csv, write_holdout_csv
 from pickcast.sources.inputs import Source, read_table
 
 
@@ -35,7 +35,7 @@ def item_demand(
     holdout = fits.holdout_report().withColumnRenamed("forecast", "probability")
     forecasts = fits.forecasts().select(*ITEM_DAY, F.col("forecast").alias("probability"))
     write_holdout_csv(holdout, outputs.path("item_holdout"), (), horizon.start)
-    write_holdout_csv(forecasts, outputs.path("item_forecasts"), (), horizon.start)
+    write_forecast_csv(forecasts, outputs.path("item_forecasts"), (), horizon.start)
     return forecasts
 
 

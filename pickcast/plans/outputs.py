@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType
 
 from pickcast.columns import MEMBER_DAY, SLOT, TIER_DAY, WAREHOUSE_DAY
 from pickcast.sources.schemas import DOUBLE, INT, LONG, SCHEMAS, TEXT, schema_of
-from pickcast.sources.tables import KeyedTable, Table
+from pickcast.sources.tables import KeyedTable, LoadedTable, Table
 from pickcast.workspace import output_folder
 
 BAND_COLUMNS = {"member_count": LONG, "mean_forecast": DOUBLE, "lower_bound": DOUBLE, "upper_bound": DOUBLE}
@@ -26,6 +26,9 @@ class Outputs:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def loaded(self, name: str) -> LoadedTable:
+        return LoadedTable(self.spark, self.path(name))
+
     def keyed(self, name: str, keys: Sequence[str], **values: DataType) -> KeyedTable:
         """A keyed table. Its key columns have the types that they have in the inputs."""
         schema = schema_of(**{key: _INPUT_TYPES[key] for key in keys}, **values)
@@ -39,6 +42,10 @@ class Outputs:
     def hourly_forecasts(self) -> KeyedTable:
         return self.keyed("hourly_forecasts", SLOT, forecast=DOUBLE)
 
+    @property
+    def hourly_totals(self) -> KeyedTable:
+        return self.keyed("hourly_totals", SLOT, line_count=LONG, earlier_count=LONG, changed_in=INT)
+
     @property
     def tier_members(self) -> KeyedTable:
         return self.keyed("tier_members", MEMBER_DAY, attempt=INT, forecast=DOUBLE)

@@ -4,7 +4,7 @@ import calendar
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from pickcast.columns import EQUIPMENT, ITEM, TIER, WAREHOUSE
 from pickcast.dates import DateRange, as_date
 from pickcast.functions.scalars import is_finite
 from pickcast.plans.daily import daily_forecast
-from pickcast.plans.hourly import hourly_forecast
+from pickcast.plans.hourly import equipment_holdout, hourly_forecast
 from pickcast.plans.items import item_demand
+from pickcast.plans.outliers import hourly_outliers
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import RUN_DATE
 from pickcast.plans.tiers import tier_forecast, tier_forecast_to_band, tuned_forecast
+from pickcast.sources.database import Database
 from pickcast.sources.inputs import Source, check_tables
 
 _TIER_HISTORY = timedelta(weeks=3 * 52)
@@ -26,17 +28,17 @@ _ITEM_HISTORY, _ITEM_HORIZON = timedelta(weeks=61), timedelta(weeks=16)
 
 @dataclass(frozen=True)
 class Job:
-    """A forecast job: how to run it for a date, what it reads, and where its published values are found."""
+    """A schedulable job: its function, its date arguments for a run date, and what it reads and publishes."""
 
     run: Callable[..., DataFrame]
     dates: Callable[[date], dict]
     reads: tuple[str, ...]
     series: tuple[str, ...]
-    table: str | None
+    table: str | None = None
     value: str = "forecast"
 
 
-def _coming_week(run_date: date) -> dict:
+def _on_the_day(run_date: date) -> dict:
     return {"run_date": run_date}
 
 
@@ -53,21 +55,31 @@ def _before(run_date: date, span: timedelta) -> DateRange:
     return DateRange(run_date - span, run_date - timedelta(days=1))
 
 
+def _daily(spark: SparkSession, source: Source, **arguments) -> DataFrame:
+    return daily_forecast(spark, source, start_from_stored=False, **arguments)
+
+
+def _equipment(spark: SparkSession, source: Source, **arguments) -> DataFrame:
+    return equipment_holdout(spark, source, **arguments).where("is_holdout")
+
+
+def _outliers(spark: SparkSession, source: Source, run_date: date, output_dir: str) -> DataFrame:
+    outliers = hourly_outliers(spark, source, run_date=run_date)
+    return Outputs(spark, output_dir).table("hourly_outliers").replace(outliers)
+
+
 _TIER_INPUTS = ("tier_lines", "excluded_days")
 JOBS = {
-    "daily": Job(
-        partial(daily_forecast, start_from_stored=False),
-        _coming_week,
-        ("daily_lines", "excluded_series_days"),
-        WAREHOUSE,
-        "daily_forecasts",
-    ),
-    "hourly": Job(hourly_forecast, _coming_week, ("hourly_lines", "excluded_slots"), EQUIPMENT, "hourly_forecasts"),
+    "daily": Job(_daily, _on_the_day, ("daily_lines", "excluded_series_days"), WAREHOUSE, "daily_forecasts"),
+    "hourly": Job(hourly_forecast, _on_the_day, ("hourly_lines", "excluded_slots"), EQUIPMENT, "hourly_forecasts"),
+    "equipment": Job(_equipment, _on_the_day, ("hourly_lines",), EQUIPMENT),
+    "outliers": Job(_outliers, _on_the_day, ("hourly_lines",), EQUIPMENT, value="line_count"),
     "tiers": Job(tier_forecast, _rest_of_month, _TIER_INPUTS, TIER, "tier_members"),
     "tuned": Job(tuned_forecast, _rest_of_month, _TIER_INPUTS, TIER, "tier_members"),
     "bands": Job(tier_forecast_to_band, _rest_of_month, _TIER_INPUTS, TIER, "forecast_bands", "mean_forecast"),
-    "items": Job(item_demand, _coming_season, ("item_lines",), ITEM, None, "probability"),
+    "items": Job(item_demand, _coming_season, ("item_lines",), ITEM, value="probability"),
 }
+DEFAULT_JOBS = ("daily", "hourly")
 
 
 def scheduled_run(
@@ -75,10 +87,14 @@ def scheduled_run(
     source: Source,
     *,
     run_date: date | str = RUN_DATE,
-    jobs: Sequence[str] = ("daily", "hourly"),
+    jobs: Sequence[str] = DEFAULT_JOBS,
     output_dir: str | None = None,
+    mirror: Database | None = None,
 ) -> DataFrame:
-    """Run the named jobs and describe what each has published. Nothing is written until all inputs have been checked."""
+    """Run the named jobs and describe what each has published. Nothing is written before all inputs are checked.
+
+    With a ``mirror``, what a job upserts into one of its tables also goes into that database's table of the same name.
+    """
     run_date, jobs = as_date(run_date), list(dict.fromkeys(jobs))
     if not jobs or not set(jobs) <= set(JOBS):
         raise ValueError(f"cannot run the jobs {jobs}; choose from {list(JOBS)}")
@@ -87,8 +103,10 @@ def scheduled_run(
     outputs, summaries = Outputs(spark, output_dir), []
     for name in jobs:
         job = JOBS[name]
-        forecasts = job.run(spark, source, output_dir=outputs.folder, **job.dates(run_date))
-        summaries.append(_summary(name, job, outputs.table(job.table).read() if job.table else forecasts))
+        result = job.run(spark, source, output_dir=outputs.folder, **job.dates(run_date))
+        if job.table and mirror:
+            mirror.upsert(result, job.table)
+        summaries.append(_summary(name, job, outputs.table(job.table).read() if job.table else result))
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickcast.columns import EQUIPMENT, FLAGS, FORECAST_TIERS, SLOT, TIER, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
+from pickcast.columns import EQUIPMENT, FLAGS, FORECAST_TIERS, ITEM_DAY, SLOT, TIER, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
 from pickcast.dates import DateRange
 from pickcast.functions.scalars import clamp_hour
 from pickcast.functions.workdays import is_normal_day
@@ -48,11 +48,19 @@ def tier_pattern_totals(spark: SparkSession, source: Source, *, patterns: Sequen
 
 
 def daily_item_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines, orders and warehouses per item and day. The distinct counts shuffle by their ids, spreading a hot item."""
-    return item_day_counts(
-        read_table(spark, source, "item_lines"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("warehouse_id").alias("warehouse_count"),
+    """Lines, orders and warehouses per item and day.
+
+    The first shuffle is keyed by order or warehouse as well, which spreads a hot item. It takes each line twice, where
+    two distinct counts beside a plain one would take it three times.
+    """
+    ids = F.posexplode(F.array("order_id", "warehouse_id")).alias("id_kind", "id")
+    lines = read_table(spark, source, "item_lines").select(*ITEM_DAY, ids)
+    is_order = F.col("id_kind") == 0
+    per_id = item_day_counts(lines, "id_kind", "id").groupBy(*ITEM_DAY)
+    return per_id.agg(
+        F.sum(F.when(is_order, F.col("line_count"))).alias("line_count"),
+        F.count(F.when(is_order, F.col("id"))).alias("order_count"),
+        F.count(F.when(~is_order, F.col("id"))).alias("warehouse_count"),
     )
 
 

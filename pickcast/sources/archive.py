@@ -1,12 +1,20 @@
 """The archive of holdout reports: one CSV file per warehouse and run, which only the file name identifies."""
 
+import uuid
+from collections.abc import Iterable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickcast.columns import CALENDAR_COLUMNS
 from pickcast.functions.parsing import DECIMAL, INTEGER, ISO_DATE, matches
 from pickcast.functions.scalars import any_null, is_finite
+from pickcast.operators.filters import compute_once
+from pickcast.sources.folders import Folder
 from pickcast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
+from pickcast.workspace import spread_by
 
 # The name of a report, the fields of its data lines, and how its header line starts.
 REPORT_NAME = rf"\Aholdout_0([0-9]{{1,18}})_({ISO_DATE})\.csv\z"
@@ -21,45 +29,53 @@ def is_report_name() -> Column:
 
 
 def unpack_reports(files: DataFrame, path: str) -> None:
-    """Lay rows of ``file_name`` and ``file_text`` out as text files, each in a folder ``file_name=<name>``."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("file_name", "file_text").repartition(tasks, "file_name")
-    spread.write.partitionBy("file_name").text(path)
+    """Lay the rows of ``file_name`` and ``file_text`` that are named like reports out as files in a new folder.
+
+    On a mounted file system the tasks write them under their own names. Elsewhere Spark's writer is used, which cannot
+    name files and gives each a folder ``file_name=<name>``.
+    """
+    reports = spread_by(files.where(is_report_name()).select("file_name", "file_text"), ["file_name"])
+    mounted = Folder(files.sparkSession, path).mounted_path()
+    if mounted is None:
+        reports.write.partitionBy("file_name").text(path)
+        return
+
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for report in batch.to_pylist():
+                # A hidden draft and a rename keep a lost or repeated task from leaving half a file.
+                draft = Path(mounted, f"_{uuid.uuid4().hex}")
+                draft.write_bytes(report["file_text"].encode())
+                draft.replace(draft.with_name(report["file_name"]))
+            yield batch.select(["file_name"])
+
+    Path(mounted).mkdir(parents=True)
+    reports.mapInArrow(write_files, schema_of(file_name=TEXT)).write.format("noop").save(mode="append")
 
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of every line in a folder of reports, plain or as ``unpack_reports`` left them."""
-    reader = spark.read.schema(schema_of(line=TEXT)).options(lineSep="\n", recursiveFileLookup=True)
-    unpacked_name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    return reader.text(path).select(
-        F.coalesce(F.nullif(unpacked_name, F.lit("")), "_metadata.file_name").alias("file_name"),
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
-    ).withColumns(_name_parts())
-
-
-def split_reports(files: DataFrame) -> DataFrame:
-    """The same from rows of ``file_name`` and ``file_text``."""
-    return files.withColumns(_name_parts()).withColumn("line", F.explode(F.split("file_text", r"\r?\n"))).drop("file_text")
+    """The ``file_name`` and ``file_text`` of every file in a folder, in either layout of ``unpack_reports``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    name = F.regexp_extract(F.regexp_replace("path", "/file_name=([^/]+)/[^/]+$", "/$1"), "[^/]+$", 0)
+    return reader.load(path).select(name.alias("file_name"), F.col("content").cast(TEXT).alias("file_text"))
 
 
-def parse_report_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line and its ``status``: ok, bad_name, bad_line or, for headers and blanks, layout."""
+def parse_reports(files: DataFrame) -> DataFrame:
+    """Every ``line`` of the files but headers and blanks, with its fields and ``status``: ok, bad_name or bad_line."""
     line = F.col("line")
-    fields = {
-        field.name: F.get("fields", index).try_cast(field.dataType) for index, field in enumerate(REPORT_FIELDS)
-    }
+    lines = (
+        files.withColumns(_name_parts())
+        .withColumn("line", F.explode(F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")))
+        .where((line != "") & ~line.startswith(HEADER_START))
+        .withColumn("texts", F.when(matches(line, DATA_LINE), F.split(F.replace(line, F.lit('"')), ",")))
+    )
+    fields = {field.name: F.get("texts", index).try_cast(field.dataType) for index, field in enumerate(REPORT_FIELDS)}
     status = (
         F.when(F.col("run_date").isNull(), "bad_name")
-        .when(~any_null(REPORT_FIELDS.names) & is_finite(F.col("forecast")), "ok")
-        .when((line == "") | line.startswith(HEADER_START), "layout")
+        .when(~any_null(fields) & is_finite(F.col("forecast")), "ok")
         .otherwise("bad_line")
     )
-    return (
-        lines.withColumn("fields", F.when(matches(line, DATA_LINE), F.split(F.replace(line, F.lit('"')), ",")))
-        .withColumns(fields)
-        .withColumn("status", status)
-        .drop("fields")
-    )
+    return compute_once(lines, fields).withColumn("status", status).drop("file_text", "texts")
 
 
 def report_rows(parsed: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from pickcast.dates import as_date
 from pickcast.operators.filters import tag_rows
-from pickcast.sources.folders import Folder
+from pickcast.sources.folders import Folder, batched_listing
 from pickcast.sources.schemas import DATE, INT, TEXT, no_rows
+from pickcast.workspace import spread_by
 
 UNREADABLE = "unreadable_line"
 _FORMAT = {
@@ -30,7 +31,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files under a declared schema. A line that does not fit it is kept, as text, in ``UNREADABLE``."""
     reader = _reader(spark, StructType([*schema, StructField(UNREADABLE, TEXT)]))
-    return reader.options(multiLine=True, columnNameOfCorruptRecord=UNREADABLE).csv(path)
+    return reader.options(multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE).csv(path)
 
 
 def write_reports(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -47,10 +48,12 @@ def write_holdout_csv(rows: DataFrame, path: str, keys: Sequence[str], run_date:
 
 
 def write_forecast_csv(rows: DataFrame, path: str, keys: Sequence[str], run_date: date | str) -> None:
-    """Write one run's forecasts as exactly one file per series, in date order."""
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "work_date")
+    """Write one run's forecasts as exactly one file per key, in date order. Without keys, each task writes a file."""
+    if not keys:
+        return write_reports(tag_rows(rows, run_date=as_date(run_date)), path, keys)
+    ordered = spread_by(rows, keys).sortWithinPartitions(*keys, "work_date")
     writer = _writer(ordered).partitionBy(*keys).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-    writer.csv(f"{path}/{_run_folder(run_date)}", mode="overwrite")
+    return writer.csv(f"{path}/{_run_folder(run_date)}", mode="overwrite")
 
 
 def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: date | str) -> DataFrame:
@@ -58,7 +61,8 @@ def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: d
     dated = StructType([*schema, StructField("run_date", DATE)])
     if not Folder(spark, path).has(_run_folder(run_date)):
         return no_rows(spark, StructType([*dated, StructField("line_no", INT)]))
-    lines = _reader(spark, dated).option("basePath", path).csv(f"{path}/{_run_folder(run_date)}")
+    with batched_listing(spark):
+        lines = _reader(spark, dated).option("basePath", path).csv(f"{path}/{_run_folder(run_date)}")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     placed = lines.select(*dated.names, F.col("_metadata.file_path").alias("file"), place.alias("place"))
     return placed.select(*dated.names, F.row_number().over(Window.partitionBy("file").orderBy("place")).alias("line_no"))

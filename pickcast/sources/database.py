@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pickcast.operators.upsert import conform_to_target, one_per_key
+from pickcast.operators.upsert import one_per_key
 from pickcast.sources.schemas import DATE, LONG, TEXT, check_schema
 
 _TABLE_NAME = re.compile(r"(?:([A-Za-z_]\w*)\.)?([A-Za-z_]\w*)", re.ASCII)
@@ -84,10 +84,7 @@ class Database:
         target, keys = self.columns(spark, table), self.primary_key(spark, table)
         if not keys:
             raise ValueError(f"an upsert needs key columns, but {table} has no primary key")
-        order = [order_by] if order_by else []
-        fitted = conform_to_target(updates, target).select(*dict.fromkeys([*target.names, *order]))
-        winners = one_per_key(fitted, keys, order).select(target.names)
-
+        winners = one_per_key(updates, target, keys, order_by)
         columns, keys = self._quoted(spark, target.names), self._quoted(spark, keys)
         staging = f"staged_{uuid.uuid4().hex[:16]}"
         self.execute(spark, f"CREATE TABLE {staging} ({self._column_definitions(spark, table)})")

@@ -1,9 +1,24 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have readers list folders with one task per core. Spark's one task per folder costs more than the listing."""
+    usual = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual)
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -20,6 +35,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def mounted_path(self) -> str | None:
+        """Its path for ordinary file calls, or None if only Hadoop's connectors can reach it."""
+        address = self._files.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def has(self, name: str) -> bool:
         """Whether it holds a file or folder of that name."""
         return self._files.exists(self._new_path(self._path, name))

@@ -23,7 +23,9 @@ from pickcast.sources.schemas import SchemaError, no_rows
 from pickcast.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-_WHOLE_TABLE = "all"
+# Stray dates share the first or last part, which bounds the number of parts whatever the data holds.
+_FIRST_MONTH, _LAST_MONTH = 200001, 205912
+_FEW_MONTHS = 3
 
 
 class Batch(NamedTuple):
@@ -66,15 +68,11 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now."""
         current = self.current()
-        if current.schema is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
         return self._read(current, current.parts)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the present ones, and return them as read back."""
-        folder = _new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
-        staged = Commit(self.current().version + 1, rows.schema.jsonValue(), parts={_WHOLE_TABLE: folder})
+        staged = Commit(self.current().version + 1, rows.schema.jsonValue(), parts=self._write_whole(rows))
         self.commit(staged)
         return self._read(staged, staged.parts)
 
@@ -85,10 +83,40 @@ class Table:
         return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
 
     def _read(self, commit: Commit, parts: Collection[str]) -> DataFrame:
+        if commit.schema is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
         schema = StructType.fromJson(commit.schema)
         paths = [f"{self.path}/{folder}" for part, folder in commit.parts.items() if part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _write_whole(self, rows: DataFrame) -> dict[str, str]:
+        folder = _new_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {"all": folder}
+
+    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+        folder = _new_folder()
+        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+
+class LoadedTable(Table):
+    """A table and its quarantine, which are filled in one pass over their source and become visible together."""
+
+    def load(self, rows: DataFrame, is_sound: Column) -> None:
+        """Publish the sound rows in place of the present ones, and the others in place of the quarantine."""
+        parts = self._write_parts(rows.withColumn("part", F.when(is_sound, "accepted").otherwise("quarantine")))
+        self.commit(Commit(self.current().version + 1, rows.schema.jsonValue(), parts=parts))
+
+    def read(self) -> DataFrame:
+        current = self.current()
+        return self._read(current, set(current.parts) - {"quarantine"})
+
+    def quarantine(self) -> DataFrame:
+        """The rows that the last load set aside."""
+        return self._read(self.current(), ["quarantine"])
+
 
 class KeyedTable(Table):
     """A table with one row per key. If ``work_date`` is in the key, a merge rewrites only the months it touches."""
@@ -142,27 +170,35 @@ class KeyedTable(Table):
         current = self.current()
         if self._by_month and current.parts:
             with cached(changes):
-                touched = {str(row[0]) for row in changes.select(_month()).distinct().collect()}
-                written = self._write(combine(self._read(current, touched), changes)) if touched else {}
+                touched = _months_of(changes)
+                merged = combine(self._read(current, touched), changes)
+                written = self._write(merged, regroup=len(touched) > _FEW_MONTHS) if touched else {}
             parts = {part: folder for part, folder in current.parts.items() if part not in touched} | written
         else:
             parts = self._write(combine(self._read(current, current.parts), changes))
         progress = current.progress | ({batch.feed: batch.position} if batch else {})
         return Commit(current.version + 1, current.schema, self.keys, parts, progress)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder, rows = _new_folder(), rows.to(self.schema)
-        path = f"{self.path}/{folder}"
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with ``rows``. The other months are not even listed."""
+        current = self.current()
+        return self._read(current, _months_of(rows) if self._by_month else current.parts)
+
+    def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
         if not self._by_month:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        rows.withColumn("part", _month()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, path).names()}
+            return self._write_whole(rows.to(self.schema))
+        rows = rows.to(self.schema).withColumn("part", _month())
+        # A task writes a file for each month that it holds. Rebalancing gathers small months and splits large ones.
+        return self._write_parts(rows.hint("rebalance", "part") if regroup else rows)
 
 
 def _month() -> Column:
-    return F.year("work_date") * 100 + F.month("work_date")
+    month = F.year("work_date") * 100 + F.month("work_date")
+    return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+
+
+def _months_of(rows: DataFrame) -> set[str]:
+    return {str(month) for month in rows.agg(F.collect_set(_month())).first()[0]}
 
 
 def _new_folder() -> str:

@@ -21,6 +21,7 @@ from pickcast.sources.inputs import read_table
 from pickcast.sources.schemas import DATE, DOUBLE, LONG, TEXT
 from pickcast.sources.tables import Batch
 from pickcast.streaming.runner import CATCH_UP, Pace
+from pickcast.workspace import cached
 
 
 def stream_daily_history(
@@ -58,7 +59,8 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Keep a table of the slots from the run date on whose total lies outside the fences of the days before it.
 
-    A slot's first rows often look too low. Its alert is withdrawn when further rows bring the total inside.
+    A slot's first rows often look too low. Its alert is withdrawn when further rows bring the total inside. Late
+    rows can also move the fences, so every start draws them anew and reassesses the slots seen so far.
     """
     outputs = Outputs(spark, output_dir)
     boxes = hourly_box_stats(spark, folder, run_date=run_date)
@@ -68,15 +70,17 @@ def stream_outlier_alerts(
     direction = F.when(F.col("line_count") < F.col("lower_fence"), "low").otherwise("high")
 
     def reassess(standing: DataFrame, changed: DataFrame) -> DataFrame:
-        slots = totals.read().join(changed, list(SLOT), "left_semi").join(fences, list(EQUIPMENT_HOUR))
-        raised = slots.where(is_outside_fences()).withColumn("direction", direction)
+        slots = totals.read_months_of(changed).join(changed, list(SLOT), "left_semi")
+        raised = slots.join(fences, list(EQUIPMENT_HOUR)).where(is_outside_fences()).withColumn("direction", direction)
         return raised.unionByName(standing.join(changed, list(SLOT), "left_anti"))
 
     def update(lines: DataFrame, batch: Batch) -> None:
-        increments = hourly_totals(lines)
-        totals.add(increments, batch)
-        alerts.merge(increments, reassess, batch)
+        with cached(hourly_totals(lines)) as increments:
+            totals.add(increments, batch)
+            alerts.merge(increments, reassess, batch)
 
+    if totals.current().parts:
+        alerts.merge(totals.read(), reassess)
     lines = filter_operating_hours(slot_lines(pace.read(spark, folder, "hourly_lines")))
     later = lines.where(F.col("work_date") >= as_date(run_date))
     return pace.feed(on_calendar(later, read_table(spark, folder, "work_calendar")), alerts, update)

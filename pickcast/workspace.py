@@ -1,8 +1,8 @@
-"""The Spark session and the shared folder in which jobs keep what must outlive an executor."""
+"""The Spark session, and where intermediate rows are kept: on which tasks, in memory, or in the shared folder."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by key into the session's full number of partitions.
+
+    Spark merges partitions that hold few bytes. That is wrong before a step which multiplies its rows or opens a file
+    per key.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

@@ -1,16 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pickcast.definitions import definition_of, with_shared_views
 from pickcast.sources.schemas import SCHEMAS
@@ -42,11 +45,22 @@ def calendar_rows(days: Sequence[date], flags: dict[date, tuple] | None = None)
     return rows
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = to_arrow_schema(SCHEMAS[name])
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    """``columns`` is the name of an input table or a list of columns and types."""
+    schema = to_arrow_schema(SCHEMAS.get(columns) or StructType.fromDDL(columns))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows), SCHEMAS.get(columns, columns))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_inputs(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write an input folder. The tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
