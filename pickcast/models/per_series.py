@@ -17,13 +17,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pickcast.columns import CALENDAR_FEATURES
 from pickcast.functions.errors import forecast_errors
-from pickcast.models import fit_task, settings, trees
-from pickcast.models.fit_task import RESULTS, TUNABLE, FitTask
+from pickcast.models import settings, tasks, trees
 from pickcast.models.settings import Boosting
+from pickcast.models.tasks import RESULTS, FitTask
 from pickcast.workspace import checkpointed
 
 # The task code travels with the job, so executors need NumPy and PyArrow but not this package.
-for _module in (fit_task, settings, trees):
+for _module in (settings, tasks, trees):
     cloudpickle.register_pickle_by_value(_module)
 
 _MODELS_PER_TASK = 128
@@ -47,7 +47,7 @@ class Fits:
         """Every history row. Those that were held out have a ``forecast`` and its errors."""
         is_holdout = ~F.col("is_train")
         scored = {"is_holdout": is_holdout, "forecast": F.when(is_holdout, F.col("forecast"))}
-        rows = self._unfold("history").withColumns(scored).drop("point_id", "is_train")
+        rows = unfold(self.models, "history", self.keys).withColumns(scored).drop("point_id", "is_train")
         return rows.withColumns(forecast_errors(actual=self.label))
 
     def holdout_report(self) -> DataFrame:
@@ -56,16 +56,12 @@ class Fits:
 
     def forecasts(self) -> DataFrame:
         """Every model's ``forecast`` for every horizon row, with the size of its history in ``history_rows``."""
-        return self._unfold("horizon", "history_rows")
+        return unfold(self.models, "horizon", [*self.keys, "history_rows"])
 
     def curves(self) -> DataFrame:
         """Training and holdout RMSE of every model after every round."""
         return self.models.select(*self.keys, F.inline("curve"))
 
-    def _unfold(self, rows: str, *carried: str) -> DataFrame:
-        pairs = F.arrays_zip(F.col(rows).alias("row"), F.col(f"{rows}_forecast").alias("forecast"))
-        return self.models.select(*self.keys, *carried, F.inline(pairs)).select(*self.keys, *carried, "row.*", "forecast")
-
 
 def fit_per_series(
     split: DataFrame,
@@ -82,8 +78,8 @@ def fit_per_series(
 
     ``split`` has one row per series and time step, with ``work_date``, the label, ``is_train`` and the features, which
     are integers with few distinct values; null counts as 0. ``horizon`` has the date and features of the steps to
-    predict, the same for all series. ``keep`` chooses among "history", "curve" and "trees". Key columns named in
-    ``TUNABLE`` override ``boosting``, and so does each of ``candidates``, for which every series is fitted once more.
+    predict, the same for all series. ``keep`` chooses among "history", "curve" and "trees". Key columns named like
+    a tunable setting override ``boosting``, and so do ``candidates``: every series is then fitted once for each.
     """
     step = list(dict.fromkeys(["work_date", *features]))
     row = F.struct(*step, label, "is_train", F.xxhash64(*map(F.zeroifnull, features)).alias("point_id"))
@@ -94,26 +90,37 @@ def fit_per_series(
     if candidates:
         series, keys = series.select("*", F.inline(_as_array(candidates))), (*keys, *candidates[0])
 
-    if horizon is None:
-        future = F.array().cast(ArrayType(split.select(step).schema))
-    else:  # The horizon is bounded by the calendar, so every row can carry it.
-        future = horizon.agg(F.sort_array(F.collect_list(F.struct(step)))).scalar()
+    no_rows = F.array().cast(ArrayType(split.select(step).schema))
+    future = no_rows if horizon is None else as_one_value(horizon.select(step))
     work = _spread(series, keys, count).withColumn("horizon", future)
     task = FitTask(boosting, tuple(features), label, frozenset(keep))
     models = work.mapInArrow(task.run, StructType([*work.schema, *from_arrow_schema(RESULTS)]))
     return Fits(models, tuple(keys), label, count)
 
 
+def as_one_value(horizon: DataFrame) -> Column:
+    """The rows of a horizon as one sorted array. It is bounded by the calendar, so every model can carry it."""
+    return horizon.agg(F.sort_array(F.collect_list(F.struct(horizon.columns)))).scalar()
+
+
+def unfold(models: DataFrame, rows: str, carried: Sequence[str]) -> DataFrame:
+    """One row for each entry of the models' array ``rows``, with its forecast and the ``carried`` columns."""
+    pairs = F.arrays_zip(F.col(rows).alias("row"), F.col(f"{rows}_forecast").alias("forecast"))
+    return models.select(*carried, F.inline(pairs)).select(*carried, "row.*", "forecast")
+
+
 def _spread(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Deal the models evenly into whole waves of short tasks, those of equal settings and similar length side by side.
+    """Deal the models evenly into whole waves of short tasks, those of equal settings side by side.
 
     Sizing tasks by bytes, as Spark would, puts hours of fitting into one small partition.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count, _MOST_TASKS, cores * math.ceil(count / (cores * _MODELS_PER_TASK))))
-    tuned = [name for name in TUNABLE if name in keys]
-    dealt = series.repartitionByRange(tasks, *tuned, F.xxhash64(*keys)) if tuned else series.repartition(tasks)
-    return dealt.sortWithinPartitions(*tuned, "history_rows")
+    task_count = max(1, min(count, _MOST_TASKS, cores * math.ceil(count / (cores * _MODELS_PER_TASK))))
+    costly_first = [F.desc(name) for name in ("max_depth", "column_fraction", "learning_rate") if name in keys]
+    if costly_first:
+        dealt = series.repartitionByRange(task_count, *costly_first, F.xxhash64(*keys))
+        return dealt.sortWithinPartitions(costly_first)
+    return series.repartition(task_count)
 
 
 def _as_array(candidates: Sequence[Mapping[str, float]]) -> Column:

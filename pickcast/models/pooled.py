@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from pickcast.workspace import checkpointed
 
+_CELLS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class PooledBoosting:
-    """Settings of a pooled model. Training stops once a round lowers the holdout loss by less than ``tolerance``."""
+    """Settings of a pooled model. It stops when a round takes less than ``tolerance`` of the holdout loss away."""
 
     learning_rate: float
     max_depth: int
     max_rounds: int = 100
-    tolerance: float = 0.01
+    tolerance: float = 0.002
     min_leaf_cells: int = 5
     seed: int = 0
 
@@ -58,7 +60,8 @@ def fit_regressor(split: DataFrame, features: Sequence[str], label: str, boostin
     Rows with equal features are first merged into one weighted cell with their mean label. That leaves every split's
     gain as it was, and each of the many passes of boosting reads the cells instead of the history.
     """
-    cells = split.groupBy(*features, "is_train").agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    mean = F.avg(label).cast("float")  # Single precision hides the order in which the rows were added.
+    cells = split.groupBy(*features, "is_train").agg(mean.alias("label"), F.count("*").alias("weight"))
     return _fit(GBTRegressor(lossType="squared"), cells, features, boosting)
 
 
@@ -71,8 +74,11 @@ def fit_classifier(split: DataFrame, features: Sequence[str], label: str, boosti
 def _fit(
     learner: GBTRegressor | GBTClassifier, cells: DataFrame, features: Sequence[str], boosting: PooledBoosting
 ) -> PooledModel:
-    vectors = assemble_features(cells, features).select("features", "label", "weight", (~cells.is_train).alias("held"))
-    vectors = checkpointed(vectors)
+    cells = checkpointed(cells)
+    count, held = cells.agg(F.count("*"), F.count_if(~F.col("is_train"))).first()
+    # MLlib samples by position to find its thresholds. A fixed order gives the same model for the same cells.
+    ordered = cells.repartition(1 + count // _CELLS_PER_TASK, *features).sortWithinPartitions(cells.columns)
+    vectors = assemble_features(ordered, features).withColumn("is_holdout", ~F.col("is_train"))
     learner.setParams(
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
@@ -82,8 +88,8 @@ def _fit(
         seed=boosting.seed,
         weightCol="weight",
     )
-    if vectors.where("held").isEmpty():
-        learner.setMaxIter(1)
+    if held:
+        learner.setValidationIndicatorCol("is_holdout")
     else:
-        learner.setValidationIndicatorCol("held")
+        learner.setMaxIter(1)
     return PooledModel(learner.fit(vectors), tuple(features))

@@ -1,17 +1,17 @@
-"""Fitted models as plain table rows, and scoring from them in Spark SQL, without Python workers or the history."""
+"""Fitted models as plain table rows, which can be scored and inspected without their history."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pickcast.columns import CALENDAR_FEATURES
-from pickcast.models.per_series import fit_per_series
+from pickcast.models.per_series import as_one_value, fit_per_series, unfold
 from pickcast.models.settings import Boosting
+from pickcast.models.tasks import MODEL_COLUMNS, score_task
 from pickcast.models.trees import NO_SPLIT
-from pickcast.sources.schemas import INT
-
-_MODEL = ("features", "is_logistic", "start", "trees")
+from pickcast.sources.schemas import DOUBLE
 
 
 def fit_models(
@@ -34,17 +34,14 @@ def fit_models(
     )
 
 
-def score(models: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each feature row the ``forecast`` of its series' model, exactly as the model gave it when it was fitted."""
-    names = [field.name for field in rows.schema if field.dataType == INT]
-    by_name = F.map_from_arrays(F.lit(names), F.array(*(F.zeroifnull(name) for name in names)))
-    values = F.transform(
-        "features", lambda name: F.coalesce(by_name[name], F.raise_error(F.concat(F.lit("no feature column "), name)))
-    )
-    margin = F.aggregate("trees", F.col("start"), lambda total, tree: total + _leaf_value(tree, F.col("values")))
-    forecast = F.when(F.col("is_logistic"), 1 / (1 + F.exp(-margin))).otherwise(margin)
-    paired = rows.join(models, list(keys)).withColumn("values", values)
-    return paired.withColumn("forecast", forecast).drop("values", *_MODEL)
+def score(models: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Every stored model's ``forecast`` for every horizon row, exactly as the model gave it when it was fitted.
+
+    The horizon is bounded by the calendar and goes to the models, which are neither shuffled nor joined.
+    """
+    work = models.withColumn("horizon", as_one_value(horizon))
+    result = StructType([*work.drop(*MODEL_COLUMNS).schema, StructField("horizon_forecast", ArrayType(DOUBLE))])
+    return unfold(work.mapInArrow(score_task, result), "horizon", models.drop(*MODEL_COLUMNS).columns)
 
 
 def split_counts(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,14 +52,3 @@ def split_counts(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     count = F.size(F.filter("tested", lambda position: position == F.col("position")))
     counted = features.withColumn("split_count", count)
     return counted.select(*keys, "feature", "split_count", F.try_divide("split_count", F.size("tested")).alias("share"))
-
-
-def _leaf_value(tree: Column, values: Column) -> Column:
-    """Walk a full tree whose node i has the children 2i + 1 and 2i + 2."""
-
-    def descend(node: Column, _level: Column) -> Column:
-        return 2 * node + 1 + (values[tree["feature"][node]] > tree["threshold"][node]).cast(INT)
-
-    inner_nodes = F.size(tree["feature"])
-    bottom = F.aggregate(F.array_repeat(F.lit(0), F.bit_count(inner_nodes)), F.lit(0), descend)
-    return tree["leaf"][bottom - inner_nodes]

@@ -1,4 +1,4 @@
-"""What a fit task does with its Arrow batches, in which every row is one model and its history."""
+"""What the tasks that fit and score do with their Arrow batches, in which every row is one model."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 from pickcast.models.settings import Boosting
-from pickcast.models.trees import HOLDOUT, HORIZON, TRAIN, Rows, boost
+from pickcast.models.trees import HOLDOUT, HORIZON, TRAIN, Forest, Rows, boost
 
 # Settings that a row may bring as columns, overriding those of the job.
 TUNABLE = ("learning_rate", "max_depth", "column_fraction")
+MODEL_COLUMNS = ("features", "is_logistic", "start", "trees")
 # Models are boosted together until they hold this many history rows; more would fall out of the processor's cache.
 _ROWS_TOGETHER = 24_000
 
@@ -60,12 +61,12 @@ class FitTask:
 
     def _with_results(self, models: pa.RecordBatch, settings: Boosting) -> pa.RecordBatch:
         lengths = models["history"].value_lengths().to_numpy()
-        fit = boost(*self._points_and_rows(models, lengths), settings, "curve" in self.keep, "trees" in self.keep)
+        fit = boost(*self._points_and_rows(models, lengths), settings, self.keep)
         *on_history, on_horizon = np.split(fit.forecast, lengths.cumsum())
         if "history" not in self.keep:
             index, on_history = models.schema.get_field_index("history"), [[]] * len(models)
             models = models.set_column(index, models.field(index), pa.array(on_history, models["history"].type))
-        results = fit._asdict() | {"history_forecast": on_history, "horizon_forecast": np.split(on_horizon, len(models))}
+        results = dict(fit._asdict(), history_forecast=on_history, horizon_forecast=np.split(on_horizon, len(models)))
         for field in RESULTS:
             models = models.append_column(field, pa.array(results[field.name], field.type, from_pandas=True))
         return models
@@ -81,8 +82,20 @@ class FitTask:
         known = Rows(numbers.repeat(lengths), point, label, role)
         model, step = np.indices((len(models), len(horizon))).reshape(2, -1)
         future = Rows(model, len(first) + step, np.zeros(len(step)), np.full(len(step), HORIZON))
-        points = np.vstack([self._matrix(history.take(first)), self._matrix(horizon)])
+        points = np.vstack([_matrix(history.take(first), self.features), _matrix(horizon, self.features)])
         return points, Rows(*map(np.concatenate, zip(known, future, strict=True)))
 
-    def _matrix(self, rows: pa.StructArray) -> np.ndarray:
-        return np.column_stack([rows.field(name).fill_null(0).to_numpy() for name in self.features])
+
+def score_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``MODEL_COLUMNS`` with its ``horizon_forecast``."""
+    for batch in batches:
+        forecasts, models = [], batch.select(["horizon", *MODEL_COLUMNS])
+        for horizon, features, is_logistic, start, trees in zip(*models.columns, strict=True):
+            points, nodes = _matrix(horizon.values, features.as_py()), trees.values.flatten()
+            forest = Forest(nodes[0].value_lengths().to_numpy(), *(part.flatten().to_numpy() for part in nodes))
+            forecasts.append(forest.predict(points, start.as_py(), is_logistic.as_py()))
+        yield batch.drop_columns(MODEL_COLUMNS).append_column("horizon_forecast", pa.array(forecasts, _NUMBERS))
+
+
+def _matrix(rows: pa.StructArray, features: Iterable[str]) -> np.ndarray:
+    return np.column_stack([rows.field(name).fill_null(0).to_numpy() for name in features])

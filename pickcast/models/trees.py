@@ -1,11 +1,12 @@
 """The numeric step of a fit task: boost the task's small models side by side, so that each NumPy call advances all.
 
-The method is second-order gradient boosting (Friedman 2001; Chen and Guestrin 2016). A row's weight and residual are
-rounded into one fixed-point *cell*, the weight before the point and the residual after it (after Shi et al. 2022).
-Sums of cells are exact, so a model comes out the same, bit for bit, whichever other models share its task, and a
-retried task repeats its result.
+The method is second-order gradient boosting (Friedman 2001; Chen and Guestrin 2016). To find splits, a row's weight
+and residual are rounded into one fixed-point *cell*, the weight before the point and the residual after it; leaf values
+use the unrounded residuals (after Shi et al. 2022). Sums of cells are exact, so a model comes out the same, bit for
+bit, whichever other models share its task, and a retried task repeats its result.
 """
 
+from collections.abc import Collection, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,10 +20,11 @@ _CELL_BITS = 52
 _FEWEST_RESIDUAL_BITS = 8
 _LOGISTIC_WEIGHT_BITS = 16
 _BINS_WORTH_A_PASS = 64
+_NEGLIGIBLE = 1e-30
 
 
 class Rows(NamedTuple):
-    """The rows of all models. ``point`` refers to a table of distinct feature rows; labels on the horizon are unused."""
+    """The rows of all models. ``point`` indexes a table of distinct feature rows; the horizon's labels are unused."""
 
     model: np.ndarray
     point: np.ndarray
@@ -41,6 +43,29 @@ class Fit(NamedTuple):
     curve: list[list[tuple]]
     trees: list[list[tuple]]
 
+    @classmethod
+    def begin(cls, start: np.ndarray, row_count: int) -> "Fit":
+        best_round, rounds_run = np.zeros((2, len(start)), np.int32)
+        curve, trees = [[] for _ in start], [[] for _ in start]
+        return cls(np.empty(row_count), best_round, rounds_run, np.full(len(start), np.inf), start, curve, trees)
+
+
+class Forest(NamedTuple):
+    """A model's full trees laid end to end. In each, node i has the children 2i + 1 and 2i + 2."""
+
+    inner_nodes: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+
+    def predict(self, points: np.ndarray, start: float, is_logistic: bool) -> np.ndarray:
+        tree, point = np.indices((len(self.inner_nodes), len(points)))
+        inner, first, node = self.inner_nodes[tree], (self.inner_nodes.cumsum() - self.inner_nodes)[tree], 0 * tree
+        while (going := node < inner).any():
+            test = first + node * going
+            node = np.where(going, 2 * node + 1 + (points[point, self.feature[test]] > self.threshold[test]), node)
+        return _prediction(sum(self.leaf[first + tree + node - inner], start), is_logistic)
+
 
 class _Tests(NamedTuple):
     """The tests ``feature <= value`` in tie-breaking order. Every point passes the first, which means "do not split".
@@ -60,16 +85,12 @@ class _Tests(NamedTuple):
         tests = [(index, value) for index, column in enumerate(points.T) for value in np.unique(column)[:-1]]
         feature, value = np.array([(0, NO_SPLIT), *tests], np.int32).T
         fails = np.greater(points.T[feature], value[:, None], order="C")
-        bundles = {(index,): _rank(points[:, index]) for index in np.unique(feature)}
-        while joint := {(a, b): _rank(bundles[a] * len(points) + bundles[b]) for a, b in combinations(bundles, 2)}:
-            growth, a, b = min((both.max() - bundles[a].max() - bundles[b].max(), a, b) for (a, b), both in joint.items())
-            if growth > _BINS_WORTH_A_PASS:
-                break
-            bundles[a + b] = joint[a, b]
-            del bundles[a], bundles[b]
-        blocks = [~fails.T[np.unique(bins, return_index=True)[1]] & np.isin(feature, own) for own, bins in bundles.items()]
-        first_bins = np.cumsum([0, *map(len, blocks[:-1])])
-        return cls(feature, value, fails, np.vstack(blocks, dtype=float), np.array([*bundles.values()]) + first_bins[:, None])
+        passing, bins = [], []
+        for bundle, point_bin in _bundles(points, np.unique(feature)).items():
+            example = np.unique(point_bin, return_index=True)[1]
+            bins.append(point_bin + sum(map(len, passing)))
+            passing.append(~fails.T[example] & np.isin(feature, bundle))
+        return cls(feature, value, fails, np.vstack(passing, dtype=float), np.array(bins))
 
     def on_features(self, allowed: np.ndarray) -> "_Tests":
         kept = allowed[self.feature]
@@ -80,76 +101,93 @@ class _Tests(NamedTuple):
 class _Live:
     """The rows of the models that are still being boosted, ordered by role and then by model."""
 
-    def __init__(self, rows: Rows, index: np.ndarray, tests: _Tests):
+    def __init__(self, rows: Rows, index: np.ndarray, tests: _Tests, settings: Boosting):
         self.index, self.point = index, rows.point[index]
         self.models, self.owner = np.unique(rows.model[index], return_inverse=True)
         trained, labelled = np.searchsorted(rows.role[index], (HOLDOUT, HORIZON))
-        self.train, self.holdout, self.labels = slice(trained), slice(trained, labelled), rows.label[index[:labelled]]
+        self.train, self.holdout, self.labelled = slice(trained), slice(trained, labelled), slice(labelled)
+        self.labels = rows.label[index[self.labelled]]
         self.train_rows = np.bincount(self.owner[self.train], minlength=len(self.models))
         self.holdout_rows = np.bincount(self.owner[self.holdout], minlength=len(self.models))
         self.bins = tests.bins.take(self.point[self.train], axis=1)
+        self.first_row, self.row_bits = self.train_rows.cumsum() - self.train_rows, np.frexp(self.train_rows)[1]
+        # What a cell has left once both its parts have room to be summed. A logistic weight is at most 1/4.
+        self.residual_bits = _CELL_BITS - 2 * self.row_bits - (_LOGISTIC_WEIGHT_BITS - 2) * settings.is_logistic
+        if not self.train_rows.all() or self.residual_bits.min() < _FEWEST_RESIDUAL_BITS:
+            raise ValueError("a series has no training row, or too many for a per-series model")
+        self.resolution = np.ldexp(0.5, -self.residual_bits - self.row_bits).repeat(self.train_rows)
 
     def train_mean(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner[self.train], values[self.train]) / self.train_rows
 
-    def holdout_rmse(self, residual: np.ndarray) -> np.ndarray:
-        squares = np.bincount(self.owner[self.holdout], residual[self.holdout] ** 2, len(self.models))
+    def train_rmse(self, predicted: np.ndarray) -> np.ndarray:
+        return np.sqrt(self.train_mean((self.labels - predicted) ** 2))
+
+    def holdout_rmse(self, predicted: np.ndarray) -> np.ndarray:
+        errors = self.labels[self.holdout] - predicted[self.holdout]
+        squares = np.bincount(self.owner[self.holdout], errors * errors, len(self.models))
         return np.sqrt(squares / np.where(self.holdout_rows, self.holdout_rows, np.nan))
 
 
-def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep_curve: bool = False, keep_trees: bool = False) -> Fit:
-    """Fit the models, which are numbered from 0, and predict all their rows. ``points`` holds integer features."""
+def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep: Collection[str] = ()) -> Fit:
+    """Fit the models, numbered from 0, and predict all their rows. ``keep`` may name "curve" and "trees"."""
     tests = _Tests.of(points)
-    live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), tests)
-    if not live.train_rows.all() or _residual_bits(live.train_rows.max(), settings) < _FEWEST_RESIDUAL_BITS:
-        raise ValueError("a series has no training row, or too many for a per-series model")
-    rounds = np.zeros((2, len(live.models)), np.int32)
-    logs = ([[] for _ in live.models] for _ in ("curve", "trees"))
-    fit = Fit(np.empty(len(rows.model)), *rounds, np.full(len(live.models), np.inf), _start(live, settings), *logs)
+    live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), tests, settings)
+    fit = Fit.begin(_start(live, settings), len(rows.model))
     margin, best_margin = fit.start[live.owner], fit.start[live.owner]
-    predicted = _prediction(margin[: len(live.labels)], settings)
-    draws, drawn = np.random.default_rng(settings.seed), max(1, int(settings.column_fraction * points.shape[1]))
-
-    for round_no in range(1, settings.max_rounds + 1):
-        usable = tests if drawn == points.shape[1] else tests.on_features(draws.permutation(points.shape[1]) < drawn)
-        leaf, values, chosen = _grow(live, *_cells(live, predicted, settings), usable, settings)
+    predicted = _prediction(margin[live.labelled], settings.is_logistic)
+    for round_no, usable in enumerate(_tests_by_round(tests, points.shape[1], settings), start=1):
+        leaf, values, chosen = _grow(live, predicted[live.train], usable, settings)
         margin += _gather(values, leaf)
-        predicted = _prediction(margin[: len(live.labels)], settings)
-        if keep_trees:
+        predicted = _prediction(margin[live.labelled], settings.is_logistic)
+        if "trees" in keep:
             for model, heap, leaves in zip(live.models, np.hstack(chosen), values, strict=True):
                 fit.trees[model].append((usable.feature[heap], usable.value[heap], leaves))
-        is_judged = settings.patience is not None or round_no == settings.max_rounds
-        if keep_curve or is_judged:
-            residual = live.labels - predicted
-            error = live.holdout_rmse(residual)
-        if keep_curve:
-            for model, *errors in zip(live.models, np.sqrt(live.train_mean(residual**2)), error, strict=True):
-                fit.curve[model].append((round_no, *errors))
-        if not is_judged:
+        if "curve" in keep:
+            errors = zip(live.models, live.train_rmse(predicted), live.holdout_rmse(predicted), strict=True)
+            for model, train_rmse, holdout_rmse in errors:
+                fit.curve[model].append((round_no, train_rmse, holdout_rmse))
+        if settings.patience is None and round_no < settings.max_rounds:
             continue
 
-        gained = ~(error >= fit.holdout_rmse[live.models])  # Without a holdout the error is NaN and every round is kept.
-        fit.best_round[live.models[gained]], fit.holdout_rmse[live.models[gained]] = round_no, error[gained]
+        gained, going = _judge(fit, live, predicted, round_no, settings)
         np.copyto(best_margin, margin, where=_gather(gained, live.owner))
-        waited = round_no - fit.best_round[live.models] * (live.holdout_rows > 0)
-        going = waited < (settings.patience if round_no < settings.max_rounds else 0)
-        if not going.all():
-            fit.forecast[live.index], fit.rounds_run[live.models] = _prediction(best_margin, settings), round_no
-            if not going.any():
-                break
-            stays = going[live.owner]
-            margin, best_margin, predicted = margin[stays], best_margin[stays], predicted[stays[: len(predicted)]]
-            live = _Live(rows, live.index[stays], tests)
+        if going.all():
+            continue
+        fit.forecast[live.index] = _prediction(best_margin, settings.is_logistic)
+        if not going.any():
+            break
+        stays = going[live.owner]
+        margin, best_margin, predicted = margin[stays], best_margin[stays], predicted[stays[live.labelled]]
+        live = _Live(rows, live.index[stays], tests, settings)
     return fit._replace(trees=[grown[:best] for grown, best in zip(fit.trees, fit.best_round, strict=True)])
 
 
-def _grow(live: _Live, cells: np.ndarray, unit: np.ndarray, tests: _Tests, settings: Boosting) -> tuple:
+def _tests_by_round(tests: _Tests, feature_count: int, settings: Boosting) -> Iterator[_Tests]:
+    draws, drawn = np.random.default_rng(settings.seed), max(1, int(settings.column_fraction * feature_count))
+    for _ in range(settings.max_rounds):
+        yield tests if drawn == feature_count else tests.on_features(draws.permutation(feature_count) < drawn)
+
+
+def _judge(fit: Fit, live: _Live, predicted: np.ndarray, round_no: int, settings: Boosting) -> tuple:
+    """Note the round in ``fit``; return which models it improved and which go on."""
+    error, has_holdout = live.holdout_rmse(predicted), live.holdout_rows > 0
+    gained = ~has_holdout | (error < fit.holdout_rmse[live.models])
+    improved = live.models[gained]
+    fit.best_round[improved], fit.holdout_rmse[improved] = round_no, error[gained]
+    fit.rounds_run[live.models] = round_no
+    waited = round_no - fit.best_round[live.models] * has_holdout
+    return gained, waited < (settings.patience if round_no < settings.max_rounds else 0)
+
+
+def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting) -> tuple:
     """Grow one tree per model; return each row's leaf, and per model the leaf values and the tests of each level.
 
     A level's nodes are numbered across all models, and node i has the children 2i and 2i + 1 on the next level.
     """
     node, nodes, chosen = live.owner.copy(), np.arange(len(unit)), []
-    cells = cells[None].repeat(len(live.bins), axis=0).ravel()
+    residual = live.labels[live.train] - predicted
+    cells, unit = _cells(live, residual, predicted, settings)
     sums = _passing_sums(live, cells, node, nodes, len(nodes), tests)
     totals = sums[:, 0]
     for level in range(settings.max_depth):
@@ -175,16 +213,16 @@ def _grow(live: _Live, cells: np.ndarray, unit: np.ndarray, tests: _Tests, setti
             divisible = (sums[:, 0] + 0.5 > 2 * settings.min_child_weight * _full_weight(settings)).nonzero()[0]
             sums, nodes = sums.take(divisible, axis=0), nodes[divisible]
 
-    residual, weight = _unpack(totals.reshape(len(unit), -1))
-    weight /= _full_weight(settings)
-    values = settings.learning_rate * (residual * unit[:, None]) / (weight + settings.leaf_penalty)
-    return node, values * (weight >= settings.min_child_weight), chosen
+    weight = np.rint(totals) / _full_weight(settings)
+    values = settings.learning_rate * np.bincount(node[live.train], residual, len(totals))
+    values *= weight >= settings.min_child_weight
+    return node, (values / (weight + settings.leaf_penalty)).reshape(len(unit), -1), chosen
 
 
 def _passing_sums(
     live: _Live, cells: np.ndarray, node: np.ndarray, wanted: np.ndarray, node_count: int, tests: _Tests
 ) -> np.ndarray:
-    """For each wanted node and each test, the sum of the node's cells that pass. Other nodes share a spare histogram."""
+    """Per wanted node and test, the sum of the node's cells that pass. The other nodes share a spare histogram."""
     width = len(tests.passing)
     size = width * (len(wanted) + 1)
     first_bin = np.zeros(node_count, np.intp)
@@ -208,17 +246,13 @@ def _best_tests(sums: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.nd
     return best, (scores[np.arange(len(best)), best] - left[:, 0]) * full
 
 
-def _cells(live: _Live, predicted: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
-    """The training rows' cells, and per model the unit of their residuals, chosen so that no sum of them reaches 1/2."""
-    predicted, counts = predicted[live.train], live.train_rows
-    cells, bits, row_bits = live.labels[live.train] - predicted, _residual_bits(counts, settings), np.frexp(counts)[1]
-    largest = np.maximum.reduceat(np.abs(cells), counts.cumsum() - counts)
-    magnitude = np.frexp(np.maximum(largest, np.finfo(np.float32).tiny))[1]
-    cells *= np.ldexp(1.0, bits - magnitude).repeat(counts)
-    np.rint(cells, out=cells)
-    cells *= np.ldexp(0.5, -bits - row_bits).repeat(counts)
+def _cells(live: _Live, residual: np.ndarray, predicted: np.ndarray, settings: Boosting) -> tuple:
+    """The training rows' cells, once per set of bins, and each model's unit, in which no residual sum reaches 1/2."""
+    magnitude = np.frexp(np.maximum.reduceat(np.abs(residual), live.first_row) + _NEGLIGIBLE)[1]
+    cells = np.rint(residual * np.ldexp(1.0, live.residual_bits - magnitude).repeat(live.train_rows))
+    cells *= live.resolution
     cells += np.rint(predicted * (1 - predicted) * _full_weight(settings)) if settings.is_logistic else 1
-    return cells, np.ldexp(2.0, magnitude + row_bits)
+    return cells[None].repeat(len(live.bins), axis=0).ravel(), np.ldexp(2.0, magnitude + live.row_bits)
 
 
 def _unpack(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -230,11 +264,6 @@ def _full_weight(settings: Boosting) -> int:
     return 1 << _LOGISTIC_WEIGHT_BITS if settings.is_logistic else 1
 
 
-def _residual_bits(train_rows: np.ndarray, settings: Boosting) -> np.ndarray:
-    """What a cell has left once both its parts have room to be summed. A logistic weight is at most 1/4."""
-    return _CELL_BITS - 2 * np.frexp(train_rows)[1] - (_LOGISTIC_WEIGHT_BITS - 2) * settings.is_logistic
-
-
 def _start(live: _Live, settings: Boosting) -> np.ndarray:
     start = live.train_mean(live.labels) if settings.start is None else np.full(len(live.models), float(settings.start))
     if not settings.is_logistic:
@@ -244,8 +273,20 @@ def _start(live: _Live, settings: Boosting) -> np.ndarray:
     return np.log(rate / (1 - rate))
 
 
-def _prediction(margin: np.ndarray, settings: Boosting) -> np.ndarray:
-    return 1 / (1 + np.exp(-margin)) if settings.is_logistic else margin
+def _prediction(margin: np.ndarray, is_logistic: bool) -> np.ndarray:
+    return 1 / (1 + np.exp(-margin)) if is_logistic else margin
+
+
+def _bundles(points: np.ndarray, features: np.ndarray) -> dict[tuple, np.ndarray]:
+    """Groups of features with each point's bin, merged for as long as a merger adds few bins."""
+    bundles = {(feature,): _rank(points[:, feature]) for feature in features}
+    while merged := {(a, b): _rank(bundles[a] * len(points) + bundles[b]) for a, b in combinations(bundles, 2)}:
+        added, a, b = min((merged[a, b].max() - bundles[a].max() - bundles[b].max(), a, b) for a, b in merged)
+        if added > _BINS_WORTH_A_PASS:
+            break
+        bundles[a + b] = merged[a, b]
+        del bundles[a], bundles[b]
+    return bundles
 
 
 def _rank(values: np.ndarray) -> np.ndarray:

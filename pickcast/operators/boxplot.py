@@ -50,7 +50,8 @@ def with_fences(rows: DataFrame, keys: Sequence[str], coef: float = 1.5) -> Data
 
     middle = (F.col("value_count") + 1) / 2
     hinge = (F.floor(middle) + 1) / 2
-    box = {"lower_hinge": value_at(hinge), "median_lines": value_at(middle), "upper_hinge": value_at(2 * middle - hinge)}
+    ranks = {"lower_hinge": hinge, "median_lines": middle, "upper_hinge": 2 * middle - hinge}
+    box = {name: value_at(rank) for name, rank in ranks.items()}
     fences = _fences(F.col("lower_hinge"), F.col("upper_hinge"), coef)
     return ranked.withColumns(box).withColumns(fences).drop("value_rank", "value_count")
 

@@ -185,8 +185,8 @@ def save_daily_models(
 def score_daily_models(spark: SparkSession, source: Source, output_dir: str, horizon: DateRange) -> DataFrame:
     """Forecast every workday of the horizon from the stored models and the calendar alone."""
     models = Outputs(spark, output_dir).table(_MODELS).read()
-    days = forecast_horizon(models.select(*WAREHOUSE), read_table(spark, source, "work_calendar"), horizon)
-    return score(models, days, WAREHOUSE).select(*WAREHOUSE_DAY, "history_rows", "trained_through", "forecast")
+    days = horizon_days(read_table(spark, source, "work_calendar"), horizon)
+    return score(models, days).select(*WAREHOUSE_DAY, "history_rows", "trained_through", "forecast")
 
 
 def score_saved_models(

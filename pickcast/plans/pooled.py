@@ -4,10 +4,10 @@ A series enters the model through a few graded descriptions drawn from its train
 model does not grow with the network.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickcast.columns import CALENDAR_FEATURES, EQUIPMENT, FIRST_HOUR, HOURLY_FEATURES, ITEM, ITEM_DAY, LAST_HOUR, SLOT
@@ -31,6 +31,9 @@ from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
 from pickcast.workspace import checkpointed
 
+Mean = Callable[[Column], Column]
+Profile = Callable[[Mean], dict[str, Column]]
+
 _WEEKDAYS = range(1, 8)
 _MONTH_START_DAYS = 5
 _RECENT = timedelta(days=60)
@@ -48,33 +51,26 @@ def pooled_regressor(
 
     The model learns volume relative to each series' own level, or the largest warehouses would be all that it fits.
     """
-    inputs, lines, weekday = Inputs(spark, source), F.col("line_count"), F.dayofweek("work_date")
-    split = checkpointed(stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, HOURLY_SEED))
-    if split.isEmpty():
-        return split.select(*SLOT, lines.cast("double").alias("forecast"))
-    profiles = _profiles(
-        split,
-        EQUIPMENT,
-        level=F.greatest(F.avg(F.abs(lines)), F.lit(1.0)),
-        by_hour=_means_by(lines, F.col("work_hour"), range(FIRST_HOUR, LAST_HOUR + 1)),
-        by_weekday=_means_by(lines, weekday, _WEEKDAYS),
-    )
-    level = F.col("level")
+    inputs, level = Inputs(spark, source), F.col("level")
     hour_factor = F.coalesce(F.col("by_hour")[F.col("work_hour")], level) / level
-    weekday_factor = F.coalesce(F.col("by_weekday")[weekday], level) / level
-    descriptions = {
+    weekday_factor = F.coalesce(F.col("by_weekday")[F.dayofweek("work_date")], level) / level
+    grades = {
         "size_grade": grade(F.log10(level), step=1, highest=9),
         "usual_grade": grade(hour_factor * weekday_factor, step=0.1, highest=3),
     }
-    history = inputs.with_features(split).join(profiles, list(EQUIPMENT)).withColumns(descriptions)
-    history = history.withColumn("relative_lines", lines / level)
-    model = fit_regressor(history, [*HOURLY_FEATURES, *descriptions], "relative_lines", boosting)
+    split = stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, HOURLY_SEED)
+    graded = _with_profile(split, EQUIPMENT, _hourly_profile).withColumns(grades)
+    slots = checkpointed(graded.select(*SLOT, "line_count", "is_train", level, *grades))
+    if slots.isEmpty():
+        return slots.select(*SLOT, level.alias("forecast"))
+    history = inputs.with_features(slots).withColumn("relative_lines", F.col("line_count") / level)
+    model = fit_regressor(history, [*HOURLY_FEATURES, *grades], "relative_lines", boosting)
 
     in_lines = {"forecast": F.col("forecast") * level}
     errors = _errors(model.score(history).withColumns(in_lines), "line_count", model)
     Outputs(spark, output_dir).table("pooled_hourly_errors").replace(errors)
-    week = day_hour_grid(forecast_horizon(profiles, inputs.calendar, horizon_bounds(run_date)))
-    return model.score(week.withColumns(descriptions)).withColumns(in_lines).select(*SLOT, "forecast")
+    days = forecast_horizon(_profiles(slots, EQUIPMENT, _hourly_profile), inputs.calendar, horizon_bounds(run_date))
+    return model.score(day_hour_grid(days).withColumns(grades)).withColumns(in_lines).select(*SLOT, "forecast")
 
 
 def pooled_item_classifier(
@@ -87,43 +83,58 @@ def pooled_item_classifier(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict every item's daily demand probability with one classifier, and publish its errors."""
-    inputs, demanded, weekday = Inputs(spark, source), F.col("demanded"), F.dayofweek("work_date")
-    split = checkpointed(item_class_split(spark, source, history=history).select(*ITEM_DAY, demanded, "is_train"))
-    if split.isEmpty():
-        return split.select(*ITEM_DAY, demanded.cast("double").alias("probability"))
-    is_month_start = F.dayofmonth("work_date") <= _MONTH_START_DAYS
-    is_recent = F.col("work_date") > history.end - _RECENT
-    profiles = _profiles(
-        split,
-        ITEM,
-        rate=F.avg(demanded),
-        by_weekday=_means_by(demanded, weekday, _WEEKDAYS),
-        by_month_part=_means_by(demanded, is_month_start, (True, False)),
-        by_age=_means_by(demanded, is_recent, (True, False)),
-    )
-    rates = {
-        "rate_grade": F.col("rate"),
-        "weekday_grade": F.col("by_weekday")[weekday],
-        "month_part_grade": F.col("by_month_part")[is_month_start],
-        "age_grade": F.col("by_age")[is_recent],
+    inputs, demanded = Inputs(spark, source), F.col("demanded")
+    kinds_of_day = {
+        "weekday": (F.dayofweek("work_date"), _WEEKDAYS),
+        "month_start": (F.dayofmonth("work_date") <= _MONTH_START_DAYS, (True, False)),
+        "recent": (F.col("work_date") > history.end - _RECENT, (True, False)),
     }
-    descriptions = {name: grade(F.coalesce(rate, "rate"), step=0.1, highest=1) for name, rate in rates.items()}
-    labelled = inputs.with_features(split).join(profiles, list(ITEM)).withColumns(descriptions)
-    model = fit_classifier(labelled, [*CALENDAR_FEATURES, *descriptions], "demanded", boosting)
+
+    def profile(mean: Mean) -> dict[str, Column]:
+        by_kind = {name: _means_by(mean, demanded, kind, levels) for name, (kind, levels) in kinds_of_day.items()}
+        return {"rate": mean(demanded), **by_kind}
+
+    rates = {name: F.coalesce(F.col(name)[kind], "rate") for name, (kind, _) in kinds_of_day.items()}
+    rates["overall"] = F.col("rate")
+    grades = {f"{name}_grade": grade(rate, step=0.1, highest=1) for name, rate in rates.items()}
+    graded = _with_profile(item_class_split(spark, source, history=history), ITEM, profile).withColumns(grades)
+    item_days = checkpointed(graded.select(*ITEM_DAY, demanded, "is_train", *grades))
+    if item_days.isEmpty():
+        return item_days.select(*ITEM_DAY, demanded.cast("double").alias("probability"))
+    labelled = inputs.with_features(item_days)
+    model = fit_classifier(labelled, [*CALENDAR_FEATURES, *grades], "demanded", boosting)
 
     Outputs(spark, output_dir).table("pooled_item_errors").replace(_errors(model.score(labelled), "demanded", model))
-    days = forecast_horizon(profiles, inputs.calendar, horizon).withColumns(descriptions)
+    days = forecast_horizon(_profiles(item_days, ITEM, profile), inputs.calendar, horizon).withColumns(grades)
     return model.score(days).select(*ITEM_DAY, F.col("forecast").alias("probability"))
 
 
-def _profiles(split: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    series = split.where("is_train").groupBy(*keys)
-    return checkpointed(series.agg(*(measure.alias(name) for name, measure in measures.items())))
+def _hourly_profile(mean: Mean) -> dict[str, Column]:
+    lines = F.col("line_count")
+    return {
+        "level": F.greatest(mean(F.abs(lines)), F.lit(1.0)),
+        "by_hour": _means_by(mean, lines, F.col("work_hour"), range(FIRST_HOUR, LAST_HOUR + 1)),
+        "by_weekday": _means_by(mean, lines, F.dayofweek("work_date"), _WEEKDAYS),
+    }
+
+
+def _means_by(mean: Mean, value: Column, kind: Column, levels: Iterable) -> Column:
+    """A map from each level of ``kind`` to the mean of ``value`` there."""
+    return F.create_map(*(part for level in levels for part in (F.lit(level), mean(F.when(kind == level, value)))))
+
+
+def _training_mean(value: Column) -> Column:
+    return F.avg(F.when(F.col("is_train"), value))
+
+
+def _with_profile(split: DataFrame, keys: Sequence[str], profile: Profile) -> DataFrame:
+    """Add its series' profile to every row. A window reuses the split's shuffle, where a join would need another."""
+    return split.withColumns(profile(lambda value: _training_mean(value).over(Window.partitionBy(*keys))))
 
 
-def _means_by(value: Column, group: Column, levels: Iterable) -> Column:
-    """Aggregate: a map from each level of ``group`` to the mean of ``value`` there."""
-    return F.create_map(*(part for level in levels for part in (F.lit(level), F.avg(F.when(group == level, value)))))
+def _profiles(split: DataFrame, keys: Sequence[str], profile: Profile) -> DataFrame:
+    """One row per series with its profile."""
+    return split.groupBy(*keys).agg(*(measure.alias(name) for name, measure in profile(_training_mean).items()))
 
 
 def _errors(scored: DataFrame, label: str, model: PooledModel) -> DataFrame:

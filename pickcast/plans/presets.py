@@ -36,5 +36,5 @@ TRACED_MODEL = Boosting(learning_rate=0.1, max_depth=5, max_rounds=50, patience=
 TUNED_MODEL = Boosting(max_rounds=1000, patience=None)
 TUNING_GRID = parameter_grid(learning_rate=(0.01, 0.05, 0.1), max_depth=(2, 3, 4), column_fraction=(0.5, 1))
 
-POOLED_HOURLY_MODEL = PooledBoosting(learning_rate=0.3, max_depth=6)
+POOLED_HOURLY_MODEL = PooledBoosting(learning_rate=0.3, max_depth=5)
 POOLED_ITEM_MODEL = PooledBoosting(learning_rate=0.5, max_depth=5)

@@ -19,7 +19,7 @@ from pickcast.sources.inputs import Source, read_table
 
 _INSPECTED_SERIES = {"equipment": "TOTE", "work_hour": 10}
 _TIER_PATTERNS = ("%", *FORECAST_TIERS, "B%", "____")
-_ITEM_ESTIMATE_ERROR = 0.0125
+_SKETCH_BITS = 13
 
 
 def inspect_series(spark: SparkSession, source: Source, *, days: DateRange = INSPECTED_DAYS, **keys) -> DataFrame:
@@ -65,10 +65,17 @@ def daily_item_demand(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_items_in_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the number of different items that each warehouse picks, per month and overall."""
+    """Estimate the number of different items that each warehouse picks, per month and overall.
+
+    A theta sketch is exact and tiny for a small group, and depends only on the set of items. ``approx_count_distinct``
+    at the same error of about 1% would shuffle 6 kB for every group in every task.
+    """
     lines = complete_rows(read_table(spark, source, "item_lines"), (*WAREHOUSE_DAY, "item_id"))
-    items = F.approx_count_distinct("item_id", _ITEM_ESTIMATE_ERROR)
-    return by_month_and_overall(lines, WAREHOUSE, line_count=F.count("*"), item_estimate=items)
+    months = lines.groupBy(*WAREHOUSE, F.trunc("work_date", "month").alias("work_date")).agg(
+        F.count("*").alias("lines"), F.theta_sketch_agg("item_id", _SKETCH_BITS).alias("items")
+    )
+    items = F.theta_sketch_estimate(F.theta_union_agg("items", _SKETCH_BITS))
+    return by_month_and_overall(months, WAREHOUSE, line_count=F.sum("lines"), item_estimate=items)
 
 
 def hourly_profile(spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE) -> DataFrame:

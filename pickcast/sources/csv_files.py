@@ -65,7 +65,8 @@ def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: d
         lines = _reader(spark, dated).option("basePath", path).csv(f"{path}/{_run_folder(run_date)}")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     placed = lines.select(*dated.names, F.col("_metadata.file_path").alias("file"), place.alias("place"))
-    return placed.select(*dated.names, F.row_number().over(Window.partitionBy("file").orderBy("place")).alias("line_no"))
+    line_no = F.row_number().over(Window.partitionBy("file").orderBy("place"))
+    return placed.select(*dated.names, line_no.alias("line_no"))
 
 
 def _run_folder(run_date: date | str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pickcast.operators.upsert import one_per_key
-from pickcast.sources.schemas import DATE, LONG, TEXT, check_schema
+from pickcast.sources.schemas import DATE, LONG, check_schema
 
 _TABLE_NAME = re.compile(r"(?:([A-Za-z_]\w*)\.)?([A-Za-z_]\w*)", re.ASCII)
 _EPOCH = date(1970, 1, 1)
@@ -96,15 +96,18 @@ class Database:
             self.execute(spark, f"DROP TABLE {staging}")
 
     def _even_slices(self, spark: SparkSession, table: str, columns: StructType) -> list[str] | None:
-        """Conditions that divide the rows evenly. Equal strides would not: a single date in 2099 stretches them."""
+        """Conditions that divide the rows evenly: ids by stride, dates by count, since a stray 2099 is common."""
         splitter = next((column for kind in (DATE, LONG) for column in columns if column.dataType == kind), None)
         if splitter is None or self.connections < 2:
             return None
         [name] = self._quoted(spark, [splitter.name])
-        counts = self.query(spark, f"SELECT {name}, COUNT(*) AS n FROM {table} GROUP BY {name}").toDF("value", "n")
-        number = F.unix_date("value") if splitter.dataType == DATE else F.col("value")
+        if splitter.dataType == DATE:
+            number, spread = F.unix_date("v"), f"SELECT {name} AS v, COUNT(*) AS n FROM {table} GROUP BY {name}"
+        else:
+            ends = (f"SELECT {end}({name}) AS v, 1 AS n FROM {table}" for end in ("MIN", "MAX"))
+            number, spread = F.col("v"), " UNION ALL ".join(ends)
         shares = [index / self.connections for index in range(1, self.connections)]
-        quantiles = counts.agg(F.percentile(number, shares, F.col("n").cast(LONG))).first()[0]
+        quantiles = self.query(spark, spread).agg(F.percentile(number, shares, F.col("n").cast(LONG))).first()[0]
         if not quantiles:
             return None
         cuts = [_literal(cut, splitter) for cut in sorted({int(quantile) for quantile in quantiles})]

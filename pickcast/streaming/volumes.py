@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from pickcast.columns import CALENDAR_COLUMNS, EQUIPMENT_HOUR, ITEM, SLOT, WAREHOUSE_DAY
+from pickcast.columns import CALENDAR_COLUMNS, EQUIPMENT_HOUR, ITEM, ITEM_DAY, SLOT, WAREHOUSE_DAY
 from pickcast.dates import as_date
 from pickcast.functions.scalars import is_late
 from pickcast.operators.boxplot import FENCES, is_outside_fences
-from pickcast.operators.filters import filter_operating_hours
+from pickcast.operators.filters import filter_operating_hours, tag_rows
 from pickcast.operators.totals import hourly_totals, item_day_counts, slot_lines
 from pickcast.operators.workdays import count_workdays, on_calendar
 from pickcast.plans.history import Inputs
@@ -39,7 +38,8 @@ def stream_hourly_totals(
     spark: SparkSession, folder: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the total of every operating slot current, and count how many of its rows came late."""
-    table = Outputs(spark, output_dir).keyed("live_hourly_totals", SLOT, line_count=LONG, row_count=LONG, late_rows=LONG)
+    outputs = Outputs(spark, output_dir)
+    table = outputs.keyed("live_hourly_totals", SLOT, line_count=LONG, row_count=LONG, late_rows=LONG)
 
     def add(lines: DataFrame, batch: Batch) -> None:
         counts = F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows")
@@ -91,25 +91,36 @@ def stream_item_demand(
 ) -> DataFrame:
     """Track each item's lines, demand days and demand rate over the workdays from its first to its latest order.
 
-    An item's row keeps its demand dates, at most one per workday, so that a date seen in several batches counts once.
+    A second table lists the item days seen so far, so that a date which comes in several batches counts once.
     """
-    calendar = read_table(spark, folder, "work_calendar")
-    shown = {"line_count": LONG, "demand_days": LONG, "first_date": DATE, "last_date": DATE, "demand_rate": DOUBLE}
-    table = Outputs(spark, output_dir).keyed("live_item_demand", ITEM, **shown, dates=ArrayType(DATE))
-
-    def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        dates = F.coalesce(F.array_union("dates", "new_dates"), "dates", "new_dates")
-        items = arrived.join(stored, list(ITEM), "full").select(
-            *ITEM, (F.zeroifnull("line_count") + F.zeroifnull("new_lines")).alias("line_count"), dates.alias("dates")
+    calendar, outputs = read_table(spark, folder, "work_calendar"), Outputs(spark, output_dir)
+    seen = outputs.keyed("live_item_days", ITEM_DAY, line_count=LONG)
+    items = outputs.keyed(
+        "live_item_demand", ITEM, line_count=LONG, demand_days=LONG, first_date=DATE, last_date=DATE, demand_rate=DOUBLE
+    )
+
+    def extend(stored: DataFrame, days: DataFrame) -> DataFrame:
+        known = tag_rows(seen.read_months_of(days).select(*ITEM_DAY), is_known=True)
+        arrived = days.join(known, list(ITEM_DAY), "left").select(
+            *ITEM,
+            "line_count",
+            F.isnull("is_known").cast(LONG).alias("demand_days"),
+            *(F.col("work_date").alias(end) for end in ("first_date", "last_date")),
+        )
+        versions = arrived.unionByName(stored.drop("demand_rate")).groupBy(*ITEM)
+        totals = versions.agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("demand_days").alias("demand_days"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
-        span = {"demand_days": F.size("dates"), "first_date": F.array_min("dates"), "last_date": F.array_max("dates")}
-        items = count_workdays(items.withColumns(span), calendar)
-        return items.withColumn("demand_rate", F.col("demand_days") / F.col("workdays"))
+        return count_workdays(totals, calendar).withColumn("demand_rate", F.col("demand_days") / F.col("workdays"))
 
     def update(lines: DataFrame, batch: Batch) -> None:
-        items = item_day_counts(lines).groupBy(*ITEM)
-        arrived = items.agg(F.sum("line_count").alias("new_lines"), F.collect_list("work_date").alias("new_dates"))
-        table.merge(arrived, extend, batch)
+        # The items come first. After a stop between the two commits, the replay would otherwise find no day new.
+        with cached(item_day_counts(lines)) as days:
+            items.merge(days, extend, batch)
+            seen.add(days, batch)
 
-    lines = on_calendar(pace.read(spark, folder, "item_lines").select(*ITEM, "work_date"), calendar)
-    return pace.feed(lines, table, update).drop("dates")
+    lines = on_calendar(pace.read(spark, folder, "item_lines").select(*ITEM_DAY), calendar)
+    return pace.feed(lines, items, update)

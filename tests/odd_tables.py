@@ -9,7 +9,7 @@ from datetime import datetime, time, timedelta
 from tests.support import calendar_rows, day, weekdays
 
 HEADER = '"","WORKDAY","MONTHWEEK","WEEKDAY","MONTHDAY","MONTH","YEAR","A","B","C","D","ACTUAL","FORECAST"'
-STRANGE_TEXT = ["", " ", "TOTE ", "kühl", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "\\N", "null", "#x", "x" * 600]
+STRANGE_TEXT = ["", " ", "TOTE ", "kühl", 'a,"b"', "two\nlines", "cr\r\nlf", "a\\b", "\\N", "null", "#x", "x" * 600]
 DATE_TEXTS = ["2019-01-21", "2019-01-22", "2018-12-31", "2099-12-31", "0001-01-01", "2020-02-29"]
 BAD_DATE_TEXTS = [None, "NA", "", "2018-11-31", "2019-1-7", "0000-01-01", "2019-01-21 ", "2019-01-21\n", "17918"]
 NUMBER_TEXTS = ["12", "-3.5", "1.2e+04", "7E2", "0", "NA", None]
@@ -45,7 +45,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     return {
         "work_calendar": _calendar(),
         "daily_lines": [loaded(row, 1) for row in daily],
-        "hourly_lines": [loaded(row, 2) for row in rows(700, [1, 1, 2], equipment, winter + _STRAY_DATES, hours, counts)],
+        "hourly_lines": [
+            loaded(row, 2) for row in rows(700, [1, 1, 2], equipment, winter + _STRAY_DATES, hours, counts)
+        ],
         "tier_lines": [
             loaded(row, 2)
             for row in [*rows(500, [1, 1, 2], tiers, tier_days + _STRAY_DATES, counts), (3, "BULK", autumn[5], 100)]
@@ -79,7 +81,11 @@ def _calendar() -> list[tuple]:
 
 
 def _reports() -> list[tuple]:
-    good = ['"1",1,1,2,1,7,2015,0,0,0,0,100,90.5', '"2",2,1,3,2,7,2015,0,0,0,0,0,1e+04', '"-3",3,1,4,3,7,2015,0,0,0,0,-5,7']
+    good = [
+        '"1",1,1,2,1,7,2015,0,0,0,0,100,90.5',
+        '"2",2,1,3,2,7,2015,0,0,0,0,0,1e+04',
+        '"-3",3,1,4,3,7,2015,0,0,0,0,-5,7',
+    ]
     bad = [
         '"4",1,1,2,1,7,2015,0,0,0,0,NA,90.5',
         '"5",1,1,2,1,7,2015,0,',

@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
-import math
 import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -11,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,12 +93,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
 
-def assert_close(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-9) -> None:
+def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         for one, other in zip(got, wanted, strict=True):
-            if isinstance(one, float) and isinstance(other, float):
-                assert math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-7) or repr(one) == repr(other), (got, wanted)
+            if isinstance(other, float) and one != other:
+                assert one == pytest.approx(other, rel=1e-9, abs=1e-7, nan_ok=True), (got, wanted)
             else:
                 assert one == other, (got, wanted)
 

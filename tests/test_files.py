@@ -26,7 +26,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     folder = write_inputs(tmp_path)
     broken = arrow_table("tier_lines", []).drop_columns(["tier", "line_count"])
     pq.write_table(broken.append_column("line_count", pa.array([], pa.string())), tmp_path / "tier_lines.parquet")
-    with pytest.raises(SchemaError, match="tier_lines: column tier is missing; column line_count is string, not bigint"):
+    complaint = "tier_lines: column tier is missing; column line_count is string, not bigint"
+    with pytest.raises(SchemaError, match=complaint):
         validate_inputs(spark, folder)
 
 
@@ -49,19 +50,21 @@ def test_unreadable_lines_are_quarantined_as_text(spark, tmp_path):
     load_hourly_files(spark, f"{tmp_path}/export.csv", output_dir=tmp_path)
     table = Outputs(spark, tmp_path).loaded("hourly_lines")
     assert rows_of(table.read().drop(UNREADABLE, "status")) == [(1, "TOTE", MONDAY, 9, 5, datetime(2019, 1, 7, 10))]
-    assert rows_of(table.quarantine().select(UNREADABLE, "status")) == [(line, "unreadable") for line in sorted(damaged)]
+    quarantined = table.quarantine().select(UNREADABLE, "status")
+    assert rows_of(quarantined) == [(line, "unreadable") for line in sorted(damaged)]
 
 
 def test_an_export_with_other_columns_is_refused(spark, tmp_path):
-    swapped = "warehouse_id,equipment,work_date,line_count,work_hour,loaded_at\n1,TOTE,2019-01-07,5,9,2019-01-07T10:00:00"
-    (tmp_path / "export.csv").write_text(swapped)
+    swapped = "warehouse_id,equipment,work_date,line_count,work_hour,loaded_at"
+    (tmp_path / "export.csv").write_text(f"{swapped}\n1,TOTE,2019-01-07,5,9,2019-01-07T10:00:00")
     with pytest.raises(Exception, match="CSV header does not conform"):
         load_hourly_files(spark, f"{tmp_path}/export.csv", output_dir=tmp_path)
 
 
 def test_each_series_gets_one_file_in_date_order(spark, tmp_path):
     days = weekdays("2018-01-01", "2018-12-31")
-    rows = frame(spark, "stored_forecasts", [(number, when, 0.1 * number) for number in (1, 2, 3) for when in days[::-1]])
+    newest_first = [(number, when, 0.1 * number) for number in (1, 2, 3) for when in days[::-1]]
+    rows = frame(spark, "stored_forecasts", newest_first)
     write_forecast_csv(rows.repartition(5), str(tmp_path), WAREHOUSE, MONDAY)
     [file] = tmp_path.glob("run_date=2019-01-07/warehouse_id=3/*.csv")
     lines = list(csv.reader(file.read_text().splitlines()))

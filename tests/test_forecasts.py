@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from pickcast.columns import CALENDAR_FEATURES, ERRORS, MEMBER_DAY, SLOT, WAREHOUSE_DAY
+from pickcast.dates import horizon_bounds
 from pickcast.models.tuning import parameter_grid
 from pickcast.plans import daily, hourly, items, pooled, tiers
 from pickcast.plans.outputs import Outputs
@@ -26,7 +27,8 @@ def relative_error(folder: str, result, actuals: str, keys, value: str = "foreca
 
 
 def report_rows(folder, pattern: str) -> list[dict]:
-    return [row for file in sorted(folder.glob(f"{pattern}/*.csv")) for row in csv.DictReader(file.read_text().splitlines())]
+    files = sorted(folder.glob(f"{pattern}/*.csv"))
+    return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +76,7 @@ def test_stored_models_repeat_the_forecast_without_the_history(spark, planted, d
         (795, day("2019-01-17")),
     ]
     calendar_only = write_inputs(tmp_path / "input", work_calendar=planted_tables()["work_calendar"])
-    week = daily.score_daily_models(spark, calendar_only, tmp_path / "models", daily.horizon_bounds("2019-01-18"))
+    week = daily.score_daily_models(spark, calendar_only, tmp_path / "models", horizon_bounds("2019-01-18"))
     assert rows_of(week.select(*WAREHOUSE_DAY, "forecast")) == rows_of(daily_run[0])
 
 
@@ -210,7 +212,8 @@ def test_a_restart_fits_only_missing_and_half_written_members(spark, planted, ti
 def test_bands_come_from_the_published_members(spark, planted, tmp_path):
     bands = tiers.tier_forecast_to_band(spark, planted, output_dir=tmp_path).toArrow()
     expected = """SELECT warehouse_id, tier, work_date, 12, avg(forecast), avg(forecast) - 3 * stddev_samp(forecast),
-                         avg(forecast) + 3 * stddev_samp(forecast) FROM members GROUP BY warehouse_id, tier, work_date"""
+                         avg(forecast) + 3 * stddev_samp(forecast)
+                  FROM members GROUP BY warehouse_id, tier, work_date"""
     assert_close(rows_of(bands), ask(planted, expected, members=Outputs(spark, tmp_path).tier_members.read().toArrow()))
     assert relative_error(planted, bands, "tier_actuals", MEMBER_DAY[:3], "mean_forecast") < 0.06
 
@@ -234,7 +237,8 @@ def test_scores_are_the_mean_error_of_the_folds(spark, odd):
 
     def fold_error(rows, fold, settings):
         train, test = ([row for row in rows if (row[0] == fold) == is_test] for is_test in (False, True))
-        *_, last = slow_trees.predictions_by_round([row[1] for row in train + test], [row[2] for row in train], settings)
+        features, labels = [row[1] for row in train + test], [row[2] for row in train]
+        *_, last = slow_trees.predictions_by_round(features, labels, settings)
         return slow_trees.rmse(last[len(train) :], [row[2] for row in test])
 
     scores = tiers.grid_search_scores(spark, odd, members=[1, 2], boosting=boosting, grid=grid).collect()

@@ -12,6 +12,7 @@ from pickcast.models.trees import HOLDOUT, HORIZON, NO_SPLIT, TRAIN, Rows, boost
 from tests import slow_trees
 
 ROLES = np.repeat([TRAIN, HOLDOUT, HORIZON], [60, 20, 10])
+FEATURES_AND_LABEL = st.tuples(st.integers(-2, 2), st.integers(0, 3), st.integers(-(10**6), 10**6))
 
 
 def series(seed: int, logistic: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -25,7 +26,7 @@ def fit_together(all_series: list[tuple], boosting: Boosting, roles: np.ndarray
     points, labels = (np.concatenate(part) for part in zip(*all_series, strict=True))
     model = np.arange(len(all_series)).repeat(len(roles))
     rows = Rows(model, np.arange(len(points)), labels, np.tile(roles, len(all_series)))
-    return boost(points, rows, boosting, keep_curve=True, keep_trees=True)
+    return boost(points, rows, boosting, keep=("curve", "trees"))
 
 
 @pytest.mark.parametrize(
@@ -49,7 +50,7 @@ def test_agrees_with_the_obvious_implementation(boosting, tolerance):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(0, 3), st.integers(-(10**6), 10**6)), min_size=1, max_size=12))
+@given(st.lists(FEATURES_AND_LABEL, min_size=1, max_size=12))
 def test_first_tree_breaks_ties_like_the_obvious_implementation(rows):
     points, labels = np.array(rows)[:, :2], np.array(rows, float)[:, 2]
     boosting = Boosting(0.1, 3, 1, None, start=0.5)
@@ -57,10 +58,9 @@ def test_first_tree_breaks_ties_like_the_obvious_implementation(rows):
     assert fit_together([(points, labels)], boosting, np.full(len(rows), TRAIN)).forecast == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(
-    "boosting", [Boosting(patience=10), Boosting(patience=10, column_fraction=0.5), Boosting(patience=10, loss="logistic")]
-)
-def test_a_model_is_the_same_to_the_last_bit_among_others(boosting):
+@pytest.mark.parametrize("variant", [{}, {"column_fraction": 0.5}, {"loss": "logistic"}])
+def test_a_model_is_the_same_to_the_last_bit_among_others(variant):
+    boosting = Boosting(patience=10, **variant)
     wanted = series(1, boosting.is_logistic)
     others = [(points * 2 - 3, labels) for points, labels in (series(seed, boosting.is_logistic) for seed in (2, 3))]
     alone, among = fit_together([wanted], boosting), fit_together([others[0], wanted, others[1]], boosting)
