@@ -185,7 +185,7 @@ def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting)
 
     A level's nodes are numbered across all models, and node i has the children 2i and 2i + 1 on the next level.
     """
-    node, nodes, chosen = live.owner.copy(), np.arange(len(unit)), []
+    node, nodes, chosen = live.owner.copy(), np.arange(len(live.models)), []
     residual = live.labels[live.train] - predicted
     cells, unit = _cells(live, residual, predicted, settings)
     sums = _passing_sums(live, cells, node, nodes, len(nodes), tests)
