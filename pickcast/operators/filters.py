@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ def filter_series(rows: DataFrame, **keys) -> DataFrame:
     return rows
 
 
-def filter_date_range(rows: DataFrame, days: DateRange) -> DataFrame:
-    """Keep the rows dated within the range."""
-    return rows.where(F.col("work_date").between(days.start, days.end))
+def filter_date_range(rows: DataFrame, *ranges: DateRange) -> DataFrame:
+    """Keep the rows dated within one of the ranges."""
+    return rows.where(reduce(or_, (F.col("work_date").between(days.start, days.end) for days in ranges)))
 
 
 def filter_history(rows: DataFrame, as_of: date | str, inclusive: bool = False) -> DataFrame:

@@ -5,8 +5,6 @@ is no broadcast hint: Spark broadcasts the calendar because its measured size is
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +44,7 @@ def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def horizon_days(calendar: DataFrame, *ranges: DateRange) -> DataFrame:
     """The feature row of every workday in one of the ranges."""
-    wanted = reduce(or_, (F.col("work_date").between(days.start, days.end) for days in ranges))
-    return calendar_features(calendar.where(wanted))
+    return calendar_features(filter_date_range(calendar, *ranges))
 
 
 def forecast_horizon(series: DataFrame, calendar: DataFrame, days: DateRange) -> DataFrame:

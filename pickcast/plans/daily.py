@@ -13,7 +13,7 @@ from pickcast.models.baseline import weekday_forecast, weekday_means
 from pickcast.models.per_series import Fits, fit_per_series
 from pickcast.models.saved import fit_models, score, split_counts
 from pickcast.models.settings import Boosting
-from pickcast.operators.filters import tag_rows
+from pickcast.operators.filters import filter_date_range, tag_rows
 from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import forecast_horizon, horizon_days
 from pickcast.plans.history import Inputs
@@ -93,7 +93,8 @@ def rolling_backtest(
     inputs = Inputs(spark, source)
     forecasts = _week_of_each_run(_fit_runs(inputs, run_dates, boosting, keep=()))
     means = weekday_means(_history_of_each_run(inputs, run_dates), _RUN)
-    scored = forecasts.join(inputs.ordinary_days(), list(WAREHOUSE_DAY)).join(means, list(_RUN))
+    actuals = filter_date_range(inputs.ordinary_days(), *map(horizon_bounds, run_dates))
+    scored = forecasts.join(actuals, list(WAREHOUSE_DAY)).join(means, list(_RUN))
     baseline = F.col("by_weekday")[F.dayofweek("work_date")]["forecast"].alias("baseline")
     return scored.select(*_RUN, "work_date", "line_count", "history_rows", baseline, "forecast")
 

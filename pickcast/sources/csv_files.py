@@ -10,11 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from pickcast.dates import as_date
 from pickcast.operators.filters import tag_rows
-from pickcast.sources.folders import Folder, batched_listing
+from pickcast.sources.folders import Folder
 from pickcast.sources.schemas import DATE, INT, TEXT, no_rows
-from pickcast.workspace import spread_by
+from pickcast.workspace import session_setting, spread_by
 
 UNREADABLE = "unreadable_line"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -61,7 +62,8 @@ def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: d
     dated = StructType([*schema, StructField("run_date", DATE)])
     if not Folder(spark, path).has(_run_folder(run_date)):
         return no_rows(spark, StructType([*dated, StructField("line_no", INT)]))
-    with batched_listing(spark):
+    # Spark would list each report's folder in a task of its own, which costs more than the listing.
+    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         lines = _reader(spark, dated).option("basePath", path).csv(f"{path}/{_run_folder(run_date)}")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     placed = lines.select(*dated.names, F.col("_metadata.file_path").alias("file"), place.alias("place"))

@@ -1,24 +1,9 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have readers list folders with one task per core. Spark's one task per folder costs more than the listing."""
-    usual = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, usual)
-
 
 class Folder:
     """A folder, which need not exist yet."""

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_WORTH_A_PARTITION = 1 << 19
+
 
 def start_session(name: str = "pickcast") -> SparkSession:
     """The active session, or a new one that takes its master and sizing from spark-submit."""
@@ -40,22 +42,42 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by key into the session's full number of partitions.
+    """Shuffle by key into at least one partition per core, and up to the session's full number for large inputs.
 
-    Spark merges partitions that hold few bytes. That is wrong before a step which multiplies its rows or opens a file
-    per key.
+    Left alone, Spark merges partitions that hold few bytes. That is wrong before a step which multiplies its rows or
+    opens a file per key.
     """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    full = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    count = spark.sparkContext.defaultParallelism
+    if full > count:
+        estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        count = max(count, min(full, estimated_bytes // _BYTES_WORTH_A_PARTITION))
+    return rows.repartition(count, *keys)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost partitions are recomputed from their lineage."""
-    was_cached = rows.is_cached
+    if rows.is_cached:
+        yield rows
+        return
+    # Otherwise a few rows would keep the session's full number of partitions, and be written as that many files.
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a tuning setting for one call, and leave the caller's session as it was."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        yield rows if was_cached else rows.persist()
+        yield
     finally:
-        if not was_cached:
-            rows.unpersist()
+        spark.conf.set(name, usual)

@@ -1,5 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,8 @@ from tests.support import sample_data, write_inputs
 def spark(tmp_path_factory):
     """A session whose tasks get a second try, in time zones that would expose a shifted date."""
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests' queries are over before the JVM's optimising compiler would pay off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
