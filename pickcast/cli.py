@@ -35,6 +35,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the jobs and print one JSON line for each. The status is 1 if one fails or publishes a bad forecast."""
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
         summaries = scheduled_run(start_session(), **vars(options)).collect()
     except Exception:

@@ -5,6 +5,7 @@ gathers each series into one row, spreads those rows evenly over tasks and unfol
 most one row per calendar day or operating hour, so its size is bounded however many raw lines lie behind it.
 """
 
+import logging
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -26,8 +27,9 @@ from pickcast.workspace import checkpointed
 for _module in (settings, tasks, trees):
     cloudpickle.register_pickle_by_value(_module)
 
+log = logging.getLogger(__name__)
 _MODELS_PER_TASK = 128
-_MOST_TASKS = 100_000
+_MOST_TASKS = 32_768
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,10 @@ class Fits:
         """The holdout rows with their features, actual, forecast and errors."""
         return self.history().where("is_holdout").drop("is_holdout")
 
-    def forecasts(self) -> DataFrame:
-        """Every model's ``forecast`` for every horizon row, with the size of its history in ``history_rows``."""
-        return unfold(self.models, "horizon", [*self.keys, "history_rows"])
+    def forecasts(self, floor: float | None = None) -> DataFrame:
+        """Every model's ``forecast`` for every horizon row, not below ``floor``, and the size of its history."""
+        rows = unfold(self.models, "horizon", [*self.keys, "history_rows"])
+        return rows if floor is None else rows.withColumn("forecast", F.greatest("forecast", F.lit(float(floor))))
 
     def curves(self) -> DataFrame:
         """Training and holdout RMSE of every model after every round."""
@@ -116,6 +119,7 @@ def _spread(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
     task_count = max(1, min(count, _MOST_TASKS, cores * math.ceil(count / (cores * _MODELS_PER_TASK))))
+    log.info("fitting %d models by %s in %d tasks", count, ", ".join(keys), task_count)
     costly_first = [F.desc(name) for name in ("max_depth", "column_fraction", "learning_rate") if name in keys]
     if costly_first:
         dealt = series.repartitionByRange(task_count, *costly_first, F.xxhash64(*keys))

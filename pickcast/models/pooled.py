@@ -1,4 +1,8 @@
-"""One boosted-tree model over all series, trained across the cluster by MLlib."""
+"""One boosted-tree model over all series, trained across the cluster by MLlib.
+
+Rows with equal features are first merged into one weighted *cell*. That leaves the gain of every split as it was, and
+each of the many passes of boosting reads the cells, whose number the features bound, instead of the history.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,17 +33,34 @@ class PooledBoosting:
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A fitted MLlib model and the columns that it reads."""
+    """A fitted MLlib model, the columns that it reads and the cells that it learned from."""
 
     trees: GBTRegressionModel | GBTClassificationModel
     features: tuple[str, ...]
+    scale: str | None
+    cells: DataFrame
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast``: the predicted label or, from a classifier, the probability of label 1."""
+        forecast = F.col("predicted") * _scale(self.scale)
+        return self._predict(rows).select(*rows.columns, forecast.alias("forecast"))
+
+    def errors(self) -> DataFrame:
+        """The RMSE over the training rows and over the holdout rows, from the sums that their cells keep."""
+        predicted, rows = F.col("predicted"), F.sum("weight")
+        squared_errors = predicted**2 * F.col("scale_squares") - 2 * predicted * F.col("products") + F.col("squares")
+        role = F.when(F.col("is_train"), "train").otherwise("holdout").alias("role")
+        roles = self._predict(self.cells).groupBy(role)
+        return roles.agg(
+            F.lit(self.trees.getNumTrees).alias("tree_count"),
+            rows.alias("row_count"),
+            F.sqrt(F.abs(F.sum(squared_errors)) / rows).alias("rmse"),
+        )
+
+    def _predict(self, rows: DataFrame) -> DataFrame:
         is_classifier = isinstance(self.trees, GBTClassificationModel)
-        forecast = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        scored = self.trees.transform(assemble_features(rows, self.features))
-        return scored.select(*rows.columns, forecast.alias("forecast"))
+        predicted = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        return self.trees.transform(assemble_features(rows, self.features)).withColumn("predicted", predicted)
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -50,39 +71,43 @@ def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def grade(value: Column, step: float, highest: float) -> Column:
-    """Round a description of a series to one of a few grades, so that many series share their feature rows."""
-    return F.when(value.isNotNull(), F.round(F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / step).cast("int"))
+    """Round a description of a series to one of a few grades from 0 on, so that many series share their cells."""
+    return F.rint(F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / step).cast("int")
 
 
-def fit_regressor(split: DataFrame, features: Sequence[str], label: str, boosting: PooledBoosting) -> PooledModel:
+def fit_regressor(
+    split: DataFrame, features: Sequence[str], label: str, boosting: PooledBoosting, scale: str | None = None
+) -> PooledModel:
     """Boost squared-loss trees on the rows marked ``is_train``; the others choose the number of rounds.
 
-    Rows with equal features are first merged into one weighted cell with their mean label. That leaves every split's
-    gain as it was, and each of the many passes of boosting reads the cells instead of the history.
+    If ``scale`` names a positive column, the trees learn the label as a multiple of it.
     """
-    mean = F.avg(label).cast("float")  # Single precision hides the order in which the rows were added.
-    cells = split.groupBy(*features, "is_train").agg(mean.alias("label"), F.count("*").alias("weight"))
-    return _fit(GBTRegressor(lossType="squared"), cells, features, boosting)
+    return _fit(GBTRegressor(lossType="squared"), split, features, label, boosting, scale)
 
 
 def fit_classifier(split: DataFrame, features: Sequence[str], label: str, boosting: PooledBoosting) -> PooledModel:
-    """The same with logistic loss for a 0/1 label; a cell holds the rows with equal features and label."""
-    cells = split.groupBy(*features, "is_train", F.col(label).alias("label")).agg(F.count("*").alias("weight"))
-    return _fit(GBTClassifier(lossType="logistic"), cells, features, boosting)
+    """The same with logistic loss for a 0/1 label. The rows of a cell then share their label too."""
+    return _fit(GBTClassifier(lossType="logistic"), split, features, label, boosting, None)
 
 
 def _fit(
-    learner: GBTRegressor | GBTClassifier, cells: DataFrame, features: Sequence[str], boosting: PooledBoosting
+    learner: GBTRegressor | GBTClassifier,
+    split: DataFrame,
+    features: Sequence[str],
+    label: str,
+    boosting: PooledBoosting,
+    scale: str | None,
 ) -> PooledModel:
-    cells = checkpointed(cells)
+    keys = [*features, "is_train", *([label] if isinstance(learner, GBTClassifier) else [])]
+    cells = checkpointed(_cells(split, keys, F.col(label).cast("double"), _scale(scale)))
     count, held = cells.agg(F.count("*"), F.count_if(~F.col("is_train"))).first()
     # MLlib samples by position to find its thresholds. A fixed order gives the same model for the same cells.
-    ordered = cells.repartition(1 + count // _CELLS_PER_TASK, *features).sortWithinPartitions(cells.columns)
+    ordered = cells.repartition(1 + count // _CELLS_PER_TASK, *features).sortWithinPartitions(keys)
     vectors = assemble_features(ordered, features).withColumn("is_holdout", ~F.col("is_train"))
     learner.setParams(
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
-        maxIter=boosting.max_rounds,
+        maxIter=boosting.max_rounds if held else 1,
         validationTol=boosting.tolerance,
         minInstancesPerNode=boosting.min_leaf_cells,
         seed=boosting.seed,
@@ -90,6 +115,18 @@ def _fit(
     )
     if held:
         learner.setValidationIndicatorCol("is_holdout")
-    else:
-        learner.setMaxIter(1)
-    return PooledModel(learner.fit(vectors), tuple(features))
+    return PooledModel(learner.fit(vectors), tuple(features), scale, cells)
+
+
+def _cells(split: DataFrame, keys: Sequence[str], label: Column, scale: Column) -> DataFrame:
+    return split.groupBy(*keys).agg(
+        F.avg(label / scale).cast("float").alias("label"),  # Single precision hides the order in which rows were added.
+        F.count("*").alias("weight"),
+        F.sum(scale * scale).alias("scale_squares"),
+        F.sum(scale * label).alias("products"),
+        F.sum(label * label).alias("squares"),
+    )
+
+
+def _scale(name: str | None) -> Column:
+    return F.col(name) if name else F.lit(1.0)

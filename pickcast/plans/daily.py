@@ -16,7 +16,7 @@ from pickcast.models.settings import Boosting
 from pickcast.operators.filters import filter_date_range, tag_rows
 from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import forecast_horizon, horizon_days
-from pickcast.plans.history import Inputs
+from pickcast.plans.history import USUAL_CLEANING, Cleaning, Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import (
     BACKTEST_RUNS,
@@ -27,7 +27,6 @@ from pickcast.plans.presets import (
     RUN_DATE,
     TRACED_MODEL,
 )
-from pickcast.plans.splits import daily_split
 from pickcast.sources.csv_files import write_holdout_csv, write_reports
 from pickcast.sources.inputs import Source, read_table
 from pickcast.sources.schemas import DATE, DOUBLE, LONG
@@ -43,21 +42,23 @@ def daily_forecast(
     *,
     run_date: date | str = RUN_DATE,
     boosting: Boosting = DAILY_MODEL,
+    cleaning: Cleaning = USUAL_CLEANING,
+    floor: float | None = None,
     output_dir: str | None = None,
     start_from_stored: bool = True,
 ) -> DataFrame:
     """Forecast each warehouse's lines for the workdays of the coming week, report holdout errors and publish.
 
-    Days next to a closure are forecast although no model has trained on them; ``holiday_effect`` shows what that
-    costs. A new forecast table begins as a copy of ``stored_forecasts`` unless ``start_from_stored`` is off.
+    Days next to a closure are forecast although the usual cleaning keeps them out of training; ``holiday_effect``
+    shows what that costs. With ``start_from_stored``, a new forecast table begins as a copy of ``stored_forecasts``.
     """
-    week = horizon_days(read_table(spark, source, "work_calendar"), horizon_bounds(run_date))
-    fits = _fit_warehouses(spark, source, run_date, boosting, week).checkpointed()
-    outputs = Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, source, cleaning), Outputs(spark, output_dir)
+    week = horizon_days(inputs.calendar, horizon_bounds(run_date))
+    fits = _fit_warehouses(inputs, run_date, boosting, week).checkpointed()
     write_holdout_csv(fits.holdout_report(), outputs.path(_REPORTS), WAREHOUSE, run_date)
-    forecasts = fits.forecasts().select(*WAREHOUSE_DAY, "forecast")
+    forecasts = fits.forecasts(floor).select(*WAREHOUSE_DAY, "forecast")
     if start_from_stored:
-        outputs.daily_forecasts.start_from(read_table(spark, source, "stored_forecasts"))
+        outputs.daily_forecasts.start_from(inputs.table("stored_forecasts"))
     outputs.daily_forecasts.upsert(forecasts)
     return forecasts
 
@@ -116,7 +117,7 @@ def daily_holdout_report(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every history day with, if it was held out, its forecast and errors. Those days are also written as CSV."""
-    fits = _fit_warehouses(spark, source, run_date, boosting).checkpointed()
+    fits = _fit_warehouses(Inputs(spark, source), run_date, boosting).checkpointed()
     write_holdout_csv(fits.holdout_report(), Outputs(spark, output_dir).path(_REPORTS), WAREHOUSE, run_date)
     return fits.history().select(*WAREHOUSE_DAY, "line_count", "is_holdout", "forecast", *ERRORS)
 
@@ -125,7 +126,7 @@ def daily_holdout_accuracy(
     spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
 ) -> DataFrame:
     """Each warehouse model's holdout errors in the measures of ``archive_accuracy``, to compare it with past runs."""
-    days = _fit_warehouses(spark, source, run_date, boosting).holdout_report()
+    days = _fit_warehouses(Inputs(spark, source), run_date, boosting).holdout_report()
     measures = {"row_count": F.count("*"), "rmse": rmse(), "mae": mae(), "mean_error": mean_error(), "mape": mape()}
     return days.groupBy(*WAREHOUSE).agg(*(measure.alias(name) for name, measure in measures.items()))
 
@@ -134,7 +135,7 @@ def feature_usage(
     spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
 ) -> DataFrame:
     """Which calendar features each warehouse's model splits on, and so which calendar slips would move its forecast."""
-    return split_counts(fit_models(_split(spark, source, run_date), WAREHOUSE, boosting), WAREHOUSE)
+    return split_counts(fit_models(_split(Inputs(spark, source), run_date), WAREHOUSE, boosting), WAREHOUSE)
 
 
 def early_stopping(
@@ -146,7 +147,7 @@ def early_stopping(
     output_dir: str | None = None,
 ) -> DataFrame:
     """How many boosting rounds each warehouse needs, null without a holdout. The error curves are published."""
-    fits = _fit_warehouses(spark, source, run_date, boosting, keep=("curve",)).checkpointed()
+    fits = _fit_warehouses(Inputs(spark, source), run_date, boosting, keep=("curve",)).checkpointed()
     Outputs(spark, output_dir).table("daily_error_curves").replace(fits.curves())
     findings = {
         "best_round": F.col("best_round"),
@@ -179,7 +180,7 @@ def save_daily_models(
     boosting: Boosting = DAILY_MODEL,
 ) -> DataFrame:
     """Fit the warehouse models and store them, one row each."""
-    models = fit_models(_split(spark, source, run_date), WAREHOUSE, boosting)
+    models = fit_models(_split(Inputs(spark, source), run_date), WAREHOUSE, boosting)
     return Outputs(spark, output_dir).table(_MODELS).replace(models)
 
 
@@ -204,19 +205,18 @@ def score_saved_models(
     return score_daily_models(spark, source, folder, horizon)
 
 
-def _split(spark: SparkSession, source: Source, run_date: date | str) -> DataFrame:
-    return Inputs(spark, source).with_features(daily_split(spark, source, run_date=run_date))
+def _split(inputs: Inputs, run_date: date | str) -> DataFrame:
+    return inputs.with_features(stratified_split(inputs.daily_history(run_date), WAREHOUSE, WAREHOUSE_DAY, DAILY_SEED))
 
 
 def _fit_warehouses(
-    spark: SparkSession,
-    source: Source,
+    inputs: Inputs,
     run_date: date | str,
     boosting: Boosting,
     horizon: DataFrame | None = None,
     keep: Collection[str] = ("history",),
 ) -> Fits:
-    return fit_per_series(_split(spark, source, run_date), WAREHOUSE, boosting, horizon=horizon, keep=keep)
+    return fit_per_series(_split(inputs, run_date), WAREHOUSE, boosting, horizon=horizon, keep=keep)
 
 
 def _history_of_each_run(inputs: Inputs, run_dates: Sequence[date | str]) -> DataFrame:

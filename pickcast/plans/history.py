@@ -1,5 +1,6 @@
 """The cleaned history of each kind of series."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pickcast.columns import EQUIPMENT, ITEM, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
 from pickcast.dates import DateRange, horizon_bounds
-from pickcast.functions.scalars import demand_flag
+from pickcast.functions.scalars import clamp_hour, demand_flag
 from pickcast.operators.exclusions import exclude_series_days, exclude_slots
 from pickcast.operators.filters import (
     complete_rows,
@@ -28,6 +29,17 @@ from pickcast.operators.workdays import (
 from pickcast.sources.inputs import Source, read_table
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """Departures from the usual cleaning: train on days next to a closure, fold early and late hours into the day."""
+
+    keep_flagged_days: bool = False
+    fold_hours: bool = False
+
+
+USUAL_CLEANING = Cleaning()
+
+
 class Inputs:
     """The input tables of one source, cleaned as the jobs need them.
 
@@ -35,8 +47,8 @@ class Inputs:
     adds them afterwards.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
-        self.spark, self.source = spark, source
+    def __init__(self, spark: SparkSession, source: Source, cleaning: Cleaning = USUAL_CLEANING):
+        self.spark, self.source, self.cleaning = spark, source, cleaning
         self.calendar = self.table("work_calendar")
 
     def table(self, name: str) -> DataFrame:
@@ -46,7 +58,7 @@ class Inputs:
         return join_calendar(rows, self.calendar)
 
     def normal_days(self) -> DataFrame:
-        return filter_normal_days(self.calendar)
+        return self.calendar if self.cleaning.keep_flagged_days else filter_normal_days(self.calendar)
 
     def usable_days(self) -> DataFrame:
         return usable_days(self.calendar, self.table("excluded_days"))
@@ -73,8 +85,10 @@ class Inputs:
 
     def operating_slots(self, run_date: date | str, days: DataFrame | None = None) -> DataFrame:
         """Totals of the operating hours before the run date, on the given days or else on all workdays."""
-        lines = filter_history(filter_operating_hours(slot_lines(self.table("hourly_lines"))), run_date)
-        return hourly_totals(on_calendar(lines, self.calendar if days is None else days))
+        lines = filter_history(slot_lines(self.table("hourly_lines")), run_date)
+        if self.cleaning.fold_hours:
+            lines = lines.withColumn("work_hour", clamp_hour(F.col("work_hour")))
+        return hourly_totals(on_calendar(filter_operating_hours(lines), self.calendar if days is None else days))
 
     def hourly_history(self, run_date: date | str) -> DataFrame:
         """The operating slots of normal days that are not excluded. Absent slots are not zeros."""

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from pickcast.columns import CALENDAR_FEATURES, EQUIPMENT, FIRST_HOUR, HOURLY_FEATURES, ITEM, ITEM_DAY, LAST_HOUR, SLOT
 from pickcast.dates import DateRange, horizon_bounds
-from pickcast.functions.errors import rmse
-from pickcast.models.pooled import PooledBoosting, PooledModel, fit_classifier, fit_regressor, grade
-from pickcast.operators.filters import tag_rows
+from pickcast.models.pooled import PooledBoosting, fit_classifier, fit_regressor, grade
 from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import day_hour_grid, forecast_horizon
 from pickcast.plans.history import Inputs
@@ -29,7 +27,7 @@ from pickcast.plans.presets import (
 )
 from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
-from pickcast.workspace import checkpointed
+from pickcast.workspace import checkpointed, spread_by
 
 Mean = Callable[[Column], Column]
 Profile = Callable[[Mean], dict[str, Column]]
@@ -63,14 +61,10 @@ def pooled_regressor(
     slots = checkpointed(graded.select(*SLOT, "line_count", "is_train", level, *grades))
     if slots.isEmpty():
         return slots.select(*SLOT, level.alias("forecast"))
-    history = inputs.with_features(slots).withColumn("relative_lines", F.col("line_count") / level)
-    model = fit_regressor(history, [*HOURLY_FEATURES, *grades], "relative_lines", boosting)
-
-    in_lines = {"forecast": F.col("forecast") * level}
-    errors = _errors(model.score(history).withColumns(in_lines), "line_count", model)
-    Outputs(spark, output_dir).table("pooled_hourly_errors").replace(errors)
+    model = fit_regressor(inputs.with_features(slots), [*HOURLY_FEATURES, *grades], "line_count", boosting, "level")
+    Outputs(spark, output_dir).table("pooled_hourly_errors").replace(model.errors())
     days = forecast_horizon(_profiles(slots, EQUIPMENT, _hourly_profile), inputs.calendar, horizon_bounds(run_date))
-    return model.score(day_hour_grid(days).withColumns(grades)).withColumns(in_lines).select(*SLOT, "forecast")
+    return model.score(day_hour_grid(days).withColumns(grades)).select(*SLOT, "forecast")
 
 
 def pooled_item_classifier(
@@ -101,10 +95,8 @@ def pooled_item_classifier(
     item_days = checkpointed(graded.select(*ITEM_DAY, demanded, "is_train", *grades))
     if item_days.isEmpty():
         return item_days.select(*ITEM_DAY, demanded.cast("double").alias("probability"))
-    labelled = inputs.with_features(item_days)
-    model = fit_classifier(labelled, [*CALENDAR_FEATURES, *grades], "demanded", boosting)
-
-    Outputs(spark, output_dir).table("pooled_item_errors").replace(_errors(model.score(labelled), "demanded", model))
+    model = fit_classifier(inputs.with_features(item_days), [*CALENDAR_FEATURES, *grades], "demanded", boosting)
+    Outputs(spark, output_dir).table("pooled_item_errors").replace(model.errors())
     days = forecast_horizon(_profiles(item_days, ITEM, profile), inputs.calendar, horizon).withColumns(grades)
     return model.score(days).select(*ITEM_DAY, F.col("forecast").alias("probability"))
 
@@ -133,11 +125,6 @@ def _with_profile(split: DataFrame, keys: Sequence[str], profile: Profile) -> Da
 
 
 def _profiles(split: DataFrame, keys: Sequence[str], profile: Profile) -> DataFrame:
-    """One row per series with its profile."""
-    return split.groupBy(*keys).agg(*(measure.alias(name) for name, measure in profile(_training_mean).items()))
-
-
-def _errors(scored: DataFrame, label: str, model: PooledModel) -> DataFrame:
-    role = F.when(F.col("is_train"), "train").otherwise("holdout").alias("role")
-    errors = scored.groupBy(role).agg(F.count("*").alias("row_count"), rmse(actual=label).alias("rmse"))
-    return tag_rows(errors, tree_count=model.trees.getNumTrees)
+    """One row per series with its profile, spread out for the many horizon rows that each will become."""
+    measures = (measure.alias(name) for name, measure in profile(_training_mean).items())
+    return spread_by(split.groupBy(*keys).agg(*measures), keys)

@@ -22,6 +22,8 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a mounted folder Hadoop would hide a .crc file beside each CSV file, which doubles the files to be made.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -76,7 +78,7 @@ def _run_folder(run_date: date | str) -> str:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return rows.write.options(**_FORMAT, **_NO_CHECKSUM_FILES, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:

@@ -7,6 +7,7 @@ deleted. A table takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,7 @@ from pickcast.sources.folders import Folder
 from pickcast.sources.schemas import SchemaError, no_rows
 from pickcast.workspace import cached
 
+log = logging.getLogger(__name__)
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # Stray dates share the first or last part, which bounds the number of parts whatever the data holds.
 _FIRST_MONTH, _LAST_MONTH = 200001, 205912
@@ -54,16 +56,21 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
-        self._commits = Folder(spark, f"{path}/commits")
+        self._commits, self._version = Folder(spark, f"{path}/commits"), 0
 
     def current(self) -> Commit:
         """The commit in force; version 0 if nothing has been written."""
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        # A stream asks with every batch, so the commits are listed once and then only followed.
+        version = self._version or max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
+        while self._commits.has(_commit_name(version + 1)):
+            version += 1
+        self._version = version
+        return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
 
     def commit(self, staged: Commit) -> None:
         """Make staged files visible. Fails if another writer has committed since they were staged."""
-        self._commits.add_text(f"{staged.version:010d}.json", json.dumps(asdict(staged)))
+        self._commits.add_text(_commit_name(staged.version), json.dumps(asdict(staged)))
+        log.info("published version %d of %s", staged.version, self.path)
 
     def read(self) -> DataFrame:
         """The rows as of now."""
@@ -201,5 +208,9 @@ def _months_of(rows: DataFrame) -> set[str]:
     return {str(month) for month in rows.agg(F.collect_set(_month())).first()[0]}
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"

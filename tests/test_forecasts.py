@@ -6,17 +6,21 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pickcast.columns import CALENDAR_FEATURES, ERRORS, MEMBER_DAY, SLOT, WAREHOUSE_DAY
 from pickcast.dates import horizon_bounds
+from pickcast.functions.errors import rmse
+from pickcast.models.pooled import PooledBoosting, fit_regressor
 from pickcast.models.tuning import parameter_grid
 from pickcast.plans import daily, hourly, items, pooled, tiers
+from pickcast.plans.history import Cleaning
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_MODEL, TRACED_MODEL, TUNED_MODEL, TUNING_GRID
 from pickcast.plans.splits import daily_split, item_class_split, tuning_folds
 from tests import slow_trees
 from tests.planted_tables import DAILY_ITEM, NEW_WAREHOUSE, ONE_OFF_ITEM, PEAK_HOUR, TUESDAY_ITEM, planted_tables
-from tests.support import LOADED, ask, assert_close, day, rows_of, write_inputs
+from tests.support import LOADED, ask, assert_close, calendar_rows, day, frame, rows_of, weekdays, write_inputs
 
 FEATURE_LIST = "[" + ", ".join(f"coalesce({name}, 0)" for name in CALENDAR_FEATURES) + "]"
 
@@ -69,6 +73,21 @@ def test_row_order_other_warehouses_and_the_future_change_nothing(spark, daily_r
     assert rows_of(changed.where("warehouse_id = 2")) == [row for row in rows_of(daily_run[0]) if row[0] == 2]
 
 
+def test_flagged_days_folded_hours_and_a_floor_are_options(spark, tmp_path):
+    days = weekdays("2018-12-03", "2019-01-25")
+    flagged = dict.fromkeys(days[::3], (1, 0, 0, 0))
+    folder = write_inputs(
+        tmp_path,
+        work_calendar=calendar_rows(days, flagged),
+        daily_lines=[(1, when, 500 if when in flagged else -100, LOADED) for when in days],
+        hourly_lines=[(1, "TOTE", when, hour, 10, LOADED) for when in days for hour in (3, 6)],
+    )
+    cleaning = Cleaning(keep_flagged_days=True, fold_hours=True)
+    for _, when, forecast in rows_of(daily.daily_forecast(spark, folder, cleaning=cleaning, floor=0)):
+        assert forecast == (pytest.approx(500) if when in flagged else 0)
+    assert rows_of(hourly.hourly_forecast(spark, folder, cleaning=cleaning).select("forecast").distinct()) == [(20,)]
+
+
 def test_stored_models_repeat_the_forecast_without_the_history(spark, planted, daily_run, tmp_path):
     scored = daily.score_saved_models(spark, planted, output_dir=tmp_path / "models")
     assert rows_of(scored.select("history_rows", "trained_through").distinct()) == [
@@ -159,6 +178,17 @@ def test_hourly_forecasts_find_the_level_and_the_peak(spark, planted, job):
     assert ask(planted, peaks, result=result) == [(PEAK_HOUR,)]
 
 
+def test_pooled_errors_from_cells_equal_those_of_the_rows(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([None, 1, 2, 3]), draw.uniform(1, 9), draw.random() < 0.75) for _ in range(200)]
+    rows = [(*row, round(row[1] * draw.gauss(10 * (row[0] or 0), 3))) for row in rows]
+    split = frame(spark, "shift int, level double, is_train boolean, line_count bigint", rows)
+    model = fit_regressor(split, ["shift"], "line_count", PooledBoosting(0.3, 2, min_leaf_cells=1), scale="level")
+    by_row = model.score(split).groupBy("is_train").agg(F.count("*"), rmse())
+    assert model.cells.count() == 8
+    assert_close(rows_of(model.errors().selectExpr("role = 'train'", "row_count", "rmse")), rows_of(by_row))
+
+
 def test_hourly_forecast_publishes_forecasts_and_holdout_errors(spark, odd, tmp_path):
     result, outputs = hourly.hourly_forecast(spark, odd, output_dir=tmp_path), Outputs(spark, tmp_path)
     assert rows_of(outputs.hourly_forecasts.read()) == rows_of(result)

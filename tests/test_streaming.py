@@ -1,6 +1,8 @@
 """Streams give the same tables for any batching and arrival order, and survive a stop at the worst moment."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,7 +41,9 @@ class Arrivals:
             pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
     def deliver(self, rows: list[tuple]) -> None:
-        pq.write_table(arrow_table(self.streamed, rows), self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        draft = self.files / "_draft"
+        pq.write_table(arrow_table(self.streamed, rows), draft)
+        draft.rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
@@ -62,7 +66,10 @@ def test_shuffled_batches_with_a_crash_between_give_the_defined_result(spark, tm
     run()
     arrivals.deliver(rows[1::3])
     arrivals.deliver(rows[2::3])
-    if job is not stream_daily_history:
+    if job is stream_daily_history:  # Spark's file sink commits by itself; take back the checkpoint's record instead.
+        for record_or_checksum in (tmp_path / "output/live_daily_history/_checkpoint/commits").iterdir():
+            record_or_checksum.unlink()
+    else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
             patch.setattr(Table, "commit", commit_and_crash)
             run()
@@ -70,6 +77,22 @@ def test_shuffled_batches_with_a_crash_between_give_the_defined_result(spark, tm
     assert not spark.streams.active
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "input", "hourly_lines", {})
+    with ThreadPoolExecutor(1) as background:
+        totals = background.submit(stream_hourly_totals, spark, arrivals.folder, pace=Pace(interval="200 milliseconds"))
+        while not (spark.streams.active or totals.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for line_count in (3, 4):
+                arrivals.deliver([(1, "TOTE", day("2019-01-07"), 9, line_count, LOADED)])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(totals.result().select("line_count", "row_count")) == [(7, 2)]
+
+
 def test_an_alert_is_withdrawn_when_further_rows_arrive(spark, tmp_path):
     past, today = weekdays("2019-01-07", "2019-01-17"), day("2019-01-18")
     arrivals = Arrivals(tmp_path / "input", "hourly_lines", {"work_calendar": calendar_rows([*past, today])})
