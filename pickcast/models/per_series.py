@@ -86,9 +86,8 @@ def fit_per_series(
     """
     step = list(dict.fromkeys(["work_date", *features]))
     row = F.struct(*step, label, "is_train", F.xxhash64(*map(F.zeroifnull, features)).alias("point_id"))
-    series = checkpointed(
-        split.groupBy(*keys).agg(F.count("*").alias("history_rows"), F.collect_list(row).alias("history"))
-    )
+    history = F.sort_array(F.collect_list(row))
+    series = checkpointed(split.groupBy(*keys).agg(F.count("*").alias("history_rows"), history.alias("history")))
     count = series.count() * (len(candidates) or 1)
     if candidates:
         series, keys = series.select("*", F.inline(_as_array(candidates))), (*keys, *candidates[0])

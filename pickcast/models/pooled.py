@@ -70,11 +70,6 @@ def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(rows.withColumns(filled)).drop(*filled)
 
 
-def grade(value: Column, step: float, highest: float) -> Column:
-    """Round a description of a series to one of a few grades from 0 on, so that many series share their cells."""
-    return F.rint(F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / step).cast("int")
-
-
 def fit_regressor(
     split: DataFrame, features: Sequence[str], label: str, boosting: PooledBoosting, scale: str | None = None
 ) -> PooledModel:

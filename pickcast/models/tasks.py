@@ -14,7 +14,8 @@ from pickcast.models.trees import HOLDOUT, HORIZON, TRAIN, Forest, Rows, boost
 TUNABLE = ("learning_rate", "max_depth", "column_fraction")
 MODEL_COLUMNS = ("features", "is_logistic", "start", "trees")
 # Models are boosted together until they hold this many history rows; more would fall out of the processor's cache.
-_ROWS_TOGETHER = 24_000
+# With early stopping twice as many start, since most of them drop out long before the last.
+_ROWS_TOGETHER = 20_000
 
 _NUMBERS = pa.list_(pa.float64())
 _CURVE = pa.list_(pa.struct({"round_no": pa.int32(), "train_rmse": pa.float64(), "holdout_rmse": pa.float64()}))
@@ -53,9 +54,10 @@ class FitTask:
     def _chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Boosting]]:
         tuned = batch.select([name for name in TUNABLE if name in batch.schema.names]).to_pylist()
         lengths = batch["history"].value_lengths().to_numpy()
+        together = _ROWS_TOGETHER * (2 if self.settings.patience else 1)
         for overrides, alike in groupby(range(len(batch)), key=tuned.__getitem__):
             models = np.array(list(alike))
-            pieces = min(len(models), 1 + lengths[models].sum() // _ROWS_TOGETHER)
+            pieces = min(len(models), 1 + lengths[models].sum() // together)
             for piece in np.array_split(models, pieces):
                 yield batch.slice(piece[0], len(piece)), replace(self.settings, **overrides)
 

@@ -7,6 +7,7 @@ bit, whichever other models share its task, and a retried task repeats its resul
 """
 
 from collections.abc import Collection, Iterator
+from functools import cache, partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -81,27 +82,23 @@ class _Tests(NamedTuple):
     bins: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray) -> "_Tests":
-        tests = [(index, value) for index, column in enumerate(points.T) for value in np.unique(column)[:-1]]
-        feature, value = np.array([(0, NO_SPLIT), *tests], np.int32).T
+    def of(cls, points: np.ndarray, features: tuple[int, ...]) -> "_Tests":
+        tests = [(index, value) for index in features for value in np.unique(points[:, index])[:-1]]
+        feature, value = np.array([(min(features, default=0), NO_SPLIT), *tests], np.int32).T
         fails = np.greater(points.T[feature], value[:, None], order="C")
         passing, bins = [], []
         for bundle, point_bin in _bundles(points, np.unique(feature)).items():
             example = np.unique(point_bin, return_index=True)[1]
             bins.append(point_bin + sum(map(len, passing)))
             passing.append(~fails.T[example] & np.isin(feature, bundle))
-        return cls(feature, value, fails, np.vstack(passing, dtype=float), np.array(bins))
-
-    def on_features(self, allowed: np.ndarray) -> "_Tests":
-        kept = allowed[self.feature]
-        kept[0] = True
-        return _Tests(self.feature[kept], self.value[kept], self.fails[kept], self.passing[:, kept], self.bins)
+        passing = np.vstack(passing, dtype=float)
+        return cls(feature, value, fails, passing, np.array(bins, np.min_scalar_type(len(passing))))
 
 
 class _Live:
     """The rows of the models that are still being boosted, ordered by role and then by model."""
 
-    def __init__(self, rows: Rows, index: np.ndarray, tests: _Tests, settings: Boosting):
+    def __init__(self, rows: Rows, index: np.ndarray, settings: Boosting):
         self.index, self.point = index, rows.point[index]
         self.models, self.owner = np.unique(rows.model[index], return_inverse=True)
         trained, labelled = np.searchsorted(rows.role[index], (HOLDOUT, HORIZON))
@@ -109,7 +106,7 @@ class _Live:
         self.labels = rows.label[index[self.labelled]]
         self.train_rows = np.bincount(self.owner[self.train], minlength=len(self.models))
         self.holdout_rows = np.bincount(self.owner[self.holdout], minlength=len(self.models))
-        self.bins = tests.bins.take(self.point[self.train], axis=1)
+        self.tests = self.bins = None
         self.first_row, self.row_bits = self.train_rows.cumsum() - self.train_rows, np.frexp(self.train_rows)[1]
         # What a cell has left once both its parts have room to be summed. A logistic weight is at most 1/4.
         self.residual_bits = _CELL_BITS - 2 * self.row_bits - (_LOGISTIC_WEIGHT_BITS - 2) * settings.is_logistic
@@ -117,6 +114,10 @@ class _Live:
             raise ValueError("a series has no training row, or too many for a per-series model")
         self.resolution = np.ldexp(0.5, -self.residual_bits - self.row_bits).repeat(self.train_rows)
 
+    def split_by(self, tests: _Tests) -> None:
+        if tests is not self.tests:
+            self.tests, self.bins = tests, tests.bins.take(self.point[self.train], axis=1, mode="clip")
+
     def train_mean(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner[self.train], values[self.train]) / self.train_rows
 
@@ -131,18 +132,18 @@ class _Live:
 
 def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep: Collection[str] = ()) -> Fit:
     """Fit the models, numbered from 0, and predict all their rows. ``keep`` may name "curve" and "trees"."""
-    tests = _Tests.of(points)
-    live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), tests, settings)
+    live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), settings)
     fit = Fit.begin(_start(live, settings), len(rows.model))
     margin, best_margin = fit.start[live.owner], fit.start[live.owner]
     predicted = _prediction(margin[live.labelled], settings.is_logistic)
-    for round_no, usable in enumerate(_tests_by_round(tests, points.shape[1], settings), start=1):
-        leaf, values, chosen = _grow(live, predicted[live.train], usable, settings)
+    for round_no, tests in enumerate(_tests_by_round(points, settings), start=1):
+        live.split_by(tests)
+        leaf, values, chosen = _grow(live, predicted[live.train], settings)
         margin += _gather(values, leaf)
         predicted = _prediction(margin[live.labelled], settings.is_logistic)
         if "trees" in keep:
             for model, heap, leaves in zip(live.models, np.hstack(chosen), values, strict=True):
-                fit.trees[model].append((usable.feature[heap], usable.value[heap], leaves))
+                fit.trees[model].append((tests.feature[heap], tests.value[heap], leaves))
         if "curve" in keep:
             errors = zip(live.models, live.train_rmse(predicted), live.holdout_rmse(predicted), strict=True)
             for model, train_rmse, holdout_rmse in errors:
@@ -159,14 +160,17 @@ def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep: Collection[s
             break
         stays = going[live.owner]
         margin, best_margin, predicted = margin[stays], best_margin[stays], predicted[stays[live.labelled]]
-        live = _Live(rows, live.index[stays], tests, settings)
+        live = _Live(rows, live.index[stays], settings)
     return fit._replace(trees=[grown[:best] for grown, best in zip(fit.trees, fit.best_round, strict=True)])
 
 
-def _tests_by_round(tests: _Tests, feature_count: int, settings: Boosting) -> Iterator[_Tests]:
-    draws, drawn = np.random.default_rng(settings.seed), max(1, int(settings.column_fraction * feature_count))
+def _tests_by_round(points: np.ndarray, settings: Boosting) -> Iterator[_Tests]:
+    """For each round, the tests on the features drawn for it."""
+    tests_on, varies = cache(partial(_Tests.of, points)), (points != points[0]).any(axis=0)
+    draws, drawn = np.random.default_rng(settings.seed), max(1, int(settings.column_fraction * len(varies)))
     for _ in range(settings.max_rounds):
-        yield tests if drawn == feature_count else tests.on_features(draws.permutation(feature_count) < drawn)
+        usable = varies if drawn == len(varies) else varies & (draws.permutation(len(varies)) < drawn)
+        yield tests_on(tuple(usable.nonzero()[0].tolist()))
 
 
 def _judge(fit: Fit, live: _Live, predicted: np.ndarray, round_no: int, settings: Boosting) -> tuple:
@@ -180,7 +184,7 @@ def _judge(fit: Fit, live: _Live, predicted: np.ndarray, round_no: int, settings
     return gained, waited < (settings.patience if round_no < settings.max_rounds else 0)
 
 
-def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting) -> tuple:
+def _grow(live: _Live, predicted: np.ndarray, settings: Boosting) -> tuple:
     """Grow one tree per model; return each row's leaf, and per model the leaf values and the tests of each level.
 
     A level's nodes are numbered across all models, and node i has the children 2i and 2i + 1 on the next level.
@@ -188,7 +192,7 @@ def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting)
     node, nodes, chosen = live.owner.copy(), np.arange(len(live.models)), []
     residual = live.labels[live.train] - predicted
     cells, unit = _cells(live, residual, predicted, settings)
-    sums = _passing_sums(live, cells, node, nodes, len(nodes), tests)
+    sums = _passing_sums(live, cells, node, nodes, len(nodes))
     totals = sums[:, 0]
     for level in range(settings.max_depth):
         best, gain = _best_tests(sums, settings)
@@ -199,16 +203,16 @@ def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting)
         test = np.zeros(len(totals), np.intp)
         test[nodes] = best
         chosen.append(test.reshape(len(unit), -1))
-        outcome = _gather(test * tests.fails.shape[1], node)
+        outcome = _gather(test * live.tests.fails.shape[1], node)
         outcome += live.point
         node += node
-        node += _gather(tests.fails, outcome)
+        node += _gather(live.tests.fails, outcome)
 
         passed = totals.copy()
         passed[nodes] = sums[split, best]
         totals, nodes = np.array((passed, totals - passed)).ravel("F"), nodes + nodes
         if level + 1 < settings.max_depth:
-            left = _passing_sums(live, cells, node, nodes, len(totals), tests)
+            left = _passing_sums(live, cells, node, nodes, len(totals))
             sums, nodes = np.concatenate((left, sums.take(split, axis=0) - left)), np.concatenate((nodes, nodes + 1))
             divisible = (sums[:, 0] + 0.5 > 2 * settings.min_child_weight * _full_weight(settings)).nonzero()[0]
             sums, nodes = sums.take(divisible, axis=0), nodes[divisible]
@@ -219,16 +223,14 @@ def _grow(live: _Live, predicted: np.ndarray, tests: _Tests, settings: Boosting)
     return node, (values / (weight + settings.leaf_penalty)).reshape(len(unit), -1), chosen
 
 
-def _passing_sums(
-    live: _Live, cells: np.ndarray, node: np.ndarray, wanted: np.ndarray, node_count: int, tests: _Tests
-) -> np.ndarray:
+def _passing_sums(live: _Live, cells: np.ndarray, node: np.ndarray, wanted: np.ndarray, node_count: int) -> np.ndarray:
     """Per wanted node and test, the sum of the node's cells that pass. The other nodes share a spare histogram."""
-    width = len(tests.passing)
+    width = len(live.tests.passing)
     size = width * (len(wanted) + 1)
     first_bin = np.zeros(node_count, np.intp)
     first_bin[wanted] = np.arange(width, size, width)
     histograms = np.bincount((live.bins + _gather(first_bin, node[live.train])).ravel(), cells, size)
-    return histograms[width:].reshape(-1, width) @ tests.passing
+    return histograms[width:].reshape(-1, width) @ live.tests.passing
 
 
 def _best_tests(sums: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:

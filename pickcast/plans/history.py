@@ -52,15 +52,19 @@ class Inputs:
         self.calendar = self.table("work_calendar")
 
     def table(self, name: str) -> DataFrame:
+        """An input table as it is stored."""
         return read_table(self.spark, self.source, name)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
+        """The rows on workdays, with their ten calendar features."""
         return join_calendar(rows, self.calendar)
 
     def normal_days(self) -> DataFrame:
+        """The workdays that volume models train on: usually those that are not next to a closure."""
         return self.calendar if self.cleaning.keep_flagged_days else filter_normal_days(self.calendar)
 
     def usable_days(self) -> DataFrame:
+        """The workdays that tier models train on and forecast."""
         return usable_days(self.calendar, self.table("excluded_days"))
 
     def coming_hours(self, run_date: date | str) -> DataFrame:

@@ -21,12 +21,15 @@ class Outputs:
         self.spark, self.folder = spark, output_folder(spark, folder)
 
     def path(self, name: str) -> str:
+        """Where a table or a folder of reports lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
+        """A table that is replaced as a whole. A keyed table can be read this way too."""
         return Table(self.spark, self.path(name))
 
     def loaded(self, name: str) -> LoadedTable:
+        """A table with a quarantine."""
         return LoadedTable(self.spark, self.path(name))
 
     def keyed(self, name: str, keys: Sequence[str], **values: DataType) -> KeyedTable:

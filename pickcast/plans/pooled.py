@@ -4,17 +4,17 @@ A series enters the model through a few graded descriptions drawn from its train
 model does not grow with the network.
 """
 
-from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickcast.columns import CALENDAR_FEATURES, EQUIPMENT, FIRST_HOUR, HOURLY_FEATURES, ITEM, ITEM_DAY, LAST_HOUR, SLOT
-from pickcast.dates import DateRange, horizon_bounds
-from pickcast.models.pooled import PooledBoosting, fit_classifier, fit_regressor, grade
+from pickcast.columns import CALENDAR_FEATURES, EQUIPMENT, HOURLY_FEATURES, ITEM, ITEM_DAY, SLOT
+from pickcast.dates import DateRange
+from pickcast.models.pooled import PooledBoosting, fit_classifier, fit_regressor
+from pickcast.models.profiles import Profile, grade
 from pickcast.operators.sampling import stratified_split
-from pickcast.operators.workdays import day_hour_grid, forecast_horizon
+from pickcast.operators.workdays import horizon_days
 from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import (
@@ -27,12 +27,9 @@ from pickcast.plans.presets import (
 )
 from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
-from pickcast.workspace import checkpointed, spread_by
+from pickcast.workspace import checkpointed
 
-Mean = Callable[[Column], Column]
-Profile = Callable[[Mean], dict[str, Column]]
-
-_WEEKDAYS = range(1, 8)
+_HOUR_OF_WEEK = ["weekday", "work_hour"]
 _MONTH_START_DAYS = 5
 _RECENT = timedelta(days=60)
 
@@ -48,23 +45,31 @@ def pooled_regressor(
     """Forecast the coming week's operating hours of all series with one model, and publish its errors.
 
     The model learns volume relative to each series' own level, or the largest warehouses would be all that it fits.
+    For the hours and weekdays that a series has hardly worked, it takes the shape of the whole network.
     """
-    inputs, level = Inputs(spark, source), F.col("level")
-    hour_factor = F.coalesce(F.col("by_hour")[F.col("work_hour")], level) / level
-    weekday_factor = F.coalesce(F.col("by_weekday")[F.dayofweek("work_date")], level) / level
-    grades = {
-        "size_grade": grade(F.log10(level), step=1, highest=9),
-        "usual_grade": grade(hour_factor * weekday_factor, step=0.1, highest=3),
-    }
+    inputs, outputs, level = Inputs(spark, source), Outputs(spark, output_dir), F.col("level")
+    derived = {"level": F.greatest(F.abs("mean"), F.lit(1.0)), "weekday": F.dayofweek("work_date")}
+    profile = Profile(EQUIPMENT, "line_count", {"hour_mean": F.col("work_hour"), "weekday_mean": derived["weekday"]})
     split = stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, HOURLY_SEED)
-    graded = _with_profile(split, EQUIPMENT, _hourly_profile).withColumns(grades)
-    slots = checkpointed(graded.select(*SLOT, "line_count", "is_train", level, *grades))
+    slots = checkpointed(profile.of_history(split.select(*SLOT, "line_count", "is_train"))).withColumns(derived)
     if slots.isEmpty():
         return slots.select(*SLOT, level.alias("forecast"))
-    model = fit_regressor(inputs.with_features(slots), [*HOURLY_FEATURES, *grades], "line_count", boosting, "level")
-    Outputs(spark, output_dir).table("pooled_hourly_errors").replace(model.errors())
-    days = forecast_horizon(_profiles(slots, EQUIPMENT, _hourly_profile), inputs.calendar, horizon_bounds(run_date))
-    return model.score(day_hour_grid(days).withColumns(grades)).select(*SLOT, "forecast")
+
+    # Read back from a table, the shape has a known small size, and Spark joins it without shuffling the history.
+    network_factor = F.avg(F.when(F.col("is_train"), F.col("line_count") / level)).alias("network_factor")
+    shape = outputs.table("network_hourly_shape").replace(slots.groupBy(_HOUR_OF_WEEK).agg(network_factor))
+    own_factor = F.col("hour_mean") / level * F.col("weekday_mean") / level
+    grades = {
+        "size_grade": grade(F.log10(level), step=1, highest=9),
+        "usual_grade": grade(F.coalesce(own_factor, "network_factor", F.lit(1.0)), step=0.1, highest=3),
+    }
+    history, week = (
+        rows.withColumns(derived).join(shape, _HOUR_OF_WEEK, "left").withColumns(grades)
+        for rows in (inputs.with_features(slots), profile.of_horizon(slots, inputs.coming_hours(run_date)))
+    )
+    model = fit_regressor(history, [*HOURLY_FEATURES, *grades], "line_count", boosting, scale="level")
+    outputs.table("pooled_hourly_errors").replace(model.errors())
+    return model.score(week).select(*SLOT, "forecast")
 
 
 def pooled_item_classifier(
@@ -77,54 +82,20 @@ def pooled_item_classifier(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict every item's daily demand probability with one classifier, and publish its errors."""
-    inputs, demanded = Inputs(spark, source), F.col("demanded")
-    kinds_of_day = {
-        "weekday": (F.dayofweek("work_date"), _WEEKDAYS),
-        "month_start": (F.dayofmonth("work_date") <= _MONTH_START_DAYS, (True, False)),
-        "recent": (F.col("work_date") > history.end - _RECENT, (True, False)),
+    inputs = Inputs(spark, source)
+    kinds = {
+        "weekday_mean": F.dayofweek("work_date"),
+        "month_part_mean": F.dayofmonth("work_date") <= _MONTH_START_DAYS,
+        "period_mean": F.col("work_date") > history.end - _RECENT,
     }
-
-    def profile(mean: Mean) -> dict[str, Column]:
-        by_kind = {name: _means_by(mean, demanded, kind, levels) for name, (kind, levels) in kinds_of_day.items()}
-        return {"rate": mean(demanded), **by_kind}
-
-    rates = {name: F.coalesce(F.col(name)[kind], "rate") for name, (kind, _) in kinds_of_day.items()}
-    rates["overall"] = F.col("rate")
-    grades = {f"{name}_grade": grade(rate, step=0.1, highest=1) for name, rate in rates.items()}
-    graded = _with_profile(item_class_split(spark, source, history=history), ITEM, profile).withColumns(grades)
-    item_days = checkpointed(graded.select(*ITEM_DAY, demanded, "is_train", *grades))
+    profile, split = Profile(ITEM, "demanded", kinds), item_class_split(spark, source, history=history)
+    item_days = checkpointed(profile.of_history(split.select(*ITEM_DAY, "demanded", "is_train")))
     if item_days.isEmpty():
-        return item_days.select(*ITEM_DAY, demanded.cast("double").alias("probability"))
-    model = fit_classifier(inputs.with_features(item_days), [*CALENDAR_FEATURES, *grades], "demanded", boosting)
-    Outputs(spark, output_dir).table("pooled_item_errors").replace(model.errors())
-    days = forecast_horizon(_profiles(item_days, ITEM, profile), inputs.calendar, horizon).withColumns(grades)
-    return model.score(days).select(*ITEM_DAY, F.col("forecast").alias("probability"))
+        return item_days.select(*ITEM_DAY, F.col("mean").alias("probability"))
 
-
-def _hourly_profile(mean: Mean) -> dict[str, Column]:
-    lines = F.col("line_count")
-    return {
-        "level": F.greatest(mean(F.abs(lines)), F.lit(1.0)),
-        "by_hour": _means_by(mean, lines, F.col("work_hour"), range(FIRST_HOUR, LAST_HOUR + 1)),
-        "by_weekday": _means_by(mean, lines, F.dayofweek("work_date"), _WEEKDAYS),
-    }
-
-
-def _means_by(mean: Mean, value: Column, kind: Column, levels: Iterable) -> Column:
-    """A map from each level of ``kind`` to the mean of ``value`` there."""
-    return F.create_map(*(part for level in levels for part in (F.lit(level), mean(F.when(kind == level, value)))))
-
-
-def _training_mean(value: Column) -> Column:
-    return F.avg(F.when(F.col("is_train"), value))
-
-
-def _with_profile(split: DataFrame, keys: Sequence[str], profile: Profile) -> DataFrame:
-    """Add its series' profile to every row. A window reuses the split's shuffle, where a join would need another."""
-    return split.withColumns(profile(lambda value: _training_mean(value).over(Window.partitionBy(*keys))))
-
-
-def _profiles(split: DataFrame, keys: Sequence[str], profile: Profile) -> DataFrame:
-    """One row per series with its profile, spread out for the many horizon rows that each will become."""
-    measures = (measure.alias(name) for name, measure in profile(_training_mean).items())
-    return spread_by(split.groupBy(*keys).agg(*measures), keys)
+    grades = {f"{name}_grade": grade(F.coalesce(name, "mean"), step=0.1, highest=1) for name in ("mean", *kinds)}
+    labelled = inputs.with_features(item_days).withColumns(grades)
+    model = fit_classifier(labelled, [*CALENDAR_FEATURES, *grades], "demanded", boosting)
+    Outputs(spark, output_dir).table("pooled_item_errors").replace(model.errors())
+    days = profile.of_horizon(item_days, horizon_days(inputs.calendar, horizon))
+    return model.score(days.withColumns(grades)).select(*ITEM_DAY, F.col("forecast").alias("probability"))

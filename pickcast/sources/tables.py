@@ -85,9 +85,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the commit in force does not need, for whoever clears up when no job is running."""
-        used = {folder.split("/")[1] for folder in self.current().parts.values()}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+        used, unused = set(self.current().parts.values()), []
+        for folder in (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()):
+            parts = {f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()}
+            unused += (parts if parts & used else {folder}) - used
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _read(self, commit: Commit, parts: Collection[str]) -> DataFrame:
         if commit.schema is None:

@@ -12,9 +12,8 @@ _BYTES_WORTH_A_PARTITION = 1 << 19
 
 def start_session(name: str = "pickcast") -> SparkSession:
     """The active session, or a new one that takes its master and sizing from spark-submit."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

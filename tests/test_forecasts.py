@@ -58,6 +58,8 @@ def test_daily_rerun_leaves_the_same_table_and_reports(spark, planted, daily_run
     result, output = daily_run
     reports = report_rows(output, "daily_holdout/run_date=2019-01-18/warehouse_id=*")
     assert list(reports[0]) == ["work_date", *CALENDAR_FEATURES, "line_count", "forecast", *ERRORS]
+    dates = [row["work_date"] for row in report_rows(output, "daily_holdout/*/warehouse_id=1")]
+    assert dates == sorted(dates)
     daily.daily_forecast(spark, planted, output_dir=output)
     untouched = [(1, day("2018-06-01"), 1.0), (77, day("2019-01-18"), None)]
     assert rows_of(Outputs(spark, output).daily_forecasts.read()) == sorted(rows_of(result) + untouched)
@@ -178,6 +180,19 @@ def test_hourly_forecasts_find_the_level_and_the_peak(spark, planted, job):
     assert ask(planted, peaks, result=result) == [(PEAK_HOUR,)]
 
 
+def test_a_short_series_borrows_the_networks_shape_and_the_future_changes_nothing(spark, tmp_path):
+    tables = planted_tables()
+    lines = [*tables["hourly_lines"], (NEW_WAREHOUSE, "TOTE", day("2019-01-16"), 12, 100, LOADED)]
+    past = [row for row in lines if row[2] < day("2019-01-18")][::-1]
+    with_future, without = (
+        rows_of(pooled.pooled_regressor(spark, write_inputs(tmp_path / name, **tables | {"hourly_lines": rows})))
+        for name, rows in (("all", lines), ("past", past))
+    )
+    assert_close(with_future, without)
+    by_hour = {hour: forecast for number, _, _, hour, forecast in without if number == NEW_WAREHOUSE}
+    assert by_hour[PEAK_HOUR] > 2 * max(by_hour[6], by_hour[16])
+
+
 def test_pooled_errors_from_cells_equal_those_of_the_rows(spark):
     draw = random.Random(2)
     rows = [(draw.choice([None, 1, 2, 3]), draw.uniform(1, 9), draw.random() < 0.75) for _ in range(200)]
