@@ -18,15 +18,7 @@ from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import forecast_horizon, horizon_days
 from pickcast.plans.history import USUAL_CLEANING, Cleaning, Inputs
 from pickcast.plans.outputs import Outputs
-from pickcast.plans.presets import (
-    BACKTEST_RUNS,
-    DAILY_MODEL,
-    DAILY_SEED,
-    MISSED_RUNS,
-    REST_OF_YEAR,
-    RUN_DATE,
-    TRACED_MODEL,
-)
+from pickcast.plans.presets import BACKTEST_RUNS, DAILY_MODEL, MISSED_RUNS, REST_OF_YEAR, RUN_DATE, TRACED_MODEL
 from pickcast.sources.csv_files import write_holdout_csv, write_reports
 from pickcast.sources.inputs import Source, read_table
 from pickcast.sources.schemas import DATE, DOUBLE, LONG
@@ -89,7 +81,7 @@ def rolling_backtest(
 ) -> DataFrame:
     """Replay past runs, and set each forecast beside the weekday mean and the lines that followed.
 
-    This is the honest week-ahead error. The holdout flatters a model: it is random in time and picks the last round.
+    This is the true week-ahead error. The holdout flatters a model: it is random in time and picks the last round.
     """
     inputs = Inputs(spark, source)
     forecasts = _week_of_each_run(_fit_runs(inputs, run_dates, boosting, keep=()))
@@ -135,7 +127,8 @@ def feature_usage(
     spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
 ) -> DataFrame:
     """Which calendar features each warehouse's model splits on, and so which calendar slips would move its forecast."""
-    return split_counts(fit_models(_split(Inputs(spark, source), run_date), WAREHOUSE, boosting), WAREHOUSE)
+    models = fit_models(_split(Inputs(spark, source), run_date, boosting.seed), WAREHOUSE, boosting)
+    return split_counts(models, WAREHOUSE)
 
 
 def early_stopping(
@@ -180,7 +173,7 @@ def save_daily_models(
     boosting: Boosting = DAILY_MODEL,
 ) -> DataFrame:
     """Fit the warehouse models and store them, one row each."""
-    models = fit_models(_split(Inputs(spark, source), run_date), WAREHOUSE, boosting)
+    models = fit_models(_split(Inputs(spark, source), run_date, boosting.seed), WAREHOUSE, boosting)
     return Outputs(spark, output_dir).table(_MODELS).replace(models)
 
 
@@ -205,8 +198,8 @@ def score_saved_models(
     return score_daily_models(spark, source, folder, horizon)
 
 
-def _split(inputs: Inputs, run_date: date | str) -> DataFrame:
-    return inputs.with_features(stratified_split(inputs.daily_history(run_date), WAREHOUSE, WAREHOUSE_DAY, DAILY_SEED))
+def _split(inputs: Inputs, run_date: date | str, seed: int) -> DataFrame:
+    return inputs.with_features(stratified_split(inputs.daily_history(run_date), WAREHOUSE, WAREHOUSE_DAY, seed))
 
 
 def _fit_warehouses(
@@ -216,7 +209,7 @@ def _fit_warehouses(
     horizon: DataFrame | None = None,
     keep: Collection[str] = ("history",),
 ) -> Fits:
-    return fit_per_series(_split(inputs, run_date), WAREHOUSE, boosting, horizon=horizon, keep=keep)
+    return fit_per_series(_split(inputs, run_date, boosting.seed), WAREHOUSE, boosting, horizon=horizon, keep=keep)
 
 
 def _history_of_each_run(inputs: Inputs, run_dates: Sequence[date | str]) -> DataFrame:
@@ -229,7 +222,7 @@ def _fit_runs(
     inputs: Inputs, run_dates: Sequence[date | str], boosting: Boosting, keep: Collection[str] = ("history",)
 ) -> Fits:
     """Fit all runs in one stage. The run date stays out of the random draw, so each equals that run made alone."""
-    split = stratified_split(_history_of_each_run(inputs, run_dates), _RUN, WAREHOUSE_DAY, DAILY_SEED)
+    split = stratified_split(_history_of_each_run(inputs, run_dates), _RUN, WAREHOUSE_DAY, boosting.seed)
     weeks = horizon_days(inputs.calendar, *map(horizon_bounds, run_dates))
     return fit_per_series(inputs.with_features(split), _RUN, boosting, horizon=weeks, keep=keep)
 

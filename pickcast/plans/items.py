@@ -59,5 +59,5 @@ def item_holdout_scores(
 def _fit_items(
     spark: SparkSession, source: Source, history: DateRange, boosting: Boosting, horizon: DataFrame | None = None
 ) -> Fits:
-    split = Inputs(spark, source).with_features(item_class_split(spark, source, history=history))
+    split = Inputs(spark, source).with_features(item_class_split(spark, source, history=history, seed=boosting.seed))
     return fit_per_series(split, ITEM, boosting, horizon=horizon, label="demanded")

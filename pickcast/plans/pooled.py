@@ -17,14 +17,7 @@ from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import horizon_days
 from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
-from pickcast.plans.presets import (
-    HOURLY_SEED,
-    ITEM_HISTORY,
-    ITEM_HORIZON,
-    POOLED_HOURLY_MODEL,
-    POOLED_ITEM_MODEL,
-    RUN_DATE,
-)
+from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, POOLED_HOURLY_MODEL, POOLED_ITEM_MODEL, RUN_DATE
 from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
 from pickcast.workspace import checkpointed
@@ -50,7 +43,7 @@ def pooled_regressor(
     inputs, outputs, level = Inputs(spark, source), Outputs(spark, output_dir), F.col("level")
     derived = {"level": F.greatest(F.abs("mean"), F.lit(1.0)), "weekday": F.dayofweek("work_date")}
     profile = Profile(EQUIPMENT, "line_count", {"hour_mean": F.col("work_hour"), "weekday_mean": derived["weekday"]})
-    split = stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, HOURLY_SEED)
+    split = stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, boosting.seed)
     slots = checkpointed(profile.of_history(split.select(*SLOT, "line_count", "is_train"))).withColumns(derived)
     if slots.isEmpty():
         return slots.select(*SLOT, level.alias("forecast"))
@@ -88,7 +81,8 @@ def pooled_item_classifier(
         "month_part_mean": F.dayofmonth("work_date") <= _MONTH_START_DAYS,
         "period_mean": F.col("work_date") > history.end - _RECENT,
     }
-    profile, split = Profile(ITEM, "demanded", kinds), item_class_split(spark, source, history=history)
+    profile = Profile(ITEM, "demanded", kinds)
+    split = item_class_split(spark, source, history=history, seed=boosting.seed)
     item_days = checkpointed(profile.of_history(split.select(*ITEM_DAY, "demanded", "is_train")))
     if item_days.isEmpty():
         return item_days.select(*ITEM_DAY, F.col("mean").alias("probability"))

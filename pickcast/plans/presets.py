@@ -1,4 +1,7 @@
-"""Default dates, seeds and model settings. Every job takes its dates and settings as arguments."""
+"""Default dates and model settings. Every job takes its dates and settings as arguments.
+
+A model's seed also draws its holdout. In an ensemble, each member's number does that.
+"""
 
 from datetime import date
 
@@ -24,17 +27,16 @@ MEMBER_REPORT_DATE = date(2019, 11, 1)
 ITEM_HISTORY = DateRange(date(2016, 11, 1), date(2017, 12, 31))
 ITEM_HORIZON = DateRange(date(2018, 1, 1), date(2018, 4, 20))
 
-DAILY_SEED, EQUIPMENT_SEED, HOURLY_SEED, ITEM_SEED = 22, 221, 222, 22
 MEMBERS = tuple(range(1, 13))
 
-DAILY_MODEL = Boosting(learning_rate=0.1, max_depth=5)
-EQUIPMENT_MODEL = Boosting(learning_rate=0.1, max_depth=7)
-HOURLY_MODEL = Boosting(learning_rate=0.1, max_depth=7)
+DAILY_MODEL = Boosting(learning_rate=0.1, max_depth=5, seed=22)
+EQUIPMENT_MODEL = Boosting(learning_rate=0.1, max_depth=7, seed=221)
+HOURLY_MODEL = Boosting(learning_rate=0.1, max_depth=7, seed=222)
 TIER_MODEL = Boosting(learning_rate=0.1, max_depth=8, max_rounds=1000)
-ITEM_MODEL = Boosting(learning_rate=0.001, max_depth=5, loss="logistic")
+ITEM_MODEL = Boosting(learning_rate=0.001, max_depth=5, loss="logistic", seed=22)
 TRACED_MODEL = Boosting(learning_rate=0.1, max_depth=5, max_rounds=50, patience=None, start=0.5)
 TUNED_MODEL = Boosting(max_rounds=1000, patience=None)
 TUNING_GRID = parameter_grid(learning_rate=(0.01, 0.05, 0.1), max_depth=(2, 3, 4), column_fraction=(0.5, 1))
 
-POOLED_HOURLY_MODEL = PooledBoosting(learning_rate=0.3, max_depth=5)
-POOLED_ITEM_MODEL = PooledBoosting(learning_rate=0.5, max_depth=5)
+POOLED_HOURLY_MODEL = PooledBoosting(learning_rate=0.3, max_depth=5, seed=HOURLY_MODEL.seed)
+POOLED_ITEM_MODEL = PooledBoosting(learning_rate=0.5, max_depth=5, seed=ITEM_MODEL.seed)

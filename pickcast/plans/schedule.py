@@ -18,7 +18,7 @@ from pickcast.plans.items import item_demand
 from pickcast.plans.outliers import hourly_outliers
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import RUN_DATE
-from pickcast.plans.tiers import tier_forecast, tier_forecast_to_band, tuned_forecast
+from pickcast.plans.tiers import refresh_bands, tier_forecast, tuned_forecast
 from pickcast.sources.database import Database
 from pickcast.sources.inputs import Source, check_tables
 
@@ -44,10 +44,14 @@ def _on_the_day(run_date: date) -> dict:
 
 def _rest_of_month(run_date: date) -> dict:
     month_end = run_date.replace(day=calendar.monthrange(run_date.year, run_date.month)[1])
-    return {"history": _before(run_date, _TIER_HISTORY), "horizon": DateRange(run_date, month_end)}
+    return {"horizon": DateRange(run_date, month_end)}
 
 
-def _coming_season(run_date: date) -> dict:
+def _tier_dates(run_date: date) -> dict:
+    return {"history": _before(run_date, _TIER_HISTORY), **_rest_of_month(run_date)}
+
+
+def _item_dates(run_date: date) -> dict:
     return {"history": _before(run_date, _ITEM_HISTORY), "horizon": DateRange(run_date, run_date + _ITEM_HORIZON)}
 
 
@@ -74,10 +78,10 @@ JOBS = {
     "hourly": Job(hourly_forecast, _on_the_day, ("hourly_lines", "excluded_slots"), EQUIPMENT, "hourly_forecasts"),
     "equipment": Job(_equipment, _on_the_day, ("hourly_lines",), EQUIPMENT),
     "outliers": Job(_outliers, _on_the_day, ("hourly_lines",), EQUIPMENT, value="line_count"),
-    "tiers": Job(tier_forecast, _rest_of_month, _TIER_INPUTS, TIER, "tier_members"),
-    "tuned": Job(tuned_forecast, _rest_of_month, _TIER_INPUTS, TIER, "tier_members"),
-    "bands": Job(tier_forecast_to_band, _rest_of_month, _TIER_INPUTS, TIER, "forecast_bands", "mean_forecast"),
-    "items": Job(item_demand, _coming_season, ("item_lines",), ITEM, value="probability"),
+    "tiers": Job(tier_forecast, _tier_dates, _TIER_INPUTS, TIER, "tier_members"),
+    "tuned": Job(tuned_forecast, _tier_dates, _TIER_INPUTS, TIER, "tier_members"),
+    "bands": Job(refresh_bands, _rest_of_month, ("excluded_days",), TIER, "forecast_bands", "mean_forecast"),
+    "items": Job(item_demand, _item_dates, ("item_lines",), ITEM, value="probability"),
 }
 DEFAULT_JOBS = ("daily", "hourly")
 

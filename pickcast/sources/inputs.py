@@ -34,7 +34,8 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that is delivered with a modification time more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder.

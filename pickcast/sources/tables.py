@@ -182,6 +182,8 @@ class KeyedTable(Table):
                 touched = _months_of(changes)
                 merged = combine(self._read(current, touched), changes)
                 written = self._write(merged, regroup=len(touched) > _FEW_MONTHS) if touched else {}
+            if strays := sorted(set(written) - touched):
+                raise RuntimeError(f"the merge made rows in {strays}, and would replace months that it has not read")
             parts = {part: folder for part, folder in current.parts.items() if part not in touched} | written
         else:
             parts = self._write(combine(self._read(current, current.parts), changes))

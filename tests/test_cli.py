@@ -25,7 +25,8 @@ def test_the_default_jobs_publish_every_series(spark, odd, tmp_path, capsys):
 
 
 def test_the_other_jobs_take_their_dates_from_the_run_date(spark, odd):
-    summaries = scheduled_run(spark, odd, run_date="2019-10-08", jobs=["equipment", "outliers", "bands"]).collect()
+    jobs = ["equipment", "outliers", "tiers", "bands"]
+    summaries = scheduled_run(spark, odd, run_date="2019-10-08", jobs=jobs).collect()
     assert all(summary.row_count > 0 and summary.bad_forecasts == 0 for summary in summaries)
     assert (summaries[-1].first_date, summaries[-1].last_date) == (date(2019, 10, 8), date(2019, 10, 31))
 

@@ -1,5 +1,6 @@
 """Streams give the same tables for any batching and arrival order, and survive a stop at the worst moment."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -66,6 +67,7 @@ def test_shuffled_batches_with_a_crash_between_give_the_defined_result(spark, tm
     run()
     arrivals.deliver(rows[1::3])
     arrivals.deliver(rows[2::3])
+    os.utime(arrivals.files / "2.parquet", (LOADED.timestamp(), LOADED.timestamp()))
     if job is stream_daily_history:  # Spark's file sink commits by itself; take back the checkpoint's record instead.
         for record_or_checksum in (tmp_path / "output/live_daily_history/_checkpoint/commits").iterdir():
             record_or_checksum.unlink()
