@@ -1,7 +1,7 @@
 """Drop the days and slots that planners have listed as abnormal.
 
-Each is an anti-join, so a repeated entry acts once and an entry with a null matches nothing. The lists grow with the
-network; Spark broadcasts one only while its measured size allows, and shuffles it otherwise.
+Each is an anti-join, so a repeated entry acts once and an entry with a null matches nothing. The lists per warehouse
+grow with the network; Spark broadcasts one only while its measured size allows, and shuffles it otherwise.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pickcast.columns import SLOT, WAREHOUSE_DAY
 from pickcast.operators.filters import complete_rows
+from pickcast.workspace import broadcast_if_small
 
 
 def listed_series_days(excluded: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def as_slot_exclusions(slots: DataFrame) -> DataFrame:
 
 def exclude_days(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop the listed dates from every series."""
-    return rows.join(excluded.select(F.col("excluded_date").alias("work_date")), "work_date", "left_anti")
+    dates = excluded.select(F.col("excluded_date").alias("work_date"))
+    return rows.join(broadcast_if_small(dates), "work_date", "left_anti")
 
 
 def exclude_series_days(rows: DataFrame, excluded: DataFrame) -> DataFrame:

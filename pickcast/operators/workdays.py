@@ -1,7 +1,6 @@
 """Build the workday calendar, and line series up with it.
 
-Where every series needs every day, each row generates its own dates and then meets the calendar in an equi-join. There
-is no broadcast hint: Spark broadcasts the calendar because its measured size is small, and would shuffle it otherwise.
+Where every series needs every day, each row generates its own dates and then meets the calendar in an equi-join.
 """
 
 from collections.abc import Sequence
@@ -14,7 +13,7 @@ from pickcast.dates import DateRange, as_date
 from pickcast.functions.workdays import date_parts
 from pickcast.operators.exclusions import exclude_days
 from pickcast.operators.filters import filter_date_range, filter_normal_days
-from pickcast.workspace import spread_by
+from pickcast.workspace import broadcast_if_small, spread_by
 
 # Yearly closures as MM-dd. Christmas has flags of its own.
 CHRISTMAS = "12-25"
@@ -34,12 +33,12 @@ def usable_days(calendar: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the calendar features. Rows on other days disappear."""
-    return rows.join(calendar_features(calendar), "work_date")
+    return rows.join(broadcast_if_small(calendar_features(calendar)), "work_date")
 
 
 def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Keep the rows on the calendar's days, without widening them."""
-    return rows.join(calendar.select("work_date"), "work_date", "left_semi")
+    return rows.join(broadcast_if_small(calendar.select("work_date")), "work_date", "left_semi")
 
 
 def horizon_days(calendar: DataFrame, *ranges: DateRange) -> DataFrame:
@@ -99,7 +98,8 @@ def count_workdays(spans: DataFrame, calendar: DataFrame) -> DataFrame:
     # The calendar has one row per date, so its dates fit into one array whatever the size of the other tables.
     dates = calendar.agg(F.sort_array(F.collect_list("work_date")).alias("dates"))
     for end in ("first", "last"):
-        spans = spans.join(dates.select(F.posexplode("dates").alias(f"{end}_no", f"{end}_date")), f"{end}_date", "left")
+        numbered = dates.select(F.posexplode("dates").alias(f"{end}_no", f"{end}_date"))
+        spans = spans.join(broadcast_if_small(numbered), f"{end}_date", "left")
     return spans.withColumn("workdays", F.col("last_no") - F.col("first_no") + 1).drop("first_no", "last_no")
 
 

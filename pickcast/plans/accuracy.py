@@ -78,4 +78,7 @@ def member_error_reports(
 
 def _members_with_actuals(spark: SparkSession, source: Source) -> DataFrame:
     members = finite_members(read_table(spark, source, "tier_members"))
-    return members.join(tier_totals(read_table(spark, source, "tier_lines")), list(TIER_DAY))
+    # Reruns can pile any number of members on one day. Spark splits such a key only if both sides of the join come
+    # straight from a shuffle of their own, so the totals must not keep the partitioning of their aggregate.
+    actuals = tier_totals(read_table(spark, source, "tier_lines")).hint("rebalance")
+    return members.join(actuals, list(TIER_DAY))

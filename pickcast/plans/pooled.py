@@ -20,7 +20,7 @@ from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, POOLED_HOURLY_MODEL, POOLED_ITEM_MODEL, RUN_DATE
 from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
-from pickcast.workspace import checkpointed
+from pickcast.workspace import broadcast_if_small, checkpointed
 
 _HOUR_OF_WEEK = ["weekday", "work_hour"]
 _MONTH_START_DAYS = 5
@@ -48,7 +48,6 @@ def pooled_regressor(
     if slots.isEmpty():
         return slots.select(*SLOT, level.alias("forecast"))
 
-    # Read back from a table, the shape has a known small size, and Spark joins it without shuffling the history.
     network_factor = F.avg(F.when(F.col("is_train"), F.col("line_count") / level)).alias("network_factor")
     shape = outputs.table("network_hourly_shape").replace(slots.groupBy(_HOUR_OF_WEEK).agg(network_factor))
     own_factor = F.col("hour_mean") / level * F.col("weekday_mean") / level
@@ -57,7 +56,7 @@ def pooled_regressor(
         "usual_grade": grade(F.coalesce(own_factor, "network_factor", F.lit(1.0)), step=0.1, highest=3),
     }
     history, week = (
-        rows.withColumns(derived).join(shape, _HOUR_OF_WEEK, "left").withColumns(grades)
+        rows.withColumns(derived).join(broadcast_if_small(shape), _HOUR_OF_WEEK, "left").withColumns(grades)
         for rows in (inputs.with_features(slots), profile.of_horizon(slots, inputs.coming_hours(run_date)))
     )
     model = fit_regressor(history, [*HOURLY_FEATURES, *grades], "line_count", boosting, scale="level")

@@ -18,6 +18,7 @@ from pickcast.operators.workdays import HOLIDAYS, build_calendar, workday_gaps
 from pickcast.plans.history import Inputs
 from pickcast.plans.presets import RUN_DATE
 from pickcast.sources.inputs import Source, check_tables, read_table
+from pickcast.workspace import broadcast_if_small
 
 LINE_TABLES = ("daily_lines", "hourly_lines", "tier_lines", "item_lines")
 
@@ -54,7 +55,7 @@ def history_attrition(spark: SparkSession, source: Source, *, run_date: date | s
     )
     return (
         slots.join(listed, list(SLOT), "left")
-        .join(days, "work_date", "left")
+        .join(broadcast_if_small(days), "work_date", "left")
         .select(*WAREHOUSE, with_and_without_count.alias("reason", "row_count", "line_count"))
         .where(F.col("row_count") > 0)
         .groupBy(*WAREHOUSE, "reason")
@@ -105,7 +106,7 @@ def _rule_counts(name: str, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     failing = {rule: F.when(breaks, copies) for rule, breaks in broken.items()} | {"repeated_row": copies - 1}
 
     workdays = tag_rows(calendar.select("work_date"), is_workday=True)
-    distinct_rows = lines.groupBy(lines.columns).count().join(workdays, "work_date", "left")
+    distinct_rows = lines.groupBy(lines.columns).count().join(broadcast_if_small(workdays), "work_date", "left")
     totals = distinct_rows.agg(
         *(F.zeroifnull(F.sum(rows)).alias(rule) for rule, rows in ({"total_rows": copies} | failing).items())
     )

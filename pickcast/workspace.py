@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_BYTES = 4 << 20
 _BYTES_WORTH_A_PARTITION = 1 << 19
 
 
@@ -51,11 +52,19 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     full = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     count = spark.sparkContext.defaultParallelism
     if full > count:
-        estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        count = max(count, min(full, estimated_bytes // _BYTES_WORTH_A_PARTITION))
+        count = max(count, min(full, _estimated_bytes(rows) // _BYTES_WORTH_A_PARTITION))
     return rows.repartition(count, *keys)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Have a lookup table broadcast if its files are small. A larger one, or one of unknown size, is shuffled.
+
+    This is for tables that do not grow with the network, such as the calendar. Raw lines must not be shuffled to meet
+    them, even where a cluster has turned automatic broadcasts off.
+    """
+    return lookup.hint("broadcast") if _estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost partitions are recomputed from their lineage."""
@@ -80,3 +89,7 @@ def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterat
         yield
     finally:
         spark.conf.set(name, usual)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,12 +1,15 @@
 """Properties of the plans that decide whether the jobs hold on a cluster."""
 
+import random
 import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from pickcast import workspace
 from pickcast.columns import WAREHOUSE
 from pickcast.models.per_series import fit_per_series
 from pickcast.models.settings import Boosting
@@ -14,7 +17,7 @@ from pickcast.plans import accuracy, daily, outliers, quality, splits, training_
 from pickcast.plans.history import Inputs
 from pickcast.workspace import checkpointed, shared_folder
 from tests.planted_tables import planted_tables
-from tests.support import assert_matches_definition, plan_of, rows_of, write_inputs
+from tests.support import LOADED, arrow_table, assert_matches_definition, plan_of, rows_of, weekdays, write_inputs
 
 SHUFFLES = {
     volumes.inspect_series: 0,
@@ -39,6 +42,14 @@ SHUFFLES = {
 }
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session in which Spark finds every table too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def operators_of(rows) -> list[str]:
     """The physical operators, from the first scan to the result."""
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
@@ -52,8 +63,8 @@ def test_shuffles_are_few_and_no_join_pairs_everything(spark, sample, job):
 
 
 @pytest.mark.parametrize("job", [outliers.hourly_outliers, splits.item_class_split, splits.ensemble_splits])
-def test_raw_lines_are_aggregated_before_their_first_shuffle(spark, sample, job):
-    operators = operators_of(job(spark, sample))
+def test_raw_lines_are_aggregated_before_their_first_shuffle(without_broadcasts, sample, job):
+    operators = operators_of(job(without_broadcasts, sample))
     assert operators[operators.index("Exchange") - 1] == "HashAggregate"
 
 
@@ -72,14 +83,26 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample, job, table, pu
 
 
 @pytest.mark.parametrize("job", [training_sets.item_training_set, quality.history_attrition, daily.weekday_baseline])
-def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, odd, job):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    result = job(session, odd)
+def test_a_calendar_over_the_size_limit_is_shuffled(without_broadcasts, odd, monkeypatch, job):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 100)
+    result = job(without_broadcasts, odd)
     assert "Broadcast" not in plan_of(result)
     assert_matches_definition(result, job.__name__, odd)
 
 
+def test_a_day_with_very_many_members_is_split_over_tasks(without_broadcasts, tmp_path):
+    days, draw = weekdays("2019-10-01", "2019-10-31"), random.Random(4)
+    members = [(row, 1, days[row % 23 * (row % 9 == 0)], row % 12, "ALL", draw.random(), LOADED) for row in range(9000)]
+    folder = write_inputs(tmp_path, tier_lines=[(1, "BIN", when, 5, LOADED) for when in days])
+    pq.write_table(arrow_table("tier_members", members), tmp_path / "tier_members.parquet", row_group_size=1000)
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        without_broadcasts.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    without_broadcasts.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    result = accuracy.member_accuracy(without_broadcasts, folder)
+    assert_matches_definition(result, "member_accuracy", folder)
+    assert "skew=true" in plan_of(result)
+
+
 def test_more_series_need_no_more_spark_jobs(spark, tmp_path):
     tables = planted_tables()
 
