@@ -1,7 +1,8 @@
 """Drop the days and slots that planners have listed as abnormal.
 
 Each is an anti-join, so a repeated entry acts once and an entry with a null matches nothing. The lists per warehouse
-grow with the network; Spark broadcasts one only while its measured size allows, and shuffles it otherwise.
+grow with the network; Spark broadcasts one only while its measured size allows, and shuffles it otherwise. Their
+repeats are removed before that shuffle, so that an entry made very many times does not land on one task.
 """
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,14 @@ from pickcast.workspace import broadcast_if_small
 
 
 def listed_series_days(excluded: DataFrame) -> DataFrame:
-    """The entries of a per-warehouse exclusion list, under the column names of the history."""
-    return excluded.select("warehouse_id", F.col("excluded_date").alias("work_date"))
+    """The distinct entries of a per-warehouse exclusion list, under the column names of the history."""
+    return excluded.select("warehouse_id", F.col("excluded_date").alias("work_date")).distinct()
 
 
 def listed_slots(excluded: DataFrame) -> DataFrame:
-    """The complete entries of a slot exclusion list, spelled and named as in the history."""
+    """The distinct, complete entries of a slot exclusion list, spelled and named as in the history."""
     renamed = excluded.withColumnsRenamed({"excluded_date": "work_date", "excluded_hour": "work_hour"})
-    return complete_rows(renamed, SLOT).withColumn("equipment", F.upper("equipment"))
+    return complete_rows(renamed, SLOT).withColumn("equipment", F.upper("equipment")).distinct()
 
 
 def as_slot_exclusions(slots: DataFrame) -> DataFrame:

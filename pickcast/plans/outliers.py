@@ -36,7 +36,7 @@ def daily_outliers(spark: SparkSession, source: Source, *, run_date: date | str
     """Propose entries for the daily exclusion list: each warehouse's outlying normal days, and if they are listed."""
     inputs = Inputs(spark, source)
     days = on_calendar(filter_history(inputs.table("daily_lines"), run_date), inputs.normal_days())
-    listed = tag_rows(listed_series_days(inputs.table("excluded_series_days")).distinct(), is_listed=True)
+    listed = tag_rows(listed_series_days(inputs.table("excluded_series_days")), is_listed=True)
     outliers = box_outliers(days, WAREHOUSE).join(listed, list(WAREHOUSE_DAY), "left")
     already_excluded = F.col("is_listed").isNotNull().alias("already_excluded")
     return outliers.select(*WAREHOUSE_DAY, "line_count", *FENCES, already_excluded)

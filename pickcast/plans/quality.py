@@ -40,7 +40,7 @@ def history_attrition(spark: SparkSession, source: Source, *, run_date: date | s
         F.count_if(F.col("line_count").isNull()).alias("uncounted"),
     )
     days = inputs.calendar.select("work_date", is_normal_day().eqNullSafe(True).alias("is_normal"))
-    listed = tag_rows(listed_slots(inputs.table("excluded_slots")).distinct(), is_listed=True)
+    listed = tag_rows(listed_slots(inputs.table("excluded_slots")), is_listed=True)
     reason = (
         F.when(any_null(SLOT), "missing_value")
         .when(F.col("work_date") >= as_date(run_date), "not_yet_history")

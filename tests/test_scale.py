@@ -19,6 +19,7 @@ from pickcast.workspace import checkpointed, shared_folder
 from tests.planted_tables import planted_tables
 from tests.support import LOADED, arrow_table, assert_matches_definition, plan_of, rows_of, weekdays, write_inputs
 
+# Shuffles of the history. A job that reads a per-warehouse exclusion list shuffles that list once too.
 SHUFFLES = {
     volumes.inspect_series: 0,
     training_sets.daily_training_set: 1,
@@ -58,7 +59,8 @@ def operators_of(rows) -> list[str]:
 @pytest.mark.parametrize("job", SHUFFLES, ids=lambda job: job.__name__)
 def test_shuffles_are_few_and_no_join_pairs_everything(spark, sample, job):
     result = job(spark, sample)
-    assert operators_of(result).count("Exchange") == SHUFFLES[job]
+    exclusion_lists = len(re.findall(r"excluded_(series_days|slots)\.parquet", plan_of(result)))
+    assert operators_of(result).count("Exchange") == SHUFFLES[job] + exclusion_lists
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python", plan_of(result))
 
 
@@ -90,6 +92,13 @@ def test_a_calendar_over_the_size_limit_is_shuffled(without_broadcasts, odd, mon
     assert_matches_definition(result, job.__name__, odd)
 
 
+@pytest.mark.parametrize("job", [training_sets.daily_training_set, training_sets.hourly_training_set])
+def test_repeated_exclusions_are_removed_on_the_way_into_the_joins_own_shuffle(without_broadcasts, sample, job):
+    operators = operators_of(job(without_broadcasts, sample))
+    join = operators.index("SortMergeJoin")
+    assert operators[join - 4 : join] == ["HashAggregate", "Exchange", "HashAggregate", "Sort"]
+
+
 def test_a_day_with_very_many_members_is_split_over_tasks(without_broadcasts, tmp_path):
     days, draw = weekdays("2019-10-01", "2019-10-31"), random.Random(4)
     members = [(row, 1, days[row % 23 * (row % 9 == 0)], row % 12, "ALL", draw.random(), LOADED) for row in range(9000)]
