@@ -1,14 +1,18 @@
 """The Spark session, and where intermediate rows are kept: on which tasks, in memory, or in the shared folder."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = 4 << 20
+BROADCAST_ROWS = 50_000
+SCRATCH_VARIABLE = "PICKCAST_SCRATCH_DIR"
 _BYTES_WORTH_A_PARTITION = 1 << 19
+_own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def start_session(name: str = "pickcast") -> SparkSession:
@@ -18,13 +22,16 @@ def start_session(name: str = "pickcast") -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on a single machine uses ``$PICKCAST_SCRATCH_DIR`` or else a folder in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="pickcast-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/pickcast-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,9 +43,25 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that neither reuse nor a lost executor repeats the work."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that neither reuse nor a lost executor repeats the work.
+
+    Nothing reads the shuffles that led there again, so Spark is asked to free them at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        planned = rows.select("*")
+    stored = planned.checkpoint()
+    _own_checkpoints[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files that ``checkpointed`` wrote for these results. Nothing may read them afterwards."""
+    for rows in stored:
+        spark = rows.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_own_checkpoints.pop(rows))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,6 +88,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return lookup.hint("broadcast") if _estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Count a table of narrow rows, and have it broadcast if there are few. Otherwise it is shuffled."""
+    return lookup.hint("broadcast") if lookup.count() <= BROADCAST_ROWS else lookup
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lost partitions are recomputed from their lineage."""
