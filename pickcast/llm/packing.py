@@ -13,12 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from pickcast.llm.batches import map_groups, portions, runs
-from pickcast.llm.rows import all_columns, crowds_of, row_key, unused_names, utf8, with_scatter_hash
+from pickcast.llm.rows import all_columns, crowds_of, row_key, utf8, with_scatter_hash
 from pickcast.llm.token_ids import ID_TYPE, TextEncoder
 from pickcast.workspace import checkpointed
 
@@ -77,15 +79,14 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), seed: int = 0, poo
     other columns. They are hashed into pools of about ``pool_size``, each packed on its own. The result depends only on
     the pieces and the arguments.
     """
-    key, scatter, pool = unused_names(pieces, "key", "scatter", "pool")
-    stored = checkpointed(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    stored = checkpointed(pieces.select(F.struct(*all_columns(pieces)).alias("piece"), row_key(pieces).alias("key")))
     pools = max(1, math.ceil(stored.count() / pool_size))
-    keyed = stored.withColumn(key, row_key(stored))
-    pooled = with_scatter_hash(keyed, key, scatter, seed, crowds_of(keyed, key, pool_size))
-    pooled = pooled.select(*all_columns(stored), scatter, F.pmod(scatter, F.lit(pools)).alias(pool))
-    schema = pooled.withColumns({name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}).schema
-    packed = map_groups(pooled, pool, [scatter], partial(_pack_pools, pool=pool, pools=pools, limits=limits), schema)
-    return packed.drop(scatter, pool)
+    pooled = with_scatter_hash(stored, "key", "scatter", seed, crowds_of(stored, "key", pool_size))
+    pooled = pooled.select("piece", "scatter", F.pmod("scatter", F.lit(pools)).alias("pool"))
+    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    packed = map_groups(pooled, "pool", ["scatter"], partial(_pack_pools, pools=pools, limits=limits), schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -131,13 +132,13 @@ def _pieces(doc_id: int | None, ids: bytes, prompt_tokens: int, limits: Limits)
         start = end
 
 
-def _pack_pools(pieces: pa.Table, pool: str, pools: int, limits: Limits) -> pa.Table:
-    lengths, pool_no = pieces["length"].to_numpy(), pieces[pool].to_numpy()
-    demands = np.column_stack((lengths, np.ones_like(lengths), pieces["loss_tokens"].to_numpy()))
-    sequence_ids, offsets = np.zeros((2, len(pieces)), np.int64)
-    for start, end in pairwise(runs(pool_no)):
+def _pack_pools(pooled: pa.Table, pools: int, limits: Limits) -> pa.Table:
+    lengths, loss_tokens = (pc.struct_field(pooled["piece"], name).to_numpy() for name in ("length", "loss_tokens"))
+    demands, pool = np.column_stack((lengths, np.ones_like(lengths), loss_tokens)), pooled["pool"].to_numpy()
+    sequence_ids, offsets = np.zeros((2, len(pooled)), np.int64)
+    for start, end in pairwise(runs(pool)):
         for number, chosen in enumerate(pack_by_dot_product(demands[start:end], np.array(astuple(limits)))):
             rows = start + np.array(chosen)
-            sequence_ids[rows] = number * pools + pool_no[start]
+            sequence_ids[rows] = number * pools + pool[start]
             offsets[rows] = lengths[rows].cumsum() - lengths[rows]
-    return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+    return pa.table({"piece": pooled["piece"], "sequence_id": sequence_ids, "offset": offsets})
