@@ -30,7 +30,7 @@ class ByteNetwork:
     """Gives class probabilities for windows of bytes.
 
     The filters of all widths are columns of one matrix, in which a narrow filter has zeros for the bytes beyond its
-    width. A batch of windows therefore takes a single matrix product.
+    width. A batch of windows therefore takes one small matrix product per position, for which BLAS starts no threads.
     """
 
     def __init__(self, classes: int, settings: NetworkSettings):
@@ -89,9 +89,8 @@ class ByteNetwork:
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By position and window: the bytes in reach, their embeddings, and the response of every filter."""
         grams = sliding_window_view(windows.T, max(self.settings.widths), axis=0)
-        inputs = self.weights["embedding"].take(grams, axis=0).reshape(-1, len(self._in_reach))
-        responses = inputs @ self.weights["filters"]
-        return grams, inputs.reshape(*grams.shape[:2], -1), responses.reshape(*grams.shape[:2], -1)
+        inputs = self.weights["embedding"].take(grams, axis=0).reshape(*grams.shape[:2], -1)
+        return grams, inputs, inputs @ self.weights["filters"]
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.weights["filter_bias"], 0)
