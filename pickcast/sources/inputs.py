@@ -1,29 +1,69 @@
 """Read the input tables from a folder of Parquet tables or from a database."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pickcast.sources.database import Database
+from pickcast.sources.folders import Folder
 from pickcast.sources.schemas import SCHEMAS, check_schema
 
-# A folder that holds each table as a file or folder named <table>.parquet, or a database that holds them by name.
-Source = str | Database
+
+@dataclass(frozen=True)
+class Subset:
+    """Some warehouses or items of a source, for running a job on them alone. None stands for all."""
+
+    source: str | Database
+    warehouses: Sequence[int] | None = None
+    items: Sequence[int] | None = None
+
+
+# A folder that holds each table as a file or folder named <table>.parquet, a database that holds them by name, or a
+# part of either.
+Source = str | Database | Subset
+
+
+def whole(source: Source) -> str | Database:
+    """The source with all its series."""
+    return source.source if isinstance(source, Subset) else source
+
+
+def is_chosen(source: Source, rows: DataFrame) -> Column:
+    """Whether a row belongs to the source's series, as far as ``rows`` has the columns to tell."""
+    chosen = F.lit(True)
+    if isinstance(source, Subset):
+        for name, ids in (("warehouse_id", source.warehouses), ("item_id", source.items)):
+            if ids is not None and name in rows.columns:
+                chosen &= F.col(name).isin(list(ids))
+    return chosen
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """An input table under its declared schema."""
+    """An input table under its declared schema. Raises ``SchemaError`` if it lacks a column or has another type."""
+    if isinstance(source, Subset):
+        rows = read_table(spark, source.source, name)
+        return rows.where(is_chosen(source, rows))
     if isinstance(source, Database):
         return source.read(spark, name, SCHEMAS[name])
+    check_tables(spark, source, [name])
     return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
 
 
 def table_columns(spark: SparkSession, source: Source, name: str) -> StructType:
-    """The columns that a table really has."""
+    """The columns that a table really has. A folder without any file yet has the declared ones."""
+    source = whole(source)
     if isinstance(source, Database):
         return source.columns(spark, name)
-    return spark.read.parquet(_path(source, name)).schema
+    try:
+        return spark.read.parquet(_path(source, name)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return SCHEMAS[name]
 
 
 def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
@@ -33,7 +73,9 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that arrive in it, under its declared schema."""
+    """An input table as a stream of the files that arrive in it. Its columns are checked if it has begun to arrive."""
+    if Folder(spark, str(folder)).has(f"{name}.parquet"):
+        check_tables(spark, folder, [name])
     # By default Spark would skip a file that is delivered with a modification time more than a week old.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:

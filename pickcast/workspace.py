@@ -12,6 +12,8 @@ BROADCAST_BYTES = 4 << 20
 BROADCAST_ROWS = 50_000
 SCRATCH_VARIABLE = "PICKCAST_SCRATCH_DIR"
 _BYTES_WORTH_A_PARTITION = 1 << 19
+# Spark takes a table that it cannot measure for one of exabytes.
+_UNKNOWN_BYTES = 1 << 56
 _own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -80,12 +82,15 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Have a lookup table broadcast if its files are small. A larger one, or one of unknown size, is shuffled.
+    """Have a lookup table broadcast if its files are small or, if it comes from a database, its rows are few.
 
     This is for tables that do not grow with the network, such as the calendar. Raw lines must not be shuffled to meet
     them, even where a cluster has turned automatic broadcasts off.
     """
-    return lookup.hint("broadcast") if _estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
+    size = _estimated_bytes(lookup)
+    if size >= _UNKNOWN_BYTES:
+        return broadcast_if_few(lookup)
+    return lookup.hint("broadcast") if size <= BROADCAST_BYTES else lookup
 
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ LOADED = datetime(2019, 1, 1, 12)
 
 def sample_data(scale: str) -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -61,6 +63,10 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def checkpoints(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
 def write_inputs(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write an input folder. The tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
