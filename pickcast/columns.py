@@ -25,3 +25,4 @@ ERRORS = ("delta", "error_rate", "error_rate_abs")
 FIRST_HOUR, LAST_HOUR = 6, 16
 FORECAST_TIERS = ("FLOW", "BIN", "PALL")
 ALL = "ALL"
+TIER_SERIES = (ALL, *FORECAST_TIERS)

@@ -1,5 +1,6 @@
 """Row-level rules about hours, demand, tiers and data quality."""
 
+import re
 import sys
 from collections.abc import Iterable
 from functools import reduce
@@ -8,9 +9,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pickcast.columns import ALL, FIRST_HOUR, FORECAST_TIERS, LAST_HOUR
+from pickcast.columns import ALL, FIRST_HOUR, LAST_HOUR, TIER_SERIES
 
 GRACE_DAYS = 2
+_WILDCARDS = {"%": ".*", "_": "."}
 
 
 def clamp_hour(hour: Column, first: int = FIRST_HOUR, last: int = LAST_HOUR) -> Column:
@@ -23,10 +25,27 @@ def demand_flag(line_count: Column) -> Column:
     return F.when(line_count > 0, 1).otherwise(0)
 
 
-def tier_labels(tier: Column, forecast_tiers: Iterable[str] = FORECAST_TIERS) -> Column:
-    """The series that a row counts in: always ALL, and its own tier, in any case, if that is forecast."""
-    code = F.upper(tier)
-    return F.when(code.isin(*forecast_tiers), F.array(F.lit(ALL), code)).otherwise(F.array(F.lit(ALL)))
+def is_like(text: Column, pattern: str) -> Column:
+    """LIKE in any case. ``ilike`` lower-cases the text first, which turns some characters into two."""
+    symbols = re.findall(r"\\?.", pattern, re.DOTALL)
+    expression = "".join(_WILDCARDS.get(symbol) or re.escape(symbol[-1]) for symbol in symbols)
+    return text.rlike(rf"(?isu)\A{expression}\z")
+
+
+def tier_series_names(series: Iterable[str]) -> list[str]:
+    """What results call these tiers or LIKE patterns: their upper case, and ALL for %."""
+    return list(dict.fromkeys(ALL if name == "%" else name.upper() for name in series))
+
+
+def tier_labels(tier: Column, series: Iterable[str] = TIER_SERIES) -> Column:
+    """The series that a row counts in. Each is a tier in any case, a LIKE pattern, or ALL, which is the same as %."""
+    names = tier_series_names(series)
+    patterns = [name for name in names if set(name) & set(_WILDCARDS)]
+    code, total = F.upper(tier), [F.lit(ALL)] * (ALL in names)
+    is_named = code.isin([name for name in names if name not in (ALL, *patterns)])
+    matched = (F.when(is_like(tier, pattern), F.lit([pattern])).otherwise(F.array()) for pattern in patterns)
+    labels = F.when(is_named, F.array(*total, code)).otherwise(F.array(*total))
+    return F.concat(labels, *matched) if patterns else labels
 
 
 def is_finite(value: Column) -> Column:

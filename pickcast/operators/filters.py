@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StringType
 
 from pickcast.columns import FIRST_HOUR, LAST_HOUR
 from pickcast.dates import DateRange, as_date
+from pickcast.functions.scalars import is_like
 from pickcast.functions.workdays import is_normal_day
 
 
@@ -34,6 +35,14 @@ def filter_date_range(rows: DataFrame, *ranges: DateRange) -> DataFrame:
     return rows.where(reduce(or_, (F.col("work_date").between(days.start, days.end) for days in ranges)))
 
 
+def filter_dates_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep the rows that could share a date with a batch: those from its first through its last date of each year."""
+    years = batch.where(F.isnotnull("work_date")).groupBy(F.year("work_date"))
+    spans = years.agg(F.min(F.unix_date("work_date")), F.max(F.unix_date("work_date"))).collect()
+    within = (F.col("work_date").between(*(F.date_from_unix_date(F.lit(end)) for end in ends)) for _, *ends in spans)
+    return rows.where(reduce(or_, within, F.lit(False)))
+
+
 def filter_history(rows: DataFrame, as_of: date | str, inclusive: bool = False) -> DataFrame:
     """Keep what a run on ``as_of`` may know, so that a backdated run cannot see its future."""
     day, cut_off = F.col("work_date"), as_date(as_of)
@@ -52,7 +61,7 @@ def filter_normal_days(rows: DataFrame) -> DataFrame:
 
 def filter_tier_like(rows: DataFrame, *patterns: str) -> DataFrame:
     """Keep a row once for each LIKE pattern that its tier matches in any case, naming it in ``tier_pattern``."""
-    matched = F.array(*(F.when(F.col("tier").ilike(pattern), pattern) for pattern in dict.fromkeys(patterns)))
+    matched = F.array(*(F.when(is_like(F.col("tier"), pattern), pattern) for pattern in dict.fromkeys(patterns)))
     return rows.withColumn("tier_pattern", F.explode(matched)).where(F.col("tier_pattern").isNotNull())
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickcast.columns import ITEM_DAY, SLOT, TIER, TIER_DAY
+from pickcast.columns import ITEM_DAY, SLOT, TIER, TIER_DAY, TIER_SERIES
 from pickcast.functions.scalars import tier_labels
 from pickcast.functions.workdays import period_label
 from pickcast.operators.filters import complete_rows
@@ -31,15 +31,15 @@ def hourly_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     return lines.groupBy(*SLOT).agg(F.sum("line_count").alias("line_count"), *measures)
 
 
-def tier_series_lines(tier_lines: DataFrame) -> DataFrame:
+def tier_series_lines(tier_lines: DataFrame, series: Sequence[str] = TIER_SERIES) -> DataFrame:
     """The complete tier rows, each once for every series that it counts in."""
     lines = complete_rows(tier_lines, (*TIER_DAY, "line_count"))
-    return lines.withColumn("tier", F.explode(tier_labels(F.col("tier"))))
+    return lines.withColumn("tier", F.explode(tier_labels(F.col("tier"), series)))
 
 
-def tier_totals(tier_lines: DataFrame) -> DataFrame:
-    """Daily lines of each forecast tier and of ALL, which includes the tiers that are not forecast on their own."""
-    return daily_totals(tier_series_lines(tier_lines), TIER)
+def tier_totals(tier_lines: DataFrame, series: Sequence[str] = TIER_SERIES) -> DataFrame:
+    """Daily lines of each tier, pattern of tiers or ALL, which includes the tiers that have no series of their own."""
+    return daily_totals(tier_series_lines(tier_lines, series), TIER)
 
 
 def item_day_counts(item_lines: DataFrame, *finer_keys: str) -> DataFrame:

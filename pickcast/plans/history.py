@@ -1,12 +1,13 @@
 """The cleaned history of each kind of series."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickcast.columns import EQUIPMENT, ITEM, TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
+from pickcast.columns import EQUIPMENT, ITEM, TIER_DAY, TIER_SERIES, WAREHOUSE, WAREHOUSE_DAY
 from pickcast.dates import DateRange, horizon_bounds
 from pickcast.functions.scalars import clamp_hour, demand_flag
 from pickcast.operators.exclusions import exclude_series_days, exclude_slots
@@ -49,11 +50,14 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source, cleaning: Cleaning = USUAL_CLEANING):
         self.spark, self.source, self.cleaning = spark, source, cleaning
+        self._tables: dict[str, DataFrame] = {}
         self.calendar = self.table("work_calendar")
 
     def table(self, name: str) -> DataFrame:
-        """An input table as it is stored."""
-        return read_table(self.spark, self.source, name)
+        """An input table as it is stored. It is listed and checked only once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.source, name)
+        return self._tables[name]
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """The rows on workdays, with their ten calendar features."""
@@ -98,9 +102,9 @@ class Inputs:
         """The operating slots of normal days that are not excluded. Absent slots are not zeros."""
         return exclude_slots(self.operating_slots(run_date, self.normal_days()), self.table("excluded_slots"))
 
-    def tier_history(self, days: DateRange) -> DataFrame:
-        """Daily totals of each forecast tier and of ALL on the usable days of the range."""
-        return tier_totals(self._usable_tier_lines(days))
+    def tier_history(self, days: DateRange, tiers: Sequence[str] = TIER_SERIES) -> DataFrame:
+        """Daily totals of each tier, pattern of tiers or ALL on the usable days of the range."""
+        return tier_totals(self._usable_tier_lines(days), tiers)
 
     def total_history(self, days: DateRange) -> DataFrame:
         """The ALL series of ``tier_history`` alone, keyed by warehouse."""
