@@ -86,15 +86,29 @@ class Database:
             raise ValueError(f"an upsert needs key columns, but {table} has no primary key")
         winners = one_per_key(updates, target, keys, order_by)
         columns, keys = self._quoted(spark, target.names), self._quoted(spark, keys)
+        with self._staging(spark, table) as loaded, self._staging(spark, table) as staging:
+            self.append(winners, loaded)
+            self.execute(
+                spark,
+                f"INSERT INTO {staging} SELECT DISTINCT * FROM {loaded}",
+                f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({', '.join(keys)})",
+            )
+            self.execute(spark, *upsert_statements(self._product(spark), table, staging, columns, keys))
+
+    @contextmanager
+    def _staging(self, spark: SparkSession, table: str) -> Iterator[str]:
+        """A new empty table with the columns of ``table``, for the time of one upsert."""
         staging = f"staged_{uuid.uuid4().hex[:16]}"
         self.execute(spark, f"CREATE TABLE {staging} ({self._column_definitions(spark, table)})")
         try:
-            self.append(winners, staging)
-            self.execute(spark, f"CREATE INDEX {staging}_key ON {staging} ({', '.join(keys)})")
-            self.execute(spark, *_merge_statements(table, staging, columns, keys))
+            yield staging
         finally:
             self.execute(spark, f"DROP TABLE {staging}")
 
+    def _product(self, spark: SparkSession) -> str:
+        with self._connect(spark) as connection:
+            return connection.getMetaData().getDatabaseProductName()
+
     def _even_slices(self, spark: SparkSession, table: str, columns: StructType) -> list[str] | None:
         """Conditions that divide the rows evenly: ids by stride, dates by count, since a stray 2099 is common."""
         splitter = next((column for kind in (DATE, LONG) for column in columns if column.dataType == kind), None)
@@ -155,17 +169,26 @@ class Database:
             connection.close()
 
 
-def _merge_statements(table: str, staging: str, columns: list[str], keys: list[str]) -> list[str]:
-    """An update and an insert in standard SQL, since every database spells its one-statement upsert differently."""
-    same_key = " AND ".join(f"s.{key} = t.{key}" for key in keys)
-    staged, listed = f"FROM {staging} s WHERE {same_key}", ", ".join(columns)
-    changes = ", ".join(f"{name} = (SELECT DISTINCT s.{name} {staged})" for name in columns if name not in keys)
-    update = f"UPDATE {table} t SET {changes} WHERE EXISTS (SELECT 1 {staged})"
-    insert = (
-        f"INSERT INTO {table} ({listed}) SELECT DISTINCT {listed} FROM {staging} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
-    )
-    return [update, insert] if changes else [insert]
+def upsert_statements(product: str, table: str, staging: str, columns: list[str], keys: list[str]) -> list[str]:
+    """The product's own keyed upsert from a staging table or, for other products, a standard update and insert."""
+    same_key, listed = " AND ".join(f"s.{key} = t.{key}" for key in keys), ", ".join(columns)
+    values, staged = [name for name in columns if name not in keys], ", ".join(f"s.{name}" for name in columns)
+    insert = f"INSERT INTO {table} ({listed}) SELECT {staged} FROM {staging} s"
+    insert_new = f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
+    if not values:
+        return [insert_new]
+    changes = ", ".join(f"{name} = s.{name}" for name in values)
+    if product in ("MySQL", "MariaDB"):
+        return [f"{insert} ON DUPLICATE KEY UPDATE {changes}"]
+    if product == "PostgreSQL":
+        changes = ", ".join(f"{name} = EXCLUDED.{name}" for name in values)
+        return [f"{insert} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {changes}"]
+    if product in ("Apache Derby", "H2", "Oracle"):
+        matched, new = f"WHEN MATCHED THEN UPDATE SET {changes}", f"WHEN NOT MATCHED THEN INSERT ({listed})"
+        return [f"MERGE INTO {table} t USING {staging} s ON ({same_key}) {matched} {new} VALUES ({staged})"]
+    match = f"FROM {staging} s WHERE {same_key}"
+    changes = ", ".join(f"{name} = (SELECT s.{name} {match})" for name in values)
+    return [f"UPDATE {table} t SET {changes} WHERE EXISTS (SELECT 1 {match})", insert_new]
 
 
 def _checked(table: str) -> str:

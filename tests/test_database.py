@@ -37,6 +37,7 @@ def test_jobs_read_from_and_publish_to_a_database(spark, sample, database):
     assert_matches_definition(history, "shipped_history", sample)
     assert_matches_definition(forecast_accuracy(spark, database), "forecast_accuracy", sample)
     assert "*LessThan(work_date,2019-01-18)" in plan_of(history)
+    assert "BroadcastHashJoin" in plan_of(shipped_history(spark, database))
     assert PASSWORD not in plan_of(history) + repr(database)
 
     database.create(frame(spark, "stored_forecasts", []), "daily_forecasts", WAREHOUSE_DAY)
@@ -73,7 +74,9 @@ def test_publishing_again_or_nothing_changes_no_row(spark, sample, database):
     assert table_names(spark, database) == [("FORECASTS",)]
 
 
-def test_columns_and_keys_come_from_the_database_and_staged_repeats_count_once(spark, database, monkeypatch):
+@pytest.mark.parametrize("product", ["Apache Derby", "one without an upsert of its own"])
+def test_columns_and_keys_come_from_the_database_and_staged_repeats_count_once(spark, database, monkeypatch, product):
+    monkeypatch.setattr(Database, "_product", lambda *_: product)
     columns = "forecast DOUBLE, work_hour SMALLINT, work_date DATE, equipment VARCHAR(20), warehouse_id INT"
     database.execute(
         spark,
