@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from pickcast.functions.parsing import parse_text
 from pickcast.functions.scalars import any_null
 from pickcast.operators.filters import compute_once
 
+# What a change does to the row of its key.
+PUT, ADD, DROP = "put", "add", "drop"
+
 
 def conform_to_target(rows: DataFrame, target: StructType, sources: Mapping[str, str] | None = None) -> DataFrame:
     """Give ``rows`` each column of the target, in the target's type. Their other columns stay.
@@ -65,7 +68,18 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by:
     return both.select(*(row[name].alias(name) if name in values else name for name in target.columns))
 
 
-def add_up(target: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add increments to a table whose other columns are all sums or counts."""
-    totals = (F.sum(name).alias(name) for name in target.columns if name not in keys)
-    return target.unionByName(increments).groupBy(*keys).agg(*totals)
+def fold_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the one ``change`` that does what all its changes do in the order of their ``version``.
+
+    A put or a drop makes all earlier changes void, and the numbers of later additions are summed onto it. A key has at
+    most one change per version.
+    """
+    change, version = F.col("change"), F.col("version")
+    last_reset = F.max(F.when(change != ADD, version)).over(Window.partitionBy(*keys))
+    in_force = changes.withColumn("last_reset", last_reset).where(version >= F.zeroifnull("last_reset"))
+    totals = (
+        (F.sum if isinstance(field.dataType, NumericType) else F.max)(field.name).cast(field.dataType).alias(field.name)
+        for field in changes.drop(*keys, "change", "version").schema
+    )
+    effect = F.when(F.every(change == ADD), ADD).when(F.every(change == DROP), DROP).otherwise(PUT)
+    return in_force.groupBy(*keys).agg(*totals, effect.alias("change"), F.max(version).alias("version"))

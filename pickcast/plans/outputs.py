@@ -10,6 +10,7 @@ from pickcast.sources.schemas import DOUBLE, INT, LONG, SCHEMAS, TEXT, schema_of
 from pickcast.sources.tables import KeyedTable, LoadedTable, Table
 from pickcast.workspace import output_folder
 
+DAILY_REPORTS = "daily_holdout"
 BAND_COLUMNS = {"member_count": LONG, "mean_forecast": DOUBLE, "lower_bound": DOUBLE, "upper_bound": DOUBLE}
 _INPUT_TYPES = {field.name: field.dataType for schema in SCHEMAS.values() for field in schema}
 
@@ -47,7 +48,7 @@ class Outputs:
 
     @property
     def hourly_totals(self) -> KeyedTable:
-        return self.keyed("hourly_totals", SLOT, line_count=LONG, earlier_count=LONG, changed_in=INT)
+        return self.keyed("hourly_totals", SLOT, line_count=LONG, row_count=LONG, earlier_count=LONG, later_rows=LONG)
 
     @property
     def tier_members(self) -> KeyedTable:

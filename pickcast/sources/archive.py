@@ -1,10 +1,5 @@
 """The archive of holdout reports: one CSV file per warehouse and run, which only the file name identifies."""
 
-import uuid
-from collections.abc import Iterable, Iterator
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +7,16 @@ from pickcast.columns import CALENDAR_COLUMNS
 from pickcast.functions.parsing import DECIMAL, INTEGER, ISO_DATE, matches
 from pickcast.functions.scalars import any_null, is_finite
 from pickcast.operators.filters import compute_once
-from pickcast.sources.folders import Folder
+from pickcast.sources.folders import NO_CHECKSUM_FILES, quick_listing
 from pickcast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from pickcast.workspace import spread_by
 
-# The name of a report, the fields of its data lines, and how its header line starts.
+# The name of a report, the fields of its data lines, and its header, whose first name is empty.
 REPORT_NAME = rf"\Aholdout_0([0-9]{{1,18}})_({ISO_DATE})\.csv\z"
 REPORT_FIELDS = schema_of(row_no=INT, **dict.fromkeys(CALENDAR_COLUMNS, INT), line_count=INT, forecast=DOUBLE)
 DATA_LINE = rf'"{INTEGER}"(?:,{INTEGER}){{11}},{DECIMAL}'
-HEADER_START = '"",'
+HEADER_LINE = r'""(?:,"[^",]+"){12}'
+_UNPACKED = "/file_name=([^/]+)/[^/]+$"
 
 
 def is_report_name() -> Column:
@@ -31,33 +27,19 @@ def is_report_name() -> Column:
 def unpack_reports(files: DataFrame, path: str) -> None:
     """Lay the rows of ``file_name`` and ``file_text`` that are named like reports out as files in a new folder.
 
-    On a mounted file system the tasks write them under their own names. Elsewhere Spark's writer is used, which cannot
-    name files and gives each a folder ``file_name=<name>``.
+    Spark's writer cannot name a file, so each lies in a folder ``file_name=<name>``, and it ends each with a line feed.
     """
     reports = spread_by(files.where(is_report_name()).select("file_name", "file_text"), ["file_name"])
-    mounted = Folder(files.sparkSession, path).mounted_path()
-    if mounted is None:
-        reports.write.partitionBy("file_name").text(path)
-        return
-
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for report in batch.to_pylist():
-                # A hidden draft and a rename keep a lost or repeated task from leaving half a file.
-                draft = Path(mounted, f"_{uuid.uuid4().hex}")
-                draft.write_bytes(report["file_text"].encode())
-                draft.replace(draft.with_name(report["file_name"]))
-            yield batch.select(["file_name"])
-
-    Path(mounted).mkdir(parents=True)
-    reports.mapInArrow(write_files, schema_of(file_name=TEXT)).write.format("noop").save(mode="append")
+    reports.write.options(**NO_CHECKSUM_FILES).partitionBy("file_name").text(path)
 
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``file_text`` of every file in a folder, in either layout of ``unpack_reports``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    name = F.regexp_extract(F.regexp_replace("path", "/file_name=([^/]+)/[^/]+$", "/$1"), "[^/]+$", 0)
-    return reader.load(path).select(name.alias("file_name"), F.col("content").cast(TEXT).alias("file_text"))
+    """The ``file_name`` and ``file_text`` of every file in a folder: plain files, and those of ``unpack_reports``."""
+    with quick_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    name, text = F.regexp_extract(F.regexp_replace("path", _UNPACKED, "/$1"), "[^/]+$", 0), F.col("content").cast(TEXT)
+    text = F.when(F.col("path").rlike(_UNPACKED), F.left(text, F.length(text) - 1)).otherwise(text)
+    return files.select(name.alias("file_name"), text.alias("file_text"))
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
@@ -66,7 +48,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
     lines = (
         files.withColumns(_name_parts())
         .withColumn("line", F.explode(F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")))
-        .where((line != "") & ~line.startswith(HEADER_START))
+        .where((line != "") & ~matches(line, HEADER_LINE))
         .withColumn("texts", F.when(matches(line, DATA_LINE), F.split(F.replace(line, F.lit('"')), ",")))
     )
     fields = {field.name: F.get("texts", index).try_cast(field.dataType) for index, field in enumerate(REPORT_FIELDS)}

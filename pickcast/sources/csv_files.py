@@ -10,20 +10,17 @@ from pyspark.sql.types import StructField, StructType
 
 from pickcast.dates import as_date
 from pickcast.operators.filters import tag_rows
-from pickcast.sources.folders import Folder
+from pickcast.sources.folders import NO_CHECKSUM_FILES, Folder, quick_listing
 from pickcast.sources.schemas import DATE, INT, TEXT, no_rows
-from pickcast.workspace import session_setting, spread_by
+from pickcast.workspace import spread_by
 
 UNREADABLE = "unreadable_line"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FORMAT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# On a mounted folder Hadoop would hide a .crc file beside each CSV file, which doubles the files to be made.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -51,13 +48,22 @@ def write_holdout_csv(rows: DataFrame, path: str, keys: Sequence[str], run_date:
 
 
 def write_forecast_csv(rows: DataFrame, path: str, keys: Sequence[str], run_date: date | str) -> None:
-    """Write one run's forecasts as exactly one file per key, in date order. Without keys, each task writes a file."""
-    if keys:
-        ordered = spread_by(rows, keys).sortWithinPartitions(*keys, "work_date")
-        writer = _writer(ordered).partitionBy(*keys).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        writer.csv(f"{path}/{_run_folder(run_date)}", mode="overwrite")
-    else:
-        write_reports(tag_rows(rows, run_date=as_date(run_date)), path, keys)
+    """Write one run's forecasts in place of all that its run date had before. Other run dates stay.
+
+    Each key gets exactly one file, in date order. Without keys, each task writes a file.
+    """
+    ordered = spread_by(rows, keys).sortWithinPartitions(*keys, "work_date") if keys else rows
+    writer = _writer(ordered).partitionBy(*keys).options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.csv(f"{path}/{_run_folder(run_date)}", mode="overwrite")
+
+
+def read_all_reports(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that all runs wrote with this schema, with ``run_date``. Other headers and broken lines fail the job."""
+    dated = StructType([*schema, StructField("run_date", DATE)])
+    if not Folder(spark, path).names():
+        return no_rows(spark, dated)
+    with quick_listing(spark):
+        return _reader(spark, dated).options(enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: date | str) -> DataFrame:
@@ -65,8 +71,7 @@ def read_reports(spark: SparkSession, path: str, schema: StructType, run_date: d
     dated = StructType([*schema, StructField("run_date", DATE)])
     if not Folder(spark, path).has(_run_folder(run_date)):
         return no_rows(spark, StructType([*dated, StructField("line_no", INT)]))
-    # Spark would list each report's folder in a task of its own, which costs more than the listing.
-    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with quick_listing(spark):
         lines = _reader(spark, dated).option("basePath", path).csv(f"{path}/{_run_folder(run_date)}")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     placed = lines.select(*dated.names, F.col("_metadata.file_path").alias("file"), place.alias("place"))
@@ -79,7 +84,7 @@ def _run_folder(run_date: date | str) -> str:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_FORMAT, **_NO_CHECKSUM_FILES, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return rows.write.options(**_FORMAT, **NO_CHECKSUM_FILES, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:

@@ -1,9 +1,15 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from pickcast.workspace import session_setting
+
+# Writer options. On a mounted folder Hadoop would hide a .crc file beside each file, which doubles those to be made.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -20,10 +26,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def mounted_path(self) -> str | None:
-        """Its path for ordinary file calls, or None if only Hadoop's connectors can reach it."""
-        address = self._files.makeQualified(self._path).toUri()
-        return address.getPath() if address.getScheme() == "file" else None
+    def size(self, name: str) -> int:
+        """The bytes of all files under one of its folders."""
+        return self._files.getContentSummary(self._new_path(self._path, name)).getLength()
 
     def has(self, name: str) -> bool:
         """Whether it holds a file or folder of that name."""
@@ -47,3 +52,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by someone else")
+
+    def delete(self, name: str) -> None:
+        """Remove one of its folders. This is only for folders that the caller has made itself."""
+        self._files.delete(self._new_path(self._path, name), True)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """While a reader opens many small folders. Spark would list each in a task of its own, which costs far more."""
+    tasks = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

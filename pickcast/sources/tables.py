@@ -2,61 +2,69 @@
 
 Parquet files cannot be updated, and overwriting a folder destroys it before the new rows are safe. Every write
 therefore goes to a new folder under ``data/``, and becomes visible when a numbered file under ``commits/`` names it.
-A write that fails leaves the previous commit in force, and a reader keeps the rows it started with. Nothing is ever
-deleted. A table takes one writer at a time.
+A write that fails leaves the previous commit in force, and a reader keeps the rows it started with. A table takes one
+writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pickcast.operators.upsert import add_up, upsert
-from pickcast.sources.folders import Folder
-from pickcast.sources.schemas import SchemaError, no_rows
+from pickcast.operators.filters import tag_rows
+from pickcast.operators.upsert import ADD, DROP, PUT, fold_changes, one_per_key, upsert
+from pickcast.sources.folders import NO_CHECKSUM_FILES, Folder, quick_listing
+from pickcast.sources.schemas import LONG, TEXT, SchemaError, no_rows, schema_of
 from pickcast.workspace import cached
 
 log = logging.getLogger(__name__)
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# For each part of a table, the folders that hold it, oldest first.
+Parts = dict[str, list[str]]
 # Stray dates share the first or last part, which bounds the number of parts whatever the data holds.
 _FIRST_MONTH, _LAST_MONTH = 200001, 205912
-_FEW_MONTHS = 3
+_MOST_LAYERS = 12
+_CHANGE = schema_of(change=TEXT, version=LONG)
 
 
 class Batch(NamedTuple):
-    """One delivery of a feed. Positions rise from batch to batch: they are numbers or ISO timestamps."""
+    """One delivery of a feed. Positions rise from batch to batch."""
 
     feed: str
-    position: int | str
+    position: int
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A version of a table: the folder that holds each of its parts, and the last position applied of each feed."""
+    """A version of a table: its parts, and the last position applied of each feed."""
 
     version: int = 0
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
-    parts: dict[str, str] = field(default_factory=dict)
-    progress: dict[str, int | str] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch) -> bool:
         return batch.feed in self.progress and self.progress[batch.feed] >= batch.position
 
+    def folders(self) -> set[str]:
+        return set(chain(*self.parts.values()))
+
 
 class Table:
     """A table that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
-        self._commits, self._version = Folder(spark, f"{path}/commits"), 0
+        self._root, self._commits, self._version = Folder(spark, self.path), Folder(spark, f"{path}/commits"), 0
+        # The folders that this object has written, each with the last version that needed it.
+        self._written: dict[str, int] = {}
 
     def current(self) -> Commit:
         """The commit in force; version 0 if nothing has been written."""
@@ -70,6 +78,7 @@ class Table:
     def commit(self, staged: Commit) -> None:
         """Make staged files visible. Fails if another writer has committed since they were staged."""
         self._commits.add_text(_commit_name(staged.version), json.dumps(asdict(staged)))
+        self._written |= dict.fromkeys(staged.folders() & set(self._written), staged.version)
         log.info("published version %d of %s", staged.version, self.path)
 
     def read(self) -> DataFrame:
@@ -77,37 +86,56 @@ class Table:
         current = self.current()
         return self._read(current, current.parts)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` in place of the present ones, and return them as read back."""
-        staged = Commit(self.current().version + 1, rows.schema.jsonValue(), parts=self._write_whole(rows))
-        self.commit(staged)
-        return self._read(staged, staged.parts)
+    def replace(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
+        """Publish ``rows`` in place of the present ones, or of those ``within`` a condition, and read them back."""
+        current = self.current()
+        if within is not None and current.version:
+            rows = rows.unionByName(self.read().where(~within), allowMissingColumns=True)
+        self.commit(self._stage_whole(rows, current.version + 1))
+        return self.read() if within is None else self.read().where(within)
+
+    def expire(self, versions_kept: int = 1) -> None:
+        """Delete the folders that this object has written, once none of the last versions needs them."""
+        oldest = self.current().version - max(versions_kept, 1) + 1
+        for folder in [folder for folder, needed_by in self._written.items() if needed_by < oldest]:
+            self._root.delete(folder)
+            del self._written[folder]
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the commit in force does not need, for whoever clears up when no job is running."""
-        used, unused = set(self.current().parts.values()), []
+        """The data folders that the commit in force does not need, for whoever clears up after earlier runs."""
+        used, unused = self.current().folders(), []
         for folder in (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()):
             parts = {f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()}
             unused += (parts if parts & used else {folder}) - used
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def _read(self, commit: Commit, parts: Collection[str]) -> DataFrame:
+    def _stage_whole(self, rows: DataFrame, version: int) -> Commit:
+        return Commit(version, rows.schema.jsonValue(), parts=self._write_parts(tag_rows(rows, part="all")))
+
+    def _read(self, commit: Commit, parts: Collection[str], keys_of: DataFrame | None = None) -> DataFrame:
         if commit.schema is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.path}/{folder}" for part, folder in commit.parts.items() if part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-    def _write_whole(self, rows: DataFrame) -> dict[str, str]:
-        folder = _new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {"all": folder}
-
-    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
-        folder = _new_folder()
-        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        stacks = [layers for part, layers in commit.parts.items() if part in parts]
+        flat, layered = (self._scan(commit, (s for s in stacks if (len(s) > 1) == many)) for many in (False, True))
+        if not commit.keys:
+            return flat
+        if keys_of is not None:
+            flat, layered = (rows.join(keys_of, commit.keys, "left_semi") for rows in (flat, layered))
+        rows = flat.unionByName(fold_changes(layered, commit.keys)) if any(len(s) > 1 for s in stacks) else flat
+        return rows.where(F.col("change") != DROP).select(StructType.fromJson(commit.schema).names)
+
+    def _scan(self, commit: Commit, stacks: Iterable[list[str]]) -> DataFrame:
+        schema = StructType([*StructType.fromJson(commit.schema), *(_CHANGE if commit.keys else ())])
+        paths = [f"{self.path}/{folder}" for folder in chain(*stacks)]
+        with quick_listing(self.spark):
+            return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _write_parts(self, rows: DataFrame) -> Parts:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.options(**NO_CHECKSUM_FILES).partitionBy("part").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        self._written |= {f"{folder}/{name}": self._version + 1 for name in names}
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
 
 
 class LoadedTable(Table):
@@ -128,14 +156,18 @@ class LoadedTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key. If ``work_date`` is in the key, a merge rewrites only the months it touches."""
+    """A table with one row per key, in a part per month if ``work_date`` is in the key.
+
+    A write adds a layer that holds only its own changes, and readers fold the layers. When a part has too many, the
+    newest are folded for good, so a large old layer is rewritten only after changes of about its size. A write that
+    names a ``batch`` does nothing if the table has seen that batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         if not keys or not set(keys) <= set(schema.names):
             raise ValueError(f"an upsert needs key columns from {schema.names}, not {list(keys)}")
         super().__init__(spark, path)
         self.schema, self.keys = schema, list(keys)
-        self._by_month = "work_date" in self.keys
 
     def current(self) -> Commit:
         stored = super().current()
@@ -146,75 +178,82 @@ class KeyedTable(Table):
             raise SchemaError(f"{self.path} holds another table: {columns} keyed by {stored.keys}")
         return stored
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        current = self.current()
-        self.commit(Commit(current.version + 1, current.schema, self.keys, self._write(rows)))
-        return self.read()
-
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Fill the table with ``rows``, which have one row per key, unless it has been written before."""
         if self.current().version == 0:
-            self.replace(rows)
+            self.commit(self._stage_whole(rows, version=1))
         return self
 
-    def upsert(self, updates: DataFrame, order_by: str | None = None, batch: Batch | None = None) -> None:
-        """Insert new keys and overwrite existing ones, as ``operators.upsert.upsert`` describes."""
-        self.merge(updates, self.upserting(order_by), batch)
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. The other months are not even listed."""
+        current = self.current()
+        touched = rows.agg(F.collect_set(self._part())).first()[0] if len(current.parts) > 1 else current.parts
+        return self._read(current, touched, rows.select(self.keys).distinct())
 
-    def upserting(self, order_by: str | None = None) -> Combine:
-        """The way in which ``upsert`` combines stored rows and changes."""
-        return partial(upsert, keys=self.keys, order_by=order_by)
+    def put(self, rows: DataFrame, batch: Batch | None = None, withdrawn: DataFrame | None = None) -> None:
+        """Insert or overwrite ``rows``, which have one row per key, and drop all other keys of ``withdrawn``."""
+        changes = tag_rows(rows, change=PUT)
+        if withdrawn is not None:
+            changes = changes.join(withdrawn.select(self.keys), self.keys, "full").fillna(DROP, "change")
+        self._apply(changes, batch)
 
     def add(self, increments: DataFrame, batch: Batch) -> None:
-        """Add increments to the stored sums. The batch is what keeps them from being added twice."""
-        self.merge(increments, partial(add_up, keys=self.keys), batch)
-
-    def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
-        """Stage and commit a change, unless it is a batch that has been applied before."""
-        if batch is None or not self.current().includes(batch):
-            self.commit(self.stage(changes, combine, batch))
+        """Add one row of increments per key to the stored sums, without reading them."""
+        self._apply(tag_rows(increments, change=ADD), batch)
 
-    def stage(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> Commit:
-        """Write ``combine(stored rows, changes)`` for the parts that the changes touch, without showing it yet."""
+    def upsert(self, updates: DataFrame, order_by: str | None = None, batch: Batch | None = None) -> None:
+        """Insert new keys and overwrite existing ones, as ``operators.upsert.upsert`` describes."""
+        self.put(self.winners(updates, order_by), batch)
+
+    def winners(self, updates: DataFrame, order_by: str | None = None) -> DataFrame:
+        """The rows that an upsert would put. Stored rows are read only if they take part in the order."""
+        newest = one_per_key(updates, self.schema, self.keys, order_by)
+        if order_by not in self.schema.names:
+            return newest
+        return upsert(self.read_keys_of(newest), newest, self.keys, order_by)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch) -> None:
+        """Put ``combine(stored rows, changes)``, where the stored rows are those of the changes' keys."""
+        with cached(changes):
+            self.put(combine(self.read_keys_of(changes), changes), batch)
+
+    def stage(self, changes: DataFrame, batch: Batch | None = None) -> Commit:
+        """Write rows whose ``change`` says what they do as a new layer, without showing it yet."""
         current = self.current()
-        if self._by_month and current.parts:
-            with cached(changes):
-                touched = _months_of(changes)
-                merged = combine(self._read(current, touched), changes)
-                written = self._write(merged, regroup=len(touched) > _FEW_MONTHS) if touched else {}
-            if strays := sorted(set(written) - touched):
-                raise RuntimeError(f"the merge made rows in {strays}, and would replace months that it has not read")
-            parts = {part: folder for part, folder in current.parts.items() if part not in touched} | written
-        else:
-            parts = self._write(combine(self._read(current, current.parts), changes))
+        added = self._write(tag_rows(changes, version=current.version + 1))
+        parts = current.parts | {part: current.parts.get(part, []) + layer for part, layer in added.items()}
+        if kept := {part: self._layers_kept(parts[part]) for part in added if len(parts[part]) > _MOST_LAYERS}:
+            newest = self._scan(current, (parts[part][count:] for part, count in kept.items()))
+            folded = self._write(fold_changes(newest, self.keys))
+            parts |= {part: parts[part][:count] + folded[part] for part, count in kept.items()}
         progress = current.progress | ({batch.feed: batch.position} if batch else {})
         return Commit(current.version + 1, current.schema, self.keys, parts, progress)
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``. The other months are not even listed."""
-        current = self.current()
-        return self._read(current, _months_of(rows) if self._by_month else current.parts)
-
-    def _write(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
-        if not self._by_month:
-            return self._write_whole(rows.to(self.schema))
-        rows = rows.to(self.schema).withColumn("part", _month())
-        # A task writes a file for each month that it holds. Rebalancing gathers small months and splits large ones.
-        return self._write_parts(rows.hint("rebalance", "part") if regroup else rows)
+    def _apply(self, changes: DataFrame, batch: Batch | None) -> None:
+        if batch is None or not self.current().includes(batch):
+            self.commit(self.stage(changes, batch))
 
+    def _stage_whole(self, rows: DataFrame, version: int) -> Commit:
+        parts = self._write(tag_rows(rows, change=PUT, version=version))
+        return Commit(version, self.schema.jsonValue(), self.keys, parts)
 
-def _month() -> Column:
-    month = F.year("work_date") * 100 + F.month("work_date")
-    return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+    def _layers_kept(self, layers: list[str]) -> int:
+        """The layers up to the last that is more than twice as large as all after it together."""
+        sizes = [self._root.size(folder) for folder in layers]
+        large = (count for count in range(1, len(sizes) - 1) if sizes[count - 1] > 2 * sum(sizes[count:]))
+        return max(large, default=0)
 
+    def _write(self, changes: DataFrame) -> Parts:
+        rows = changes.to(StructType([*self.schema, *_CHANGE])).withColumn("part", self._part())
+        # A task writes a file for each month that it holds. Rebalancing gathers small months and splits large ones.
+        return self._write_parts(rows.hint("rebalance", "part") if "work_date" in self.keys else rows)
 
-def _months_of(rows: DataFrame) -> set[str]:
-    return {str(month) for month in rows.agg(F.collect_set(_month())).first()[0]}
+    def _part(self) -> Column:
+        if "work_date" not in self.keys:
+            return F.lit("all")
+        month = F.year("work_date") * 100 + F.month("work_date")
+        return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH)).cast(TEXT)
 
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
-
-
-def _new_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as input files arrive.
 
 Rows come up to weeks late and none may be dropped, so no watermark could ever expire streaming state. Where the state
-would grow with time, it lives in the published table instead: each micro-batch is aggregated on its own and merged
-into the months it touches, and the table records the batch in the same commit, so a replay changes nothing.
+would grow with time, it lives in the published table instead: each micro-batch is aggregated on its own and written
+as a layer of changes, and the table records the batch in the same commit, so a replay changes nothing.
 """

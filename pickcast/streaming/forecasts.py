@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickcast.columns import TIER_DAY, WAREHOUSE, WAREHOUSE_DAY
-from pickcast.functions.errors import mae, mape, rmse
+from pickcast.functions.errors import absolute_error, forecast_errors
 from pickcast.operators.ensemble import band_members, ensemble_stats, merge_ensemble_stats, with_band
-from pickcast.operators.filters import tag_rows
+from pickcast.operators.filters import filter_dates_of, tag_rows
 from pickcast.operators.writes import check_writes, rejected_writes, valid_writes
 from pickcast.plans.accuracy import pair_with_forecasts
 from pickcast.plans.history import Inputs
@@ -15,6 +15,7 @@ from pickcast.sources.inputs import read_table
 from pickcast.sources.schemas import DATE, DOUBLE, LONG
 from pickcast.sources.tables import Batch
 from pickcast.streaming.runner import CATCH_UP, Pace
+from pickcast.workspace import cached
 
 
 def stream_forecast_upsert(
@@ -22,14 +23,17 @@ def stream_forecast_upsert(
 ) -> DataFrame:
     """Apply arriving writes to a copy of the stored forecasts. The highest ``write_id`` wins, whenever it arrives."""
     stored, outputs = read_table(spark, folder, "stored_forecasts"), Outputs(spark, output_dir)
+    writes, quarantine = pace.read(spark, folder, "forecast_updates"), outputs.rejected_writes
     table = outputs.keyed("live_forecasts", WAREHOUSE_DAY, forecast=DOUBLE, write_id=LONG, write_count=LONG)
     table.start_from(stored.withColumns({"write_id": F.lit(None).cast(LONG), "write_count": F.lit(0)}))
 
     def apply(checked: DataFrame, batch: Batch) -> None:
-        outputs.rejected_writes.upsert(rejected_writes(checked))
-        table.merge(tag_rows(valid_writes(checked), write_count=1).select(table.schema.names), _latest_writes, batch)
+        with cached(checked):
+            quarantine.put(rejected_writes(checked), batch)
+            counted = tag_rows(valid_writes(checked), write_count=1).select(table.schema.names)
+            table.put(_latest_writes(table.read_keys_of(counted), counted), batch)
 
-    return pace.feed(check_writes(pace.read(spark, folder, "forecast_updates"), stored.schema), table, apply)
+    return pace.feed(check_writes(writes, stored.schema), table, apply, quarantine)
 
 
 def stream_forecast_band(
@@ -48,19 +52,33 @@ def stream_forecast_band(
 def stream_forecast_accuracy(
     spark: SparkSession, folder: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each warehouse's forecast error current. The streaming state is a few sums per warehouse."""
-    measures = {"rmse": rmse(), "mae": mae(), "mape": mape()}
+    """Keep each warehouse's forecast error current. Its row holds the sums behind the measures as well.
+
+    A micro-batch reads the stored forecasts of its own dates only.
+    """
+    forecasts, error, rate = read_table(spark, folder, "stored_forecasts"), absolute_error(), F.col("error_rate_abs")
+    sums = {"day_count": LONG, "rated_days": LONG, "squared_errors": DOUBLE, "errors": DOUBLE, "error_rates": DOUBLE}
+    terms = F.lit(1), rate.isNotNull().cast(LONG), error * error, error, rate
+    measures = {
+        "rmse": F.sqrt(F.col("squared_errors") / F.col("day_count")),
+        "mae": F.col("errors") / F.col("day_count"),
+        "mape": F.try_divide("error_rates", "rated_days"),
+    }
     table = Outputs(spark, output_dir).keyed(
-        "live_forecast_accuracy", WAREHOUSE, day_count=LONG, last_date=DATE, **dict.fromkeys(measures, DOUBLE)
-    )
-    pairs = pair_with_forecasts(pace.read(spark, folder, "daily_lines"), read_table(spark, folder, "stored_forecasts"))
-    scores = pairs.groupBy(*WAREHOUSE).agg(
-        F.count("*").alias("day_count"),
-        F.max("work_date").alias("last_date"),
-        *(measure.alias(name) for name, measure in measures.items()),
+        "live_forecast_accuracy", WAREHOUSE, last_date=DATE, **sums, **dict.fromkeys(measures, DOUBLE)
     )
-    # A replayed batch must run again to rebuild its state. That is harmless, as it carries totals and not increments.
-    return pace.feed(scores, table, lambda changed, _batch: table.upsert(changed))
+
+    def rescore(stored: DataFrame, days: DataFrame) -> DataFrame:
+        versions = stored.drop(*measures).union(days).groupBy(*WAREHOUSE)
+        totals = versions.agg(F.max("last_date").alias("last_date"), *(F.sum(name).alias(name) for name in sums))
+        return totals.withColumns(measures)
+
+    def update(actuals: DataFrame, batch: Batch) -> None:
+        pairs = pair_with_forecasts(actuals, filter_dates_of(forecasts, actuals)).withColumns(forecast_errors())
+        table.merge(pairs.select(*WAREHOUSE, "work_date", *terms), rescore, batch)
+
+    scores = pace.feed(pace.read(spark, folder, "daily_lines"), table, update)
+    return scores.select(*WAREHOUSE, "day_count", "last_date", *measures)
 
 
 def _latest_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:

@@ -12,10 +12,14 @@ from pickcast.sources.tables import Batch, KeyedTable
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: through what has arrived so far, or every ``interval``, such as "5 minutes", until stopped."""
+    """How a stream runs: through what has arrived so far, or every ``interval``, such as "5 minutes", until stopped.
+
+    While it runs, it deletes the files that it has written once they are more than ``versions_kept`` batches out of use.
+    """
 
     files_per_batch: int | None = 10_000
     interval: str | None = None
+    versions_kept: int = 500
 
     def read(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """An input table as a stream."""
@@ -30,11 +34,15 @@ class Pace:
         finally:
             query.stop()
 
-    def feed(self, rows: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, Batch], None]) -> DataFrame:
+    def feed(
+        self, rows: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, Batch], None], *side_tables: KeyedTable
+    ) -> DataFrame:
         """Hand ``apply`` each micro-batch and its number, and return the table that it maintains as read back."""
 
         def deliver(arrived: DataFrame, number: int) -> None:
             apply(arrived, Batch("stream", number))
+            for written in (table, *side_tables):
+                written.expire(self.versions_kept)
 
         self.run(rows.writeStream.outputMode("update").foreachBatch(deliver), table.path)
         return table.read()

@@ -69,21 +69,19 @@ def stream_outlier_alerts(
     alerts = outputs.keyed("outlier_alerts", SLOT, line_count=LONG, **dict.fromkeys(FENCES, DOUBLE), direction=TEXT)
     direction = F.when(F.col("line_count") < F.col("lower_fence"), "low").otherwise("high")
 
-    def reassess(standing: DataFrame, changed: DataFrame) -> DataFrame:
-        slots = totals.read_months_of(changed).join(changed, list(SLOT), "left_semi")
-        raised = slots.join(fences, list(EQUIPMENT_HOUR)).where(is_outside_fences()).withColumn("direction", direction)
-        return raised.unionByName(standing.join(changed, list(SLOT), "left_anti"))
+    def raised_by(slots: DataFrame) -> DataFrame:
+        return slots.join(fences, list(EQUIPMENT_HOUR)).where(is_outside_fences()).withColumn("direction", direction)
 
     def update(lines: DataFrame, batch: Batch) -> None:
         with cached(hourly_totals(lines)) as increments:
             totals.add(increments, batch)
-            alerts.merge(increments, reassess, batch)
+            alerts.put(raised_by(totals.read_keys_of(increments)), batch, withdrawn=alerts.read_keys_of(increments))
 
     if totals.current().parts:
-        alerts.merge(totals.read(), reassess)
+        alerts.put(raised_by(totals.read()), withdrawn=alerts.read())
     lines = filter_operating_hours(slot_lines(pace.read(spark, folder, "hourly_lines")))
     later = lines.where(F.col("work_date") >= as_date(run_date))
-    return pace.feed(on_calendar(later, read_table(spark, folder, "work_calendar")), alerts, update)
+    return pace.feed(on_calendar(later, read_table(spark, folder, "work_calendar")), alerts, update, totals)
 
 
 def stream_item_demand(
@@ -100,7 +98,7 @@ def stream_item_demand(
     )
 
     def extend(stored: DataFrame, days: DataFrame) -> DataFrame:
-        known = tag_rows(seen.read_months_of(days).select(*ITEM_DAY), is_known=True)
+        known = tag_rows(seen.read_keys_of(days).select(*ITEM_DAY), is_known=True)
         arrived = days.join(known, list(ITEM_DAY), "left").select(
             *ITEM,
             "line_count",
@@ -123,4 +121,4 @@ def stream_item_demand(
             seen.add(days, batch)
 
     lines = on_calendar(pace.read(spark, folder, "item_lines").select(*ITEM_DAY), calendar)
-    return pace.feed(lines, items, update)
+    return pace.feed(lines, items, update, seen)

@@ -9,13 +9,15 @@ import pytest
 
 from pickcast.columns import WAREHOUSE
 from pickcast.plans.archive import load_report_folder, read_report_archive
+from pickcast.plans.daily import daily_forecast
 from pickcast.plans.loading import load_hourly_files
 from pickcast.plans.outputs import Outputs
+from pickcast.plans.publishing import forecast_upsert
 from pickcast.plans.quality import validate_inputs
 from pickcast.sources.csv_files import UNREADABLE, export_csv, read_reports, write_forecast_csv, write_holdout_csv
-from pickcast.sources.folders import Folder
 from pickcast.sources.inputs import read_table
 from pickcast.sources.schemas import SchemaError
+from pickcast.streaming.forecasts import stream_forecast_upsert
 from tests.odd_tables import HEADER, odd_tables
 from tests.support import arrow_table, assert_matches_definition, day, frame, rows_of, weekdays, write_inputs
 
@@ -31,6 +33,23 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         validate_inputs(spark, folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (forecast_upsert, "forecast_updates", "forecast_text"),
+        (stream_forecast_upsert, "forecast_updates", "forecast_text"),
+        (daily_forecast, "daily_lines", "line_count"),
+        (daily_forecast, "stored_forecasts", "forecast"),
+    ],
+)
+def test_a_renamed_column_stops_a_job_before_it_writes(spark, tmp_path, job, table, column):
+    folder = write_inputs(tmp_path / "input", **odd_tables())
+    pq.write_table(arrow_table(table, odd_tables()[table]).rename_columns({column: "other"}), f"{folder}/{table}.parquet")
+    with pytest.raises(SchemaError, match=f"{table}: column {column} is missing"):
+        job(spark, folder, output_dir=tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
 @pytest.mark.parametrize("folder", ["sample", "odd"], indirect=True)
 def test_exported_history_loads_back_exactly(spark, folder, tmp_path):
     lines = read_table(spark, folder, "hourly_lines")
@@ -71,8 +90,8 @@ def test_each_series_gets_one_file_in_date_order(spark, tmp_path):
     assert lines == [["work_date", "forecast"], *([when.isoformat(), repr(0.1 * 3)] for when in days)]
 
 
-@pytest.mark.parametrize("write", [write_holdout_csv, write_forecast_csv])
-def test_a_rerun_replaces_only_its_own_reports(spark, tmp_path, write):
+@pytest.mark.parametrize(("write", "left_over"), [(write_holdout_csv, [(2, None)]), (write_forecast_csv, [])])
+def test_a_rerun_replaces_its_series_reports_or_its_whole_export(spark, tmp_path, write, left_over):
     first = frame(spark, "stored_forecasts", [(1, MONDAY, 1.0), (2, MONDAY, None)])
     for run_date in ("2019-01-17", "2019-01-18"):
         write(first, str(tmp_path), WAREHOUSE, run_date)
@@ -82,14 +101,15 @@ def test_a_rerun_replaces_only_its_own_reports(spark, tmp_path, write):
         return rows_of(read_reports(spark, str(tmp_path), first.schema, run_date).select("warehouse_id", "forecast"))
 
     assert forecasts("2019-01-17") == [(1, 1.0), (2, None)]
-    assert forecasts("2019-01-18") == [(1, -1e-300), (2, None)]
+    assert forecasts("2019-01-18") == [(1, -1e-300), *left_over]
     assert forecasts("2019-01-19") == []
 
 
 def test_the_archive_is_laid_out_exactly_and_the_rest_is_set_aside(spark, odd, tmp_path):
     read_report_archive(spark, odd, output_dir=tmp_path)
     outputs = Outputs(spark, tmp_path)
-    unpacked = [(file.name, file.read_bytes().decode()) for file in tmp_path.glob("unpacked_reports/*/*")]
+    files = tmp_path.glob("unpacked_reports/*/file_name=*/*")
+    unpacked = [(file.parent.name.removeprefix("file_name="), file.read_bytes().decode()[:-1]) for file in files]
     rejected = rows_of(outputs.table("rejected_report_files").read())
     assert (len(unpacked), sorted(unpacked + rejected)) == (6, sorted(odd_tables()["report_files"]))
     bad_lines = rows_of(outputs.loaded("archived_holdout").quarantine().select("file_name", "status", "line"))
@@ -97,9 +117,13 @@ def test_the_archive_is_laid_out_exactly_and_the_rest_is_set_aside(spark, odd, t
     assert ("holdout_01_2018-11-05.csv", "bad_line", '"5",1,1,2,1,7,2015,0,') in bad_lines
 
 
-def test_the_archive_also_loads_where_no_file_system_is_mounted(spark, odd, monkeypatch):
-    monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
-    assert_matches_definition(read_report_archive(spark, odd), "read_report_archive", odd)
+def test_only_a_whole_header_is_passed_over(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    damaged = ['"",1,1,2,3,4,2018,0,0,0,0,100,99.5', HEADER[:30], '"1",1,1,2,1,7,2015,0,0,0,0,100,90.5\r']
+    folder = write_inputs(tmp_path / "input", report_files=[("holdout_01_2018-11-05.csv", "\n".join([HEADER, *damaged]))])
+    assert read_report_archive(spark, folder, output_dir=tmp_path).count() == 0
+    quarantine = Outputs(spark, tmp_path).loaded("archived_holdout").quarantine()
+    assert rows_of(quarantine.select("line")) == [(line,) for line in sorted(damaged)]
 
 
 def test_a_copy_in_a_report_folder_is_quarantined(spark, tmp_path):

@@ -79,6 +79,19 @@ def test_shuffled_batches_with_a_crash_between_give_the_defined_result(spark, tm
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("job", [stream_hourly_totals, stream_item_demand, stream_forecast_upsert])
+def test_a_micro_batch_writes_no_more_rows_to_a_table_than_it_holds(spark, tmp_path, job):
+    tables = odd_tables()
+    rows = tables.pop(STREAMED_TABLE[job])
+    arrivals, output = Arrivals(tmp_path / "input", STREAMED_TABLE[job], tables), tmp_path / "output"
+    for batch in (rows[:-2], rows[-2:]):
+        earlier = set(output.rglob("*.parquet"))
+        arrivals.deliver(batch)
+        job(spark, arrivals.folder, output_dir=output)
+    written = [sum(pq.read_metadata(file).num_rows for file in set(table.rglob("*.parquet")) - earlier) for table in output.iterdir()]
+    assert 0 < max(written) <= 2
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "input", "hourly_lines", {})
     with ThreadPoolExecutor(1) as background:
