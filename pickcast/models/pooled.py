@@ -4,6 +4,8 @@ Rows with equal features are first merged into one weighted *cell*. That leaves
 each of the many passes of boosting reads the cells, whose number the features bound, instead of the history.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,16 +18,22 @@ from pyspark.sql import functions as F
 
 from pickcast.workspace import checkpointed
 
+log = logging.getLogger(__name__)
 _CELLS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class PooledBoosting:
-    """Settings of a pooled model. It stops when a round takes less than ``tolerance`` of the holdout loss away."""
+    """Settings of a pooled model. It stops when a round takes less than ``tolerance`` of the holdout loss away.
+
+    That happens long before ``max_rounds``, and a warning is logged if it does not. Only a pool in which no series has
+    a second row lacks a holdout.
+    """
 
     learning_rate: float
     max_depth: int
-    max_rounds: int = 100
+    max_rounds: int = 100_000
+    rounds_without_holdout: int = 100
     tolerance: float = 0.002
     min_leaf_cells: int = 5
     seed: int = 0
@@ -95,14 +103,17 @@ def _fit(
 ) -> PooledModel:
     keys = [*features, "is_train", *([label] if isinstance(learner, GBTClassifier) else [])]
     cells = checkpointed(_cells(split, keys, F.col(label).cast("double"), _scale(scale)))
-    count, held = cells.agg(F.count("*"), F.count_if(~F.col("is_train"))).first()
-    # MLlib samples by position to find its thresholds. A fixed order gives the same model for the same cells.
+    spans = (F.zeroifnull(F.max(F.zeroifnull(name)) - F.min(F.zeroifnull(name))) for name in features)
+    count, held, *spans = cells.agg(F.count("*"), F.count_if(~F.col("is_train")), *spans).first()
+    # A fixed order of additions gives the same model for the same cells.
     ordered = cells.repartition(1 + count // _CELLS_PER_TASK, *features).sortWithinPartitions(keys)
     vectors = assemble_features(ordered, features).withColumn("is_holdout", ~F.col("is_train"))
     learner.setParams(
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
-        maxIter=boosting.max_rounds if held else 1,
+        maxIter=boosting.max_rounds if held else min(boosting.max_rounds, boosting.rounds_without_holdout),
+        # With fewer bins, MLlib would merge rare grades or look for its thresholds in a sample of the cells.
+        maxBins=2 + math.ceil(max(math.sqrt(count), *spans)),
         validationTol=boosting.tolerance,
         minInstancesPerNode=boosting.min_leaf_cells,
         seed=boosting.seed,
@@ -110,7 +121,10 @@ def _fit(
     )
     if held:
         learner.setValidationIndicatorCol("is_holdout")
-    return PooledModel(learner.fit(vectors), tuple(features), scale, cells)
+    trees = learner.fit(vectors)
+    if not held or trees.getNumTrees == boosting.max_rounds:
+        log.warning("training ended at its limit of %d rounds, which no holdout chose", trees.getNumTrees)
+    return PooledModel(trees, tuple(features), scale, cells)
 
 
 def _cells(split: DataFrame, keys: Sequence[str], label: Column, scale: Column) -> DataFrame:

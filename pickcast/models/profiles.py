@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from pickcast.models.per_series import as_one_value
 from pickcast.workspace import spread_by
 
-_FEWEST_ROWS = 3
-
 
 @dataclass(frozen=True)
 class Profile:
     """A series' overall ``mean`` label, and its mean on each kind of time step, such as the weekday.
 
     ``kinds`` maps the name of each such mean to an expression with few values that sorts the rows into kinds. The mean
-    of a kind is null unless a few training rows lie behind it.
+    of a kind is null unless ``fewest_rows`` training rows lie behind it, so that the pool can stand in for a noisy one.
     """
 
     keys: Sequence[str]
     label: str
     kinds: Mapping[str, Column]
+    fewest_rows: int = 3
 
     def of_history(self, split: DataFrame) -> DataFrame:
         """Add the means that apply to each row. Windows reuse the split's shuffle; joins would need their own."""
@@ -30,7 +29,7 @@ class Profile:
         means = {"mean": F.avg(label).over(Window.partitionBy(*self.keys))}
         for name, kind in self.kinds.items():
             alike = Window.partitionBy(*self.keys, kind)
-            means[name] = F.when(F.count(label).over(alike) >= _FEWEST_ROWS, F.avg(label).over(alike))
+            means[name] = F.when(F.count(label).over(alike) >= self.fewest_rows, F.avg(label).over(alike))
         return split.withColumns(means)
 
     def of_horizon(self, history: DataFrame, horizon: DataFrame) -> DataFrame:
@@ -43,6 +42,10 @@ class Profile:
         return steps.select(*series.columns, F.inline("horizon")).withColumns(means)
 
 
-def grade(value: Column, step: float, highest: float) -> Column:
-    """Round a description to one of a few grades from 0 on, so that many series share their feature rows."""
-    return F.rint(F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / step).cast("int")
+def grade(value: Column, step: float) -> Column:
+    """Round a description to a whole grade, so that many series share their feature rows.
+
+    Grades lie ``step`` apart near zero and that share of the value apart far from it. They go on without limit in both
+    directions.
+    """
+    return F.rint(F.signum(value) * F.asinh(F.abs(value)) / step).cast("int")

@@ -31,9 +31,17 @@ def quartile_strata(rows: DataFrame, keys: Sequence[str], label: str = "line_cou
 
 
 def split_within(
-    rows: DataFrame, strata: Sequence[str], identity: Sequence[str], seed: int | Column, share: float = TRAIN_SHARE
+    rows: DataFrame,
+    strata: Sequence[str],
+    identity: Sequence[str],
+    seed: int | Column,
+    share: float = TRAIN_SHARE,
+    rounding: float | Column = 0.0,
 ) -> DataFrame:
-    """Set ``is_train`` on exactly ``train_rows`` = ceil(share * ``stratum_rows``) rows of each group of ``strata``."""
+    """Set ``is_train`` on exactly ``train_rows`` of the ``stratum_rows`` rows of each group of ``strata``.
+
+    That is their ``share``, less ``rounding``, rounded up, and at least one.
+    """
     if not 0 < share <= 1:
         raise ValueError("the training share must lie in (0, 1]")
     shuffled = Window.partitionBy(*strata).orderBy("draw", *identity)
@@ -41,7 +49,7 @@ def split_within(
     return (
         rows.withColumn("draw", _draw("split", seed, identity))
         .withColumns({"stratum_rows": F.count("*").over(stratum), "draw_rank": F.row_number().over(shuffled)})
-        .withColumn("train_rows", F.ceil(F.col("stratum_rows") * share))
+        .withColumn("train_rows", F.greatest(F.ceil(F.col("stratum_rows") * share - rounding), F.lit(1)))
         .withColumn("is_train", F.col("draw_rank") <= F.col("train_rows"))
         .drop("draw", "draw_rank")
     )
@@ -54,6 +62,17 @@ def stratified_split(
     return split_within(quartile_strata(rows, keys), [*keys, "stratum"], identity, seed, share)
 
 
+def pooled_split(
+    rows: DataFrame, strata: Sequence[str], identity: Sequence[str], seed: int, share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Set ``is_train`` on ``share`` of the rows of all groups together, however short the groups are.
+
+    Each group rounds its part up or down at random. It keeps at least one training row, which is what describes it.
+    """
+    split = split_within(rows, strata, identity, seed, share, rounding=_uniform(_draw("rounding", seed, strata)))
+    return split.drop("stratum_rows", "train_rows")
+
+
 def seed_ensemble(rows: DataFrame, keys: Sequence[str], seeds: Iterable[int]) -> DataFrame:
     """One stratified split of every daily series per seed, told apart by ``member_no``."""
     members = quartile_strata(rows, keys).withColumn("member_no", F.explode(F.lit(sorted(set(seeds)))))
@@ -75,15 +94,18 @@ def approx_stratified_split(
     rows: DataFrame, identity: Sequence[str], seed: int, share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Split pooled rows within estimated quartiles. Every row draws on its own, so no stratum is ever sorted."""
-    resolution = 1 << 32
     passed = [(F.col("line_count") > F.col("cuts")[index]).cast("int") for index in range(len(QUARTILES))]
     return (
         rows.withColumn("cuts", rows.agg(approx_quartiles()).scalar())
         .withColumn("stratum", sum(passed, F.lit(1)))
-        .withColumn("is_train", F.pmod(_draw("split", seed, identity), F.lit(resolution)) < share * resolution)
+        .withColumn("is_train", _uniform(_draw("split", seed, identity)) < share)
         .drop("cuts")
     )
 
 
 def _draw(purpose: str, seed: int | Column, identity: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed).cast("bigint"), *identity)
+
+
+def _uniform(draw: Column) -> Column:
+    return F.pmod(draw, F.lit(1 << 32)) / (1 << 32)

@@ -13,14 +13,13 @@ from pickcast.columns import CALENDAR_FEATURES, EQUIPMENT, HOURLY_FEATURES, ITEM
 from pickcast.dates import DateRange
 from pickcast.models.pooled import PooledBoosting, fit_classifier, fit_regressor
 from pickcast.models.profiles import Profile, grade
-from pickcast.operators.sampling import stratified_split
+from pickcast.operators.sampling import pooled_split
 from pickcast.operators.workdays import horizon_days
 from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, POOLED_HOURLY_MODEL, POOLED_ITEM_MODEL, RUN_DATE
-from pickcast.plans.splits import item_class_split
 from pickcast.sources.inputs import Source
-from pickcast.workspace import broadcast_if_small, checkpointed
+from pickcast.workspace import broadcast_if_small, checkpointed, spread_by
 
 _HOUR_OF_WEEK = ["weekday", "work_hour"]
 _MONTH_START_DAYS = 5
@@ -43,7 +42,7 @@ def pooled_regressor(
     inputs, outputs, level = Inputs(spark, source), Outputs(spark, output_dir), F.col("level")
     derived = {"level": F.greatest(F.abs("mean"), F.lit(1.0)), "weekday": F.dayofweek("work_date")}
     profile = Profile(EQUIPMENT, "line_count", {"hour_mean": F.col("work_hour"), "weekday_mean": derived["weekday"]})
-    split = stratified_split(inputs.hourly_history(run_date), EQUIPMENT, SLOT, boosting.seed)
+    split = pooled_split(spread_by(inputs.hourly_history(run_date), EQUIPMENT), EQUIPMENT, SLOT, boosting.seed)
     slots = checkpointed(profile.of_history(split.select(*SLOT, "line_count", "is_train"))).withColumns(derived)
     if slots.isEmpty():
         return slots.select(*SLOT, level.alias("forecast"))
@@ -52,8 +51,8 @@ def pooled_regressor(
     shape = outputs.table("network_hourly_shape").replace(slots.groupBy(_HOUR_OF_WEEK).agg(network_factor))
     own_factor = F.col("hour_mean") / level * F.col("weekday_mean") / level
     grades = {
-        "size_grade": grade(F.log10(level), step=1, highest=9),
-        "usual_grade": grade(F.coalesce(own_factor, "network_factor", F.lit(1.0)), step=0.1, highest=3),
+        "size_grade": grade(level, step=2),
+        "usual_grade": grade(F.coalesce(own_factor, "network_factor", F.lit(1.0)), step=0.07),
     }
     history, week = (
         rows.withColumns(derived).join(broadcast_if_small(shape), _HOUR_OF_WEEK, "left").withColumns(grades)
@@ -81,12 +80,12 @@ def pooled_item_classifier(
         "period_mean": F.col("work_date") > history.end - _RECENT,
     }
     profile = Profile(ITEM, "demanded", kinds)
-    split = item_class_split(spark, source, history=history, seed=boosting.seed)
+    split = pooled_split(inputs.item_history(history), [*ITEM, "demanded"], ITEM_DAY, boosting.seed)
     item_days = checkpointed(profile.of_history(split.select(*ITEM_DAY, "demanded", "is_train")))
     if item_days.isEmpty():
         return item_days.select(*ITEM_DAY, F.col("mean").alias("probability"))
 
-    grades = {f"{name}_grade": grade(F.coalesce(name, "mean"), step=0.1, highest=1) for name in ("mean", *kinds)}
+    grades = {f"{name}_grade": grade(F.coalesce(name, "mean"), step=0.08) for name in ("mean", *kinds)}
     labelled = inputs.with_features(item_days).withColumns(grades)
     model = fit_classifier(labelled, [*CALENDAR_FEATURES, *grades], "demanded", boosting)
     Outputs(spark, output_dir).table("pooled_item_errors").replace(model.errors())
