@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pickcast.dates import as_date
+from pickcast.columns import TIER_SERIES
+from pickcast.dates import DateRange, as_date
+from pickcast.models.tuning import Grid, parameter_grid
+from pickcast.plans.presets import TUNING_GRID
 from pickcast.plans.schedule import DEFAULT_JOBS, JOBS, scheduled_run
 from pickcast.sources.database import Database
+from pickcast.sources.inputs import Subset
 from pickcast.workspace import start_session
 
 log = logging.getLogger("pickcast")
@@ -29,7 +33,19 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--mirror", metavar="FILE", type=_database, help="a database that gets the forecasts too")
     parser.add_argument("--run-date", type=as_date, default=date.today(), help="yyyy-MM-dd (default: today)")
     parser.add_argument("--jobs", nargs="+", choices=list(JOBS), default=DEFAULT_JOBS, help="default: daily hourly")
-    return parser.parse_args(arguments)
+    series = parser.add_argument_group("series", "By default, a job runs for all of them.")
+    series.add_argument("--warehouses", nargs="+", type=int, metavar="ID")
+    series.add_argument("--items", nargs="+", type=int, metavar="ID")
+    series.add_argument("--tiers", nargs="+", metavar="PATTERN", default=TIER_SERIES, help="tiers, LIKE patterns or ALL")
+    models = parser.add_argument_group("tier and item jobs", "A range is two dates, both included: FIRST..LAST")
+    models.add_argument("--history", type=_date_range, metavar="RANGE", help="default: all before the run date")
+    models.add_argument("--horizon", type=_date_range, metavar="RANGE", help="default: the month's rest, or 16 weeks")
+    models.add_argument("--grid", type=_grid, metavar="JSON", default=TUNING_GRID, help="lists of values by setting")
+    options = parser.parse_args(arguments)
+    chosen = {name: vars(options).pop(name) for name in ("warehouses", "items")}
+    if any(chosen.values()):
+        options.source = Subset(options.source, **chosen)
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,6 +63,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(any(summary.bad_forecasts for summary in summaries))
 
 
+def _date_range(text: str) -> DateRange:
+    first, _, last = text.partition("..")
+    try:
+        return DateRange(first, last)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _grid(text: str) -> Grid:
+    try:
+        return parameter_grid(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _database(path: str) -> Database:
     try:
         return Database(json.loads(Path(path).read_text()))

@@ -7,7 +7,7 @@ most one row per calendar day or operating hour, so its size is bounded however
 
 import logging
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark import cloudpickle
@@ -20,8 +20,10 @@ from pickcast.columns import CALENDAR_FEATURES
 from pickcast.functions.errors import forecast_errors
 from pickcast.models import settings, tasks, trees
 from pickcast.models.settings import Boosting
-from pickcast.models.tasks import RESULTS, FitTask
-from pickcast.workspace import checkpointed
+from pickcast.models.tasks import RESULTS, SHARED_SETTINGS, FitTask, Layout
+from pickcast.operators.workdays import calendar_features, join_calendar
+from pickcast.sources.schemas import DATE, INT, schema_of
+from pickcast.workspace import checkpointed, release
 
 # The task code travels with the job, so executors need NumPy and PyArrow but not this package.
 for _module in (settings, tasks, trees):
@@ -32,25 +34,44 @@ _MODELS_PER_TASK = 128
 _MOST_TASKS = 32_768
 
 
+@dataclass(frozen=True)
+class PackedSeries:
+    """One row per series, with its keys, ``history_rows`` and ``history``. ``stored`` is the checkpoint behind them."""
+
+    rows: DataFrame
+    stored: DataFrame
+    keys: tuple[str, ...]
+    count: int
+    layout: Layout
+    calendar: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Fits:
     """Fitted models, one row each: their keys, ``best_round``, ``rounds_run``, ``holdout_rmse`` and what was kept."""
 
     models: DataFrame
-    keys: tuple[str, ...]
-    label: str
-    count: int
+    series: PackedSeries
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.series.keys
 
     def checkpointed(self) -> "Fits":
-        """Run the fits now, so that several outputs can be drawn from them."""
-        return replace(self, models=checkpointed(self.models))
+        """Run the fits now, so that several outputs can be drawn from them, and free the packed series."""
+        fitted = replace(self, models=checkpointed(self.models))
+        release(self.series.stored)
+        return fitted
 
     def history(self) -> DataFrame:
-        """Every history row. Those that were held out have a ``forecast`` and its errors."""
-        is_holdout = ~F.col("is_train")
-        scored = {"is_holdout": is_holdout, "forecast": F.when(is_holdout, F.col("forecast"))}
-        rows = unfold(self.models, "history", self.keys).withColumns(scored).drop("point_id", "is_train")
-        return rows.withColumns(forecast_errors(actual=self.label))
+        """Every history row that was kept, with its features. Held-out ones have a ``forecast`` and its errors."""
+        layout, is_holdout = self.series.layout, ~F.col("is_train")
+        rows = unfold(self.models, "history", self.keys)
+        if self.series.calendar is not None:
+            rows = join_calendar(rows, self.series.calendar)
+        scored = F.when(is_holdout, F.col("forecast")).alias("forecast"), is_holdout.alias("is_holdout")
+        rows = rows.select(*self.keys, "work_date", *layout.features, layout.label, *scored)
+        return rows.withColumns(forecast_errors(actual=layout.label))
 
     def holdout_report(self) -> DataFrame:
         """The holdout rows with their features, actual, forecast and errors."""
@@ -71,33 +92,47 @@ def fit_per_series(
     keys: Sequence[str],
     boosting: Boosting,
     *,
+    calendar: DataFrame | None = None,
     horizon: DataFrame | None = None,
     features: Sequence[str] = CALENDAR_FEATURES,
     label: str = "line_count",
     keep: Collection[str] = ("history",),
-    candidates: Sequence[Mapping[str, float]] = (),
 ) -> Fits:
     """Fit an independent model to each group of ``keys`` and score its holdout and the horizon.
 
     ``split`` has one row per series and time step, with ``work_date``, the label, ``is_train`` and the features, which
-    are integers with few distinct values; null counts as 0. ``horizon`` has the date and features of the steps to
-    predict, the same for all series. ``keep`` chooses among "history", "curve" and "trees". Key columns named like
-    a tunable setting override ``boosting``, and so do ``candidates``: every series is then fitted once for each.
+    are integers with few distinct values; null counts as 0. If a ``calendar`` is given, it must have all those dates,
+    and the calendar features come from there: each task then gets them once, instead of with every row. ``horizon`` has
+    the date and features of the steps to predict, the same for all series. ``keep`` chooses among "history" or only its
+    "holdout", "curve" and "trees". Key columns named like a tunable setting override ``boosting``.
     """
-    step = list(dict.fromkeys(["work_date", *features]))
-    row = F.struct(*step, label, "is_train", F.xxhash64(*map(F.zeroifnull, features)).alias("point_id"))
-    history = F.sort_array(F.collect_list(row))
+    return fit_packed(pack_series(split, keys, calendar, features, label), boosting, horizon, keep)
+
+
+def pack_series(
+    split: DataFrame,
+    keys: Sequence[str],
+    calendar: DataFrame | None = None,
+    features: Sequence[str] = CALENDAR_FEATURES,
+    label: str = "line_count",
+    roles: Sequence[str] = ("is_train",),
+) -> PackedSeries:
+    """Gather the time steps of each series into one row, in time order, with their label and ``roles``."""
+    days = None if calendar is None else calendar_features(calendar).toArrow().sort_by("work_date")
+    own_features = [name for name in features if days is None or name not in days.schema.names]
+    history = F.sort_array(F.collect_list(F.struct("work_date", *own_features, label, *roles)))
     series = checkpointed(split.groupBy(*keys).agg(F.count("*").alias("history_rows"), history.alias("history")))
-    count = series.count() * (len(candidates) or 1)
-    if candidates:
-        series, keys = series.select("*", F.inline(_as_array(candidates))), (*keys, *candidates[0])
+    return PackedSeries(series, series, tuple(keys), series.count(), Layout(tuple(features), label, days), calendar)
+
 
-    no_rows = F.array().cast(ArrayType(split.select(step).schema))
-    future = no_rows if horizon is None else as_one_value(horizon.select(step))
-    work = _spread(series, keys, count).withColumn("horizon", future)
-    task = FitTask(boosting, tuple(features), label, frozenset(keep))
-    models = work.mapInArrow(task.run, StructType([*work.schema, *from_arrow_schema(RESULTS)]))
-    return Fits(models, tuple(keys), label, count)
+def fit_packed(series: PackedSeries, boosting: Boosting, horizon: DataFrame | None, keep: Collection[str]) -> Fits:
+    """The second half of ``fit_per_series``."""
+    step = dict.fromkeys(series.layout.features, INT)
+    no_rows = F.array().cast(ArrayType(schema_of(work_date=DATE, **step)))
+    future = no_rows if horizon is None else as_one_value(horizon.select("work_date", *step))
+    work = spread_fits(series.rows, series.keys, series.count).withColumn("horizon", future)
+    task = FitTask(boosting, series.layout, frozenset(keep))
+    return Fits(work.mapInArrow(task.run, StructType([*work.schema, *from_arrow_schema(RESULTS)])), series)
 
 
 def as_one_value(horizon: DataFrame) -> Column:
@@ -111,20 +146,16 @@ def unfold(models: DataFrame, rows: str, carried: Sequence[str]) -> DataFrame:
     return models.select(*carried, F.inline(pairs)).select(*carried, "row.*", "forecast")
 
 
-def _spread(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Deal the models evenly into whole waves of short tasks, those of equal settings side by side.
+def spread_fits(series: DataFrame, keys: Sequence[str], count: int, models_per_row: int = 1) -> DataFrame:
+    """Deal ``count`` rows evenly into whole waves of short tasks, those of equal settings side by side.
 
     Sizing tasks by bytes, as Spark would, puts hours of fitting into one small partition.
     """
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    task_count = max(1, min(count, _MOST_TASKS, cores * math.ceil(count / (cores * _MODELS_PER_TASK))))
-    log.info("fitting %d models by %s in %d tasks", count, ", ".join(keys), task_count)
-    costly_first = [F.desc(name) for name in ("max_depth", "column_fraction", "learning_rate") if name in keys]
+    cores, models = series.sparkSession.sparkContext.defaultParallelism, count * models_per_row
+    task_count = max(1, min(count, _MOST_TASKS, cores * math.ceil(models / (cores * _MODELS_PER_TASK))))
+    log.info("fitting %d models by %s in %d tasks", models, ", ".join(keys), task_count)
+    costly_first = [F.desc(name) for name in SHARED_SETTINGS if name in series.columns]
     if costly_first:
         dealt = series.repartitionByRange(task_count, *costly_first, F.xxhash64(*keys))
         return dealt.sortWithinPartitions(costly_first)
     return series.repartition(task_count)
-
-
-def _as_array(candidates: Sequence[Mapping[str, float]]) -> Column:
-    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in each.items())) for each in candidates))

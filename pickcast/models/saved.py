@@ -20,9 +20,11 @@ def fit_models(
     boosting: Boosting,
     features: Sequence[str] = CALENDAR_FEATURES,
     label: str = "line_count",
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """One storable row per series: its trees, the order of their features, and the size and end of its history."""
-    fits = fit_per_series(split, keys, boosting, features=features, label=label, keep=("history", "trees"))
+    keep = ("history", "trees")
+    fits = fit_per_series(split, keys, boosting, calendar=calendar, features=features, label=label, keep=keep)
     return fits.models.select(
         *keys,
         "history_rows",

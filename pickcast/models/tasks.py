@@ -1,8 +1,8 @@
-"""What the tasks that fit and score do with their Arrow batches, in which every row is one model."""
+"""What the tasks that fit and score do with their Arrow batches, in which every row is one series."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,11 @@ import pyarrow as pa
 from pickcast.models.settings import Boosting
 from pickcast.models.trees import HOLDOUT, HORIZON, TRAIN, Forest, Rows, boost
 
-# Settings that a row may bring as columns, overriding those of the job.
+# The settings that every grid has, and all that a row may bring as columns, overriding those of the job.
 TUNABLE = ("learning_rate", "max_depth", "column_fraction")
+OVERRIDABLE = (*TUNABLE, "max_rounds", "min_gain", "min_child_weight", "seed")
+# Only models that agree in these are boosted together.
+SHARED_SETTINGS = OVERRIDABLE[1:]
 MODEL_COLUMNS = ("features", "is_logistic", "start", "trees")
 # Models are boosted together until they hold this many history rows; more would fall out of the processor's cache.
 # With early stopping twice as many start, since most of them drop out long before the last.
@@ -35,59 +38,135 @@ RESULTS = pa.schema(
 
 
 @dataclass(frozen=True)
-class FitTask:
-    """Appends ``RESULTS`` to each row. ``keep`` names which of history, curve and trees are not left empty."""
+class Layout:
+    """Where a task finds the label and the features: in a history row, or by its date in the sorted ``calendar``."""
 
-    settings: Boosting
     features: tuple[str, ...]
     label: str
+    calendar: pa.Table | None
+
+    def points(self, history: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct feature rows, and which of them each history row has."""
+        own = [name for name in self.features if name in history.type.names]
+        days = history.field("work_date").cast(pa.int32()).to_numpy()
+        point = np.zeros(len(days), np.int64)
+        for values in (days, *(history.field(name).fill_null(0).to_numpy() for name in own)):
+            pairs = point * (int(values.max()) - int(values.min()) + 1) + values
+            _, first, point = np.unique(pairs, return_index=True, return_inverse=True)
+        columns = {name: history.field(name).take(first) for name in own}
+        if looked_up := set(self.features) - set(own):
+            rows = self.calendar["work_date"].cast(pa.int32()).to_numpy().searchsorted(days[first])
+            columns |= {name: self.calendar[name].take(rows) for name in looked_up}
+        return np.column_stack([columns[name].fill_null(0).to_numpy() for name in self.features]), point
+
+    def labels(self, history: pa.StructArray) -> np.ndarray:
+        """The label of each history row."""
+        labels = history.field(self.label).to_numpy(zero_copy_only=False).astype(float)
+        if not np.isfinite(labels).all():
+            raise ValueError(f"every {self.label} must be a finite number")
+        return labels
+
+
+@dataclass(frozen=True)
+class FitTask:
+    """Appends ``RESULTS`` to each row. ``keep`` names which of history, curve and trees are not left empty.
+
+    With "holdout" in place of "history", only the held-out rows of the history are kept.
+    """
+
+    settings: Boosting
+    layout: Layout
     keep: frozenset[str]
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Once glibc has freed a block this large, it reuses memory instead of returning it to the system after every
-        # NumPy call. That saves a quarter of the fitting time.
-        np.empty(30_000_000, np.uint8)
         for batch in batches:
-            for models, settings in self._chunks(batch):
+            for models, settings in _chunks(batch, batch["history"].value_lengths().to_numpy(), self.settings):
                 yield self._with_results(models, settings)
 
-    def _chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Boosting]]:
-        tuned = batch.select([name for name in TUNABLE if name in batch.schema.names]).to_pylist()
-        lengths = batch["history"].value_lengths().to_numpy()
-        together = _ROWS_TOGETHER * (2 if self.settings.patience else 1)
-        for overrides, alike in groupby(range(len(batch)), key=tuned.__getitem__):
-            models = np.array(list(alike))
-            pieces = min(len(models), 1 + lengths[models].sum() // together)
-            for piece in np.array_split(models, pieces):
-                yield batch.slice(piece[0], len(piece)), replace(self.settings, **overrides)
-
     def _with_results(self, models: pa.RecordBatch, settings: Boosting) -> pa.RecordBatch:
-        lengths = models["history"].value_lengths().to_numpy()
-        fit = boost(*self._points_and_rows(models, lengths), settings, self.keep)
-        *on_history, on_horizon = np.split(fit.forecast, lengths.cumsum())
-        if "history" not in self.keep:
-            index, on_history = models.schema.get_field_index("history"), [[]] * len(models)
-            models = models.set_column(index, models.field(index), pa.array(on_history, models["history"].type))
-        results = dict(fit._asdict(), history_forecast=on_history, horizon_forecast=np.split(on_horizon, len(models)))
+        history, (points, rows) = models["history"].flatten(), self._points_and_rows(models)
+        rates = models["learning_rate"].to_numpy() if "learning_rate" in models.schema.names else None
+        fit = boost(points, rows, settings, self.keep, rates)
+        roles = (TRAIN, HOLDOUT) if "history" in self.keep else (HOLDOUT,) if "holdout" in self.keep else ()
+        kept = np.flatnonzero(np.isin(rows.role, roles))
+        bounds = rows.model[kept].searchsorted(np.arange(len(models) + 1))
+        index = models.schema.get_field_index("history")
+        kept_rows = pa.ListArray.from_arrays(bounds, history.take(kept), models["history"].type)
+        models = models.set_column(index, models.field(index), kept_rows)
+        results = fit._asdict() | {
+            "history_forecast": np.split(fit.forecast[kept], bounds[1:-1]),
+            "horizon_forecast": np.split(fit.forecast[len(history) :], len(models)),
+        }
         for field in RESULTS:
             models = models.append_column(field, pa.array(results[field.name], field.type, from_pandas=True))
         return models
 
-    def _points_and_rows(self, models: pa.RecordBatch, lengths: np.ndarray) -> tuple[np.ndarray, Rows]:
+    def _points_and_rows(self, models: pa.RecordBatch) -> tuple[np.ndarray, Rows]:
         """The distinct feature rows, and all models' history rows followed by their horizon rows."""
-        history, horizon, numbers = models["history"].flatten(), models["horizon"][0].values, np.arange(len(models))
-        _, first, point = np.unique(history.field("point_id").to_numpy(), return_index=True, return_inverse=True)
-        label = history.field(self.label).to_numpy(zero_copy_only=False).astype(float)
-        if not np.isfinite(label).all():
-            raise ValueError(f"every {self.label} must be a finite number")
+        history, horizon = models["history"].flatten(), models["horizon"][0].values
+        points, point = self.layout.points(history)
         role = np.where(history.field("is_train").to_numpy(zero_copy_only=False), TRAIN, HOLDOUT)
-        known = Rows(numbers.repeat(lengths), point, label, role)
+        owner = np.arange(len(models)).repeat(models["history"].value_lengths())
+        known = Rows(owner, point, self.layout.labels(history), role)
         model, step = np.indices((len(models), len(horizon))).reshape(2, -1)
-        future = Rows(model, len(first) + step, np.zeros(len(step)), np.full(len(step), HORIZON))
-        points = np.vstack([_matrix(history.take(first), self.features), _matrix(horizon, self.features)])
+        future = Rows(model, len(points) + step, np.zeros(len(step)), np.full(len(step), HORIZON))
+        points = np.vstack([points, _matrix(horizon, self.layout.features)])
         return points, Rows(*map(np.concatenate, zip(known, future, strict=True)))
 
 
+@dataclass(frozen=True)
+class CrossValidationTask:
+    """Replaces each row's history, whose rows have a ``fold_no``, with a ``cv_rmse`` for each of its ``rates``.
+
+    The history is multiplied by folds and rates only here, in memory. A series that leaves a fold empty has no scores.
+    """
+
+    settings: Boosting
+    layout: Layout
+    folds: int
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, rates = (batch[name].value_lengths().to_numpy() for name in ("history", "rates"))
+            for series, settings in _chunks(batch, lengths * rates * self.folds, self.settings):
+                scores = pa.array(self._scores(series, settings), _NUMBERS)
+                yield series.drop_columns(["history"]).append_column("cv_rmse", scores)
+
+    def _scores(self, series: pa.RecordBatch, settings: Boosting) -> list[list[float]]:
+        history, scores = series["history"].flatten(), [[] for _ in range(len(series))]
+        fold_no, ends = history.field("fold_no").to_numpy(), np.cumsum(series["history"].value_lengths())
+        trials = [
+            (number, rows, rate, fold)
+            for number, rows in enumerate(np.split(np.arange(len(history)), ends[:-1]))
+            if len(np.unique(fold_no[rows])) == self.folds
+            for rate, fold in product(series["rates"][number].as_py(), range(1, self.folds + 1))
+        ]
+        if not trials:
+            return scores
+        numbers, own_rows, rates, held_fold = zip(*trials, strict=True)
+        model, rows = np.arange(len(trials)).repeat(list(map(len, own_rows))), np.concatenate(own_rows)
+        points, point = self.layout.points(history)
+        role = np.where(fold_no[rows] == np.array(held_fold)[model], HOLDOUT, TRAIN)
+        trial_rows = Rows(model, point[rows], self.layout.labels(history)[rows], role)
+        errors = boost(points, trial_rows, settings, rates=np.array(rates)).holdout_rmse.reshape(-1, self.folds)
+        for number, total in zip(numbers[:: self.folds], np.sort(errors).cumsum(axis=1)[:, -1], strict=True):
+            scores[number].append(total / self.folds)
+        return scores
+
+
+def _chunks(batch: pa.RecordBatch, sizes: np.ndarray, settings: Boosting) -> Iterator[tuple[pa.RecordBatch, Boosting]]:
+    """Runs of rows to be boosted together, given the number of model rows that each makes, with their settings."""
+    # Once glibc has freed a block this large, it reuses memory instead of returning it to the system after every
+    # NumPy call. That saves a quarter of the fitting time.
+    np.empty(30_000_000, np.uint8)
+    shared = batch.select([name for name in SHARED_SETTINGS if name in batch.schema.names]).to_pylist()
+    together = _ROWS_TOGETHER * (2 if settings.patience else 1)
+    for overrides, alike in groupby(range(len(batch)), key=shared.__getitem__):
+        rows = np.array(list(alike))
+        for piece in np.array_split(rows, min(len(rows), 1 + sizes[rows].sum() // together)):
+            yield batch.slice(piece[0], len(piece)), replace(settings, **overrides)
+
+
 def score_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``MODEL_COLUMNS`` with its ``horizon_forecast``."""
     for batch in batches:

@@ -130,15 +130,21 @@ class _Live:
         return np.sqrt(squares / np.where(self.holdout_rows, self.holdout_rows, np.nan))
 
 
-def boost(points: np.ndarray, rows: Rows, settings: Boosting, keep: Collection[str] = ()) -> Fit:
-    """Fit the models, numbered from 0, and predict all their rows. ``keep`` may name "curve" and "trees"."""
+def boost(
+    points: np.ndarray, rows: Rows, settings: Boosting, keep: Collection[str] = (), rates: np.ndarray | None = None
+) -> Fit:
+    """Fit the models, numbered from 0, and predict all their rows. ``keep`` may name "curve" and "trees".
+
+    ``rates`` gives each model a learning rate of its own.
+    """
     live = _Live(rows, np.lexsort((rows.label, rows.point, rows.model, rows.role)), settings)
     fit = Fit.begin(_start(live, settings), len(rows.model))
+    rates = np.full(len(live.models), settings.learning_rate) if rates is None else rates
     margin, best_margin = fit.start[live.owner], fit.start[live.owner]
     predicted = _prediction(margin[live.labelled], settings.is_logistic)
     for round_no, tests in enumerate(_tests_by_round(points, settings), start=1):
         live.split_by(tests)
-        leaf, values, chosen = _grow(live, predicted[live.train], settings)
+        leaf, values, chosen = _grow(live, predicted[live.train], settings, rates[live.models])
         margin += _gather(values, leaf)
         predicted = _prediction(margin[live.labelled], settings.is_logistic)
         if "trees" in keep:
@@ -184,7 +190,7 @@ def _judge(fit: Fit, live: _Live, predicted: np.ndarray, round_no: int, settings
     return gained, waited < (settings.patience if round_no < settings.max_rounds else 0)
 
 
-def _grow(live: _Live, predicted: np.ndarray, settings: Boosting) -> tuple:
+def _grow(live: _Live, predicted: np.ndarray, settings: Boosting, rates: np.ndarray) -> tuple:
     """Grow one tree per model; return each row's leaf, and per model the leaf values and the tests of each level.
 
     A level's nodes are numbered across all models, and node i has the children 2i and 2i + 1 on the next level.
@@ -218,7 +224,7 @@ def _grow(live: _Live, predicted: np.ndarray, settings: Boosting) -> tuple:
             sums, nodes = sums.take(divisible, axis=0), nodes[divisible]
 
     weight = np.rint(totals) / _full_weight(settings)
-    values = settings.learning_rate * np.bincount(node[live.train], residual, len(totals))
+    values = rates.repeat(len(totals) // len(rates)) * np.bincount(node[live.train], residual, len(totals))
     values *= weight >= settings.min_child_weight
     return node, (values / (weight + settings.leaf_penalty)).reshape(len(unit), -1), chosen
 

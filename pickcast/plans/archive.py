@@ -1,15 +1,30 @@
-"""Load and score the archived holdout reports of earlier runs."""
+"""Load and score the holdout reports of earlier runs: those in the archive, and those that the daily jobs write."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickcast.columns import WAREHOUSE
+from pickcast.columns import CALENDAR_FEATURES, ERRORS, WAREHOUSE
 from pickcast.functions.errors import mae, mape, rmse
-from pickcast.plans.outputs import Outputs
+from pickcast.models.settings import Boosting
+from pickcast.plans.daily import daily_forecast_reruns
+from pickcast.plans.outputs import DAILY_REPORTS, Outputs
+from pickcast.plans.presets import DAILY_MODEL, MISSED_RUNS
 from pickcast.sources.archive import is_report_name, parse_reports, read_report_folder, report_rows, unpack_reports
+from pickcast.sources.csv_files import read_all_reports
 from pickcast.sources.inputs import Source, read_table
+from pickcast.sources.schemas import DATE, DOUBLE, INT, LONG, schema_of
+
+DAILY_REPORT_COLUMNS = schema_of(
+    work_date=DATE,
+    **dict.fromkeys(CALENDAR_FEATURES, INT),
+    line_count=LONG,
+    **dict.fromkeys(("forecast", *ERRORS), DOUBLE),
+    warehouse_id=LONG,
+)
 
 
 def load_report_folder(spark: SparkSession, folder: str, *, output_dir: str | None = None) -> DataFrame:
@@ -36,4 +51,35 @@ def archive_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     runs = rows.groupBy(*WAREHOUSE, "run_date").agg(
         F.count("*").alias("row_count"), rmse().alias("rmse"), mae().alias("mae"), mape().alias("mape")
     )
+    return _with_previous_mape(runs)
+
+
+def report_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The same for the daily runs that have reported into an output folder, from their CSV reports alone."""
+    days, delta = read_all_reports(spark, f"{output_dir}/{DAILY_REPORTS}", DAILY_REPORT_COLUMNS), F.col("delta")
+    runs = days.groupBy(*WAREHOUSE, "run_date").agg(
+        F.count("*").alias("holdout_rows"),
+        F.sqrt(F.avg(delta * delta)).alias("rmse"),
+        F.avg(F.abs(delta)).alias("mae"),
+        F.avg(delta).alias("mean_error"),
+        F.avg("error_rate_abs").alias("mape"),
+    )
+    return _with_previous_mape(runs)
+
+
+def rerun_report_accuracy(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_dates: Sequence[date | str] = MISSED_RUNS,
+    boosting: Boosting = DAILY_MODEL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Catch up on missed daily runs, then follow each warehouse's accuracy through all reports in the output folder."""
+    folder = Outputs(spark, output_dir).folder
+    daily_forecast_reruns(spark, source, run_dates=run_dates, boosting=boosting, output_dir=folder)
+    return report_accuracy(spark, folder)
+
+
+def _with_previous_mape(runs: DataFrame) -> DataFrame:
     return runs.withColumn("previous_mape", F.lag("mape").over(Window.partitionBy(*WAREHOUSE).orderBy("run_date")))

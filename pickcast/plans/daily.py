@@ -17,14 +17,13 @@ from pickcast.operators.filters import filter_date_range, tag_rows
 from pickcast.operators.sampling import stratified_split
 from pickcast.operators.workdays import forecast_horizon, horizon_days
 from pickcast.plans.history import USUAL_CLEANING, Cleaning, Inputs
-from pickcast.plans.outputs import Outputs
+from pickcast.plans.outputs import DAILY_REPORTS, Outputs
 from pickcast.plans.presets import BACKTEST_RUNS, DAILY_MODEL, MISSED_RUNS, REST_OF_YEAR, RUN_DATE, TRACED_MODEL
 from pickcast.sources.csv_files import write_holdout_csv, write_reports
-from pickcast.sources.inputs import Source, read_table
+from pickcast.sources.inputs import Source, read_table, whole
 from pickcast.sources.schemas import DATE, DOUBLE, LONG
 
 _RUN = (*WAREHOUSE, "run_date")
-_REPORTS = "daily_holdout"
 _MODELS = "daily_models"
 
 
@@ -46,12 +45,13 @@ def daily_forecast(
     """
     inputs, outputs = Inputs(spark, source, cleaning), Outputs(spark, output_dir)
     week = horizon_days(inputs.calendar, horizon_bounds(run_date))
-    fits = _fit_warehouses(inputs, run_date, boosting, week).checkpointed()
-    write_holdout_csv(fits.holdout_report(), outputs.path(_REPORTS), WAREHOUSE, run_date)
+    stored = read_table(spark, whole(source), "stored_forecasts") if start_from_stored else None
+    fits = _fit_warehouses(inputs, run_date, boosting, week, keep=("holdout",)).checkpointed()
+    write_holdout_csv(fits.holdout_report(), outputs.path(DAILY_REPORTS), WAREHOUSE, run_date)
     forecasts = fits.forecasts(floor).select(*WAREHOUSE_DAY, "forecast")
     if start_from_stored:
-        outputs.daily_forecasts.start_from(inputs.table("stored_forecasts"))
-    outputs.daily_forecasts.upsert(forecasts)
+        outputs.daily_forecasts.start_from(stored)
+    outputs.daily_forecasts.put(forecasts)
     return forecasts
 
 
@@ -66,7 +66,7 @@ def daily_forecast_reruns(
     """Catch up on missed runs. Each trains on its own past, and where their weeks overlap the latest run wins."""
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     fits = _fit_runs(inputs, run_dates, boosting).checkpointed()
-    write_reports(fits.holdout_report(), outputs.path(_REPORTS), WAREHOUSE)
+    write_reports(fits.holdout_report(), outputs.path(DAILY_REPORTS), WAREHOUSE)
     table = outputs.keyed("daily_forecast_runs", WAREHOUSE_DAY, run_date=DATE, history_rows=LONG, forecast=DOUBLE)
     table.upsert(_week_of_each_run(fits), order_by="run_date")
     return table.read()
@@ -110,7 +110,7 @@ def daily_holdout_report(
 ) -> DataFrame:
     """Every history day with, if it was held out, its forecast and errors. Those days are also written as CSV."""
     fits = _fit_warehouses(Inputs(spark, source), run_date, boosting).checkpointed()
-    write_holdout_csv(fits.holdout_report(), Outputs(spark, output_dir).path(_REPORTS), WAREHOUSE, run_date)
+    write_holdout_csv(fits.holdout_report(), Outputs(spark, output_dir).path(DAILY_REPORTS), WAREHOUSE, run_date)
     return fits.history().select(*WAREHOUSE_DAY, "line_count", "is_holdout", "forecast", *ERRORS)
 
 
@@ -127,8 +127,7 @@ def feature_usage(
     spark: SparkSession, source: Source, *, run_date: date | str = RUN_DATE, boosting: Boosting = DAILY_MODEL
 ) -> DataFrame:
     """Which calendar features each warehouse's model splits on, and so which calendar slips would move its forecast."""
-    models = fit_models(_split(Inputs(spark, source), run_date, boosting.seed), WAREHOUSE, boosting)
-    return split_counts(models, WAREHOUSE)
+    return split_counts(_storable_models(Inputs(spark, source), run_date, boosting), WAREHOUSE)
 
 
 def early_stopping(
@@ -160,8 +159,9 @@ def boosting_rounds(
 ) -> DataFrame:
     """Each warehouse's training error after every round of boosting on its whole history, to watch it converge."""
     inputs = Inputs(spark, source)
-    history = tag_rows(inputs.with_features(inputs.daily_history(run_date)), is_train=True)
-    return fit_per_series(history, WAREHOUSE, boosting, keep=("curve",)).curves().drop("holdout_rmse")
+    history = tag_rows(inputs.daily_history(run_date), is_train=True)
+    fits = fit_per_series(history, WAREHOUSE, boosting, calendar=inputs.calendar, keep=("curve",))
+    return fits.curves().drop("holdout_rmse")
 
 
 def save_daily_models(
@@ -173,7 +173,7 @@ def save_daily_models(
     boosting: Boosting = DAILY_MODEL,
 ) -> DataFrame:
     """Fit the warehouse models and store them, one row each."""
-    models = fit_models(_split(Inputs(spark, source), run_date, boosting.seed), WAREHOUSE, boosting)
+    models = _storable_models(Inputs(spark, source), run_date, boosting)
     return Outputs(spark, output_dir).table(_MODELS).replace(models)
 
 
@@ -199,7 +199,11 @@ def score_saved_models(
 
 
 def _split(inputs: Inputs, run_date: date | str, seed: int) -> DataFrame:
-    return inputs.with_features(stratified_split(inputs.daily_history(run_date), WAREHOUSE, WAREHOUSE_DAY, seed))
+    return stratified_split(inputs.daily_history(run_date), WAREHOUSE, WAREHOUSE_DAY, seed)
+
+
+def _storable_models(inputs: Inputs, run_date: date | str, boosting: Boosting) -> DataFrame:
+    return fit_models(_split(inputs, run_date, boosting.seed), WAREHOUSE, boosting, calendar=inputs.calendar)
 
 
 def _fit_warehouses(
@@ -209,7 +213,8 @@ def _fit_warehouses(
     horizon: DataFrame | None = None,
     keep: Collection[str] = ("history",),
 ) -> Fits:
-    return fit_per_series(_split(inputs, run_date, boosting.seed), WAREHOUSE, boosting, horizon=horizon, keep=keep)
+    split = _split(inputs, run_date, boosting.seed)
+    return fit_per_series(split, WAREHOUSE, boosting, calendar=inputs.calendar, horizon=horizon, keep=keep)
 
 
 def _history_of_each_run(inputs: Inputs, run_dates: Sequence[date | str]) -> DataFrame:
@@ -219,12 +224,12 @@ def _history_of_each_run(inputs: Inputs, run_dates: Sequence[date | str]) -> Dat
 
 
 def _fit_runs(
-    inputs: Inputs, run_dates: Sequence[date | str], boosting: Boosting, keep: Collection[str] = ("history",)
+    inputs: Inputs, run_dates: Sequence[date | str], boosting: Boosting, keep: Collection[str] = ("holdout",)
 ) -> Fits:
     """Fit all runs in one stage. The run date stays out of the random draw, so each equals that run made alone."""
     split = stratified_split(_history_of_each_run(inputs, run_dates), _RUN, WAREHOUSE_DAY, boosting.seed)
     weeks = horizon_days(inputs.calendar, *map(horizon_bounds, run_dates))
-    return fit_per_series(inputs.with_features(split), _RUN, boosting, horizon=weeks, keep=keep)
+    return fit_per_series(split, _RUN, boosting, calendar=inputs.calendar, horizon=weeks, keep=keep)
 
 
 def _week_of_each_run(fits: Fits) -> DataFrame:

@@ -7,13 +7,13 @@ from pickcast.columns import ITEM, ITEM_DAY
 from pickcast.dates import DateRange
 from pickcast.models.per_series import Fits, fit_per_series
 from pickcast.models.settings import Boosting
+from pickcast.operators.sampling import split_within
 from pickcast.operators.workdays import horizon_days
 from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, ITEM_MODEL
-from pickcast.plans.splits import item_class_split
 from pickcast.sources.csv_files import write_forecast_csv, write_holdout_csv
-from pickcast.sources.inputs import Source, read_table
+from pickcast.sources.inputs import Source, Subset
 
 
 def item_demand(
@@ -30,12 +30,12 @@ def item_demand(
     The files are kept per run date, which is the horizon's first day. A file for each of millions of items would
     swamp the file system.
     """
-    days = horizon_days(read_table(spark, source, "work_calendar"), horizon)
-    fits, outputs = _fit_items(spark, source, history, boosting, days).checkpointed(), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
+    fits = _fit_items(inputs, history, boosting, "holdout", horizon_days(inputs.calendar, horizon)).checkpointed()
     holdout = fits.holdout_report().withColumnRenamed("forecast", "probability")
     forecasts = fits.forecasts().select(*ITEM_DAY, F.col("forecast").alias("probability"))
-    write_holdout_csv(holdout, outputs.path("item_holdout"), (), horizon.start)
-    write_forecast_csv(forecasts, outputs.path("item_forecasts"), (), horizon.start)
+    write_holdout_csv(holdout, report_folder(outputs, source, "item_holdout"), (), horizon.start)
+    write_forecast_csv(forecasts, report_folder(outputs, source, "item_forecasts"), (), horizon.start)
     return forecasts
 
 
@@ -43,7 +43,7 @@ def item_holdout_scores(
     spark: SparkSession, source: Source, *, history: DateRange = ITEM_HISTORY, boosting: Boosting = ITEM_MODEL
 ) -> DataFrame:
     """Each item's holdout RMSE beside that of its plain demand rate, to tell whether the calendar helps at all."""
-    models = _fit_items(spark, source, history, boosting).models
+    models = _fit_items(Inputs(spark, source), history, boosting, "history").models
     days = models.select(*ITEM, "holdout_rmse", F.inline("history"))
     items = days.groupBy(*ITEM, "holdout_rmse").agg(
         F.sum("demanded").alias("demand_days"),
@@ -56,8 +56,13 @@ def item_holdout_scores(
     return items.select(*ITEM, "demand_days", "holdout_rows", baseline_rmse, "holdout_rmse")
 
 
+def report_folder(outputs: Outputs, source: Source, name: str) -> str:
+    """Where a run date's files of all items go. A run on chosen series must not replace those, and gets its own."""
+    return outputs.path(f"chosen_{name}" if isinstance(source, Subset) else name)
+
+
 def _fit_items(
-    spark: SparkSession, source: Source, history: DateRange, boosting: Boosting, horizon: DataFrame | None = None
+    inputs: Inputs, history: DateRange, boosting: Boosting, keep: str, horizon: DataFrame | None = None
 ) -> Fits:
-    split = Inputs(spark, source).with_features(item_class_split(spark, source, history=history, seed=boosting.seed))
-    return fit_per_series(split, ITEM, boosting, horizon=horizon, label="demanded")
+    split = split_within(inputs.item_history(history), [*ITEM, "demanded"], ITEM_DAY, boosting.seed)
+    return fit_per_series(split, ITEM, boosting, calendar=inputs.calendar, horizon=horizon, label="demanded", keep=[keep])

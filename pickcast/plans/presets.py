@@ -3,7 +3,7 @@
 A model's seed also draws its holdout. In an ensemble, each member's number does that.
 """
 
-from datetime import date
+from datetime import date, time
 
 from pickcast.dates import DateRange
 from pickcast.models.pooled import PooledBoosting
@@ -15,6 +15,7 @@ MISSED_RUNS = (date(2019, 1, 16), date(2019, 1, 17), RUN_DATE)
 BACKTEST_RUNS = (date(2018, 10, 1), date(2018, 11, 1), date(2018, 12, 3), date(2019, 1, 7))
 REST_OF_YEAR = DateRange(RUN_DATE, date(2019, 12, 31))
 INSPECTED_DAYS = DateRange(date(2018, 5, 1), date(2019, 1, 17))
+NIGHTLY_RUN = time(3)
 FIRST_LOAD_END = date(2019, 1, 11)
 WRITE_BATCH_ENDS = (date(2019, 1, 21), date(2019, 1, 28))
 
@@ -36,7 +37,9 @@ TIER_MODEL = Boosting(learning_rate=0.1, max_depth=8, max_rounds=1000)
 ITEM_MODEL = Boosting(learning_rate=0.001, max_depth=5, loss="logistic", seed=22)
 TRACED_MODEL = Boosting(learning_rate=0.1, max_depth=5, max_rounds=50, patience=None, start=0.5)
 TUNED_MODEL = Boosting(max_rounds=1000, patience=None)
+TUNED_TIER_MODEL = Boosting(max_rounds=1000, patience=None, min_gain=0.0, min_child_weight=1.0)
 TUNING_GRID = parameter_grid(learning_rate=(0.01, 0.05, 0.1), max_depth=(2, 3, 4), column_fraction=(0.5, 1))
 
 POOLED_HOURLY_MODEL = PooledBoosting(learning_rate=0.3, max_depth=5, seed=HOURLY_MODEL.seed)
 POOLED_ITEM_MODEL = PooledBoosting(learning_rate=0.5, max_depth=5, seed=ITEM_MODEL.seed)
+ITEM_VOLUME_MODEL = PooledBoosting(learning_rate=0.3, max_depth=4, min_leaf_cells=10, seed=ITEM_MODEL.seed)

@@ -1,7 +1,7 @@
 """Run the forecast jobs for a date from one entry point."""
 
 import calendar
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -9,54 +9,87 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickcast.columns import EQUIPMENT, ITEM, TIER, WAREHOUSE
+from pickcast.columns import EQUIPMENT, ITEM, TIER, TIER_SERIES, WAREHOUSE
 from pickcast.dates import DateRange, as_date
 from pickcast.functions.scalars import is_finite
+from pickcast.models.tuning import Grid
+from pickcast.operators.workdays import on_calendar
 from pickcast.plans.daily import daily_forecast
 from pickcast.plans.hourly import equipment_holdout, hourly_forecast
+from pickcast.plans.item_volumes import item_volume_forecast
 from pickcast.plans.items import item_demand
 from pickcast.plans.outliers import hourly_outliers
 from pickcast.plans.outputs import Outputs
-from pickcast.plans.presets import RUN_DATE
-from pickcast.plans.tiers import refresh_bands, tier_forecast, tuned_forecast
+from pickcast.plans.presets import RUN_DATE, TUNING_GRID
+from pickcast.plans.refits import refit_changed_warehouses
+from pickcast.plans.tiers import refresh_bands, tier_forecast, tuned_forecast, tuned_tier_forecast
 from pickcast.sources.database import Database
-from pickcast.sources.inputs import Source, check_tables
+from pickcast.sources.inputs import Source, check_tables, is_chosen, read_table, whole
 
-_TIER_HISTORY = timedelta(weeks=3 * 52)
-_ITEM_HISTORY, _ITEM_HORIZON = timedelta(weeks=61), timedelta(weeks=16)
+_ITEM_HORIZON = timedelta(weeks=16)
+_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
-class Job:
-    """A schedulable job: its function, its date arguments for a run date, and what it reads and publishes."""
+class Run:
+    """What a caller asks for. A range that is not given follows from the run date, and cuts no history."""
 
-    run: Callable[..., DataFrame]
-    dates: Callable[[date], dict]
-    reads: tuple[str, ...]
-    series: tuple[str, ...]
-    table: str | None = None
-    value: str = "forecast"
+    spark: SparkSession
+    source: Source
+    run_date: date
+    history: DateRange | None
+    horizon: DateRange | None
+    tiers: Sequence[str]
+    grid: Grid
 
+    def on_the_day(self) -> dict:
+        return {"run_date": self.run_date}
 
-def _on_the_day(run_date: date) -> dict:
-    return {"run_date": run_date}
+    def for_bands(self) -> dict:
+        month_end = self.run_date.replace(day=calendar.monthrange(self.run_date.year, self.run_date.month)[1])
+        return {"horizon": self.horizon or DateRange(self.run_date, month_end)}
 
+    def for_tiers(self) -> dict:
+        return self._with_history(self.for_bands()["horizon"], "work_calendar") | {"tiers": self.tiers}
 
-def _rest_of_month(run_date: date) -> dict:
-    month_end = run_date.replace(day=calendar.monthrange(run_date.year, run_date.month)[1])
-    return {"horizon": DateRange(run_date, month_end)}
+    def for_tuning(self) -> dict:
+        return self._with_history(self.for_bands()["horizon"], "work_calendar") | {"grid": self.grid}
 
+    def for_tier_tuning(self) -> dict:
+        return self.for_tiers() | {"grid": self.grid}
 
-def _tier_dates(run_date: date) -> dict:
-    return {"history": _before(run_date, _TIER_HISTORY), **_rest_of_month(run_date)}
+    def for_items(self) -> dict:
+        """The workdays before the first order line on record are not days without demand."""
+        return self._with_history(self.horizon or DateRange(self.run_date, self.run_date + _ITEM_HORIZON), "item_lines")
 
+    def for_item_volumes(self) -> dict:
+        """The whole months before that of the run date."""
+        if self.history:
+            return {"history": self.history}
+        days = self._all_before(self.run_date.replace(day=1), "item_lines")
+        return {"history": DateRange(days.start.replace(day=1), days.end)}
 
-def _item_dates(run_date: date) -> dict:
-    return {"history": _before(run_date, _ITEM_HISTORY), "horizon": DateRange(run_date, run_date + _ITEM_HORIZON)}
+    def _with_history(self, horizon: DateRange, table: str) -> dict:
+        history = self.history or self._all_before(min(self.run_date, horizon.start), table)
+        return {"history": history, "horizon": horizon}
 
+    def _all_before(self, end: date, table: str) -> DateRange:
+        """From the first workday that the table has for any series."""
+        rows, days = (read_table(self.spark, whole(self.source), name) for name in (table, "work_calendar"))
+        first = on_calendar(rows, days).agg(F.min("work_date")).first()[0]
+        return DateRange(min(first or end, end - _DAY), end - _DAY)
 
-def _before(run_date: date, span: timedelta) -> DateRange:
-    return DateRange(run_date - span, run_date - timedelta(days=1))
+
+@dataclass(frozen=True)
+class Job:
+    """A schedulable job: its function, its arguments for a run, and what it reads and publishes."""
+
+    run: Callable[..., DataFrame]
+    arguments: Callable[[Run], Mapping]
+    reads: tuple[str, ...]
+    series: tuple[str, ...]
+    table: str | None = None
+    value: str = "forecast"
 
 
 def _daily(spark: SparkSession, source: Source, **arguments) -> DataFrame:
@@ -69,19 +102,28 @@ def _equipment(spark: SparkSession, source: Source, **arguments) -> DataFrame:
 
 def _outliers(spark: SparkSession, source: Source, run_date: date, output_dir: str) -> DataFrame:
     outliers = hourly_outliers(spark, source, run_date=run_date)
-    return Outputs(spark, output_dir).table("hourly_outliers").replace(outliers)
+    return Outputs(spark, output_dir).table("hourly_outliers").replace(outliers, within=is_chosen(source, outliers))
+
+
+def _item_volumes(spark: SparkSession, source: Source, history: DateRange, output_dir: str) -> DataFrame:
+    forecasts = item_volume_forecast(spark, source, history=history, output_dir=output_dir)
+    return forecasts.withColumn("work_date", F.lit(history.end + _DAY))
 
 
+_DAILY_INPUTS = ("daily_lines", "excluded_series_days")
 _TIER_INPUTS = ("tier_lines", "excluded_days")
 JOBS = {
-    "daily": Job(_daily, _on_the_day, ("daily_lines", "excluded_series_days"), WAREHOUSE, "daily_forecasts"),
-    "hourly": Job(hourly_forecast, _on_the_day, ("hourly_lines", "excluded_slots"), EQUIPMENT, "hourly_forecasts"),
-    "equipment": Job(_equipment, _on_the_day, ("hourly_lines",), EQUIPMENT),
-    "outliers": Job(_outliers, _on_the_day, ("hourly_lines",), EQUIPMENT, value="line_count"),
-    "tiers": Job(tier_forecast, _tier_dates, _TIER_INPUTS, TIER, "tier_members"),
-    "tuned": Job(tuned_forecast, _tier_dates, _TIER_INPUTS, TIER, "tier_members"),
-    "bands": Job(refresh_bands, _rest_of_month, ("excluded_days",), TIER, "forecast_bands", "mean_forecast"),
-    "items": Job(item_demand, _item_dates, ("item_lines",), ITEM, value="probability"),
+    "daily": Job(_daily, Run.on_the_day, _DAILY_INPUTS, WAREHOUSE, "daily_forecasts"),
+    "refit": Job(refit_changed_warehouses, Run.on_the_day, _DAILY_INPUTS, WAREHOUSE),
+    "hourly": Job(hourly_forecast, Run.on_the_day, ("hourly_lines", "excluded_slots"), EQUIPMENT, "hourly_forecasts"),
+    "equipment": Job(_equipment, Run.on_the_day, ("hourly_lines",), EQUIPMENT),
+    "outliers": Job(_outliers, Run.on_the_day, ("hourly_lines",), EQUIPMENT, value="line_count"),
+    "tiers": Job(tier_forecast, Run.for_tiers, _TIER_INPUTS, TIER, "tier_members"),
+    "tuned": Job(tuned_forecast, Run.for_tuning, _TIER_INPUTS, TIER, "tier_members"),
+    "tuned_tiers": Job(tuned_tier_forecast, Run.for_tier_tuning, _TIER_INPUTS, TIER, "tier_members"),
+    "bands": Job(refresh_bands, Run.for_bands, ("excluded_days",), TIER, "forecast_bands", "mean_forecast"),
+    "items": Job(item_demand, Run.for_items, ("item_lines",), ITEM, value="probability"),
+    "item_volumes": Job(_item_volumes, Run.for_item_volumes, ("item_lines",), (*ITEM, *WAREHOUSE)),
 }
 DEFAULT_JOBS = ("daily", "hourly")
 
@@ -92,11 +134,16 @@ def scheduled_run(
     *,
     run_date: date | str = RUN_DATE,
     jobs: Sequence[str] = DEFAULT_JOBS,
+    history: DateRange | None = None,
+    horizon: DateRange | None = None,
+    tiers: Sequence[str] = TIER_SERIES,
+    grid: Grid = TUNING_GRID,
     output_dir: str | None = None,
     mirror: Database | None = None,
 ) -> DataFrame:
     """Run the named jobs and describe what each has published. Nothing is written before all inputs are checked.
 
+    The tier and item jobs train on ``history``, by default all that precedes the run date, and forecast ``horizon``.
     With a ``mirror``, what a job upserts into one of its tables also goes into that database's table of the same name.
     """
     run_date, jobs = as_date(run_date), list(dict.fromkeys(jobs))
@@ -104,10 +151,11 @@ def scheduled_run(
         raise ValueError(f"cannot run the jobs {jobs}; choose from {list(JOBS)}")
     check_tables(spark, source, sorted({"work_calendar", *(table for name in jobs for table in JOBS[name].reads)}))
 
+    run = Run(spark, source, run_date, history, horizon, tiers, grid)
     outputs, summaries = Outputs(spark, output_dir), []
     for name in jobs:
         job = JOBS[name]
-        result = job.run(spark, source, output_dir=outputs.folder, **job.dates(run_date))
+        result = job.run(spark, source, output_dir=outputs.folder, **job.arguments(run))
         if job.table and mirror:
             mirror.upsert(result, job.table)
         summaries.append(_summary(name, job, outputs.table(job.table).read() if job.table else result))

@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pickcast.cli import main, parse_arguments
-from pickcast.plans.schedule import scheduled_run
+from pickcast.dates import DateRange
+from pickcast.plans.outputs import Outputs
+from pickcast.plans.schedule import Run, scheduled_run
+from pickcast.sources.inputs import Subset
 from tests.planted_tables import planted_tables
-from tests.support import arrow_table, ask, write_inputs
+from tests.support import arrow_table, ask, rows_of, write_inputs
 
 
 def test_the_default_jobs_publish_every_series(spark, odd, tmp_path, capsys):
@@ -37,7 +40,36 @@ def test_the_run_date_defaults_to_today_and_a_database_comes_from_a_file(tmp_pat
     assert (options.run_date, options.source.options) == (date.today(), {"url": "jdbc:derby:memory:unused"})
 
 
-@pytest.mark.parametrize("wrong", [["--jobs", "weekly"], ["--run-date", "2019-06-31"], ["--mirror", "no-such-file"]])
+def test_no_history_is_cut_unless_a_range_is_given(spark, odd):
+    run = Run(spark, Subset(odd, items=[404]), date(2031, 2, 10), None, None, ["BIN"], ())
+    assert run.for_tiers()["history"] == DateRange("2016-10-24", "2031-02-09")
+    assert run.for_items()["history"] == DateRange("2016-10-28", "2031-02-09")
+    assert run.for_item_volumes()["history"] == DateRange("2016-10-01", "2031-01-31")
+
+
+def test_ranges_series_and_grid_come_from_the_command_line(spark, odd, tmp_path):
+    grid = '{"learning_rate": [0.1], "max_depth": [2], "column_fraction": [1], "max_rounds": [3, 9], "min_gain": [0]}'
+    ranges = ["--history", "2019-05-01..2019-06-30", "--horizon", "2019-08-01..2019-08-02"]
+    chosen = ["--warehouses", "2", "--tiers", "flow", "b%", "--grid", grid, *ranges]
+    assert main(["--input", odd, "--output", str(tmp_path), "--jobs", "tuned_tiers", *chosen]) == 0
+    outputs = Outputs(spark, tmp_path)
+    members = outputs.tier_members.read().groupBy("warehouse_id", "tier").count()
+    assert rows_of(members) == [(2, "B%", 12 * 2), (2, "FLOW", 12 * 2)]
+    scores = outputs.table("tier_tuning_scores").read()
+    assert rows_of(scores.selectExpr("max_rounds", "history_rows <= 8").distinct()) == [(3, True), (9, True)]
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [
+        ["--jobs", "weekly"],
+        ["--run-date", "2019-06-31"],
+        ["--mirror", "no-such-file"],
+        ["--history", "2019-02-01..2019-01-01"],
+        ["--horizon", "2019-09-01..2019-09-31"],
+        ["--grid", '{"learning_rate": [0], "max_depth": [2], "column_fraction": [1]}'],
+    ],
+)
 def test_wrong_arguments_end_the_program(wrong):
     with pytest.raises(SystemExit, match="2"):
         main(["--input", "in", "--output", "out", *wrong])

@@ -4,23 +4,39 @@ import csv
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from pickcast.columns import CALENDAR_FEATURES, ERRORS, MEMBER_DAY, SLOT, WAREHOUSE_DAY
-from pickcast.dates import horizon_bounds
+from pickcast.dates import DateRange, horizon_bounds
 from pickcast.functions.errors import rmse
+from pickcast.models.per_series import fit_per_series
 from pickcast.models.pooled import PooledBoosting, fit_regressor
+from pickcast.models.settings import Boosting
 from pickcast.models.tuning import parameter_grid
-from pickcast.plans import daily, hourly, items, pooled, tiers
+from pickcast.plans import archive, daily, hourly, items, pooled, refits, tiers
 from pickcast.plans.history import Cleaning
+from pickcast.plans.item_volumes import item_volume_forecast
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_MODEL, TRACED_MODEL, TUNED_MODEL, TUNING_GRID
 from pickcast.plans.splits import daily_split, item_class_split, tuning_folds
+from pickcast.sources.inputs import Subset, read_table
 from tests import slow_trees
 from tests.planted_tables import DAILY_ITEM, NEW_WAREHOUSE, ONE_OFF_ITEM, PEAK_HOUR, TUESDAY_ITEM, planted_tables
-from tests.support import LOADED, ask, assert_close, calendar_rows, day, frame, rows_of, weekdays, write_inputs
+from tests.support import (
+    LOADED,
+    ask,
+    assert_close,
+    calendar_rows,
+    checkpoints,
+    day,
+    frame,
+    rows_of,
+    weekdays,
+    write_inputs,
+)
 
 FEATURE_LIST = "[" + ", ".join(f"coalesce({name}, 0)" for name in CALENDAR_FEATURES) + "]"
 
@@ -111,6 +127,33 @@ def test_later_reruns_win_and_equal_the_run_made_alone(spark, planted, daily_run
     assert len(list(tmp_path.glob("daily_holdout/run_date=*/warehouse_id=*/*.csv"))) == 3 * 3
 
 
+def test_accuracy_is_followed_through_the_runs_own_reports(spark, planted, tmp_path):
+    runs = archive.rerun_report_accuracy(spark, planted, output_dir=tmp_path)
+    latest = runs.where("run_date = '2019-01-18'").drop("run_date", "previous_mape")
+    assert_close(rows_of(latest), rows_of(daily.daily_holdout_accuracy(spark, planted)))
+    mapes, previous = zip(*(row[-2:] for row in rows_of(runs.where("warehouse_id = 1"))), strict=True)
+    assert len(mapes) == 3 and previous == (None, *mapes[:2])
+
+
+def test_only_changed_warehouses_are_refitted_and_the_end_equals_a_full_run(spark, daily_run, tmp_path):
+    tables, output = planted_tables(), tmp_path / "output"
+    late = {(2, day("2018-12-20")), (2, day("2019-01-17")), (NEW_WAREHOUSE, day("2019-01-16")), (3, day("2019-01-21"))}
+    lines = [(*row[:3], datetime(2019, 1, 18, 3) if row[:2] in late else row[3]) for row in tables["daily_lines"]]
+    folder = write_inputs(tmp_path / "input", **tables | {"daily_lines": lines})
+    table = refits.refit_changed_warehouses(spark, folder, output_dir=output)
+    assert rows_of(table.select(*WAREHOUSE_DAY, "forecast")) == rows_of(daily_run[0])
+    origins = [(1, 795, 0, 1), (2, 795, 2, 2), (3, 795, 0, 1), (NEW_WAREHOUSE, 1, 1, 2)]
+    assert rows_of(table.drop("work_date", "forecast").distinct()) == origins
+    assert report_rows(output, "daily_holdout/*/*") == report_rows(daily_run[1], "daily_holdout/*/*")
+
+    files = set(output.rglob("*"))
+    assert refits.refit_warehouses(spark, folder, output, "2019-01-18") == 0 and set(output.rglob("*")) == files
+    corrected = [(*lines[0][:2], 1, LOADED), *(row for row in lines[1:] if row[0] != 3)]
+    folder = write_inputs(tmp_path / "corrected", **tables | {"daily_lines": corrected})
+    table = refits.refit_changed_warehouses(spark, folder, output_dir=output)
+    assert rows_of(table.select("warehouse_id", "run_no").distinct()) == [(1, 3), (2, 2), (NEW_WAREHOUSE, 2)]
+
+
 def test_holdout_beats_the_weekday_mean(spark, planted):
     report = daily.daily_holdout_report(spark, planted).toArrow()
     split = daily_split(spark, planted).selectExpr(*WAREHOUSE_DAY, "NOT is_train")
@@ -193,6 +236,43 @@ def test_a_short_series_borrows_the_networks_shape_and_the_future_changes_nothin
     assert by_hour[PEAK_HOUR] > 2 * max(by_hour[6], by_hour[16])
 
 
+def test_pooled_series_of_equal_level_keep_their_own_peaks(spark, tmp_path):
+    days, shapes = weekdays("2018-11-01", "2019-01-25"), {1: (400, 70), 2: (1000, 10)}
+    lines = [
+        (number, "TOTE", when, hour, peak if hour == PEAK_HOUR else rest, LOADED)
+        for number, (peak, rest) in shapes.items()
+        for when in days
+        for hour in range(6, 17)
+    ]
+    result = pooled.pooled_regressor(spark, write_inputs(tmp_path, work_calendar=calendar_rows(days), hourly_lines=lines))
+    peaks = rows_of(result.where(F.col("work_hour") == PEAK_HOUR).select("warehouse_id", "forecast"))
+    assert [forecast for _, forecast in peaks] == pytest.approx([400] * 6 + [1000] * 6, rel=0.1)
+
+
+def test_a_pool_of_short_series_has_a_holdout_that_chooses_the_rounds(spark, tmp_path):
+    days = weekdays("2019-01-14", "2019-01-25")
+    lines = [(number, "TOTE", days[number % 4], hour, hour, LOADED) for number in range(200) for hour in (6, 9, 16)]
+    folder = write_inputs(tmp_path / "input", work_calendar=calendar_rows(days), hourly_lines=lines)
+    pooled.pooled_regressor(spark, folder, output_dir=tmp_path)
+    errors = Outputs(spark, tmp_path).table("pooled_hourly_errors").read()
+    assert dict(rows_of(errors.select("role", "row_count"))) == pytest.approx({"holdout": 150, "train": 450}, abs=20)
+
+
+def test_item_volumes_follow_level_and_end_of_life_but_not_the_future(spark, tmp_path):
+    days = weekdays("2016-10-01", "2018-01-31")
+    last_days = {item: days[-1] if item % 2 else days[60 + 6 * item] for item in range(40)}
+    lines = [(item, when, number) for item in last_days for when in days if when <= last_days[item] for number in (1, 2, 2)]
+    lines += [(99, day("2017-12-31"), 1), (None, days[50], 1), (1, days[50], None), *[(0, days[-1], 1)] * 500]
+    folder = write_inputs(tmp_path / "input", item_lines=[(*line, None, LOADED) for line in lines])
+    rows = {row[:2]: row[2:] for row in rows_of(item_volume_forecast(spark, folder, output_dir=tmp_path))}
+    assert len(rows) == 81 == len(report_rows(tmp_path, "item_volume_forecasts/run_date=2018-01-01"))
+    assert rows[1, 2] == (2 * len(weekdays("2016-11-01", "2017-12-31")), 2 * 21, pytest.approx(2 * 23, rel=0.15))
+    assert rows[0, 1][1:] == (0, pytest.approx(0, abs=1)) and rows[99, 1][:2] == (1, 1)
+    assert Outputs(spark, tmp_path).table("item_volume_errors").read().count() == 2
+    with pytest.raises(ValueError, match="whole months"):
+        item_volume_forecast(spark, folder, history=DateRange("2017-01-01", "2017-12-30"))
+
+
 def test_pooled_errors_from_cells_equal_those_of_the_rows(spark):
     draw = random.Random(2)
     rows = [(draw.choice([None, 1, 2, 3]), draw.uniform(1, 9), draw.random() < 0.75) for _ in range(200)]
@@ -299,7 +379,7 @@ def test_a_weak_candidate_wins_only_where_nothing_can_be_scored(spark, tmp_path)
     tables = planted_tables()
     tables["tier_lines"] += [(2, "BIN", day(f"2019-09-1{number}"), 50, LOADED) for number in range(4)]
     folder, grid = write_inputs(tmp_path / "input", **tables), parameter_grid([0.0001, 0.1], [2], [0.5, 1])
-    boosting = replace(TUNED_MODEL, max_rounds=80)
+    boosting, earlier = replace(TUNED_MODEL, max_rounds=80), checkpoints(spark)
     result = tiers.tuned_forecast(spark, folder, members=[1, 2], boosting=boosting, grid=grid, output_dir=tmp_path)
     assert rows_of(result.select("warehouse_id", "learning_rate").distinct()) == [(1, 0.1), (2, 0.0001)]
     assert relative_error(folder, result.toArrow(), "tier_actuals", MEMBER_DAY[:3]) < 0.06
@@ -308,6 +388,29 @@ def test_a_weak_candidate_wins_only_where_nothing_can_be_scored(spark, tmp_path)
     unscored = outputs.table("tuning_scores").read().where("cv_rmse IS NULL")
     assert rows_of(unscored.groupBy("warehouse_id").count()) == [(2, 2 * len(grid))]
     assert len(list(tmp_path.glob("tuned_holdout/run_date=2019-10-01/warehouse_id=1/member_no=*/*.csv"))) == 2
+    assert len(checkpoints(spark) - earlier) == 1
+
+
+def test_a_tier_tuned_alone_gets_the_same_members_and_leaves_the_others(spark, odd, tmp_path):
+    grid, outputs = parameter_grid([0.3], [2], [0.5], max_rounds=[2, 20]), Outputs(spark, tmp_path)
+    settings = {"members": [1, 2], "grid": grid, "output_dir": tmp_path}
+
+    def published() -> list:
+        tables = outputs.tier_members.read().drop("attempt"), outputs.table("tier_tuning_scores").read()
+        return [*map(rows_of, tables), report_rows(tmp_path, "tuned_tier_holdout/*/*/*/*")]
+
+    together, before = rows_of(tiers.tuned_tier_forecast(spark, odd, **settings)), published()
+    alone = tiers.tuned_tier_forecast(spark, Subset(odd, warehouses=[1]), tiers=["bin"], **settings)
+    assert {row[1] for row in together} == {"ALL", "FLOW", "BIN", "PALL"}
+    assert rows_of(alone) == [row for row in together if row[:2] == (1, "BIN")] != []
+    assert published() == before
+
+
+def test_a_seed_column_draws_each_members_own_columns(spark, planted):
+    split = daily_split(spark, Subset(planted, warehouses=[1])).withColumn("seed", F.explode(F.lit([1, 2])))
+    boosting, calendar = Boosting(max_rounds=5, column_fraction=0.5), read_table(spark, planted, "work_calendar")
+    errors = rows_of(fit_per_series(split, ["seed"], boosting, calendar=calendar).models.select("holdout_rmse"))
+    assert len(set(errors)) == 2
 
 
 @pytest.mark.parametrize("job", [items.item_demand, pooled.pooled_item_classifier])

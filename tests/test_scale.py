@@ -2,7 +2,6 @@
 
 import random
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,11 +12,24 @@ from pickcast import workspace
 from pickcast.columns import WAREHOUSE
 from pickcast.models.per_series import fit_per_series
 from pickcast.models.settings import Boosting
+from pickcast.operators.filters import filter_dates_of
 from pickcast.plans import accuracy, daily, outliers, quality, splits, training_sets, volumes
 from pickcast.plans.history import Inputs
-from pickcast.workspace import checkpointed, shared_folder
+from pickcast.sources.inputs import Subset, read_table
+from pickcast.workspace import checkpointed, release, shared_folder
 from tests.planted_tables import planted_tables
-from tests.support import LOADED, arrow_table, assert_matches_definition, plan_of, rows_of, weekdays, write_inputs
+from tests.support import (
+    LOADED,
+    arrow_table,
+    assert_matches_definition,
+    checkpoints,
+    day,
+    frame,
+    plan_of,
+    rows_of,
+    weekdays,
+    write_inputs,
+)
 
 # Shuffles of the history. A job that reads a per-warehouse exclusion list shuffles that list once too.
 SHUFFLES = {
@@ -84,6 +96,15 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample, job, table, pu
     assert pushed in scan and unread not in scan
 
 
+def test_chosen_series_and_a_batchs_dates_reach_the_scan(spark, sample):
+    assert "In(warehouse_id, [2,7])" in plan_of(training_sets.tier_training_set(spark, Subset(sample, warehouses=[2, 7])))
+    assert "EqualTo(item_id,5)" in plan_of(training_sets.item_training_set(spark, Subset(sample, items=[5])))
+    batch = frame(spark, "work_date date", [(day("2018-03-05"),), (day("2018-03-09"),), (day("2099-12-31"),), (None,)])
+    forecasts = filter_dates_of(read_table(spark, sample, "stored_forecasts"), batch)
+    assert "GreaterThanOrEqual(work_date,2018-03-05)" in plan_of(forecasts)
+    assert rows_of(forecasts.select("work_date").distinct()) == [(when,) for when in weekdays("2018-03-05", "2018-03-09")]
+
+
 @pytest.mark.parametrize("job", [training_sets.item_training_set, quality.history_attrition, daily.weekday_baseline])
 def test_a_calendar_over_the_size_limit_is_shuffled(without_broadcasts, odd, monkeypatch, job):
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 100)
@@ -136,12 +157,12 @@ def test_fit_tasks_that_fail_once_give_the_same_models(spark, planted):
     assert rows_of(checkpointed(scored.mapInArrow(fail_on_first_attempt, scored.schema))) == rows_of(scored)
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
-    configured = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(configured.glob("*/rdd-*"))
-    checkpointed(spark.range(3))
-    assert shared_folder(spark) == str(configured)
-    assert len(set(configured.glob("*/rdd-*")) - before) == 1
+def test_checkpoints_go_to_the_configured_folder_until_they_are_released(spark):
+    before, stored = checkpoints(spark), checkpointed(spark.range(3))
+    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert len(checkpoints(spark) - before) == 1
+    release(stored)
+    assert checkpoints(spark) == before
 
 
 def test_a_cluster_must_name_its_shared_folder():
