@@ -1,9 +1,10 @@
 """The Spark session, and where intermediate rows are kept: on which tasks, in memory, or in the shared folder."""
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ _BYTES_WORTH_A_PARTITION = 1 << 19
 # Spark takes a table that it cannot measure for one of exabytes.
 _UNKNOWN_BYTES = 1 << 56
 _own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_setting_locks: dict[str, AbstractContextManager] = {}
 
 
 def start_session(name: str = "pickcast") -> SparkSession:
@@ -115,13 +117,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
-    """Change a tuning setting for one call, and leave the caller's session as it was."""
-    usual = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
+    """Change a tuning setting for one call, and leave the caller's session as it was, whatever other threads do."""
+    with _setting_locks.setdefault(name, threading.RLock()):
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
