@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pickcast.llm.batches import map_groups, runs
 from pickcast.llm.rows import crowds_of, repeat_rows, row_key, with_running_total, with_scatter_hash
-from pickcast.workspace import checkpointed, release
+from pickcast.workspace import broadcast_if_few, checkpointed, release
 
 # A weight per source, or weights that repeat over the sources in code point order with the null source last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -44,7 +44,7 @@ def plan_mix(
     sized = checkpointed(docs.select("doc_id", "source", size.alias("size"), row_key(docs).alias("row_key")))
     targets = _source_targets(sized, weights, share, max_copies).withColumnRenamed("source", "listed_source")
     rows = with_scatter_hash(sized, "row_key", "scatter", seed, crowds_of(sized, "row_key", fan_in))
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("listed_source")))
+    rows = rows.join(broadcast_if_few(targets), F.col("source").eqNullSafe(F.col("listed_source")))
 
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     leaf = F.pmod("scatter", F.ceil(F.col("documents") / fan_in))
@@ -58,7 +58,7 @@ def plan_mix(
 def _source_targets(sized: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit take what the others cannot."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = with_running_total(sources, [F.asc_nulls_last("source")], F.lit(1), "source_no")
+    sources = checkpointed(with_running_total(sources, [F.asc_nulls_last("source")], F.lit(1), "source_no"))
     weight, limit, level = _weight(weights), F.col("source_size") * max_copies, 0.0
     while True:
         full = weight * level >= limit
