@@ -15,7 +15,7 @@ from pickcast.workspace import checkpointed, release
 
 
 class Rule(NamedTuple):
-    """A kind of candidate: a value of at least ``least`` characters that follows a lead-in. Neither pattern captures."""
+    """A kind of candidate: a value of ``least`` or more characters after a lead-in. Neither pattern captures."""
 
     kind: str
     lead: str

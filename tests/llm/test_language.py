@@ -22,7 +22,7 @@ def speech(language: str, words: int, seed: int = 0) -> str:
 
 def labelled(ids: range) -> list[Doc]:
     languages = ["forward"] * 14 + ["backward"] * 5 + ["rare"]
-    return [Doc(number, speech(languages[number % 20], 2 + number % 97, number), languages[number % 20]) for number in ids]
+    return [Doc(no, speech(languages[no % 20], 2 + no % 97, no), languages[no % 20]) for no in ids]
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def slow_neighbours(vectors: np.ndarray, query_ids: range, k: int) -> list[tuple
 def assert_nearly_exact(found: list[tuple], vectors: np.ndarray, expected: list[tuple]) -> None:
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(score == pytest.approx(vectors[one].astype(float) @ vectors[other], 1e-12) for one, _, other, score in found)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(vectors[query_id].astype(float) @ vectors[vec_id], rel=1e-12)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.9 * len(expected)
 
 

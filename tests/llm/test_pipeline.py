@@ -20,7 +20,8 @@ def run_on(spark, docs, folder):
 
 def test_every_stages_decisions_take_effect(spark, tmp_path):
     alphabets = {"en": "abcdefghijklmnop", "el": "αβγδεζηθ"}
-    clean = [Doc(no, prose(400, 100 + no, alphabets[lang]), lang, f"site{no % 3}") for no, lang in enumerate(["en", "el"] * 20)]
+    languages = enumerate(["en", "el"] * 20)
+    clean = [Doc(no, prose(400, 100 + no, alphabets[lang]), lang, f"site{no % 3}") for no, lang in languages]
     # The password is made up for the test.
     leak = Doc(50, f"{prose(100, 50)} password=made.up.4.test {prose(100, 51)}", source="site0")
     docs = [*clean, leak, clean[0]._replace(doc_id=51, text=f"{clean[0].text.upper()} abc"), *odd_docs()]
@@ -29,7 +30,8 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     def ids(rows):
         return Counter(row["doc_id"] for row in rows)
 
-    assert set(range(40)) | {50, 51, 9007} <= set(ids(identified)) and not {9001, 9002, 9003, 9004} & set(ids(identified))
+    assert set(range(40)) | {50, 51, 9007} <= set(ids(identified))
+    assert not {9001, 9002, 9003, 9004} & set(ids(identified))
     assert ids(identified) - ids(distinct) == Counter([51, 9005])
     texts = Counter(row["text"].replace("made.up.4.test", "<SECRET>") for row in distinct)
     assert Counter(row["text"] for row in redacted) == texts

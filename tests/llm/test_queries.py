@@ -27,12 +27,16 @@ COLUMNS = {
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
     queries.word_piece_counts: "doc_id bigint, n_words bigint, n_tokens bigint, n_unknown bigint",
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
-    queries.shard_manifest: "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+    queries.shard_manifest: (
+        "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
+    ),
     queries.packing_manifest: (
         "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
         "offset bigint"
     ),
-    queries.secret_report: "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string",
+    queries.secret_report: (
+        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
+    ),
     queries.embedding_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
     queries.repeat_report: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
     queries.language_report: "doc_id bigint, held_out boolean, lang_pred string, score double",

@@ -53,7 +53,8 @@ def test_equal_windows_have_equal_anchors(text, gram):
 
 
 def test_planted_repeats_go_and_everything_else_stays(spark):
-    exact, short, passage, split = prose(99, 10)[:200], prose(99, 11)[:199], prose(150, 12, "aäb🙂c"), prose(99, 13)[:300]
+    exact, short, split = prose(99, 10)[:200], prose(99, 11)[:199], prose(99, 13)[:300]
+    passage = prose(150, 12, "aäb🙂c")
     texts = [
         *(f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", short, short),
         *(f"{prose(70, 20 + number)}é{passage}{'äö'[number % 2]}{prose(70, 30 + number)}" for number in range(3)),

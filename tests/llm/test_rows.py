@@ -37,17 +37,20 @@ def test_a_summary_is_joined_back_with_the_hot_key_split(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
-    rows = session.range(60_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(1))
+    rows = session.range(60_000, numPartitions=6).selectExpr("id", "if(id % 9 = 0, id, 1) AS key")
     joined = rows.join(summary_by(rows, "key", F.min("id").alias("least")), "key")
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
 
 
 def test_groups_arrive_whole_however_the_batches_fall(spark):
+    def count_rows(groups):
+        return groups.group_by("key").aggregate([([], "count_all")])
+
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = session.range(400).select(F.floor(F.sqrt("id")).alias("key"))
-    sizes = map_groups(rows, "key", [], lambda groups: groups.group_by("key").aggregate([([], "count_all")]), "k long, n long")
+    sizes = map_groups(rows, "key", [], count_rows, "key long, rows long")
     assert rows_of(sizes) == sorted(Counter(int(number**0.5) for number in range(400)).items())
 
 

@@ -55,7 +55,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         ("owner1", "site", f"{HEX} {HEX} password=changeme123 {'0' * 32}"),
         ("owner2", "site", f"token={OWN_TOKEN[::-1]} Identifier_without_any_digits"),
     ]
-    rows = frame(spark, "doc_id bigint, account string, project string, text string", [(1, *file) for file in files] * 2)
+    rows = frame(spark, "account string, project string, text string", files * 2).withColumn("doc_id", F.lit(1))
     scanned = find_secrets(rows, Ownership(owner="account", repository="project"))
     found = {row.text: [(one.kind, *one[3:]) for one in row.secrets] for row in scanned.collect()}
     assert [found[files[index][2]] for index in (0, 5, -2, -1)] == [

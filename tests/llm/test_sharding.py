@@ -14,7 +14,8 @@ from tests.support import frame, plan_of, rows_of
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(no, slot) for no in range(shards) for slot in range(counts[no])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == places
     assert max(counts.values()) - min(counts[shard] for shard in range(shards)) <= 1
 
 
@@ -25,7 +26,8 @@ def test_traced_swaps_equal_real_ones(spark):
     lengths = frame(spark, "length int", [(length,) for length in [*range(1, 70), 1000, 4097]])
     draws = F.transform(F.sequence(F.lit(0), F.col("length") - 1), bits)
     always_first = fisher_yates_places(F.col("length"), lambda step: step - 1)
-    for drawn, places, pushed in lengths.select(draws, fisher_yates_places(F.col("length"), bits), always_first).collect():
+    at_random = fisher_yates_places(F.col("length"), bits)
+    for drawn, places, pushed in lengths.select(draws, at_random, always_first).collect():
         deck = list(range(len(drawn)))
         for step, value in enumerate(drawn):
             other = value % (step + 1)

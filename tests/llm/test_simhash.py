@@ -49,7 +49,8 @@ def corpus_with_copies() -> list[Doc]:
         words[number * 40] = f"edit{number}"
         drifting.append(Doc(100 - number, " ".join(words)))
     shouted = Doc(3, prose(50, 8).upper().replace(" ", "\t "))
-    return [*odd_docs(), *drifting, Doc(5, prose(50, 8)), shouted, *(Doc(200 + n, prose(40, 200 + n)) for n in range(20))]
+    unrelated = [Doc(number, prose(40, number)) for number in range(200, 220)]
+    return [*odd_docs(), *drifting, Doc(5, prose(50, 8)), shouted, *unrelated]
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -63,7 +64,9 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_one_row_of_each_group_stays(spark):
     docs = corpus_with_copies()
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, docs))).collect()
-    assert Counter(row.doc_id for row in kept) == Counter({component for *_, component in slow_components(docs)}) + Counter([9005])
+    components = {component for *_, component in slow_components(docs)}
+    # Two different texts have the id 9005, and each is a group of its own.
+    assert Counter(row.doc_id for row in kept) == Counter([*components, 9005])
     assert {row[:4] for row in kept} <= set(docs)
     assert_clashing_columns_kept(kept)
 
@@ -81,7 +84,8 @@ def test_crowded_buckets_lose_no_link_and_list_few(spark, max_distance, tile_siz
 def test_a_long_chain_and_a_hub_become_stars(spark):
     links = [(node + 1, node) for node in range(200)] + [(5000, node) for node in range(1000, 1300)]
     roots = component_roots(frame(spark, "high bigint, low bigint", links))
-    assert rows_of(roots) == [(node, 0) for node in range(1, 201)] + [(node, 1000) for node in [*range(1001, 1300), 5000]]
+    spokes = [(node, 1000) for node in [*range(1001, 1300), 5000]]
+    assert rows_of(roots) == [(node, 0) for node in range(1, 201)] + spokes
 
 
 @given(st.sets(st.integers(0, 63), max_size=4), st.integers(5, 10))
