@@ -36,7 +36,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     series = parser.add_argument_group("series", "By default, a job runs for all of them.")
     series.add_argument("--warehouses", nargs="+", type=int, metavar="ID")
     series.add_argument("--items", nargs="+", type=int, metavar="ID")
-    series.add_argument("--tiers", nargs="+", metavar="PATTERN", default=TIER_SERIES, help="tiers, LIKE patterns or ALL")
+    series.add_argument("--tiers", nargs="+", metavar="PATTERN", default=TIER_SERIES, help="LIKE patterns or ALL")
     models = parser.add_argument_group("tier and item jobs", "A range is two dates, both included: FIRST..LAST")
     models.add_argument("--history", type=_date_range, metavar="RANGE", help="default: all before the run date")
     models.add_argument("--horizon", type=_date_range, metavar="RANGE", help="default: the month's rest, or 16 weeks")

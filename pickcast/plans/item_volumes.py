@@ -84,7 +84,7 @@ def _months_with_their_past(lines: DataFrame, coming_month: Column, seed: int) -
         "last_month_lines": F.lag(volume).over(in_order),
         "age": F.count("*").over(earlier),
         # Three guesses at the month's volume, each from lines per weekday.
-        "level": weekdays * F.try_divide(F.sum(recency * volume).over(earlier), F.sum(recency * weekdays).over(earlier)),
+        "level": weekdays * F.try_divide(*(F.sum(recency * amount).over(earlier) for amount in (volume, weekdays))),
         "latest": weekdays * F.lag(volume / weekdays).over(in_order),
         "usual": weekdays * F.avg(volume / weekdays).over(earlier),
     }

@@ -65,4 +65,6 @@ def _fit_items(
     inputs: Inputs, history: DateRange, boosting: Boosting, keep: str, horizon: DataFrame | None = None
 ) -> Fits:
     split = split_within(inputs.item_history(history), [*ITEM, "demanded"], ITEM_DAY, boosting.seed)
-    return fit_per_series(split, ITEM, boosting, calendar=inputs.calendar, horizon=horizon, label="demanded", keep=[keep])
+    return fit_per_series(
+        split, ITEM, boosting, calendar=inputs.calendar, horizon=horizon, label="demanded", keep=[keep]
+    )

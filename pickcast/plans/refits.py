@@ -55,7 +55,8 @@ def refit_warehouses(
 
     split = stratified_split(history.join(changed, keys, "left_semi"), WAREHOUSE, WAREHOUSE_DAY, boosting.seed)
     week = horizon_days(inputs.calendar, horizon_bounds(run_date))
-    fits = fit_per_series(split, keys, boosting, calendar=inputs.calendar, horizon=week, keep=["holdout"]).checkpointed()
+    fits = fit_per_series(split, keys, boosting, calendar=inputs.calendar, horizon=week, keep=["holdout"])
+    fits = fits.checkpointed()
     write_holdout_csv(fits.holdout_report(), outputs.path(DAILY_REPORTS), WAREHOUSE, run_date)
     late_rows = F.col("history_rows") - F.zeroifnull("first_rows") if run_no > 1 else F.lit(0)
     forecasts = fits.forecasts().join(changed.drop("history_rows"), keys).withColumn("late_rows", late_rows)

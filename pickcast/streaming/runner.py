@@ -14,7 +14,7 @@ from pickcast.sources.tables import Batch, KeyedTable
 class Pace:
     """How a stream runs: through what has arrived so far, or every ``interval``, such as "5 minutes", until stopped.
 
-    While it runs, it deletes the files that it has written once they are more than ``versions_kept`` batches out of use.
+    While it runs, it deletes the files that it has written once they are ``versions_kept`` batches out of use.
     """
 
     files_per_batch: int | None = 10_000

@@ -44,7 +44,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 )
 def test_a_renamed_column_stops_a_job_before_it_writes(spark, tmp_path, job, table, column):
     folder = write_inputs(tmp_path / "input", **odd_tables())
-    pq.write_table(arrow_table(table, odd_tables()[table]).rename_columns({column: "other"}), f"{folder}/{table}.parquet")
+    renamed = arrow_table(table, odd_tables()[table]).rename_columns({column: "other"})
+    pq.write_table(renamed, f"{folder}/{table}.parquet")
     with pytest.raises(SchemaError, match=f"{table}: column {column} is missing"):
         job(spark, folder, output_dir=tmp_path / "output")
     assert not (tmp_path / "output").exists()
@@ -120,7 +121,8 @@ def test_the_archive_is_laid_out_exactly_and_the_rest_is_set_aside(spark, odd, t
 def test_only_a_whole_header_is_passed_over(spark, tmp_path):
     # The damaged lines are made up for the test.
     damaged = ['"",1,1,2,3,4,2018,0,0,0,0,100,99.5', HEADER[:30], '"1",1,1,2,1,7,2015,0,0,0,0,100,90.5\r']
-    folder = write_inputs(tmp_path / "input", report_files=[("holdout_01_2018-11-05.csv", "\n".join([HEADER, *damaged]))])
+    report = "holdout_01_2018-11-05.csv", "\n".join([HEADER, *damaged])
+    folder = write_inputs(tmp_path / "input", report_files=[report])
     assert read_report_archive(spark, folder, output_dir=tmp_path).count() == 0
     quarantine = Outputs(spark, tmp_path).loaded("archived_holdout").quarantine()
     assert rows_of(quarantine.select("line")) == [(line,) for line in sorted(damaged)]

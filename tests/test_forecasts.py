@@ -244,7 +244,8 @@ def test_pooled_series_of_equal_level_keep_their_own_peaks(spark, tmp_path):
         for when in days
         for hour in range(6, 17)
     ]
-    result = pooled.pooled_regressor(spark, write_inputs(tmp_path, work_calendar=calendar_rows(days), hourly_lines=lines))
+    folder = write_inputs(tmp_path, work_calendar=calendar_rows(days), hourly_lines=lines)
+    result = pooled.pooled_regressor(spark, folder)
     peaks = rows_of(result.where(F.col("work_hour") == PEAK_HOUR).select("warehouse_id", "forecast"))
     assert [forecast for _, forecast in peaks] == pytest.approx([400] * 6 + [1000] * 6, rel=0.1)
 
@@ -261,7 +262,8 @@ def test_a_pool_of_short_series_has_a_holdout_that_chooses_the_rounds(spark, tmp
 def test_item_volumes_follow_level_and_end_of_life_but_not_the_future(spark, tmp_path):
     days = weekdays("2016-10-01", "2018-01-31")
     last_days = {item: days[-1] if item % 2 else days[60 + 6 * item] for item in range(40)}
-    lines = [(item, when, number) for item in last_days for when in days if when <= last_days[item] for number in (1, 2, 2)]
+    demand = [(item, when) for item, last_day in last_days.items() for when in days if when <= last_day]
+    lines = [(item, when, warehouse) for item, when in demand for warehouse in (1, 2, 2)]
     lines += [(99, day("2017-12-31"), 1), (None, days[50], 1), (1, days[50], None), *[(0, days[-1], 1)] * 500]
     folder = write_inputs(tmp_path / "input", item_lines=[(*line, None, LOADED) for line in lines])
     rows = {row[:2]: row[2:] for row in rows_of(item_volume_forecast(spark, folder, output_dir=tmp_path))}

@@ -97,12 +97,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample, job, table, pu
 
 
 def test_chosen_series_and_a_batchs_dates_reach_the_scan(spark, sample):
-    assert "In(warehouse_id, [2,7])" in plan_of(training_sets.tier_training_set(spark, Subset(sample, warehouses=[2, 7])))
+    two_warehouses = training_sets.tier_training_set(spark, Subset(sample, warehouses=[2, 7]))
+    assert "In(warehouse_id, [2,7])" in plan_of(two_warehouses)
     assert "EqualTo(item_id,5)" in plan_of(training_sets.item_training_set(spark, Subset(sample, items=[5])))
     batch = frame(spark, "work_date date", [(day("2018-11-05"),), (day("2018-11-09"),), (day("2099-12-31"),), (None,)])
     forecasts = filter_dates_of(read_table(spark, sample, "stored_forecasts"), batch)
     assert "GreaterThanOrEqual(work_date,2018-11-05)" in plan_of(forecasts)
-    assert rows_of(forecasts.select("work_date").distinct()) == [(when,) for when in weekdays("2018-11-05", "2018-11-09")]
+    assert sorted({when for _, when, _ in rows_of(forecasts)}) == weekdays("2018-11-05", "2018-11-09")
 
 
 @pytest.mark.parametrize("job", [training_sets.item_training_set, quality.history_attrition, daily.weekday_baseline])

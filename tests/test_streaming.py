@@ -88,7 +88,8 @@ def test_a_micro_batch_writes_no_more_rows_to_a_table_than_it_holds(spark, tmp_p
         earlier = set(output.rglob("*.parquet"))
         arrivals.deliver(batch)
         job(spark, arrivals.folder, output_dir=output)
-    written = [sum(pq.read_metadata(file).num_rows for file in set(table.rglob("*.parquet")) - earlier) for table in output.iterdir()]
+    new_files = [set(table.rglob("*.parquet")) - earlier for table in output.iterdir()]
+    written = [sum(pq.read_metadata(file).num_rows for file in files) for files in new_files]
     assert 0 < max(written) <= 2
 
 
