@@ -9,7 +9,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pickcast.llm.batches import map_groups, portions, runs
+from pickcast.llm.batches import map_groups, runs
 from pickcast.llm.rows import all_columns, crowds_of, row_key, utf8, with_scatter_hash
 from pickcast.llm.token_ids import ID_TYPE, TextEncoder
 from pickcast.workspace import checkpointed
 
 _NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
 _PIECE = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
+_PIECES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,16 @@ def cut_examples(
     encoder, end = TextEncoder(tokenizer), np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with encoder:
-            for batch in batches:
-                for portion in portions(batch["prompt"], batch["text"]):
-                    pieces = []
-                    for doc_id, *texts in zip(*(column.to_pylist() for column in batch[portion].columns)):
-                        lead, body = (encoder.encode(text.decode(errors="replace")) for text in texts)
-                        pieces += _pieces(doc_id, lead + body + end, len(lead) // ID_TYPE.itemsize, limits)
-                    yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
+        encoder.load()
+        for batch in batches:
+            examples = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["prompt"]), encoder.encode(batch["text"]))
+            pieces = chain.from_iterable(_pieces(doc_id, lead, body + end, limits) for doc_id, lead, body in examples)
+            while rows := list(islice(pieces, _PIECES_AT_ONCE)):
+                yield pa.record_batch(list(zip(*rows)), schema=_PIECE)
 
-    texts = utf8(prompt or F.lit("")).alias("prompt"), utf8("text").alias("text")
-    return docs.select("doc_id", *texts).mapInArrow(cut, from_arrow_schema(_PIECE))
+    texts = {"prompt": prompt or F.lit(""), "text": "text"}
+    valid = (utf8(F.make_valid_utf8(text)).alias(name) for name, text in texts.items())
+    return docs.select("doc_id", *valid).mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
 def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), seed: int = 0, pool_size: int = 4096) -> DataFrame:
@@ -122,7 +122,8 @@ def pack_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> Iterator[l
         yield chosen
 
 
-def _pieces(doc_id: int | None, ids: bytes, prompt_tokens: int, limits: Limits) -> Iterator[tuple]:
+def _pieces(doc_id: int | None, prompt: bytes, body: bytes, limits: Limits) -> Iterator[tuple]:
+    ids, prompt_tokens = prompt + body, len(prompt) // ID_TYPE.itemsize
     start, total = 0, len(ids) // ID_TYPE.itemsize
     while start < total:
         loss_start = max(start, prompt_tokens)

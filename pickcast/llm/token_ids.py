@@ -1,37 +1,37 @@
-"""Turn texts into token ids with a ``tokenizers`` tokenizer, asking it about each distinct word only once."""
+"""Turn texts into token ids with a ``tokenizers`` tokenizer, asking it once about each distinct word of a batch."""
 
 import json
 import os
 import re
-from itertools import accumulate, filterfalse, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from pickcast.llm.batches import each_text, portions
 from pickcast.llm.vocabulary import tokenizer_file
 
 ID_TYPE = np.dtype("<u4")
-# Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]+")
-_MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 150
-_CHUNKS_AT_ONCE = 1 << 14
+# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
+_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_WORDS_PER_CALL = 256
 
 
 class TextEncoder:
     """Gives the ids of the tokenizer in a JSON file, without added special tokens, as little-endian 32-bit numbers.
 
-    A plain byte-level tokenizer starts a new token wherever white space follows a visible character. Texts are cut
-    there, and the ids of the chunks are remembered. Other tokenizers are given whole texts.
+    A plain byte-level tokenizer starts a new token wherever white space follows a visible character, so texts can be
+    cut into words there. Other tokenizers are given whole texts.
     """
 
     def __init__(self, path: str | os.PathLike | None = None):
         self._definition = tokenizer_file(path).read_text(encoding="utf-8")
-        self._by_chunk = _splits_at_white_space(json.loads(self._definition))
+        self._by_word = _splits_at_white_space(json.loads(self._definition))
 
-    def __enter__(self) -> "TextEncoder":
-        """Load the tokenizer in a task, which has one core."""
+    def load(self) -> "TextEncoder":
+        """Build the tokenizer in the task that will use it, which has one core."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
@@ -39,39 +39,56 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._known.clear()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of one text."""
-        if not self._by_chunk:
-            return self._ask(text).tobytes()
-        chunks = _CHUNK.findall(text)
-        starts = range(0, len(chunks), _CHUNKS_AT_ONCE)
-        return b"".join(self._encode_chunks(chunks[start : start + _CHUNKS_AT_ONCE]) for start in starts)
-
-    def _encode_chunks(self, chunks: list[str]) -> bytes:
-        if self._known_bytes > _MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := list(dict.fromkeys(filterfalse(self._known.__contains__, chunks))):
-            self._learn(new)
-        return b"".join(map(self._known.__getitem__, chunks))
-
-    def _learn(self, chunks: list[str]) -> None:
-        """In their text's order, chunks are cut again where they were joined, so one call encodes them all."""
-        ids = self._ask("".join(chunks))
-        chunk_ends = list(accumulate(map(len, map(str.encode, chunks)), initial=0))
-        cuts = self._token_bytes[ids].cumsum().searchsorted(chunk_ends, side="right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(chunks, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-        self._known_bytes += chunk_ends[-1] + len(packed) + _ENTRY_BYTES * len(chunks)
-
-    def _ask(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a batch, which is valid UTF-8 without nulls."""
+        if not self._by_word or not len(texts):
+            yield from (self._ask(text).tobytes() for text in each_text(texts))
+            return
+        words, firsts = zip(*(_words(texts[portion]) for portion in portions(texts)))
+        numbered = pa.chunked_array(words).dictionary_encode().chunks
+        known = self._encode_words(numbered[-1].dictionary)
+        for portion, first_words in zip(numbered, firsts, strict=True):
+            ids, bounds = _contents(known.take(portion.indices))
+            yield from (ids[start:end].tobytes() for start, end in pairwise(bounds[first_words].tolist()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that would be cut apart again share a call. The lengths of the tokens tell which word has which."""
+        content, bounds = _contents(words)
+        is_safe = np.isin(bounds, _word_starts(content), kind="table")
+        calls = pairwise([0, *np.union1d(bounds[~is_safe], bounds[::_WORDS_PER_CALL])])
+        ids = np.concatenate([self._ask(content[start:end].tobytes()) for start, end in calls])
+        return _binary(ids, self._token_bytes[ids].cumsum().searchsorted(bounds, side="right") * ID_TYPE.itemsize)
+
+    def _ask(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts after one empty word, and at which of them each text starts and the last one ends."""
+    content, bounds = _contents(texts)
+    cuts = np.sort(np.concatenate(([0], bounds, _word_starts(content))), kind="stable")
+    return _binary(content, cuts), cuts.searchsorted(bounds)
+
+
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """The spaces and line feeds that follow a character which is certainly not white space."""
+    blanks = 2 + np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n")))
+    last = content[blanks - 1]
+    return blanks[(last > ord(" ")) & ((last < 0x80) | ~np.isin(content[blanks - 2], _IN_WIDE_SPACE))]
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array end to end, and the bounds of its values in them."""
+    _, offsets, data = (large := values.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _splits_at_white_space(tokenizer: dict) -> bool:

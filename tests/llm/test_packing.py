@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,8 +27,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    with TextEncoder() as loaded:
-        yield loaded
+    return TextEncoder().load()
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -51,15 +51,16 @@ def assert_within_limits(pieces: list, limits: Limits) -> list[list]:
 
 
 @settings(max_examples=1000, deadline=None)
-@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join))
-def test_remembered_words_give_the_tokenizers_own_ids(tokenizer, encoder, text):
-    assert unpacked(encoder.encode(text)) == ids_of(tokenizer, text)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)))
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, encoder, texts):
+    batch = pa.array(["cut off", *texts], pa.binary())[1:]
+    assert list(map(unpacked, encoder.encode(batch))) == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_other_tokenizers_get_whole_texts():
     path, text = tokenizer_file().with_name("word_bpe_49k.json"), "Mixed  CASE,\nand spaces "
-    with TextEncoder(path) as encoder:
-        assert unpacked(encoder.encode(text)) == ids_of(Tokenizer.from_file(str(path)), text)
+    [ids] = TextEncoder(path).load().encode(pa.array([text], pa.binary()))
+    assert unpacked(ids) == ids_of(Tokenizer.from_file(str(path)), text)
 
 
 def test_every_token_of_odd_documents_lies_in_one_piece(spark, tokenizer):
