@@ -1,7 +1,8 @@
 """Next month's order lines per item and warehouse, from one model over all such series.
 
 A series is too short and too sparse for a model of its own. Each of its months is described by the months before it,
-and the model learns by what factor the volume then departs from the series' recent level.
+and the model learns how far the volume then departs from the series' recent level. That is measured in standard
+deviations of a count, so that neither the largest nor the many small series are all that it fits.
 """
 
 from datetime import timedelta
@@ -46,7 +47,7 @@ def item_volume_forecast(
     if history.start.day != 1 or run_date.day != 1:
         raise ValueError(f"the history from {history.start} through {history.end} is not made of whole months")
     lines = complete_rows(filter_date_range(read_table(spark, source, "item_lines"), history), (*_SERIES, "work_date"))
-    months = checkpointed(_months_with_their_past(lines, F.lit(run_date), boosting.seed))
+    months = checkpointed(_months_with_their_past(lines, F.lit(history.start), F.lit(run_date), boosting.seed))
     described, features = _with_features(months)
     known, coming = described.where(F.col("month") < run_date), described.where(F.col("month") == run_date)
 
@@ -54,9 +55,9 @@ def item_volume_forecast(
     if months.where(F.col("month") < run_date).isEmpty():
         scored = coming.withColumn("forecast", F.col("level"))
     else:
-        model = fit_regressor(known, features, "volume", boosting, scale="scale")
+        model = fit_regressor(known, features, "departure", boosting, scale="deviation")
         outputs.table("item_volume_errors").replace(model.errors())
-        scored = model.score(coming)
+        scored = model.score(coming).withColumn("forecast", F.col("level") + F.col("forecast"))
     forecast = F.greatest("forecast", F.lit(0.0)).alias("forecast")
     forecasts = checkpointed(scored.select(*_SERIES, "history_lines", "last_month_lines", forecast))
     release(months)
@@ -64,7 +65,7 @@ def item_volume_forecast(
     return forecasts
 
 
-def _months_with_their_past(lines: DataFrame, coming_month: Column, seed: int) -> DataFrame:
+def _months_with_their_past(lines: DataFrame, first_month: Column, coming_month: Column, seed: int) -> DataFrame:
     """Each series' months after its first through the coming one, with what was known before each.
 
     The lines are counted per month on the map side, so a series is a few rows however many lines it has.
@@ -86,7 +87,7 @@ def _months_with_their_past(lines: DataFrame, coming_month: Column, seed: int) -
         # Three guesses at the month's volume, each from lines per weekday.
         "level": weekdays * F.try_divide(*(F.sum(recency * amount).over(earlier) for amount in (volume, weekdays))),
         "latest": weekdays * F.lag(volume / weekdays).over(in_order),
-        "usual": weekdays * F.avg(volume / weekdays).over(earlier),
+        "usual": weekdays * F.try_divide(F.sum(volume / weekdays).over(earlier), F.months_between(month, first_month)),
     }
     months = dense.select(*_SERIES, month, volume).withColumns(past).where("age > 0")
     months = months.withColumn("is_coming", month == coming_month)
@@ -102,14 +103,14 @@ def _with_features(months: DataFrame) -> tuple[DataFrame, list[str]]:
     level = F.col("level")
     item_trend = grade(ratio(F.sum("latest"), F.sum(level)).cast("float"), step=0.15).alias("item_trend_grade")
     features = {
-        "month_of_year": F.month("month"),
         "age_grade": grade(F.col("age"), step=0.7),
         "size_grade": grade(level, step=0.7),
         "latest_grade": grade(ratio(F.col("latest"), level), step=0.3),
         "usual_grade": grade(ratio(F.col("usual"), level), step=0.15),
     }
     described = months.join(months.groupBy(*ITEM, "month").agg(item_trend).hint("rebalance"), [*ITEM, "month"])
-    return described.withColumns(features | {"scale": level + 1}), [*features, "item_trend_grade"]
+    target = {"departure": F.col("volume") - level, "deviation": F.sqrt(level + 1)}
+    return described.withColumns(features | target), [*features, "item_trend_grade"]
 
 
 def _weekdays(month: Column) -> Column:
