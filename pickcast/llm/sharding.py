@@ -52,7 +52,8 @@ def shuffle_into_shards(
     filled = with_running_total(scattered(census).groupBy(bucket).count(), [bucket], F.col("count"), "start")
     release(census)
     order = fisher_yates_places(F.col("count"), lambda step: F.xxhash64(F.lit(seed), bucket, step))
-    layouts = filled.select(bucket, F.struct("start", order.alias("order")).alias(layout))
+    # After this shuffle, a bucket's order is drawn by the task that holds its records.
+    layouts = filled.repartition(bucket).select(bucket, F.struct("start", order.alias("order")).alias(layout))
 
     arrival = F.row_number().over(Window.partitionBy(bucket).orderBy(scatter, key)) - 1
     # The layouts grow with the records, so they must never be broadcast.
