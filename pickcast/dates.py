@@ -1,5 +1,6 @@
 """Validated dates and date ranges for job parameters."""
 
+import warnings
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,8 +10,15 @@ from pyspark.sql import functions as F
 WEEK = 7
 
 
+class PresetDate(date):
+    """A run date that stands in where the caller has named none. Using it raises a warning."""
+
+
 def as_date(value: date | str) -> date:
     """Accept a date or its yyyy-MM-dd text, and reject days that do not exist, such as 31 June."""
+    if isinstance(value, PresetDate):
+        warnings.warn(f"no run date was given, so the job runs for the preset {value}", stacklevel=2)
+        return date.fromordinal(value.toordinal())
     if type(value) is date:
         return value
     try:

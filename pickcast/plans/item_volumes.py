@@ -57,6 +57,7 @@ def item_volume_forecast(
     else:
         model = fit_regressor(known, features, "departure", boosting, scale="deviation")
         outputs.table("item_volume_errors").replace(model.errors())
+        release(model.cells)
         scored = model.score(coming).withColumn("forecast", F.col("level") + F.col("forecast"))
     forecast = F.greatest("forecast", F.lit(0.0)).alias("forecast")
     forecasts = checkpointed(scored.select(*_SERIES, "history_lines", "last_month_lines", forecast))

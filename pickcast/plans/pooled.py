@@ -19,7 +19,7 @@ from pickcast.plans.history import Inputs
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_HORIZON, POOLED_HOURLY_MODEL, POOLED_ITEM_MODEL, RUN_DATE
 from pickcast.sources.inputs import Source
-from pickcast.workspace import broadcast_if_small, checkpointed, spread_by
+from pickcast.workspace import broadcast_if_small, checkpointed, release, spread_by
 
 _HOUR_OF_WEEK = ["weekday", "work_hour"]
 _MONTH_START_DAYS = 5
@@ -60,6 +60,7 @@ def pooled_regressor(
     )
     model = fit_regressor(history, [*HOURLY_FEATURES, *grades], "line_count", boosting, scale="level")
     outputs.table("pooled_hourly_errors").replace(model.errors())
+    release(model.cells)
     return model.score(week).select(*SLOT, "forecast")
 
 
@@ -89,5 +90,6 @@ def pooled_item_classifier(
     labelled = inputs.with_features(item_days).withColumns(grades)
     model = fit_classifier(labelled, [*CALENDAR_FEATURES, *grades], "demanded", boosting)
     Outputs(spark, output_dir).table("pooled_item_errors").replace(model.errors())
+    release(model.cells)
     days = profile.of_horizon(item_days, horizon_days(inputs.calendar, horizon))
     return model.score(days.withColumns(grades)).select(*ITEM_DAY, F.col("forecast").alias("probability"))

@@ -1,19 +1,20 @@
 """Default dates and model settings. Every job takes its dates and settings as arguments.
 
+The dates are those of the sample tables; ``plans.schedule`` derives its own from a run date.
 A model's seed also draws its holdout. In an ensemble, each member's number does that.
 """
 
 from datetime import date, time
 
-from pickcast.dates import DateRange
+from pickcast.dates import DateRange, PresetDate
 from pickcast.models.pooled import PooledBoosting
 from pickcast.models.settings import Boosting
 from pickcast.models.tuning import parameter_grid
 
-RUN_DATE = date(2019, 1, 18)
-MISSED_RUNS = (date(2019, 1, 16), date(2019, 1, 17), RUN_DATE)
+RUN_DATE = PresetDate(2019, 1, 18)
+MISSED_RUNS = (date(2019, 1, 16), date(2019, 1, 17), date(2019, 1, 18))
 BACKTEST_RUNS = (date(2018, 10, 1), date(2018, 11, 1), date(2018, 12, 3), date(2019, 1, 7))
-REST_OF_YEAR = DateRange(RUN_DATE, date(2019, 12, 31))
+REST_OF_YEAR = DateRange(date(2019, 1, 18), date(2019, 12, 31))
 INSPECTED_DAYS = DateRange(date(2018, 5, 1), date(2019, 1, 17))
 NIGHTLY_RUN = time(3)
 FIRST_LOAD_END = date(2019, 1, 11)
