@@ -4,6 +4,7 @@ A value that many owners have is an example copied from documentation. One that
 random is probably live. Only the SHA-256 of a value is ever stored or counted.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,8 +38,10 @@ _RULES = (*BASE_RULES, OWNED_RULE)
 
 # Words by which authors mark a value as a stand-in.
 _STAND_IN = "(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxx"
-_LEAST_DISTINCT_CHARACTERS = 6
-_SECRETS = "array<struct<kind: string, start: long, end: long, verdict: string, repositories: long, owners: long>>"
+# Six different characters: each group takes the first that no group before it has taken.
+_VARIED = "^" + r"(?>.*?(?!\1|\2|\3|\4|\5)(.))" * 6
+_BLOCK = 256
+_FINDING = "kind: string, start: long, end: long, verdict: string, repositories: long, owners: long, earlier_end: long"
 
 
 @dataclass(frozen=True)
@@ -59,9 +62,11 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     A finding has ``kind``, ``start`` and ``end`` of the value (code points, end excluded), the numbers of distinct
     ``repositories`` and ``owners`` that hold the value in all of ``docs``, and a ``verdict``: ``example`` if it is
-    widely copied, ``placeholder`` if it does not look random, and otherwise ``live``. Base findings may overlap. A
-    finding of kind ``owned`` is a live token that they do not cover. Empty and null texts get an empty array, and
-    repeated rows do not add to the counts.
+    widely copied, ``placeholder`` if it does not look random, and otherwise ``live``. Findings may overlap, and
+    ``earlier_end`` is how far those before it reach. One of kind ``owned`` is a live token that no base rule covers.
+
+    Empty and null texts get an empty array, repeated rows do not add to the counts, and an empty table stays empty.
+    A column ``secrets`` is replaced; all others stay.
     """
     key, found = unused_names(docs, "key", "found")
     text_key = content_key(F.col("doc_id"), F.col("text"))
@@ -71,7 +76,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     findings = checkpointed(_findings(candidates, ownership)).toDF(key, found)
     release(candidates)
     joined = docs.withColumn(key, text_key).join(findings, key, "left").select(*all_columns(docs), found)
-    return joined.withColumn("secrets", F.coalesce(found, F.array().cast(_SECRETS))).drop(found)
+    return joined.withColumn("secrets", F.coalesce(found, F.array().cast(f"array<struct<{_FINDING}>>"))).drop(found)
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
@@ -94,8 +99,6 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
 def _matches(rule_no: int, rule: Rule) -> Column:
     """The leftmost matches of a rule that do not overlap, each with the code points since the end of the last one."""
     pattern = f"{rule.lead}({rule.value})"
-    repeats = "".join(f"(?!\\{group})" for group in range(1, _LEAST_DISTINCT_CHARACTERS))
-    varied = "^" + f"(?>.*?{repeats}(.))" * _LEAST_DISTINCT_CHARACTERS
 
     def describe(pair: Column, index: Column) -> Column:
         gap, match = pair["gap"], pair["match"]
@@ -106,7 +109,7 @@ def _matches(rule_no: int, rule: Rule) -> Column:
             (F.length(gap) + F.length(match)).alias("advance"),
             F.length(value).alias("length"),
             F.unhex(F.sha2(value, 256)).alias("value_hash"),
-            (value.rlike(varied) & ~value.rlike(_STAND_IN)).alias("looks_random"),
+            (value.rlike(_VARIED) & ~value.rlike(_STAND_IN)).alias("looks_random"),
         )
 
     def described(matches: Column) -> Column:
@@ -114,8 +117,7 @@ def _matches(rule_no: int, rule: Rule) -> Column:
         pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
         return F.when(F.size(matches) > 0, F.transform(pairs, describe)).otherwise(F.array())
 
-    # As the argument of a lambda, the matches are searched for once, and a text without any is not read again.
-    return F.transform(F.array(F.regexp_extract_all("text", F.lit(pattern), 0)), described)[0]
+    return _once(F.regexp_extract_all("text", F.lit(pattern), 0), described)
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -141,20 +143,31 @@ def _findings(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     is_new = (F.col("verdict") == "live") & (F.col("end") > F.col("covered_to"))
     reported = judged.withColumn("covered_to", covered_to).where(is_base | is_new)
 
+    turn = F.col("start") * len(_RULES) + F.col("rule_no")
+    earlier = Window.partitionBy("key").orderBy(turn).rangeBetween(Window.unboundedPreceding, -1)
+    reported = reported.withColumn("earlier_end", F.zeroifnull(F.max("end").over(earlier)))
     kind = F.lit([rule.kind for rule in _RULES])[F.col("rule_no")]
-    finding = F.struct(kind.alias("kind"), "start", "end", "verdict", "repositories", "owners")
+    finding = F.struct(kind.alias("kind"), "start", "end", "verdict", "repositories", "owners", "earlier_end")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule_no", finding.alias("finding"))))
     return reported.groupBy("key").agg(in_order["finding"])
 
 
 def _masked(text: Column, secrets: Column) -> Column:
-    def add(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, (done["end"] + 1).cast("int"), (secret["start"] - done["end"]).cast("int"))
+    """Finding a code point means reading all before it, so the text between findings is taken from short blocks."""
+
+    def up_to_mark(blocks: Column, secret: Column) -> Column:
+        start, length = secret["earlier_end"].cast("int"), (secret["start"] - secret["earlier_end"]).cast("int")
+        nearby = F.slice(blocks, (start / _BLOCK + 1).cast("int"), (length / _BLOCK + 2).cast("int"))
         mark = F.when(secret["verdict"] == "live", "<SECRET>").otherwise("<EXAMPLE>")
-        grown = F.when(secret["start"] >= done["end"], F.concat(done["text"], gap, mark)).otherwise(done["text"])
-        return F.struct(grown.alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
+        return F.when(length >= 0, F.concat(F.substring(F.array_join(nearby, ""), start % _BLOCK + 1, length), mark))
+
+    def up_to_last_mark(blocks: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda secret: up_to_mark(blocks, secret)), "")
+
+    head = _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), up_to_last_mark)
+    return F.concat(head, F.substr(text, (F.array_max(secrets["end"]) + 1).cast("int")))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, (done["end"] + 1).cast("int")))
 
-    return F.aggregate(secrets, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")), add, finish)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -57,7 +57,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
     rows = frame(spark, "account string, project string, text string", files * 2).withColumn("doc_id", F.lit(1))
     scanned = find_secrets(rows, Ownership(owner="account", repository="project"))
-    found = {row.text: [(one.kind, *one[3:]) for one in row.secrets] for row in scanned.collect()}
+    found = {row.text: [(one.kind, *one[3:6]) for one in row.secrets] for row in scanned.collect()}
     assert [found[files[index][2]] for index in (0, 5, -2, -1)] == [
         [("access", "example", 5, 5)],
         [("owned", "live", 9, 1)],
@@ -70,6 +70,7 @@ def test_redaction_masks_every_finding_and_leaves_clean_rows_alone(spark):
     masks = {
         f'🙂 token = "{HEX}.tail" and {OWN_TOKEN}': '🙂 token = "<SECRET>" and <SECRET>',
         f"{ACCESS}\npassword: changeme123 é": "<SECRET>\npassword: <EXAMPLE> é",
+        ("é🙂\n" * 99 + HEX) * 5000: ("é🙂\n" * 99 + "<SECRET>") * 5000,
     }
     docs = [*odd_docs(), *(Doc(1, text) for text in masks)]
     given = with_clashing_columns(documents(spark, docs)).withColumns({"n_chars": F.lit(-1), "secrets": F.lit("mine")})
