@@ -1,8 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
 A corpus is a DataFrame with ``doc_id`` (an integer) and ``text``; some operators also use ``lang`` or ``source``.
-Any value may be null and any row may repeat. A null text counts as an empty one. Where an operator adds columns to its
-input, they replace input columns of the same names, and all other columns pass through untouched.
+Any value may be null and any row may repeat. A null text counts as an empty one, a text of any length is read whole,
+and an empty table gives an empty result. Where an operator adds columns to its input, they replace input columns of the
+same names, and all other columns pass through untouched.
 """
 
 import sys

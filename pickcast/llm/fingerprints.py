@@ -2,8 +2,8 @@
 
 A fingerprint is an invertible Bloom lookup table of paragraph digests, in base64. A paragraph is a line that is not
 blank, without the white space around it. Repeats of a paragraph get different digests, and order plays no part. A null
-text is an empty one, which has no paragraphs. These are column functions: they need no shuffle and touch no other
-column.
+text is an empty one, which has no paragraphs. These are column functions: they need no shuffle, touch no other
+column, and give repeated rows the same result and an empty table none.
 """
 
 import base64

@@ -65,7 +65,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its text alone and without a shuffle.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties go
-    to the first language.
+    to the first language. Repeated rows get the same result, an empty table stays empty, and columns of the two names
+    are replaced.
     """
     guess = _guess(model)
     return docs.withColumns({field.name: guess[field.name] for field in _GUESS})

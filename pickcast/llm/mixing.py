@@ -38,7 +38,8 @@ def plan_mix(
 
     The null source is a source like any other, and one that a mapping does not list weighs nothing. Documents without
     words are never taken. Repeated rows count as separate documents. The plan depends only on the rows and the seed.
-    About ``fan_in`` documents meet in a node of the reduction tree, however large their source is.
+    About ``fan_in`` documents meet in a node of the reduction tree, however large their source is. An empty table
+    gives an empty plan, and further columns, whatever their names, enter only the row key.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = checkpointed(docs.select("doc_id", "source", size.alias("size"), row_key(docs).alias("row_key")))

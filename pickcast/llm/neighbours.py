@@ -56,7 +56,8 @@ def nearest_neighbours(
     so it gets fewer only if there are no more.
 
     Rows take no part if their id is null, or if their embedding is null, zero, not finite, has a null in it or has
-    another length than most vectors. Rows of one id count as one, with their best score.
+    another length than most vectors. Rows of one id count as one, with their best score. Empty inputs give no rows,
+    and further columns are not read.
     """
     stored, asked, (dimension, count, largest_norm) = _comparable(vectors, queries)
     tuned_on = asked.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)), "embedding").limit(settings.tuning_queries)

@@ -53,6 +53,7 @@ def cut_examples(
 
     An example is the ids of the ``prompt`` column, if one is named, then those of ``text``, then ``end_id``. All but
     the prompt bear loss. A null or empty text gives the end id alone, and repeated rows give their pieces again.
+    An empty table gives no pieces, and further columns are not read.
 
     A piece has ``doc_id``, ``start`` (the example's ids before it), ``length``, ``loss_tokens`` (how many of its last
     ids bear loss), ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers.
@@ -77,7 +78,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), seed: int = 0, poo
 
     ``pieces`` needs ``length`` and ``loss_tokens`` within the limits, as ``cut_examples`` gives them, and may carry any
     other columns. They are hashed into pools of about ``pool_size``, each packed on its own. The result depends only on
-    the pieces and the arguments.
+    the pieces and the arguments: their hash decides between pieces of equal demand.
     """
     pieces = pieces.drop("sequence_id", "offset")
     stored = checkpointed(pieces.select(F.struct(*all_columns(pieces)).alias("piece"), row_key(pieces).alias("key")))

@@ -41,7 +41,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 1 <<
     a cut may fall inside a character.
 
     Null texts are empty. Texts shorter than ``length`` stay whole, and longer ones that repeat, in a repeated row or
-    not, go entirely. A task sorts about ``bucket_bytes`` of text at a time.
+    not, go entirely. An empty table stays empty, and columns of the two names are replaced. A task sorts about
+    ``bucket_bytes`` of text at a time.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -36,6 +36,8 @@ def shuffle_into_shards(
     Every row gets a place of its own, whatever is null or repeated in it, and fewer rows than shards leave some shards
     empty. The order depends only on the rows and the arguments. A bucket is expected to hold at most ``bucket_bytes``
     and ``bucket_rows``. One scan sizes the buckets; the records themselves cross the network once.
+
+    An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced; all others stay.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the least
     ``doc_id`` that links lead to, and is null only if all those ids are. ``is_first`` marks that document and its exact
-    repeats; the row key decides between rows of one id. Empty and null texts form one group.
+    repeats; the row key decides between rows of one id. Empty and null texts form one group, and an empty table none.
+    Further columns, whatever their names, enter only the row key.
     """
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
     prints = checkpointed(docs.select("doc_id", hashed, row_key(docs).alias("row_key")))

@@ -100,7 +100,8 @@ def count_tokens(docs: DataFrame, pieces: WordPieces | None = None) -> DataFrame
 
     Words end at ASCII white space, each ASCII punctuation mark is a word, and case is kept. A word of any length is
     matched longest piece first; one that the vocabulary cannot spell counts as a single unknown token. Empty and null
-    texts count zero. ``pieces`` defaults to those of the default tokenizer.
+    texts count zero, repeated rows are each counted, and an empty table stays empty. Columns of the three names are
+    replaced. ``pieces`` defaults to those of the default tokenizer.
     """
     automaton = LongestMatchAutomaton(pieces or read_word_pieces())
     fields = pa.struct([(name, pa.int64()) for name in _COUNTS])
