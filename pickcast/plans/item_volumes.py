@@ -41,7 +41,7 @@ def item_volume_forecast(
     """Forecast every series' lines in the month after ``history``, write them as CSV and publish the model's errors.
 
     The history must consist of whole months, and the file is kept under the day after it as its run date. If no series
-    has a second month to learn from, each is forecast at its level.
+    has a second month to learn from, each is forecast at its level. An expected count is never below zero.
     """
     run_date = history.end + timedelta(days=1)
     if history.start.day != 1 or run_date.day != 1:

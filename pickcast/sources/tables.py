@@ -22,7 +22,7 @@ from pickcast.operators.filters import tag_rows
 from pickcast.operators.upsert import ADD, DROP, PUT, fold_changes, one_per_key, upsert
 from pickcast.sources.folders import NO_CHECKSUM_FILES, Folder, quick_listing
 from pickcast.sources.schemas import LONG, TEXT, SchemaError, no_rows, schema_of
-from pickcast.workspace import cached
+from pickcast.workspace import BROADCAST_ROWS, cached
 
 log = logging.getLogger(__name__)
 # For each part of a table, the folders that hold it, oldest first.
@@ -185,10 +185,10 @@ class KeyedTable(Table):
         return self
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``. The other months are not even listed."""
-        current = self.current()
-        touched = rows.agg(F.collect_set(self._part())).first()[0] if len(current.parts) > 1 else current.parts
-        return self._read(current, touched, rows.select(self.keys).distinct())
+        """The stored rows that share a key with ``rows``. Other months are not listed, and few keys need no shuffle."""
+        current, keys = self.current(), rows.select(self.keys).distinct()
+        count, touched = rows.agg(F.count("*"), F.collect_set(self._part())).first() if current.parts else (0, [])
+        return self._read(current, touched, keys.hint("broadcast") if count <= BROADCAST_ROWS else keys)
 
     def put(self, rows: DataFrame, batch: Batch | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, which have one row per key, and drop all other keys of ``withdrawn``."""

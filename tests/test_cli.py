@@ -10,6 +10,7 @@ from pickcast.cli import main, parse_arguments
 from pickcast.dates import DateRange
 from pickcast.plans.outputs import Outputs
 from pickcast.plans.schedule import Run, scheduled_run
+from pickcast.plans.training_sets import daily_training_set
 from pickcast.sources.inputs import Subset
 from tests.planted_tables import planted_tables
 from tests.support import arrow_table, ask, rows_of, write_inputs
@@ -28,7 +29,7 @@ def test_the_default_jobs_publish_every_series(spark, odd, tmp_path, capsys):
 
 
 def test_the_other_jobs_take_their_dates_from_the_run_date(spark, odd):
-    jobs = ["equipment", "outliers", "tiers", "bands"]
+    jobs = ["refit", "item_volumes", "equipment", "outliers", "tiers", "bands"]
     summaries = scheduled_run(spark, odd, run_date="2019-10-08", jobs=jobs).collect()
     assert all(summary.row_count > 0 and summary.bad_forecasts == 0 for summary in summaries)
     assert (summaries[-1].first_date, summaries[-1].last_date) == (date(2019, 10, 8), date(2019, 10, 31))
@@ -40,6 +41,11 @@ def test_the_run_date_defaults_to_today_and_a_database_comes_from_a_file(tmp_pat
     assert (options.run_date, options.source.options) == (date.today(), {"url": "jdbc:derby:memory:unused"})
 
 
+def test_a_job_that_falls_back_on_the_preset_date_says_so(spark, odd):
+    with pytest.warns(UserWarning, match="no run date was given.*2019-01-18"):
+        daily_training_set(spark, odd)
+
+
 def test_no_history_is_cut_unless_a_range_is_given(spark, odd):
     run = Run(spark, Subset(odd, items=[404]), date(2031, 2, 10), None, None, ["BIN"], ())
     assert run.for_tiers()["history"] == DateRange("2016-10-24", "2031-02-09")

@@ -2,6 +2,7 @@
 
 import uuid
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from pickcast.plans.accuracy import forecast_accuracy
 from pickcast.plans.loading import shipped_history
 from pickcast.plans.publishing import database_upsert
 from pickcast.plans.schedule import scheduled_run
-from pickcast.sources.database import Database
+from pickcast.sources.database import Database, upsert_statements
 from pickcast.sources.inputs import read_table
 from pickcast.sources.schemas import SCHEMAS, SchemaError
 from tests.support import LOADED, assert_matches_definition, day, frame, plan_of, rows_of, weekdays
@@ -91,6 +92,15 @@ def test_columns_and_keys_come_from_the_database_and_staged_repeats_count_once(s
     assert rows_of(rows) == [("O'HARE", 9, 3.0), ("TOTE", 9, None), ("TOTE", 10, 2.0)]
 
 
+def test_the_on_conflict_statement_upserts():
+    with duckdb.connect() as connection:
+        connection.execute("CREATE TABLE target (id INT PRIMARY KEY, lines INT)")
+        connection.execute("INSERT INTO target VALUES (1, 1), (2, 2)")
+        connection.execute("CREATE TABLE staged AS FROM (VALUES (2, NULL), (3, 3)) AS sent (id, lines)")
+        connection.execute(*upsert_statements("PostgreSQL", "target", "staged", ["id", "lines"], ["id"]))
+        assert connection.sql("FROM target ORDER BY id").fetchall() == [(1, 1), (2, None), (3, 3)]
+
+
 def test_a_failed_upsert_changes_nothing(spark, database):
     database.create(frame(spark, "stored_forecasts", [(1, MONDAY, 1.0)]), "forecasts", WAREHOUSE_DAY)
     database.execute(spark, 'ALTER TABLE forecasts ADD CONSTRAINT is_positive CHECK ("forecast" > 0)')

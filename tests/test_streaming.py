@@ -93,6 +93,16 @@ def test_a_micro_batch_writes_no_more_rows_to_a_table_than_it_holds(spark, tmp_p
     assert 0 < max(written) <= 2
 
 
+def test_a_long_stream_folds_its_layers_and_deletes_its_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pickcast.sources.tables._MOST_LAYERS", 2)
+    arrivals, pace = Arrivals(tmp_path / "input", "hourly_lines", {}), Pace(files_per_batch=1, versions_kept=1)
+    for line_count in range(6):
+        arrivals.deliver([(1, "TOTE", day("2019-01-07"), 9, line_count, LOADED)])
+    totals = stream_hourly_totals(spark, arrivals.folder, output_dir=tmp_path / "output", pace=pace)
+    assert rows_of(totals.select("line_count", "row_count")) == [(15, 6)]
+    assert len(list((tmp_path / "output").rglob("*.parquet"))) == 2
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "input", "hourly_lines", {})
     with ThreadPoolExecutor(1) as background:
