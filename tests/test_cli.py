@@ -29,7 +29,7 @@ def test_the_default_jobs_publish_every_series(spark, odd, tmp_path, capsys):
 
 
 def test_the_other_jobs_take_their_dates_from_the_run_date(spark, odd):
-    jobs = ["refit", "item_volumes", "equipment", "outliers", "tiers", "bands"]
+    jobs = ["refit", "equipment", "outliers", "tiers", "bands"]
     summaries = scheduled_run(spark, odd, run_date="2019-10-08", jobs=jobs).collect()
     assert all(summary.row_count > 0 and summary.bad_forecasts == 0 for summary in summaries)
     assert (summaries[-1].first_date, summaries[-1].last_date) == (date(2019, 10, 8), date(2019, 10, 31))
@@ -41,6 +41,13 @@ def test_the_run_date_defaults_to_today_and_a_database_comes_from_a_file(tmp_pat
     assert (options.run_date, options.source.options) == (date.today(), {"url": "jdbc:derby:memory:unused"})
 
 
+def test_chosen_items_get_files_of_their_own_even_from_a_single_month(spark, odd, tmp_path):
+    source, jobs = Subset(odd, items=[7]), ["item_volumes"]
+    [summary] = scheduled_run(spark, source, run_date="2016-11-15", jobs=jobs, output_dir=tmp_path).collect()
+    assert summary == ("item_volumes", 2, 2, date(2016, 11, 1), date(2016, 11, 1), 0)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["chosen_item_volume_forecasts"]
+
+
 def test_a_job_that_falls_back_on_the_preset_date_says_so(spark, odd):
     with pytest.warns(UserWarning, match="no run date was given.*2019-01-18"):
         daily_training_set(spark, odd)
