@@ -13,6 +13,7 @@ BROADCAST_BYTES = 4 << 20
 BROADCAST_ROWS = 50_000
 SCRATCH_VARIABLE = "PICKCAST_SCRATCH_DIR"
 _BYTES_WORTH_A_PARTITION = 1 << 19
+_SMALL_FILE_BYTES = 64 << 20
 # Spark takes a table that it cannot measure for one of exabytes.
 _UNKNOWN_BYTES = 1 << 56
 _own_checkpoints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -83,6 +84,12 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(count, *keys)
 
 
+def spread_single_file(rows: DataFrame) -> DataFrame:
+    """Deal a table that is one small file over the cores. One task would read it, and do all the work that follows."""
+    is_single = _estimated_bytes(rows) <= _SMALL_FILE_BYTES and len(rows.inputFiles()) == 1
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_single else rows
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Have a lookup table broadcast if its files are small or, if it comes from a database, its rows are few.
 
