@@ -17,6 +17,7 @@ from pickcast.llm.secret_scan import BASE_RULES, OWNED_RULE, find_secrets
 from pickcast.llm.sharding import record_size, shuffle_into_shards
 from pickcast.llm.simhash import near_duplicate_groups
 from pickcast.llm.token_counts import count_tokens
+from pickcast.workspace import spread_single_file
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
@@ -26,7 +27,7 @@ QUERY_ID_STEP = 20
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a corpus folder."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return spread_single_file(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
