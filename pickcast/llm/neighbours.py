@@ -6,6 +6,7 @@ cells and tables are merged per query. A cell that a popular vector overfills is
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -24,7 +25,7 @@ from pickcast.workspace import broadcast_if_few, checkpointed, release
 
 _BEST = pa.schema([("query_id", pa.int64()), ("vec_id", pa.list_(pa.int64())), ("score", pa.list_(pa.float64()))])
 # Slot widths to try, from far below to far above the distances on the unit sphere.
-_WIDTHS = np.geomspace(0.05, 500, 120)
+_WIDTHS = np.geomspace(0.05, 500, 1024)
 _QUERIES_AT_ONCE = 1024
 _LISTS_MERGED_AT_ONCE = 4096
 
@@ -38,7 +39,7 @@ class SearchSettings:
     """
 
     tables: int = 12
-    hashes_per_table: int = 14
+    hashes_per_table: int = 20
     probes_per_table: int = 128
     target_recall: float = 0.97
     tuning_queries: int = 128
@@ -110,14 +111,13 @@ def _tune_width(
         return hashes
     queries, query_of = np.unique(_matrix(pairs["query"]), axis=0, return_inverse=True)
     neighbours = _matrix(pairs["target"])
-    for width in _WIDTHS:
-        hashes = replace(hashes, width=width)
-        reached = np.zeros(len(pairs), bool)
-        for table in hashes.tables:
-            reached |= (hashes.probes(table, queries)[query_of].T == hashes.buckets(table, neighbours)).any(axis=0)
-        if reached.mean() >= settings.target_recall:
-            break
-    return hashes
+
+    def recall_at(width: float) -> float:
+        trial = replace(hashes, width=width)
+        hits = [trial.probes(table, queries)[query_of].T == trial.buckets(table, neighbours) for table in trial.tables]
+        return np.any(hits, axis=(0, 1)).mean()
+
+    return replace(hashes, width=_WIDTHS[bisect_left(_WIDTHS[:-1], settings.target_recall, key=recall_at)])
 
 
 def _probe(hashes: StableHashes, stored: DataFrame, asked: DataFrame, count: int, k: int, cell_rows: int) -> DataFrame:
