@@ -44,7 +44,9 @@ def test_the_run_date_defaults_to_today_and_a_database_comes_from_a_file(tmp_pat
 def test_chosen_items_get_files_of_their_own_even_from_a_single_month(spark, odd, tmp_path):
     source, jobs = Subset(odd, items=[7]), ["item_volumes"]
     [summary] = scheduled_run(spark, source, run_date="2016-11-15", jobs=jobs, output_dir=tmp_path).collect()
-    assert summary == ("item_volumes", 2, 2, date(2016, 11, 1), date(2016, 11, 1), 0)
+    october = "item_id = 7 AND work_date BETWEEN '2016-10-01' AND '2016-10-31'"
+    [(series,)] = ask(odd, f"SELECT count(DISTINCT warehouse_id) FROM item_lines WHERE {october}")
+    assert series > 0 and summary == ("item_volumes", series, series, date(2016, 11, 1), date(2016, 11, 1), 0)
     assert [folder.name for folder in tmp_path.iterdir()] == ["chosen_item_volume_forecasts"]
 
 
