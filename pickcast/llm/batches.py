@@ -29,6 +29,19 @@ def each_text(texts: pa.Array) -> Iterator[bytes | str]:
         yield from texts[portion].to_pylist()
 
 
+def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array end to end, and the bounds of its values in them."""
+    _, offsets, data = (large := values.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary array of the bytes between each two ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,

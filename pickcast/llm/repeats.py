@@ -1,38 +1,41 @@
-"""Remove every long string that occurs twice in a corpus, with a suffix array that is built in independent parts.
+"""Remove every long string that occurs twice in a corpus, with a distributed suffix array.
 
-A window is the first ``length`` bytes of a suffix. Equal windows share an anchor (see ``anchors``), so the suffixes are
-dealt out by anchor, and no part of the array needs another:
+A window is the first ``length`` bytes of a suffix, and equal windows share an anchor (see ``anchors``). Sorting costs
+many records per byte, so what counting alone can tell is taken out first:
 
-1. Anchors are counted over the corpus. A window whose anchor occurs once cannot repeat, and needs no sorting.
+1. Anchors are counted over the corpus. A window whose anchor occurs once cannot repeat.
 2. The other text is cut into slices of one anchor each. Equal slices are merged and keep their number as a weight.
-3. Each bucket of anchors sorts its suffixes by difference cover and compares the windows of neighbours byte by byte.
+   Where all slices of an anchor have copies, nothing is left to decide.
+3. The suffixes of all other slices are sorted by difference cover (see ``suffix_array``), and neighbours compared.
 4. The repeated windows are carried back to every place of their slices, and cut out of the texts.
 
-Anchors only place work: which bytes go does not depend on them.
+Anchors only save work: which bytes go does not depend on them.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickcast.llm.anchors import AnchorFinder
-from pickcast.llm.batches import each_text, map_groups, portions, runs
-from pickcast.llm.rows import all_columns, content_key, unused_names, utf8
-from pickcast.llm.suffix_array import equal_to_previous, suffix_array
+from pickcast.llm.batches import contents, each_text, portions, runs
+from pickcast.llm.rows import all_columns, content_key, summary_by, unused_names, utf8
+from pickcast.llm.sample_sort import packed, unpacked
+from pickcast.llm.suffix_array import suffix_ranks
 from pickcast.workspace import broadcast_if_few, checkpointed, release
 
 _KEY = "key struct<high: long, low: long>"
+_KEY_TYPE = pa.struct([("high", pa.int64()), ("low", pa.int64())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, block_bytes: int = 1 << 20, blocks_at_once: int = 1 << 14
+) -> DataFrame:
     """Add ``removed_spans`` and ``kept`` to every row.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``length`` bytes that also starts anywhere else in
@@ -42,7 +45,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 1 <<
 
     Null texts are empty. Texts shorter than ``length`` stay whole, and longer ones that repeat, in a repeated row or
     not, go entirely. An empty table stays empty, and columns of the two names are replaced. A task sorts about
-    ``bucket_bytes`` of text at a time.
+    ``block_bytes`` of text at a time. A sort spans at most ``blocks_at_once`` blocks, which bounds its splitters and
+    its shuffle files; more text is divided by anchor and sorted part after part.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
@@ -51,7 +55,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 1 <<
     texts = docs.select(text_key.alias("key"), utf8("text").alias("bytes")).where(F.length("bytes") >= length)
     gram = math.ceil(length / 4)
     passages = _suspect_passages(texts, length, gram)
-    windows = _repeated_windows(passages, length, gram, bucket_bytes)
+    windows = _repeated_windows(passages, length, gram, block_bytes, blocks_at_once)
     release(passages)
 
     covered = F.struct("start", (F.col("end") + length - 1).alias("end"))
@@ -93,39 +97,51 @@ def _unshared(bounds: str) -> Column:
     )
 
 
-def _repeated_windows(passages: DataFrame, length: int, gram: int, bucket_bytes: int) -> DataFrame:
-    """A checkpoint of ``key``, ``start`` and ``end``: ranges of the places at which a repeated window starts.
-
-    A frequent phrase gives one anchor more distinct slices than a bucket holds. Those slices become passages in turn,
-    with longer anchors that reach into what surrounds the phrase. At last an anchor is the hash of a whole window.
-    """
+def _repeated_windows(passages: DataFrame, length: int, gram: int, block_bytes: int, blocks_at_once: int) -> DataFrame:
+    """A checkpoint of ``key``, ``start`` and ``end``: ranges of the places at which a repeated window starts."""
     schema = f"{_KEY}, offset long, bytes binary, weight long, anchor long"
     slices = passages.mapInArrow(partial(_cut_slices, length=length, gram=gram), schema)
     distinct = checkpointed(slices.groupBy("anchor", "bytes").agg(F.sum("weight").alias("weight")))
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
-    total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
-
-    slice_key = content_key(F.col("bytes"))
-    sortable, deeper = distinct.withColumn("key", slice_key), []
-    if largest > bucket_bytes and gram < length:
-        hot = broadcast_if_few(checkpointed(sizes.where(F.col("size") > bucket_bytes).select("anchor")))
-        crowded = sortable.join(hot, "anchor", "left_semi").withColumn("offset", F.lit(0).cast("long"))
-        longer = min(length, gram + math.ceil(3 * length / 8))
-        deeper.append(_repeated_windows(crowded, length, longer, bucket_bytes))
-        sortable = sortable.join(hot, "anchor", "left_anti")
-
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(total // bucket_bytes + 1))
-    bucketed = sortable.select(bucket.alias("bucket"), "key", "bytes", "weight")
-    found = map_groups(bucketed, "bucket", [], partial(_search_buckets, length=length), f"{_KEY}, start long, end long")
-    for more in deeper:
-        found = found.unionByName(more)
-    places = slices.select("key", "offset", slice_key.alias("slice"))
+    undecided = summary_by(distinct.where("weight = 1"), "anchor", F.count("*"))
+    sortable = checkpointed(distinct.join(undecided, "anchor", "left_semi"))
+    parts = math.ceil(_total_bytes(sortable) / (block_bytes * blocks_at_once))
+    part = F.pmod(F.xxhash64("anchor"), F.lit(parts))
+    ties = [_tied_windows(sortable.where(part == number), length, block_bytes) for number in range(parts)]
+    release(sortable)
+
+    slice_key = content_key(F.col("bytes")).alias("slice")
+    whole = F.lit(0).alias("start"), (F.length("bytes") - length + 1).alias("end")
+    found = reduce(DataFrame.unionByName, ties, distinct.where("weight > 1").select(slice_key, *whole))
     moved = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    windows = checkpointed(places.join(found.withColumnRenamed("key", "slice"), "slice").select("key", *moved))
-    release(distinct, *deeper)
+    windows = checkpointed(slices.select("key", "offset", slice_key).join(found, "slice").select("key", *moved))
+    release(distinct, *ties)
     return windows
 
 
+def _total_bytes(slices: DataFrame) -> int:
+    return slices.agg(F.sum(F.length("bytes"))).first()[0] or 0
+
+
+def _tied_windows(slices: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """A checkpoint of ``slice``, ``start`` and ``end``: the windows that equal a neighbour in suffix order.
+
+    An anchor's slices mostly share a block, which then sends what they have in common only once. The many slices of a
+    frequent phrase are spread over all blocks instead.
+    """
+    sizes = slices.groupBy("anchor").agg((F.sum(F.length("bytes")) > block_bytes / 4).alias("is_hot"))
+    marked = slices.join(broadcast_if_few(sizes.where("is_hot")), "anchor", "left")
+    scatter = F.xxhash64(F.lit("block"), "anchor", F.when(F.col("is_hot"), F.col("bytes")))
+    block = F.pmod(scatter, F.lit(_total_bytes(slices) // block_bytes + 1))
+    dealt = marked.select(block.alias("block"), content_key(F.col("bytes")).alias("slice"), "bytes")
+    schema = "block long, symbols binary, wanted binary, bounds binary, slices array<struct<high: long, low: long>>"
+    blocks = checkpointed(dealt.groupBy("block").applyInArrow(lambda held: _as_block(held, length), schema))
+    ranks = suffix_ranks(blocks.select("block", "symbols", "wanted"), length, range_rows=math.ceil(block_bytes / 2))
+    ranked = blocks.drop("symbols").join(ranks.hint("merge"), "block")
+    ties = checkpointed(ranked.mapInArrow(_list_ties, "slice struct<high: long, low: long>, start long, end long"))
+    release(blocks, ranks)
+    return ties
+
+
 def _list_anchors(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     finder = AnchorFinder(length, gram)
     for texts in (batch[portion] for batch in batches for portion in portions(batch["bytes"])):
@@ -166,27 +182,25 @@ def _excerpts(texts: pa.RecordBatch, rows: tuple, offsets: tuple, contents: tupl
     return pa.record_batch([key, pa.array(offsets), pa.array(contents), weight], ["key", "offset", "bytes", "weight"])
 
 
-def _search_buckets(buckets: pa.Table, length: int) -> pa.Table:
-    bounds = pairwise(runs(buckets["bucket"].to_numpy()))
-    return pa.concat_tables(_search_bucket(buckets[start:end], length) for start, end in bounds)
-
-
-def _search_bucket(slices: pa.Table, length: int) -> pa.Table:
-    """In suffix order equal windows are neighbours. They are repeated if their weights add up to two or more."""
-    text = np.frombuffer(b"".join(slices["bytes"].to_pylist()), np.uint8)
-    sizes = pc.binary_length(slices["bytes"]).to_numpy()
-    slice_of = np.repeat(np.arange(len(sizes)), sizes)
-    offset = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[slice_of]
-
-    suffixes = suffix_array(text.astype(np.int64) + 1)
-    suffixes = suffixes[(offset + length <= sizes[slice_of])[suffixes]]
-    window_no = np.cumsum(~equal_to_previous(text, suffixes, length))
-    occurrences = np.bincount(window_no, slices["weight"].to_numpy()[slice_of[suffixes]])
-    repeated = np.sort(suffixes[occurrences[window_no] > 1])
-
-    ranges = runs(repeated + slice_of[repeated] - np.arange(len(repeated)))
-    first, last = repeated[ranges[:-1]], repeated[ranges[1:] - 1]
-    return pa.table({"key": slices["key"].take(slice_of[first]), "start": offset[first], "end": offset[last] + 1})
+def _as_block(slices: pa.Table, length: int) -> pa.Table:
+    """Slices end to end. A suffix is wanted if its window stays within its slice."""
+    symbols, bounds = contents(slices["bytes"].combine_chunks())
+    wanted = np.arange(len(symbols)) + length <= np.repeat(bounds[1:], np.diff(bounds))
+    arrays = {"symbols": [packed(symbols)], "wanted": [packed(wanted)], "bounds": [packed(bounds)]}
+    keys = pa.ListArray.from_arrays([0, len(slices)], slices["slice"].combine_chunks().cast(_KEY_TYPE))
+    return pa.table({"block": slices["block"][:1], **arrays, "slices": keys})
+
+
+def _list_ties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, keys in enumerate(batch["slices"]):
+            wanted, bounds, ranks = (unpacked(batch[name][row]) for name in ("wanted", "bounds", "ranks"))
+            tied = np.flatnonzero(wanted)[ranks % 2 == 1]
+            slice_no = bounds.searchsorted(tied, "right") - 1
+            offset, ranges = tied - bounds[slice_no], runs(tied + slice_no - np.arange(len(tied)))
+            first, last = ranges[:-1], ranges[1:] - 1
+            columns = keys.values.take(slice_no[first]), offset[first], offset[last] + 1
+            yield pa.record_batch(list(columns), ["slice", "start", "end"])
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

@@ -1,67 +1,116 @@
-"""Suffix arrays by the difference cover {1, 2} modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006), in array steps."""
+"""Sort the suffixes of a text that is spread over a cluster, by the difference cover {1, 2} modulo 3.
+
+The algorithm is that of Kärkkäinen, Sanders and Burkhardt (2006), with every sort a sample sort over all blocks, as in
+Kulla and Sanders (2007):
+
+1. The triples at the places that leave remainder 1 or 2 are sorted, and named by their ranks.
+2. The names are a text of two thirds the size. Its suffixes are sorted by recursion, which ranks the sampled suffixes.
+3. The other suffixes are merged in: at most two symbols on from any two places, both suffixes are in the sample.
+
+Only a prefix of a given length decides, so the depth of the recursion follows that length and not the size of the text.
+"""
+
+from functools import partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pickcast.llm.sample_sort import packed, rank_records, tuple_order, unpacked
+from pickcast.workspace import checkpointed, release
+
+# A suffix is merged as two symbols, the sample's ranks at three places, and the symbols that those ranks do not reach.
+_HEAD = 2
+_TAIL_START = _HEAD + 3
+# Up to this length, a prefix is no wider than that record, and is sorted as it stands.
+_DIRECT_LENGTH = 7
+
+
+def suffix_ranks(blocks: DataFrame, length: int, range_rows: int) -> DataFrame:
+    """A checkpoint of ``block`` and ``ranks``: where its suffixes stand in the order of their first ``length`` symbols.
+
+    ``blocks`` is a stored table of ``block``, its packed ``symbols``, and a packed mask of the ``wanted`` suffixes,
+    none of them shorter than ``length``. Ranks compare as the prefixes do, across blocks. A rank is odd if its suffix
+    has the same prefix as a neighbour in that order. A task sorts one block or about ``range_rows`` suffixes at a time.
+    """
+    if length <= _DIRECT_LENGTH:
+        return checkpointed(rank_records(blocks, partial(_prefixes, length=length), length, tuple_order, range_rows))
 
-_BYTES_COMPARED_AT_ONCE = 16
+    names = rank_records(blocks.drop("wanted"), _sampled_triples, 3, tuple_order, range_rows).toDF("block", "symbols")
+    needed = blocks.select("block", _needed_sample("wanted").alias("wanted"))
+    reduced = checkpointed(names.join(needed.hint("merge"), "block"))
+    triples = (length - _HEAD) // 3
+    sample = suffix_ranks(reduced, triples, range_rows)
+    release(reduced)
 
+    ranked = checkpointed(blocks.join(sample.hint("merge"), "block"))
+    release(sample)
+    tail = range(3 * triples, length)
+    records, width = partial(_merge_records, tail=tail), _TAIL_START + len(tail)
+    merged = checkpointed(rank_records(ranked, records, width, _merged_order, range_rows))
+    release(ranked)
+    return merged
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of a sequence of positive integers, in the order of the suffixes."""
-    size = len(symbols)
-    if size < 2:
-        return np.arange(size)
-    text = np.concatenate((symbols, np.zeros(3, np.int64)))
-    # Where the size leaves remainder 1, the empty suffix joins the sample and keeps its two halves apart.
-    sample = np.concatenate((np.arange(1, size + 1, 3), np.arange(2, size, 3)))
-    order, names = _name(_paired(_paired(text[sample], text[sample + 1]), text[sample + 2]))
-    if names[order[-1]] < len(sample):
-        order = suffix_array(names)
-    return _merge(text, sample[order])
 
+def _prefixes(symbols: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
+    return _symbols_from(symbols, np.flatnonzero(wanted), range(length))
 
-def equal_to_previous(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Whether each of the sorted suffixes starts with the same ``length`` symbols as the one before it."""
-    prefixes = sliding_window_view(text, length)
-    equal = np.arange(1, len(suffixes))
-    for start in range(0, length, _BYTES_COMPARED_AT_ONCE):
-        part = prefixes[:, start : start + _BYTES_COMPARED_AT_ONCE]
-        equal = equal[(part[suffixes[equal]] == part[suffixes[equal - 1]]).all(axis=1)]
-    return np.bincount(equal, minlength=len(suffixes)) > 0
 
+def _symbols_from(symbols: np.ndarray, places: np.ndarray, steps: range) -> np.ndarray:
+    return np.array([symbols.take(places + step, mode="clip") for step in steps], np.int64).T
 
-def _name(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and the rank of each among the distinct ones, from 1."""
-    order = np.argsort(keys)
-    names = np.empty(len(keys), np.int64)
-    names[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
-    return order, names
 
+def _sample(size: int) -> np.ndarray:
+    """The sampled places, in the order in which their names form the next text."""
+    return np.concatenate((np.arange(1, size, 3), np.arange(2, size, 3)))
 
-def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """One integer per pair that sorts as the pairs do."""
-    base = int(minor.max()) + 1
-    if (int(major.max()) + 1) * base >= 2**63:
-        major = _name(major)[1]
-    return major * base + minor
 
+def _sampled_triples(symbols: np.ndarray) -> np.ndarray:
+    return _symbols_from(symbols, _sample(len(symbols)), range(3))
 
-def _merge(text: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Sort the suffixes at multiples of 3, and insert them among the sorted sample.
 
-    One symbol on from remainders 0 and 1, or two on from remainders 0 and 2, both suffixes are in the sample, and its
-    ranks decide.
+def _is_needed(wanted: np.ndarray) -> np.ndarray:
+    """Which of the sampled places lie at most two symbols after the start of a wanted suffix."""
+    near = wanted.copy()
+    for shift in (1, 2):
+        near[shift:] |= wanted[:-shift]
+    return near[_sample(len(wanted))]
+
+
+def _needed_sample(wanted: str) -> Column:
+    @F.arrow_udf("binary")
+    def needed_sample(masks: pa.Array) -> pa.Array:
+        return pa.array([packed(_is_needed(unpacked(mask))) for mask in masks], pa.binary())
+
+    return needed_sample(wanted)
+
+
+def _merge_records(symbols: np.ndarray, wanted: np.ndarray, ranks: np.ndarray, tail: range) -> np.ndarray:
+    """Of a suffix's three ranks, that of the place outside the sample is zero."""
+    rank_at, places = np.zeros(len(symbols), np.int64), np.flatnonzero(wanted)
+    rank_at[_sample(len(symbols))[_is_needed(wanted)]] = ranks
+    fields = (symbols, range(_HEAD)), (rank_at, range(3)), (symbols, tail)
+    return np.hstack([_symbols_from(values, places, steps) for values, steps in fields])
+
+
+def _merged_order(records: np.ndarray) -> np.ndarray:
+    """How many of the suffixes are smaller than each.
+
+    Every shift brings two of the three remainders into the sample, and sorts their suffixes together. A suffix takes
+    part in two such sorts, and its own remainder is left out of the count in one of them.
     """
-    size = len(text) - 3
-    rank = np.zeros(len(text), np.int64)
-    rank[sample] = np.arange(1, len(sample) + 1)
-    sample, rest = sample[sample < size], np.arange(0, size, 3)
-    rest = rest[np.argsort(_paired(text[rest], rank[rest + 1]))]
-    is_first = sample % 3 == 1
-    first, second = (np.concatenate((rest, half)) for half in (sample[is_first], sample[~is_first]))
-    both_keys = (
-        _paired(text[first], rank[first + 1]),
-        _paired(_paired(text[second], text[second + 1]), rank[second + 2]),
-    )
-    smaller = sum(np.searchsorted(keys[len(rest) :], keys[: len(rest)]) for keys in both_keys)
-    return np.insert(sample, smaller, rest)
+    smaller = np.zeros(len(records), np.int64)
+    for shift in range(3):
+        rows = np.flatnonzero(records[:, _HEAD + shift])
+        columns = [*range(shift), _HEAD + shift, *range(_TAIL_START, records.shape[1])]
+        order = tuple_order(np.array([records[:, column][rows] for column in columns]).T)
+        twice = records[rows, _HEAD + (shift + 1) % 3] > 0
+        smaller[rows] += _count_smaller(order)
+        smaller[rows[twice]] -= _count_smaller(order[twice])
+    return smaller
+
+
+def _count_smaller(order: np.ndarray) -> np.ndarray:
+    counts = np.bincount(order)
+    return (np.cumsum(counts) - counts)[order]

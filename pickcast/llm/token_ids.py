@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pickcast.llm.batches import each_text, portions
+from pickcast.llm.batches import contents, cut_binary, each_text, portions
 from pickcast.llm.vocabulary import tokenizer_file
 
 ID_TYPE = np.dtype("<u4")
@@ -50,16 +50,16 @@ class TextEncoder:
         numbered = pa.chunked_array(words).dictionary_encode().chunks
         known = self._encode_words(numbered[-1].dictionary)
         for portion, first_words in zip(numbered, firsts, strict=True):
-            ids, bounds = _contents(known.take(portion.indices))
+            ids, bounds = contents(known.take(portion.indices))
             yield from (ids[start:end].tobytes() for start, end in pairwise(bounds[first_words].tolist()))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that would be cut apart again share a call. The lengths of the tokens tell which word has which."""
-        content, bounds = _contents(words)
+        content, bounds = contents(words)
         is_safe = np.isin(bounds, _word_starts(content), kind="table")
         calls = pairwise([0, *np.union1d(bounds[~is_safe], bounds[::_WORDS_PER_CALL])])
         ids = np.concatenate([self._ask(content[start:end].tobytes()) for start, end in calls])
-        return _binary(ids, self._token_bytes[ids].cumsum().searchsorted(bounds, side="right") * ID_TYPE.itemsize)
+        return cut_binary(ids, self._token_bytes[ids].cumsum().searchsorted(bounds, side="right") * ID_TYPE.itemsize)
 
     def _ask(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -67,9 +67,9 @@ class TextEncoder:
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts after one empty word, and at which of them each text starts and the last one ends."""
-    content, bounds = _contents(texts)
+    content, bounds = contents(texts)
     cuts = np.sort(np.concatenate(([0], bounds, _word_starts(content))), kind="stable")
-    return _binary(content, cuts), cuts.searchsorted(bounds)
+    return cut_binary(content, cuts), cuts.searchsorted(bounds)
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
@@ -79,18 +79,6 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return blanks[(last > ord(" ")) & ((last < 0x80) | ~np.isin(content[blanks - 2], _IN_WIDE_SPACE))]
 
 
-def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary array end to end, and the bounds of its values in them."""
-    _, offsets, data = (large := values.cast(pa.large_binary())).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 def _splits_at_white_space(tokenizer: dict) -> bool:
     """Whether tokens spell out the text's bytes, and none reaches from a visible character into white space."""
     splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]

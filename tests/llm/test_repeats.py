@@ -4,14 +4,12 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pickcast.llm.anchors import AnchorFinder
 from pickcast.llm.repeats import remove_repeats
-from pickcast.llm.suffix_array import suffix_array
 from tests.llm.corpus import Doc, assert_clashing_columns_kept, documents, odd_docs, prose, with_clashing_columns
 
 
@@ -36,13 +34,6 @@ def assert_removes_exactly(rows: list, docs: list[Doc], length: int) -> None:
         assert row.kept == kept
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=90), st.sampled_from([1, 2**28]))
-def test_the_suffix_array_sorts_all_suffixes(symbols, scale):
-    expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert suffix_array(np.array(symbols, np.int64) * scale).tolist() == expected
-
-
 @settings(deadline=None)
 @given(st.text("ab", min_size=8, max_size=200).map(str.encode), st.integers(1, 8))
 def test_equal_windows_have_equal_anchors(text, gram):
@@ -70,11 +61,17 @@ def test_planted_repeats_go_and_everything_else_stays(spark):
 
 
 @pytest.mark.parametrize(("length", "letters"), [(1, "abcdefgh"), (16, "ab"), (24, "ab ")])
-def test_frequent_phrases_that_overfill_buckets_change_nothing(spark, length, letters):
+def test_frequent_phrases_that_overfill_blocks_change_nothing(spark, length, letters):
     draw = random.Random(length)
     halves = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(400)]
     docs = [Doc(number, f"{halves[number]}a frequent phrase!{halves[-number]}{number}") for number in range(200)]
-    assert_removes_exactly(remove_repeats(documents(spark, docs), length, bucket_bytes=600).collect(), docs, length)
+    assert_removes_exactly(remove_repeats(documents(spark, docs), length, block_bytes=600).collect(), docs, length)
+
+
+def test_sorting_part_after_part_changes_nothing(spark):
+    docs = [Doc(number, prose(12, number, "ab")) for number in range(60)]
+    rows = remove_repeats(documents(spark, docs), 12, block_bytes=2000, blocks_at_once=3).collect()
+    assert_removes_exactly(rows, docs, 12)
 
 
 def test_an_empty_table_has_no_repeats(spark):
