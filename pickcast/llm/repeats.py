@@ -104,17 +104,20 @@ def _repeated_windows(passages: DataFrame, length: int, gram: int, block_bytes:
     distinct = checkpointed(slices.groupBy("anchor", "bytes").agg(F.sum("weight").alias("weight")))
     undecided = summary_by(distinct.where("weight = 1"), "anchor", F.count("*"))
     sortable = checkpointed(distinct.join(undecided, "anchor", "left_semi"))
+    slice_key = content_key(F.col("bytes")).alias("slice")
+    whole = F.lit(0).alias("start"), (F.length("bytes") - length + 1).alias("end")
+    found = [checkpointed(distinct.where("weight > 1").select(slice_key, *whole))]
+    release(distinct)
+
     parts = math.ceil(_total_bytes(sortable) / (block_bytes * blocks_at_once))
     part = F.pmod(F.xxhash64("anchor"), F.lit(parts))
-    ties = [_tied_windows(sortable.where(part == number), length, block_bytes) for number in range(parts)]
+    found += [_tied_windows(sortable.where(part == number), length, block_bytes) for number in range(parts)]
     release(sortable)
 
-    slice_key = content_key(F.col("bytes")).alias("slice")
-    whole = F.lit(0).alias("start"), (F.length("bytes") - length + 1).alias("end")
-    found = reduce(DataFrame.unionByName, ties, distinct.where("weight > 1").select(slice_key, *whole))
+    places = slices.select("key", "offset", slice_key).join(reduce(DataFrame.unionByName, found), "slice")
     moved = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    windows = checkpointed(slices.select("key", "offset", slice_key).join(found, "slice").select("key", *moved))
-    release(distinct, *ties)
+    windows = checkpointed(places.select("key", *moved))
+    release(*found)
     return windows
 
 
@@ -177,9 +180,9 @@ def _cut_slices(batches: Iterable[pa.RecordBatch], length: int, gram: int) -> It
         yield _excerpts(passages, *rest).append_column("anchor", pa.array(anchors, pa.int64()))
 
 
-def _excerpts(texts: pa.RecordBatch, rows: tuple, offsets: tuple, contents: tuple) -> pa.RecordBatch:
+def _excerpts(texts: pa.RecordBatch, rows: tuple, offsets: tuple, pieces: tuple) -> pa.RecordBatch:
     key, weight = texts.select(["key", "weight"]).take(pa.array(rows)).columns
-    return pa.record_batch([key, pa.array(offsets), pa.array(contents), weight], ["key", "offset", "bytes", "weight"])
+    return pa.record_batch([key, pa.array(offsets), pa.array(pieces), weight], ["key", "offset", "bytes", "weight"])
 
 
 def _as_block(slices: pa.Table, length: int) -> pa.Table:

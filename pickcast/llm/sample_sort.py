@@ -9,6 +9,7 @@ block and range, since a row for each would cost many times their sorting.
 import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pickcast.llm.batches import contents, cut_binary
 
-# From the arrays of a block, named as its columns, to a matrix of longs with a row per record.
+# From the arrays of a block, named as its columns, to its records: longs, none negative, with a row per field.
 Records = Callable[..., np.ndarray]
 # From records to numbers that compare as they do, and are at most as large as their count.
 Order = Callable[[np.ndarray], np.ndarray]
 
-_PARCEL = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("values", pa.binary())])
+_PARCEL = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("count", pa.int64()), ("values", pa.binary())])
 _SAMPLES_PER_RANGE = 16
 _RANGE_SHIFT = 32
 
@@ -39,8 +40,8 @@ def unpacked(value: pa.BinaryScalar) -> np.ndarray:
     return np.load(io.BytesIO(zstandard.decompress(value.as_py())))
 
 
-def rank_records(blocks: DataFrame, records_of: Records, width: int, order: Order, range_rows: int) -> DataFrame:
-    """``block`` and the packed ``ranks`` of its records, of ``width`` longs each, among those of all blocks.
+def rank_records(blocks: DataFrame, records_of: Records, order: Order, range_rows: int) -> DataFrame:
+    """``block`` and the packed ``ranks`` of its records among those of all blocks.
 
     Ranks are positive, have gaps, and compare as the records do. A rank is odd if its record occurs more than once.
     ``blocks`` is read twice, and numbers its rows in the column ``block``, with no number negative. A range holds about
@@ -49,28 +50,62 @@ def rank_records(blocks: DataFrame, records_of: Records, width: int, order: Orde
     splitters = _splitters(blocks, records_of, order, range_rows)
     schema = from_arrow_schema(_PARCEL)
     parcels = blocks.mapInArrow(partial(_send, records_of=records_of, order=order, splitters=splitters), schema)
-    replies = parcels.groupBy("range").applyInArrow(lambda arrived: _reply(arrived, order, width), schema)
+    replies = parcels.groupBy("range").applyInArrow(lambda arrived: _reply(arrived, order), schema)
     return replies.groupBy("block").applyInArrow(_gather, "block long, ranks binary")
 
 
 def tuple_order(records: np.ndarray) -> np.ndarray:
-    """The order of rows of integers, none negative, column by column. As many columns as fit share one sort."""
-    key = records[:, 0]
-    for column in records.T[1:]:
-        if not _fit_together(key, column):
-            key = _dense_ranks(key)
-        if not _fit_together(key, column):
-            column = _dense_ranks(column)
-        key = key * (column.max(initial=0) + 1) + column
-    return _dense_ranks(key)
+    """The order of records field by field, without gaps.
 
-
-def _fit_together(major: np.ndarray, minor: np.ndarray) -> bool:
-    return (int(major.max(initial=0)) + 1) * (int(minor.max(initial=0)) + 1) < 2**63
-
-
-def _dense_ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1]
+    This is a radix sort whose digits carry their place in their low bits, as sorting values is faster than ``argsort``.
+    """
+    order = places = np.arange(records.shape[1])
+    place_bits = len(places).bit_length()
+    digits = list(_digits(records, 63 - place_bits))
+    for digit in digits:
+        keys = digit.take(order)
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = order.take(keys)
+    is_new = np.zeros(len(order), bool)
+    for digit in digits:
+        keys = digit.take(order)
+        is_new[1:] |= keys[1:] != keys[:-1]
+    ranks = np.empty_like(order)
+    ranks[order] = is_new.cumsum()
+    return ranks
+
+
+def _digits(records: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The used bits of all fields end to end, cut into numbers of that many bits. The least significant comes first."""
+    digit, filled = 0, 0
+    for field in records[::-1]:
+        left = int(field.max(initial=0)).bit_length()
+        while filled + left >= bits:
+            room = bits - filled
+            yield digit | (field & (1 << room) - 1) << filled
+            field, left, digit, filled = field >> room, left - room, 0, 0
+        digit, filled = digit | field << filled, filled + left
+    if filled:
+        yield digit
+
+
+def _as_planes(records: np.ndarray) -> np.ndarray:
+    """The records' bytes by field, significance and record. Laid out so, they shrink far more in a shuffle."""
+    planes = np.zeros((len(records), 8, records.shape[1]), np.uint8)
+    for field, values in zip(planes, records):
+        for byte in range((int(values.max(initial=0)).bit_length() + 7) // 8):
+            field[byte] = values.view(np.uint8)[byte::8]
+    return planes
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    records = np.zeros(planes.shape[::2], np.int64)
+    for field, byte in np.argwhere(planes.any(axis=2)):
+        records[field].view(np.uint8)[byte::8] = planes[field, byte]
+    return records
 
 
 def _each_block(batches: Iterable[pa.RecordBatch], records_of: Records) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,11 +118,11 @@ def _each_block(batches: Iterable[pa.RecordBatch], records_of: Records) -> Itera
 def _splitters(blocks: DataFrame, records_of: Records, order: Order, range_rows: int) -> np.ndarray:
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, records in _each_block(batches, records_of):
-            drawn = np.random.default_rng(block).random(len(records)) < _SAMPLES_PER_RANGE / range_rows
-            yield pa.record_batch({"record": pa.array(records[drawn].tolist(), pa.list_(pa.int64()))})
+            drawn = np.random.default_rng(block).random(records.shape[1]) < _SAMPLES_PER_RANGE / range_rows
+            yield pa.record_batch({"record": pa.array(records[:, drawn].T.tolist(), pa.list_(pa.int64()))})
 
     sample = np.array([row.record for row in blocks.mapInArrow(draw, "record array<long>").collect()], np.int64)
-    return sample[np.argsort(order(sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]] if len(sample) else sample
+    return sample[np.argsort(order(sample.T))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]].T if len(sample) else sample
 
 
 def _send(
@@ -95,27 +130,30 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """A block also sends itself, by way of a negative range, which of the distinct records each of its records is."""
     for block, records in _each_block(batches, records_of):
-        ranks, cuts = np.split(order(np.vstack((records, splitters.reshape(-1, records.shape[1])))), [len(records)])
-        row_of = np.full(len(records) + len(splitters) + 1, -1)
-        row_of[ranks] = np.arange(len(records))
-        distinct = np.flatnonzero(row_of >= 0)
-        yield pa.record_batch([[-1 - block], [block], [packed(np.cumsum(row_of >= 0)[ranks] - 1)]], schema=_PARCEL)
+        together = order(np.hstack((records, splitters.reshape(len(records), -1))))
+        ranks, cuts = np.split(together, [records.shape[1]])
+        holder = np.full(len(together) + 1, -1)
+        holder[ranks] = np.arange(len(ranks))
+        distinct, distinct_no = np.flatnonzero(holder >= 0), np.cumsum(holder >= 0).take(ranks) - 1
+        yield pa.record_batch([[-1 - block], [block], [len(ranks)], [packed(distinct_no)]], schema=_PARCEL)
 
         ends = np.append(distinct.searchsorted(cuts), len(distinct))
         ranges = np.flatnonzero(np.diff(ends, prepend=0))
-        sent = records.take(row_of[distinct], axis=0)
-        values = cut_binary(sent, np.append(0, ends[ranges]) * sent.strides[0])
-        yield pa.record_batch([ranges, np.full(len(ranges), block), values], schema=_PARCEL)
+        planes, bounds = _as_planes(records.take(holder[distinct], axis=1)), np.append(0, ends[ranges])
+        values = [planes[:, :, start:end].copy().tobytes() for start, end in pairwise(bounds)]
+        yield pa.record_batch([ranges, np.full(len(ranges), block), np.diff(bounds), values], schema=_PARCEL)
 
 
-def _reply(parcels: pa.Table, order: Order, width: int) -> pa.Table:
+def _reply(parcels: pa.Table, order: Order) -> pa.Table:
     range_no = parcels["range"][0].as_py()
     if range_no < 0:
         return parcels
-    values, bounds = contents(parcels["values"].combine_chunks())
-    places = order(values.view(np.int64).reshape(-1, width))
-    ranks = (range_no << _RANGE_SHIFT) + 2 * (places + 1) + (np.bincount(places)[places] > 1)
-    return pa.table([parcels["range"], parcels["block"], cut_binary(ranks, bounds // width)], schema=_PARCEL)
+    counts = parcels["count"].to_numpy()
+    values = (np.frombuffer(value, np.uint8) for value in parcels["values"].to_pylist())
+    places = order(_from_planes(np.dstack([value.reshape(-1, 8, count) for value, count in zip(values, counts)])))
+    ranks = (range_no << _RANGE_SHIFT) + 2 * (places + 1) + (np.bincount(places) > 1).take(places)
+    replies = cut_binary(ranks, np.append(0, counts.cumsum()) * ranks.itemsize)
+    return pa.table([parcels["range"], parcels["block"], counts, replies], schema=_PARCEL)
 
 
 def _gather(replies: pa.Table) -> pa.Table:

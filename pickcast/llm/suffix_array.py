@@ -22,43 +22,45 @@ from pickcast.workspace import checkpointed, release
 
 # A suffix is merged as two symbols, the sample's ranks at three places, and the symbols that those ranks do not reach.
 _HEAD = 2
-_TAIL_START = _HEAD + 3
 # Up to this length, a prefix is no wider than that record, and is sorted as it stands.
 _DIRECT_LENGTH = 7
 
 
 def suffix_ranks(blocks: DataFrame, length: int, range_rows: int) -> DataFrame:
-    """A checkpoint of ``block`` and ``ranks``: where its suffixes stand in the order of their first ``length`` symbols.
+    """A checkpoint of ``block`` and ``ranks``: where its suffixes stand when ordered by their first ``length`` symbols.
 
-    ``blocks`` is a stored table of ``block``, its packed ``symbols``, and a packed mask of the ``wanted`` suffixes,
-    none of them shorter than ``length``. Ranks compare as the prefixes do, across blocks. A rank is odd if its suffix
-    has the same prefix as a neighbour in that order. A task sorts one block or about ``range_rows`` suffixes at a time.
+    ``blocks`` has ``block``, its packed ``symbols``, and a packed mask of the ``wanted`` suffixes, none of them shorter
+    than ``length``. Ranks compare as the prefixes do, across blocks. A rank is odd if its suffix has the same prefix as
+    a neighbour in that order. A task sorts one block or about ``range_rows`` suffixes at a time.
     """
+    text = checkpointed(blocks)
     if length <= _DIRECT_LENGTH:
-        return checkpointed(rank_records(blocks, partial(_prefixes, length=length), length, tuple_order, range_rows))
+        stored, records, order = text, partial(_prefixes, length=length), tuple_order
+    else:
+        triples = (length - _HEAD) // 3
+        sample = suffix_ranks(_named_triples(text, range_rows), triples, range_rows)
+        stored = checkpointed(text.join(sample.hint("merge"), "block"))
+        release(text, sample)
+        records, order = partial(_merge_records, tail=range(3 * triples, length)), _merged_order
+    ranks = checkpointed(rank_records(stored, records, order, range_rows))
+    release(stored)
+    return ranks
 
-    names = rank_records(blocks.drop("wanted"), _sampled_triples, 3, tuple_order, range_rows).toDF("block", "symbols")
-    needed = blocks.select("block", _needed_sample("wanted").alias("wanted"))
-    reduced = checkpointed(names.join(needed.hint("merge"), "block"))
-    triples = (length - _HEAD) // 3
-    sample = suffix_ranks(reduced, triples, range_rows)
-    release(reduced)
 
-    ranked = checkpointed(blocks.join(sample.hint("merge"), "block"))
-    release(sample)
-    tail = range(3 * triples, length)
-    records, width = partial(_merge_records, tail=tail), _TAIL_START + len(tail)
-    merged = checkpointed(rank_records(ranked, records, width, _merged_order, range_rows))
-    release(ranked)
-    return merged
+def _named_triples(text: DataFrame, range_rows: int) -> DataFrame:
+    """The blocks of the next text, whose symbols are the names of the sampled triples."""
+    names = rank_records(text.drop("wanted"), _sampled_triples, tuple_order, range_rows).toDF("block", "symbols")
+    return names.join(text.select("block", _needed_sample("wanted").alias("wanted")).hint("merge"), "block")
 
 
 def _prefixes(symbols: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
-    return _symbols_from(symbols, np.flatnonzero(wanted), range(length))
+    return _fields(np.flatnonzero(wanted), (symbols, range(length)))
 
 
-def _symbols_from(symbols: np.ndarray, places: np.ndarray, steps: range) -> np.ndarray:
-    return np.array([symbols.take(places + step, mode="clip") for step in steps], np.int64).T
+def _fields(places: np.ndarray, *sources: tuple[np.ndarray, range]) -> np.ndarray:
+    """A record for each place, of the values that stand some steps after it. The last value repeats beyond the end."""
+    taken = [values.take(places + step, mode="clip") for values, steps in sources for step in steps]
+    return np.array(taken, np.int64)
 
 
 def _sample(size: int) -> np.ndarray:
@@ -67,7 +69,7 @@ def _sample(size: int) -> np.ndarray:
 
 
 def _sampled_triples(symbols: np.ndarray) -> np.ndarray:
-    return _symbols_from(symbols, _sample(len(symbols)), range(3))
+    return _fields(_sample(len(symbols)), (symbols, range(3)))
 
 
 def _is_needed(wanted: np.ndarray) -> np.ndarray:
@@ -88,10 +90,9 @@ def _needed_sample(wanted: str) -> Column:
 
 def _merge_records(symbols: np.ndarray, wanted: np.ndarray, ranks: np.ndarray, tail: range) -> np.ndarray:
     """Of a suffix's three ranks, that of the place outside the sample is zero."""
-    rank_at, places = np.zeros(len(symbols), np.int64), np.flatnonzero(wanted)
+    rank_at = np.zeros(len(symbols), np.int64)
     rank_at[_sample(len(symbols))[_is_needed(wanted)]] = ranks
-    fields = (symbols, range(_HEAD)), (rank_at, range(3)), (symbols, tail)
-    return np.hstack([_symbols_from(values, places, steps) for values, steps in fields])
+    return _fields(np.flatnonzero(wanted), (symbols, range(_HEAD)), (rank_at, range(3)), (symbols, tail))
 
 
 def _merged_order(records: np.ndarray) -> np.ndarray:
@@ -100,14 +101,26 @@ def _merged_order(records: np.ndarray) -> np.ndarray:
     Every shift brings two of the three remainders into the sample, and sorts their suffixes together. A suffix takes
     part in two such sorts, and its own remainder is left out of the count in one of them.
     """
-    smaller = np.zeros(len(records), np.int64)
+    head, ranks, tail = np.split(records, [_HEAD, _HEAD + 3])
+    smaller = np.zeros(records.shape[1], np.int64)
     for shift in range(3):
-        rows = np.flatnonzero(records[:, _HEAD + shift])
-        columns = [*range(shift), _HEAD + shift, *range(_TAIL_START, records.shape[1])]
-        order = tuple_order(np.array([records[:, column][rows] for column in columns]).T)
-        twice = records[rows, _HEAD + (shift + 1) % 3] > 0
-        smaller[rows] += _count_smaller(order)
-        smaller[rows[twice]] -= _count_smaller(order[twice])
+        rows = np.flatnonzero(ranks[shift])
+        leading = np.array([field.take(rows) for field in (*head[:shift], ranks[shift])])
+        counts = _break_ties(tuple_order(leading), tail[shift:].take(rows, axis=1))
+        twice = np.flatnonzero(ranks[(shift + 1) % 3].take(rows))
+        counts[twice] -= _count_smaller(counts[twice])
+        smaller[rows] += counts
+    return smaller
+
+
+def _break_ties(order: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """How many records are smaller by ``order`` and then ``tail``. Few ties differ there, and only those are sorted."""
+    holder = np.empty_like(order)
+    holder[order] = np.arange(len(order))
+    differs = (tail != tail.take(holder.take(order), axis=1)).any(axis=0)
+    rows = np.flatnonzero(np.bincount(order[differs], minlength=len(order)).take(order))
+    smaller = _count_smaller(order)
+    smaller[rows] += _count_smaller(tuple_order(np.vstack((order[rows], tail[:, rows])))) - _count_smaller(order[rows])
     return smaller
 
 

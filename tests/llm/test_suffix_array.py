@@ -26,18 +26,18 @@ def assert_ranks(ranked, records: list[tuple]) -> None:
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**31, 2**62, 2**63 - 1])] * 4), max_size=40))
 def test_tuples_of_any_longs_are_ordered(records):
-    assert tuple_order(np.array(records, np.int64).reshape(-1, 4)).tolist() == dense(records)
+    assert tuple_order(np.array(records, np.int64).reshape(-1, 4).T).tolist() == dense(records)
 
 
 def test_no_range_gets_all_copies_of_a_hot_record(spark):
     def bounded_order(records):
-        assert len(records) < 1500
+        assert records.shape[1] < 1500
         return tuple_order(records)
 
     draw = np.random.default_rng(0)
     values = np.where(draw.random((30, 600)) < 0.5, 77, draw.integers(0, 20_000, (30, 600)))
     blocks = spark.createDataFrame(list(enumerate(map(packed, values))), "block long, numbers binary")
-    ranked = rank_records(blocks, lambda numbers: numbers.astype(np.int64)[:, None], 1, bounded_order, range_rows=400)
+    ranked = rank_records(blocks, lambda numbers: numbers.astype(np.int64)[None], bounded_order, range_rows=400)
     assert_ranks(ranked, [(value,) for value in values.ravel().tolist()])
 
 
