@@ -34,7 +34,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, block_bytes: int = 1 << 20, blocks_at_once: int = 1 << 14
+    docs: DataFrame, length: int = 200, block_bytes: int = 1 << 20, blocks_at_once: int = 1 << 13
 ) -> DataFrame:
     """Add ``removed_spans`` and ``kept`` to every row.
 
@@ -138,7 +138,7 @@ def _tied_windows(slices: DataFrame, length: int, block_bytes: int) -> DataFrame
     dealt = marked.select(block.alias("block"), content_key(F.col("bytes")).alias("slice"), "bytes")
     schema = "block long, symbols binary, wanted binary, bounds binary, slices array<struct<high: long, low: long>>"
     blocks = checkpointed(dealt.groupBy("block").applyInArrow(lambda held: _as_block(held, length), schema))
-    ranks = suffix_ranks(blocks.select("block", "symbols", "wanted"), length, range_rows=math.ceil(block_bytes / 2))
+    ranks = suffix_ranks(blocks.select("block", "symbols", "wanted"), length, math.ceil(block_bytes / 2), of_bytes=True)
     ranked = blocks.drop("symbols").join(ranks.hint("merge"), "block")
     ties = checkpointed(ranked.mapInArrow(_list_ties, "slice struct<high: long, low: long>, start long, end long"))
     release(blocks, ranks)

@@ -10,6 +10,7 @@ Kulla and Sanders (2007):
 Only a prefix of a given length decides, so the depth of the recursion follows that length and not the size of the text.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -26,19 +27,20 @@ _HEAD = 2
 _DIRECT_LENGTH = 7
 
 
-def suffix_ranks(blocks: DataFrame, length: int, range_rows: int) -> DataFrame:
+def suffix_ranks(blocks: DataFrame, length: int, range_rows: int, of_bytes: bool = False) -> DataFrame:
     """A checkpoint of ``block`` and ``ranks``: where its suffixes stand when ordered by their first ``length`` symbols.
 
     ``blocks`` has ``block``, its packed ``symbols``, and a packed mask of the ``wanted`` suffixes, none of them shorter
     than ``length``. Ranks compare as the prefixes do, across blocks. A rank is odd if its suffix has the same prefix as
     a neighbour in that order. A task sorts one block or about ``range_rows`` suffixes at a time.
+    In a text ``of_bytes``, a triple read as a number is its own name, which saves the first sort.
     """
     text = checkpointed(blocks)
     if length <= _DIRECT_LENGTH:
         stored, records, order = text, partial(_prefixes, length=length), tuple_order
     else:
         triples = (length - _HEAD) // 3
-        sample = suffix_ranks(_named_triples(text, range_rows), triples, range_rows)
+        sample = suffix_ranks(_named_triples(text, range_rows, of_bytes), triples, range_rows)
         stored = checkpointed(text.join(sample.hint("merge"), "block"))
         release(text, sample)
         records, order = partial(_merge_records, tail=range(3 * triples, length)), _merged_order
@@ -47,10 +49,21 @@ def suffix_ranks(blocks: DataFrame, length: int, range_rows: int) -> DataFrame:
     return ranks
 
 
-def _named_triples(text: DataFrame, range_rows: int) -> DataFrame:
+def _named_triples(text: DataFrame, range_rows: int, of_bytes: bool) -> DataFrame:
     """The blocks of the next text, whose symbols are the names of the sampled triples."""
+    needed = _mapped("wanted", _is_needed)
+    if of_bytes:
+        return text.select("block", _mapped("symbols", _triples_as_numbers), needed)
     names = rank_records(text.drop("wanted"), _sampled_triples, tuple_order, range_rows).toDF("block", "symbols")
-    return names.join(text.select("block", _needed_sample("wanted").alias("wanted")).hint("merge"), "block")
+    return names.join(text.select("block", needed).hint("merge"), "block")
+
+
+def _mapped(column: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("binary")
+    def map_arrays(values: pa.Array) -> pa.Array:
+        return pa.array([packed(function(unpacked(value))) for value in values], pa.binary())
+
+    return map_arrays(column).alias(column)
 
 
 def _prefixes(symbols: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
@@ -72,6 +85,11 @@ def _sampled_triples(symbols: np.ndarray) -> np.ndarray:
     return _fields(_sample(len(symbols)), (symbols, range(3)))
 
 
+def _triples_as_numbers(symbols: np.ndarray) -> np.ndarray:
+    first, second, third = _sampled_triples(symbols)
+    return first << 16 | second << 8 | third
+
+
 def _is_needed(wanted: np.ndarray) -> np.ndarray:
     """Which of the sampled places lie at most two symbols after the start of a wanted suffix."""
     near = wanted.copy()
@@ -80,14 +98,6 @@ def _is_needed(wanted: np.ndarray) -> np.ndarray:
     return near[_sample(len(wanted))]
 
 
-def _needed_sample(wanted: str) -> Column:
-    @F.arrow_udf("binary")
-    def needed_sample(masks: pa.Array) -> pa.Array:
-        return pa.array([packed(_is_needed(unpacked(mask))) for mask in masks], pa.binary())
-
-    return needed_sample(wanted)
-
-
 def _merge_records(symbols: np.ndarray, wanted: np.ndarray, ranks: np.ndarray, tail: range) -> np.ndarray:
     """Of a suffix's three ranks, that of the place outside the sample is zero."""
     rank_at = np.zeros(len(symbols), np.int64)
