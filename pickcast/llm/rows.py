@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from pickcast.workspace import broadcast_if_few, checkpointed
 
+_REPEATS_AT_ONCE = 1 << 14
+
 
 def unused_names(rows: DataFrame, *names: str) -> list[str]:
     """Names for working columns, lengthened until none of them is a column of ``rows``."""
@@ -70,11 +72,22 @@ def with_scatter_hash(keyed: DataFrame, key: str, name: str, seed: int, crowds:
     numbered = keyed.withColumn(name, F.lit(0).cast("long"))
     if crowds is not None:
         crowds = crowds.toDF(key, name)
-        repeats = keyed.join(crowds, key).dropDuplicates([key]).withColumn(name, F.explode(F.sequence(F.lit(1), name)))
+        repeats = _numbered_repeats(keyed.join(crowds, key).dropDuplicates([key]), key, name)
         numbered = numbered.join(crowds, key, "left_anti").unionByName(repeats)
     return numbered.withColumn(name, F.xxhash64(F.lit(seed), key, name))
 
 
+def _numbered_repeats(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Each row with the numbers from 1 to its ``count`` in that column. Many tasks share a long run of numbers."""
+    (first,) = unused_names(rows, "first")
+    starts = F.sequence(F.lit(1), count, F.lit(_REPEATS_AT_ONCE))
+    # Without a stated number, Spark would merge these small partitions before they are multiplied.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn(first, F.explode(starts)).repartition(partitions, key, first)
+    numbers = F.sequence(first, F.least(count, F.col(first) + _REPEATS_AT_ONCE - 1))
+    return spread.withColumn(count, F.explode(numbers)).drop(first)
+
+
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
     """Add the sum of the integer ``value`` over all earlier rows, without sending the rows through one task.
 

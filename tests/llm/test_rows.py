@@ -24,6 +24,14 @@ def test_a_crowd_of_equal_rows_is_scattered_and_none_is_lost(spark):
     assert rows_of(counts) == [("crowd", 300, 300), ("pair", 2, 1)]
 
 
+def test_a_large_crowd_is_not_multiplied_in_one_task(spark):
+    keyed = spark.range(200_000).select(F.lit("crowd").alias("key"))
+    scattered = with_scatter_hash(keyed, "key", "scatter", 0, crowds_of(keyed, "key", 10))
+    rows = scattered.select("scatter", F.spark_partition_id().alias("task")).toArrow()
+    assert len(rows) == len(rows["scatter"].unique()) == 200_000
+    assert max(Counter(rows["task"].to_pylist()).values()) < 100_000
+
+
 def test_running_totals_carry_on_from_range_to_range(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
