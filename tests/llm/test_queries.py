@@ -97,7 +97,7 @@ def test_packing_manifest(report, docs):
 
 def test_secret_report(report, docs):
     for row, doc in zip(report(queries.secret_report), docs, strict=True):
-        spans = slow_base_spans(doc.text)
+        spans = slow_base_spans(doc.text, whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE)
         assert row[:6] == (doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)

@@ -3,12 +3,14 @@
 Every credential here is made up for the test.
 """
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from pickcast.llm.queries import secret_report
 from pickcast.llm.secret_scan import Ownership, find_secrets, redact_secrets
 from tests.llm.corpus import Doc, assert_clashing_columns_kept, documents, odd_docs, with_clashing_columns
 from tests.support import frame, plan_of
@@ -22,9 +24,9 @@ BASE = {
 }
 
 
-def slow_base_spans(text: str | None) -> list[tuple]:
+def slow_base_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_match else 1))
         for kind, (pattern, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +49,22 @@ def test_base_findings_equal_those_of_plain_regular_expressions(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    spans = {
+        f'🙂 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"{HEX}api_key:{ACCESS}": "hex:0:33,assign:32:56,access:40:56",
+        "secret=short": "",
+        None: "",
+        "passwd=made.up. " * 5000: ",".join(f"assign:{start}:{start + 15}" for start in range(0, 80_000, 16)),
+    }
+    docs = documents(spark, [Doc(number, text) for number, text in enumerate(spans)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_report(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(spans.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in spans.values()]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 1), (0, 0, 0), (0, 0, 0), (5000, 0, 0)]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     files = [
         *((f"owner{number}", "docs", f"use {COPIED_TOKEN} or {ACCESS}") for number in range(4)),
