@@ -1,6 +1,7 @@
 """A larger table is worked on in more tasks, not in larger ones, and gives the same rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.support import (
     LOADED,
     assert_matches_definition,
     calendar_rows,
+    plan_of,
     weekdays,
     write_inputs,
 )
@@ -39,3 +41,15 @@ def test_the_slots_of_one_task_do_not_grow_with_the_table(spark, hourly_folders,
         assert_matches_definition(totals, "clamped_hourly_totals", folder)
         most_slots.append(max(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()))
     assert most_slots[1] < 1.5 * most_slots[0]
+
+
+def test_a_shuffled_exclusion_list_meets_the_profiles_slots_in_small_tasks(spark, hourly_folders, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_BYTES", SMALL_TASK_BYTES)
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for folder in hourly_folders:
+        profile = volumes.hourly_profile(session, folder)
+        [count] = re.findall(r"line_count#\w+\]\nArguments: hashpartitioning\(.*work_date.*, (\d+)\)", plan_of(profile))
+        tasks.append(int(count))
+        assert_matches_definition(profile, "hourly_profile", folder)
+    assert tasks[1] > 3 * tasks[0]
