@@ -21,13 +21,15 @@ from pickcast.plans.outputs import Outputs
 from pickcast.plans.presets import ITEM_HISTORY, ITEM_VOLUME_MODEL
 from pickcast.sources.csv_files import write_forecast_csv
 from pickcast.sources.inputs import Source, read_table
-from pickcast.workspace import checkpointed, release
+from pickcast.workspace import checkpointed, in_small_tasks, release
 
 _SERIES = (*ITEM, *WAREHOUSE)
 # In the level, a month counts this share of the month after it.
 _MEMORY = 0.7
 # Added to both sides of a ratio, so that a few lines more or less do not make a sparse series look erratic.
 _STEADYING_LINES = 2
+# For sizing tasks: most series are sparse, so filling in their empty months multiplies the rows.
+_MONTHS_PER_COUNT = 4
 
 
 def item_volume_forecast(
@@ -73,6 +75,7 @@ def _months_with_their_past(lines: DataFrame, first_month: Column, coming_month:
     """
     month, volume, weekdays = F.col("month"), F.col("volume"), _weekdays(F.col("month"))
     counts = lines.groupBy(*_SERIES, F.trunc("work_date", "month").alias("counted_month")).count()
+    counts = in_small_tasks(counts, _SERIES, _MONTHS_PER_COUNT)
     next_count = F.lead("counted_month").over(Window.partitionBy(*_SERIES).orderBy("counted_month"))
     spans = counts.withColumn("last_month", F.coalesce(F.add_months(next_count, -1), coming_month))
     dense = spans.withColumn("month", F.explode(F.sequence("counted_month", "last_month", F.expr("INTERVAL 1 MONTH"))))
@@ -109,7 +112,9 @@ def _with_features(months: DataFrame) -> tuple[DataFrame, list[str]]:
         "latest_grade": grade(ratio(F.col("latest"), level), step=0.3),
         "usual_grade": grade(ratio(F.col("usual"), level), step=0.15),
     }
-    described = months.join(months.groupBy(*ITEM, "month").agg(item_trend).hint("rebalance"), [*ITEM, "month"])
+    trends = months.groupBy(*ITEM, "month").agg(item_trend).hint("rebalance")
+    # A hash join holds only the trends in memory, where a merge join would sort the months of every series.
+    described = months.join(trends.hint("shuffle_hash"), [*ITEM, "month"])
     target = {"departure": F.col("volume") - level, "deviation": F.sqrt(level + 1)}
     return described.withColumns(features | target), [*features, "item_trend_grade"]
 

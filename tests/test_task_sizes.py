@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickcast import workspace
-from pickcast.plans import volumes
+from pickcast.models.pooled import PooledBoosting
+from pickcast.plans import item_volumes, volumes
 from tests.support import (
     LOADED,
     assert_matches_definition,
     calendar_rows,
     plan_of,
+    rows_of,
     weekdays,
     write_inputs,
 )
@@ -53,3 +55,23 @@ def test_a_shuffled_exclusion_list_meets_the_profiles_slots_in_small_tasks(spark
         tasks.append(int(count))
         assert_matches_definition(profile, "hourly_profile", folder)
     assert tasks[1] > 3 * tasks[0]
+
+
+def test_item_months_are_filled_in_small_tasks_and_never_sorted_for_a_join(spark, tmp_path, monkeypatch):
+    days, draw, plans = weekdays("2016-11-01", "2017-12-31"), random.Random(2), []
+    lines = [(draw.randrange(30), draw.choice(days), draw.randrange(30), order, LOADED) for order in range(2000)]
+    folder, boosting = write_inputs(tmp_path, item_lines=lines), PooledBoosting(0.3, 3, max_rounds=2)
+    usual = rows_of(item_volumes.item_volume_forecast(spark, folder, boosting=boosting))
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return workspace.checkpointed(rows)
+
+    monkeypatch.setattr(workspace, "TASK_BYTES", SMALL_TASK_BYTES)
+    monkeypatch.setattr(item_volumes, "checkpointed", noting_plan)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert rows_of(item_volumes.item_volume_forecast(session, folder, boosting=boosting)) == usual
+    [tasks] = re.findall(r"hashpartitioning\(item_id#\w+, warehouse_id#\w+, (\d+)\)", plans[0])
+    assert int(tasks) > (tmp_path / "item_lines.parquet").stat().st_size / SMALL_TASK_BYTES > 8
+    assert "SortMergeJoin" not in plans[1]
