@@ -76,6 +76,20 @@ def test_stops_after_the_patience_and_returns_to_the_best_round():
     assert np.array_equal(fit.forecast, fit_together([series(1)], Boosting(max_rounds=best, patience=None)).forecast)
 
 
+@pytest.mark.parametrize("side", [1, -1])
+def test_below_the_root_only_the_rows_of_the_lighter_child_are_summed(monkeypatch, side):
+    points, summed, bincount = side * (np.arange(1000)[:, None] // 10), [], np.bincount
+    labels = 50.0 * (points[:, 0] == 0)
+    monkeypatch.setattr(np, "bincount", lambda x, *more, **named: summed.append(len(x)) or bincount(x, *more, **named))
+
+    def rows_summed(depth: int) -> int:
+        summed.clear()
+        fit_together([(points, labels)], Boosting(0.1, depth, 1, None), np.full(len(points), TRAIN))
+        return sum(summed)
+
+    assert rows_summed(2) - rows_summed(1) == 10
+
+
 def test_the_cap_on_rounds_comes_before_the_patience():
     assert fit_together([series(1)], Boosting(max_rounds=4)).rounds_run[0] == 4
 
