@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pickcast.models import trees
 from pickcast.models.settings import Boosting
 from pickcast.models.trees import HOLDOUT, HORIZON, NO_SPLIT, TRAIN, Rows, boost
 from tests import slow_trees
@@ -90,6 +91,18 @@ def test_below_the_root_only_the_rows_of_the_lighter_child_are_summed(monkeypatc
     assert rows_summed(2) - rows_summed(1) == 10
 
 
+def test_rows_are_not_laid_out_anew_for_every_model_that_stops(monkeypatch):
+    all_series, boosting = [series(seed, True) for seed in range(150)], Boosting(0.01, 2, patience=5, loss="logistic")
+    layouts, live = [], trees._Live
+    monkeypatch.setattr(trees, "_Live", lambda *arguments: layouts.append(1) or live(*arguments))
+    fit = fit_together(all_series, boosting)
+    assert len(layouts) < len(set(fit.rounds_run)) / 2
+    first = fit.rounds_run.argmin()
+    alone = fit_together([all_series[first]], boosting)
+    assert np.array_equal(alone.forecast, fit.forecast.reshape(len(all_series), -1)[first])
+    assert (alone.curve[0], alone.rounds_run[0]) == (fit.curve[first], fit.rounds_run[first])
+
+
 def test_the_cap_on_rounds_comes_before_the_patience():
     assert fit_together([series(1)], Boosting(max_rounds=4)).rounds_run[0] == 4
 
