@@ -57,6 +57,16 @@ def test_a_shuffled_exclusion_list_meets_the_profiles_slots_in_small_tasks(spark
     assert tasks[1] > 3 * tasks[0]
 
 
+def test_a_long_exclusion_list_is_not_handed_to_every_task(spark, hourly_folders, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_BYTES", SMALL_TASK_BYTES)
+    profile = volumes.hourly_profile(spark, hourly_folders[1])
+    plan = plan_of(profile)
+    assert "SortMergeJoin" in plan
+    tasks_of_lines, _, tasks_of_list = re.findall(r"hashpartitioning\(.*work_date.*, (\d+)\)", plan)
+    assert int(tasks_of_lines) == int(tasks_of_list) > 8
+    assert_matches_definition(profile, "hourly_profile", hourly_folders[1])
+
+
 def test_item_months_are_filled_in_small_tasks_and_never_sorted_for_a_join(spark, tmp_path, monkeypatch):
     days, draw, plans = weekdays("2016-11-01", "2017-12-31"), random.Random(2), []
     lines = [(draw.randrange(30), draw.choice(days), draw.randrange(30), order, LOADED) for order in range(2000)]
