@@ -91,6 +91,28 @@ def test_below_the_root_only_the_rows_of_the_lighter_child_are_summed(monkeypatc
     assert rows_summed(2) - rows_summed(1) == 10
 
 
+def test_a_root_passes_over_its_rows_once_for_several_features(monkeypatch):
+    points, passes, bincount = np.indices((10, 10, 10)).reshape(3, -1).T[:, :2], [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *more, **named: passes.append(len(x)) or bincount(x, *more, **named))
+
+    def rows_summed(features: int) -> int:
+        passes.clear()
+        fit_together([(points[:, :features], 1.0 * points[:, 0])], Boosting(0.1, 1, 1, None), np.full(1000, TRAIN))
+        return sum(passes)
+
+    assert rows_summed(2) == rows_summed(1)
+
+
+@pytest.mark.parametrize("loss", ["squared", "logistic"])
+def test_a_short_series_is_the_same_to_the_last_bit_beside_a_long_one(loss):
+    boosting, (points, labels) = Boosting(patience=10, loss=loss), series(1, loss == "logistic")
+    point = np.concatenate((np.arange(0, len(ROLES), 2), np.arange(len(ROLES))))
+    rows = Rows(np.repeat([0, 1], [45, 90]), point, labels[point], ROLES[point])
+    alone, among = (boost(points, each, boosting, ["curve"]) for each in (Rows(*(part[:45] for part in rows)), rows))
+    assert np.array_equal(alone.forecast, among.forecast[:45])
+    assert alone.curve[0] == among.curve[0]
+
+
 def test_rows_are_not_laid_out_anew_for_every_model_that_stops(monkeypatch):
     all_series, boosting = [series(seed, True) for seed in range(150)], Boosting(0.01, 2, patience=5, loss="logistic")
     layouts, live = [], trees._Live
