@@ -18,3 +18,9 @@ def test_the_folds_and_rates_of_a_full_task_are_boosted_at_once():
 
 def test_short_series_are_not_padded_to_a_long_one():
     assert boosted_together([5, 30_000, 0, 7], Boosting()) == [[1], [3, 0, 2]]
+
+
+def test_seeds_keep_models_apart_only_where_they_draw_columns():
+    columns = {"column_fraction": [1.0, 1.0, 1.0, 0.5, 0.5, 0.5], "seed": [3, 2, 1, 2, 1, 1]}
+    assert boosted_together([100] * 6, Boosting(), **columns) == [[0, 1, 2], [3], [4, 5]]
+    assert boosted_together([100] * 2, Boosting(column_fraction=0.5), seed=[2, 1]) == [[0], [1]]
