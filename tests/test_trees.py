@@ -125,6 +125,19 @@ def test_rows_are_not_laid_out_anew_for_every_model_that_stops(monkeypatch):
     assert (alone.curve[0], alone.rounds_run[0]) == (fit.curve[first], fit.rounds_run[first])
 
 
+@pytest.mark.parametrize("max_rounds", [12, 1000])
+def test_waiting_models_take_the_places_of_those_that_stop(monkeypatch, max_rounds):
+    all_series, boosting = [series(seed, True) for seed in range(20)], Boosting(0.3, 2, max_rounds, 5, loss="logistic")
+    at_once, boosted, grow = fit_together(all_series, boosting), [], trees._grow
+    monkeypatch.setattr(trees, "_ROWS_AT_ONCE", 4 * len(ROLES), raising=False)
+    monkeypatch.setattr(trees, "_grow", lambda live, *more: boosted.append(live.models) or grow(live, *more))
+    in_turn = fit_together(all_series, boosting)
+    last_entry = [19 in models for models in boosted].index(True)
+    assert set(map(len, boosted[: last_entry + 1])) == {4} == {max(map(len, boosted))}
+    assert np.array_equal(in_turn.forecast, at_once.forecast)
+    assert (in_turn.curve, in_turn.best_round.tolist()) == (at_once.curve, at_once.best_round.tolist())
+
+
 def test_the_cap_on_rounds_comes_before_the_patience():
     assert fit_together([series(1)], Boosting(max_rounds=4)).rounds_run[0] == 4
 
